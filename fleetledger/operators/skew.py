@@ -12,7 +12,6 @@ _DEFAULT_BUSY_ROWS = 50_000
 # A key outside the busiest this many holds less than that fraction of all rows, and takes the ordinary path.
 _BUSIEST = 4096
 
-_BROADCAST_ROWS = 1_000_000
 _REPLICAS = 32
 
 
@@ -59,13 +58,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.where(f"NOT {busy.condition}").join(table, keys, how).unionByName(in_place)
 
 
-def stream_lookup_join(stream: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def stream_lookup_join(
+    stream: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """A left join of a stream to a fixed ``table`` that has one small row per key.
 
     Stateful streams run without adaptive execution, so nothing would split a busy key. A table that is counted and
     found small is broadcast. A larger one is replicated, and ``spread_by`` deals each key's rows out to the replicas.
     """
-    if table.count() <= _BROADCAST_ROWS:
+    if table.count() <= broadcast_rows:
         return stream.join(F.broadcast(table), key, "left")
     dealt = stream.withColumn("_replica", F.pmod(F.hash(*spread_by), F.lit(_REPLICAS)))
     replicas = table.withColumn("_replica", F.expr(f"explode(sequence(0, {_REPLICAS - 1}))"))

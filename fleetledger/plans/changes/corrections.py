@@ -62,6 +62,11 @@ def merge_flight_corrections(spark: SparkSession, sources: Sources, output: str
     return stored.read().where("NOT deleted").select("legid", *_VALUES, "changeid")
 
 
+def stored_measures(spark: SparkSession, folder: str) -> KeyedTable:
+    """The hours, cycles and cancellations per aircraft and month that ``restate_monthly_fact`` keeps in ``folder``."""
+    return KeyedTable(spark, f"{folder}/monthly_measures", _MONTH_SCHEMA, _MONTH_KEY)
+
+
 def _monthly_measures(flights: DataFrame, fleet: DataFrame, timelines: Timelines) -> DataFrame:
     totals = flight_totals(clean_flights(flights, timelines=timelines), [month_start("date_code").alias("month")])
     listed = totals.join(fleet, "aircraft_id", "left_semi").withColumns(
@@ -87,7 +92,7 @@ def restate_monthly_fact(spark: SparkSession, sources: Sources, output: str | No
     """
     flights, corrections = read_source(spark, sources, "flights"), read_source(spark, sources, "flight_corrections")
     fleet, timelines = read_fleet(spark, sources), aircraft_timelines(flights, corrections)
-    stored = KeyedTable(spark, f"{output_folder(spark, output)}/monthly_measures", _MONTH_SCHEMA, _MONTH_KEY)
+    stored = stored_measures(spark, output_folder(spark, output))
     if stored.awaits(_ORIGINAL):
         stored.merge(_ORIGINAL, _monthly_measures(flights, fleet, timelines))
 

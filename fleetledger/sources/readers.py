@@ -4,6 +4,8 @@ import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,7 +76,7 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        rows = self._load(spark, dbtable=self.table, **self._ranges(spark))
+        rows = self._load(spark, self.table, self._ranges(spark))
         rows = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
         found = {column.lower(): kind for column, kind in rows.dtypes}
         declared = {column: kind for column, kind in SOURCE_COLUMNS[name].items() if column in found}
@@ -82,20 +84,24 @@ class JdbcSource:
         _require_same_columns(name, widened, declared)
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
 
-    def _ranges(self, spark: SparkSession) -> dict[str, object]:
-        if self.split_by is None:
-            return {}
-        extent = f"SELECT min({self.split_by}) AS lowest, max({self.split_by}) AS highest FROM {self.table}"
-        lowest, highest = self._load(spark, query=extent).first()
+    def _ranges(self, spark: SparkSession) -> list[str] | None:
+        """Conditions that share out all rows; Spark's own ``partitionColumn`` takes no time without a zone."""
+        column = self.split_by
+        if column is None or self.splits < 2:
+            return None
+        extent = f"(SELECT min({column}) AS lowest, max({column}) AS highest FROM {self.table}) extent"
+        lowest, highest = self._load(spark, extent).first()
         if lowest is None:
-            return {}
-        bounds = {"lowerBound": str(lowest), "upperBound": str(highest)}
-        return {"partitionColumn": self.split_by, "numPartitions": self.splits, **bounds}
+            return None
+        cuts = sorted({lowest + (highest - lowest) * part // self.splits for part in range(1, self.splits)})
+        cuts = [f"'{cut}'" if isinstance(cut, date) else cut for cut in cuts]
+        between = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
-    def _load(self, spark: SparkSession, **what: object) -> DataFrame:
+    def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         password = {"password": os.environ[self.password_env]} if self.password_env else {}
-        options = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 10_000, **password, **self.options}
-        return spark.read.load(format="jdbc", **{**options, **what})
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **password, **self.options}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties={k: str(v) for k, v in properties.items()})
 
 
 # Either a folder holding ``<table>.parquet`` (or ``<table>.csv`` for the lookups), or a location per table.

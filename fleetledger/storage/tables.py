@@ -21,11 +21,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the CSV files at ``path``: with a header, inner quotes doubled and white space kept."""
+def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write CSV files with a header, inner quotes doubled and white space kept."""
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer.csv(path, mode="overwrite", header=True, escape='"', **keep_spaces)
+    writer.csv(path, mode=mode, header=True, escape='"', **keep_spaces)
 
 
 class BatchLog:
