@@ -16,7 +16,7 @@ from fleetledger.cleaning.fleet import by_aircraft_id
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.functions.clock import MINUTE, micros_between
 from fleetledger.operators.frames import stack
-from fleetledger.operators.timeline import Timelines, adjacent
+from fleetledger.operators.timeline import Fold, Timelines, adjacent
 
 # A flight is delayed if it arrives more than 15 minutes and less than 6 hours after its scheduled arrival.
 DELAY_THRESHOLD = 15 * MINUTE
@@ -61,14 +61,14 @@ def with_measures(repaired: DataFrame, rules: CleaningRules = ALL_RULES) -> Data
     ).selectExpr("*", f"(late_micros > {DELAY_THRESHOLD} {limit}) IS TRUE AS delayed")
 
 
-def with_overlaps(completed: DataFrame, timelines: Timelines) -> DataFrame:
+def with_overlaps(completed: DataFrame, timelines: Timelines, **more: Fold) -> DataFrame:
     """Add the aircraft's ``next_legid`` and ``next_departure``, and whether that flight has ``overlapped`` this one.
 
     The next flight counts even if it is overlapped itself. As it departs earliest of all later flights, looking at it
-    alone finds every overlap.
+    alone finds every overlap. Any ``more`` folds over the later flights are computed in the same scan.
     """
     following = {"next_legid": adjacent("legid"), "next_departure": adjacent("departure")}
-    sequenced = timelines.look_ahead(completed, ROTATION, **following)
+    sequenced = timelines.look_ahead(completed, ROTATION, **following, **more)
     return sequenced.selectExpr("*", "(next_departure < arrival) IS TRUE AS overlapped")
 
 
@@ -94,7 +94,10 @@ def screened_flights(
     """Every row, repaired, with its measures and the columns of ``with_overlaps``."""
     repaired = repaired_flights(flights, rules)
     unchecked = repaired.selectExpr(
-        "*", "CAST(NULL AS BIGINT) AS next_legid", "CAST(NULL AS TIMESTAMP_NTZ) AS next_departure", "false AS overlapped"
+        "*",
+        "CAST(NULL AS BIGINT) AS next_legid",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS next_departure",
+        "false AS overlapped",
     )
     if not rules.drop_overlaps:
         return with_measures(unchecked, rules)

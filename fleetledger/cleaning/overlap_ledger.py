@@ -22,6 +22,7 @@ class OverlapLedger:
     def __init__(self, spark: SparkSession, path: str):
         self._flights = BatchLog(spark, f"{path}/completed_flights", _FLIGHT)
         self._overlapped = BatchLog(spark, f"{path}/overlapped_flights", _FLIGHT)
+        self._reach_path = f"{path}/reach"
 
     def record(self, batch: int, completed: DataFrame) -> DataFrame:
         """Add a batch of completed flights and return the flights, new or old, that it reveals as overlapped.
@@ -31,7 +32,7 @@ class OverlapLedger:
         nearby = self._flights.append(batch, completed.selectExpr("*", "CAST(arrival AS DATE) AS last_day"))
         known = self._overlapped.read(before=batch)
         if self._flights.batches(before=batch):
-            reach = Reach(nearby, "aircraft_id", "departure", "arrival")
+            reach = Reach(nearby, self._reach_path, "aircraft_id", "departure", "arrival")
             nearby = nearby.unionByName(reach.among(self._flights.read(before=batch)))
             known = reach.among(known)
         overlapped = with_overlaps(nearby, aircraft_timelines(nearby)).where("overlapped")

@@ -13,6 +13,9 @@ def _unquoted(field: Column) -> Column:
 
 def csv_fields(line: str, count: int) -> Column:
     """The unquoted fields of a line that has exactly ``count``, else null; one trailing carriage return is ignored."""
-    text = F.concat(F.regexp_replace(line, r"\r\z", ""), F.lit(","))
-    fields = F.transform(F.regexp_extract_all(text, F.lit(f"({_FIELD}),")), _unquoted)
-    return F.when(text.rlike(rf"\A(?:{_FIELD},){{{count}}}\z"), fields)
+    text = F.expr(f"IF(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})")
+    plain = F.when(F.length(text) - F.length(F.replace(text, F.lit(","))) == count - 1, F.split(text, ","))
+    ended = F.concat(text, F.lit(","))
+    quoted = F.transform(F.regexp_extract_all(ended, F.lit(f"({_FIELD}),")), _unquoted)
+    # Most lines hold no quote, and splitting those is many times faster than matching them.
+    return F.when(~F.col(line).contains('"'), plain).when(ended.rlike(rf"\A(?:{_FIELD},){{{count}}}\z"), quoted)

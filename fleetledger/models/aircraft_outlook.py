@@ -79,7 +79,8 @@ def flight_hours_forecast(
     flown = flown_flights(read_source(spark, sources, "flights"))
     grain = ["aircraft_id", month_start("date_code").alias("month")]
     hours = staged(summarize(flown, grain, hours=total_in(HOUR, "flight_micros")).join(fleet, "aircraft_id"))
-    past = hours.selectExpr("*", f"months_between(DATE '{cutoff}', month) AS age", f"pow({_MONTHLY_DECAY}, age) AS weight")
+    age = f"months_between(DATE '{cutoff}', month)"
+    past = hours.selectExpr("*", f"{age} AS age", f"pow({_MONTHLY_DECAY}, age) AS weight")
     past = past.where("age > 0")
 
     typical = summarize(past, ["month", "weight"], typical="avg(hours)")

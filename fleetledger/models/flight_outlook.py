@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +21,9 @@ _DELAY_FEATURES = {
     "length": "(scheduledarrival - scheduleddeparture) div INTERVAL 1 HOUR",
     "origin": "departureairport",
     "destination": "arrivalairport",
-    "route": "departureairport || '>' || arrivalairport",
+    "route": "departureairport, arrivalairport",
     "aircraft": "aircraft_id",
-    "type": "manufacturer || '/' || model",
+    "type": "manufacturer, model",
 }
 _HASH_BUCKETS = 2**16
 
@@ -34,9 +34,9 @@ _NETWORK_WEIGHT = 1
 
 
 def delay_features(flights: DataFrame, fleet: DataFrame, *keep: str) -> DataFrame:
-    """What the delay model sees of each flight, beside the columns to ``keep``."""
-    features = (f"CAST({value} AS STRING) AS {name}" for name, value in _DELAY_FEATURES.items())
-    return flights.join(fleet, "aircraft_id", "left").selectExpr(*keep, *features)
+    """What the delay model sees of each flight, as ``categories``, beside the columns to ``keep``."""
+    categories = ", ".join(f"xxhash64('{name}', {values})" for name, values in _DELAY_FEATURES.items())
+    return flights.join(fleet, "aircraft_id", "left").selectExpr(*keep, f"array({categories}) AS categories")
 
 
 def delay_risk_model(
@@ -46,7 +46,7 @@ def delay_risk_model(
     path = f"{output_folder(spark, output)}/delay_risk_model"
     completed = completed_flights(read_source(spark, sources, "flights"))
     flights = delay_features(completed, read_fleet(spark, sources), "legid", "date_code", "delayed")
-    encoder = FeatureHasher(inputCols=list(_DELAY_FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS)
+    encoder = HashingTF(inputCol="categories", outputCol="features", numFeatures=_HASH_BUCKETS)
     train_risk_model(flights.where(f"date_code < DATE '{cutoff}'"), "delayed", encoder, path, prior_spread=0.2)
     return with_risk(flights.where(f"date_code >= DATE '{cutoff}'"), path).select("legid", "delayed", "risk")
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 # Models learn from what is dated before this day and predict from it on.
 TRAINING_CUTOFF = date(2024, 7, 1)
 
+# Each pass reads all examples, and more than these no longer improve the ranking of held-out ones.
+_PASSES = 20
+
 
 def months_from(first: date, count: int) -> list[date]:
     """The first days of ``count`` months, beginning with ``first``, which must be the first day of one."""
@@ -34,7 +37,7 @@ def train_risk_model(examples: DataFrame, label: str, encoder: Transformer, path
     model = constant_model("0.5D AS risk")
     if count := examples.count():
         penalty = 1 / (count * prior_spread**2)
-        regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4)
+        regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=_PASSES)
         labelled = examples.selectExpr("*", f"CAST({label} AS DOUBLE) AS label")
         model = PipelineModel([encoder, regression.fit(encoder.transform(labelled))])
     model.write().overwrite().save(path)

@@ -12,7 +12,7 @@ from fleetledger.operators.frames import summarize
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import checkpointed, output_folder, staged
-from fleetledger.warehouse.builders import month_dimension
+from fleetledger.warehouse.model import DIM_MONTH, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
 from fleetledger.warehouse.staging import Staging
 
 _USAGE = ("active_days", "cycles_per_day", "hours_per_cycle")
@@ -91,16 +91,15 @@ def learn_month_profiles(months: DataFrame) -> DataFrame:
 
 def score_months(months: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance from the model's centre as ``score``, and its largest part as ``reason``."""
-    pulls = "transform(inverse, line -> aggregate(zip_with(line, offsets, (a, b) -> a * b), 0D, (a, b) -> a + b))"
-    names = ", ".join(f"'{name}'" for name in _TRAITS)
-    reason = f"IF(offset > 0, 'high ', 'low ') || array({names})[i]"
-    return (
-        months.join(profiles, list(MODEL))
-        .selectExpr("*", "zip_with(traits, centre, (trait, mean) -> trait - mean) AS offsets")
-        .selectExpr("*", f"{pulls} AS pulls")
-        .selectExpr("*", f"transform(offsets, (offset, i) -> struct(offset * pulls[i] AS part, {reason} AS why)) AS parts")
-        .selectExpr(*months.columns, "aggregate(parts.part, 0D, (a, b) -> a + b) AS score", "array_max(parts).why AS reason")
-    )
+    offsets = [f"(traits[{place}] - centre[{place}])" for place in range(len(_TRAITS))]
+    parts, reasons = {}, []
+    for i, (trait, offset) in enumerate(zip(_TRAITS, offsets, strict=True)):
+        pull = " + ".join(f"inverse[{i}][{j}] * {other}" for j, other in enumerate(offsets))
+        parts[f"{trait}_part"] = F.expr(f"{offset} * ({pull})")
+        reasons.append(f"struct({trait}_part AS part, IF({offset} > 0, 'high {trait}', 'low {trait}') AS why)")
+    scored = months.join(profiles, list(MODEL)).withColumns(parts)
+    reason = f"greatest({', '.join(reasons)}).why AS reason"
+    return scored.selectExpr(*months.columns, f"{' + '.join(parts)} AS score", reason)
 
 
 def unusual_aircraft_months(
@@ -110,13 +109,13 @@ def unusual_aircraft_months(
 
     The distance takes correlations into account: many hours are normal with many cycles, but not with few.
     """
-    staging = Staging(spark, sources)
+    staging = Staging(spark, sources, [FACT_FLIGHT_MONTHLY, FACT_LOGBOOK])
     reports = summarize(staging.report_counts, ["aircraft_id", "month"], reports="sum(logbook_entries)")
     months = staged(
         staging.aircraft_months.join(reports, ["aircraft_id", "month"], "full")
         .fillna(0)
         .withColumn("month_code", month_code("month"))
-        .join(month_dimension(staging.flight_days), "month_code", "left_semi")
+        .join(staging.candidates(DIM_MONTH), "month_code")
         .join(staging.fleet, "aircraft_id")
         .selectExpr(
             *MODEL,

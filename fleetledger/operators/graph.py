@@ -1,13 +1,19 @@
 """Iterative graph algorithms as joins and aggregations. Every pass is checkpointed, and all run to convergence."""
 
+from itertools import count, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.storage.workspace import checkpointed, staged
 
-# Walk steps between two checkpoints: enough to spread their cost, few enough to keep plans small.
-_STEPS_PER_PASS = 8
+# The ranks before and after each step of one pass: enough to spread a checkpoint's cost, few enough for a small plan.
+_STEPS = [f"rank_{step}" for step in range(9)]
+
+# Extrapolation usually converges within a few passes. Plain steps are slower but certain to, so they take over later.
+_EXTRAPOLATED_PASSES = 10
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -15,34 +21,54 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(source, target)) AS node").distinct()
 
 
+def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of each move of the random walk, and for each node a row on which it ``stays``.
+
+    Random jumps pass through one extra node, null, which every node links to and which links to every node. A step is
+    then a single join and sum, with no separate total for the nodes that have no way out.
+    """
+    follow = edges.join(nodes, "source").selectExpr("source", "target", f"{damping}D * weight / outgoing AS chance")
+    jump = nodes.selectExpr("source", f"IF(outgoing > 0, 1 - {damping}D, 1) AS chance")
+    land = nodes.selectExpr("source AS target", f"{damping}D / {node_count} AS chance")
+    stay = nodes.selectExpr("source", "source AS target", "0D AS chance", "true AS stays")
+    # Lingering on the extra node keeps the walk from swinging between it and dead ends.
+    linger = edges.sparkSession.sql(f"SELECT 1 - {damping}D AS chance, true AS stays")
+    return stack([follow, jump, land, stay, linger])
+
+
+def _extrapolated(shift_products: list[list[float]]) -> str:
+    """SQL for the blend of a pass's ranks that one more step would move least (reduced rank extrapolation)."""
+    products = np.array(shift_products) / np.trace(shift_products)
+    weights = np.linalg.solve(products + 1e-12 * np.eye(len(products)), np.ones(len(products)))
+    return " + ".join(f"{weight / weights.sum()}D * {rank}" for weight, rank in zip(weights, _STEPS[1:], strict=True))
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The PageRank (``node``, ``rank``) of a graph of ``source``, ``target`` and positive ``weight``; ranks sum to 1.
+    """The PageRank (``node``, ``rank``) of a graph of ``source``, ``target`` and positive ``weight``.
 
-    Random jumps pass through one extra node, null, which every node links to and which links to every node. A step of
-    the walk is then a single join and sum, with no separate total for nodes that have no way out.
+    The ranks sum to 1, and their errors to about ``tolerance`` at most.
     """
     ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
     nodes = checkpointed(summarize(ends, ["source"], outgoing="sum(weight)"))
     node_count = max(nodes.count(), 1)
-    nowhere = f"CAST(NULL AS {edges.schema['source'].dataType.simpleString()})"
-    follow = edges.join(nodes, "source").selectExpr("source", "target", f"{damping}D * weight / outgoing AS chance")
-    jump = nodes.selectExpr("source", f"{nowhere} AS target", f"IF(outgoing > 0, 1 - {damping}D, 1) AS chance")
-    land = nodes.selectExpr("source AS target", f"{damping}D / {node_count} AS chance")
-    # Lingering keeps the walk from swinging between the extra node and dead ends.
-    linger = nodes.agg(F.expr(f"sum((1 - {damping}D) / {node_count}) AS chance"))
-    moves = staged(stack([follow, jump, land, linger]))
+    moves = staged(_moves(edges, nodes, node_count, damping).hint("rebalance"))
+    shifts = [f"({after} - {before})" for before, after in pairwise(_STEPS)]
+    products = [f"array({', '.join(f'sum({one} * {other})' for other in shifts)})" for one in shifts]
 
-    ranks = nodes.selectExpr("source AS node", f"1D / {node_count} AS rank")
-    while True:
-        walked = ranks
-        for _ in range(_STEPS_PER_PASS):
-            arriving = walked.join(moves, F.expr("node <=> source")).selectExpr("target AS node", "rank * chance AS rank")
-            walked = summarize(arriving, ["node"], rank="sum(rank)")
-        previous, ranks = ranks, checkpointed(walked)
-        shifts = summarize(ranks.union(previous.selectExpr("node", "-rank")), ["node"], shift="abs(sum(rank))")
-        if (shifts.agg(F.sum("shift")).first()[0] or 0.0) < tolerance:
-            ranks = ranks.where("node IS NOT NULL")
-            return ranks.withColumn("rank", F.col("rank") / ranks.agg(F.sum("rank")).scalar())
+    walk = nodes.selectExpr("source AS node", f"1D / {node_count} AS {_STEPS[0]}")
+    for passes in count():
+        for step, (before, after) in enumerate(pairwise(_STEPS)):
+            earlier = {rank: f"sum(IF(stays, {rank}, 0))" for rank in _STEPS[: step + 1]}
+            moved = walk.join(moves, F.expr("node <=> source"))
+            walk = summarize(moved, [F.expr("target AS node")], **earlier, **{after: f"sum({before} * chance)"})
+        walk = checkpointed(walk)
+        last_shift, *shift_products = walk.selectExpr(f"sum(abs{shifts[-1]})", *products).first()
+        if not last_shift or last_shift < tolerance * (1 - damping):
+            break
+        restart = _extrapolated(shift_products) if passes < _EXTRAPOLATED_PASSES else _STEPS[-1]
+        walk = walk.selectExpr("node", f"{restart} AS {_STEPS[0]}")
+    ranks = walk.where("node IS NOT NULL").selectExpr("node", f"{_STEPS[-1]} AS rank")
+    return ranks.withColumn("rank", F.col("rank") / ranks.agg(F.sum("rank")).scalar())
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ class Timelines:
         sliced, summaries = self._cut(rows, order, reductions)
         # These rows have no time of their own, which sorts each to the front of its slice.
         stand_ins = folded(summaries, self.keys, ["_slice"]).withColumn("_stand_in", F.lit(True))
-        scanned = folded(sliced.unionByName(stand_ins, allowMissingColumns=True), [*self.keys, "_slice"], order)
+        scanned = folded(sliced.unionByName(stand_ins, allowMissingColumns=True), ["_slice", *self.keys], order)
         return scanned.where("_stand_in IS NULL").select(*rows.columns)
 
     def _cut(self, rows: DataFrame, order: Sequence[str], reductions: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +125,8 @@ class Timelines:
         # The square root balances the rows in a slice against the summaries that one task scans.
         slices_per_year = math.isqrt(self._busy.most_rows)
         by_clock = F.floor(epoch_micros(order[0]) / (365 * DAY // slices_per_year))
-        sliced = rows.withColumn("_slice", F.when(F.expr(is_busy), by_clock).otherwise(0))
+        # Any constant would do for a quiet key; its hash lets the sort tell keys apart without comparing their text.
+        sliced = rows.withColumn("_slice", F.when(F.expr(is_busy), by_clock).otherwise(F.hash(*self.keys)))
         summaries = summarized(sliced)
         room = max(busy_threshold(rows.sparkSession), _CROWDING * slices_per_year)
         if summaries.where(f"_rows > {room}").isEmpty():

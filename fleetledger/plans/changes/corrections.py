@@ -32,7 +32,7 @@ _MONTH_KEY = ["aircraft_id", "month_code"]
 _MONTH_SCHEMA = "aircraft_id string, month_code string, hours decimal(10,2), cycles int, cancellations int"
 _MEASURES = ("hours", "cycles", "cancellations")
 
-# The batch in which a stored table receives its uncorrected content.
+# The batch that holds the measures of the uncorrected flights.
 _ORIGINAL = 0
 
 
@@ -43,18 +43,19 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def merge_flight_corrections(spark: SparkSession, sources: Sources, output: str | None = None) -> DataFrame:
-    """Merge the change log into a stored copy of the flights, made on the first run, and return the corrected flights.
+    """Merge the change log into a stored copy of the flights and return the corrected flights.
 
-    Only corrected rows are written. Each remembers the change that made it, deletions too, so a change delivered
-    again or after a newer one has no effect. Unusable corrections go to ``ignored_corrections``.
+    A run writes only the flights that the copy lacks and those that it corrects. Each row remembers the change that
+    made it, deletions too, so a change delivered again or after a newer one has no effect. Unusable corrections go to
+    ``ignored_corrections``.
     """
     folder = output_folder(spark, output)
     corrections = read_source(spark, sources, "flight_corrections")
     replace_table(corrections.where(f"NOT ({_USABLE})"), f"{folder}/ignored_corrections")
 
     stored = KeyedTable(spark, f"{folder}/corrected_flights", ddl(SOURCE_COLUMNS["flight_corrections"]), ["legid"])
-    flights = read_source(spark, sources, "flights")
-    stored.merge(_ORIGINAL, flights.selectExpr("*", "NULL AS changeid", "NULL AS changedat", "false AS deleted"))
+    new = read_source(spark, sources, "flights").join(stored.read(), "legid", "left_anti")
+    stored.merge(stored.next_batch(), new.selectExpr("*", "NULL AS changeid", "NULL AS changedat", "false AS deleted"))
 
     applied = stored.read().where("changeid IS NOT NULL").selectExpr("legid", "struct(changedat, changeid) AS applied")
     winners = winning_corrections(corrections).join(applied, "legid", "left")

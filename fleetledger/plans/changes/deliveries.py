@@ -53,12 +53,13 @@ def personnel_airport_history(spark: SparkSession, sources: Sources, output: str
 
     # A person has at most one listing per delivery, so these windows stay small.
     career = Window.partitionBy("reporteur_id").orderBy("delivered")
-    stays = F.lag(F.expr("struct(next_delivery AS delivered, airport)")).over(career) == F.struct("delivered", "airport")
+    if_unmoved = F.lag(F.expr("struct(next_delivery AS delivered, airport)")).over(career)
     postings = (
         listings.join(deliveries, "delivered")
-        .withColumn("stays", stays)
+        .withColumn("stays", F.struct("delivered", "airport") == if_unmoved)
         .withColumn("valid_from", F.max(F.expr("IF(stays, NULL, delivered)")).over(career))
     )
-    history = summarize(postings, ["reporteur_id", "valid_from", "airport"], valid_to="max_by(next_delivery, delivered)")
+    valid_to = "max_by(next_delivery, delivered)"
+    history = summarize(postings, ["reporteur_id", "valid_from", "airport"], valid_to=valid_to)
     history = history.select("reporteur_id", "valid_from", "valid_to", "airport")
     return replace_table(history, f"{output_folder(spark, output)}/personnel_history")

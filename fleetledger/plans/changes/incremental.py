@@ -1,7 +1,7 @@
 """Keeping the daily fact current batch by batch."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from fleetledger.functions.rounding import to_hundredths
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.sources import Sources, read_source
 from fleetledger.sources.schemas import ddl
+from fleetledger.storage.files import read_note, write_note
 from fleetledger.storage.tables import KeyedTable
 from fleetledger.storage.workspace import output_folder
 from fleetledger.warehouse.model import FACT_FLIGHT_DAILY
@@ -45,7 +46,8 @@ class IncrementalDailyFact:
             return
         entered = repaired_flights(flights).where("cancelled OR completed")
         removed = self._ledger.record(batch, entered.where("completed"))
-        signed = stack([entered.selectExpr("*", "1 AS sign"), removed.selectExpr("*", "-1 AS sign", "true AS completed")])
+        taken_away = removed.selectExpr("*", "-1 AS sign", "true AS completed")
+        signed = stack([entered.selectExpr("*", "1 AS sign"), taken_away])
         differences = summarize(
             signed.withColumn("micros", micros_between("departure", "arrival")),
             _KEY,
@@ -72,17 +74,35 @@ class IncrementalDailyFact:
         return self._days.read().join(fleet, "aircraft_id", "left_semi").select(*_PUBLISHED)
 
 
+def _batch_ends(flights: DataFrame, folder: str, cutoffs: Sequence[date]) -> list[datetime]:
+    """The entry time before which each batch ends: those recorded earlier, and new ones for what has come since.
+
+    An end is recorded before its batch is loaded, so a batch that is resumed has the same rows as when it stopped.
+    """
+    spark, ends = flights.sparkSession, []
+    while recorded := read_note(spark, f"{folder}/{len(ends) + 1}"):
+        ends.append(datetime.fromisoformat(recorded))
+    if latest := flights.selectExpr("max(recordedat)").first()[0]:
+        passed = sorted(datetime.combine(cutoff, time()) for cutoff in cutoffs if cutoff <= latest.date())
+        for end in [*passed, latest + timedelta(microseconds=1)]:
+            if not ends or end > ends[-1]:
+                ends.append(end)
+                write_note(spark, f"{folder}/{len(ends)}", end.isoformat())
+    return ends
+
+
 def incremental_daily_fact_refresh(
     spark: SparkSession, sources: Sources, output: str | None = None, *, cutoffs: Sequence[date] = BATCH_CUTOFFS
 ) -> DataFrame:
-    """Load the daily fact in batches of entry time, resuming after those that ``output`` already holds.
+    """Bring the daily fact in ``output`` up to date with the flights entered since the last run.
 
-    Batch 1 is what was entered before the first cutoff, and the last batch what was entered from the last cutoff on.
-    ``changed_in_batch`` tells when a row last appeared or changed.
+    Flights are loaded in order of entry, and a new batch begins at each of the ``cutoffs``. ``changed_in_batch`` tells
+    when a row last appeared or changed.
     """
-    fact = IncrementalDailyFact(spark, output_folder(spark, output))
-    flights = read_source(spark, sources, "flights")
-    entered_before = ["false", *(f"recordedat < TIMESTAMP_NTZ '{cutoff}'" for cutoff in sorted(cutoffs)), "true"]
-    for batch, (earlier, by_now) in enumerate(pairwise(entered_before), start=1):
-        fact.load(batch, flights.where(f"{by_now} AND NOT ({earlier})"))
+    folder, flights = output_folder(spark, output), read_source(spark, sources, "flights")
+    fact = IncrementalDailyFact(spark, folder)
+    ends = _batch_ends(flights, f"{folder}/batch_ends", cutoffs)
+    for batch, (since, until) in enumerate(pairwise([datetime.min, *ends]), start=1):
+        entered = f"recordedat >= TIMESTAMP_NTZ '{since}' AND recordedat < TIMESTAMP_NTZ '{until}'"
+        fact.load(batch, flights.where(entered))
     return fact.read(read_fleet(spark, sources))

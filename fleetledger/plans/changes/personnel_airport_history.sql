@@ -7,7 +7,8 @@ WITH deliveries AS (
     QUALIFY row_number() OVER (PARTITION BY reporteur_id, delivered ORDER BY lineid DESC) = 1
 ), postings AS (
     SELECT reporteur_id, airport, min(delivered) AS valid_from, max(number) + 1 AS number
-    FROM (SELECT *, number - row_number() OVER (PARTITION BY reporteur_id, airport ORDER BY number) AS run FROM listings)
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY reporteur_id, airport ORDER BY number) AS run
+          FROM listings)
     GROUP BY reporteur_id, airport, run
 )
 SELECT reporteur_id, valid_from, delivered AS valid_to, airport FROM postings LEFT JOIN deliveries USING (number)

@@ -7,4 +7,4 @@ SELECT label AS manufacturer, year,
        {{per_thousand_hours | reports | airborne}}::DECIMAL(18, 3) AS rrh,
        {{per_hundred_cycles | reports | cycles}}::DECIMAL(18, 2) AS rrc
 FROM filed JOIN flying USING (label, year)
-ORDER BY ALL NULLS FIRST
+ORDER BY ALL NULLS LAST

@@ -9,4 +9,4 @@ SELECT label AS manufacturer, year,
        COLUMNS(['fh', 'takeoff', 'adoss', 'adosu', 'ados', 'adis', 'du', 'dc'])::DECIMAL(18, 2),
        COLUMNS(['dyr', 'cnr'])::DECIMAL(18, 4), COLUMNS(['tdr', 'add'])::DECIMAL(18, 2)
 FROM {{utilization_kpis}}
-ORDER BY ALL NULLS FIRST
+ORDER BY ALL NULLS LAST

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import read_fleet
 from fleetledger.cleaning.flights import clean_flights
+from fleetledger.cleaning.reports import flight_span, kept_report_counts
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.cleaning.slots import slot_months
 from fleetledger.functions.clock import DAY, HOUR, MINUTE, month_code
 from fleetledger.operators.frames import summarize
 from fleetledger.sources import Sources, read_source
+from fleetledger.warehouse.builders import flight_totals
 
 
 def stage_clean_flights(spark: SparkSession, sources: Sources, *, rules: CleaningRules = ALL_RULES) -> DataFrame:
@@ -27,6 +29,29 @@ def stage_clean_flights(spark: SparkSession, sources: Sources, *, rules: Cleanin
     )
 
 
+def stage_flight_days(spark: SparkSession, sources: Sources, *, rules: CleaningRules = ALL_RULES) -> DataFrame:
+    """Hours, cycles, cancellations and delays per aircraft and day; the daily fact keeps only the first two."""
+    clean = clean_flights(read_source(spark, sources, "flights"), rules)
+    return flight_totals(clean, ["date_code"], rules).selectExpr(
+        "aircraft_id",
+        "date_code",
+        f"flight_micros / {HOUR}D AS flight_hours",
+        "flight_cycles",
+        "cancellations",
+        "delays",
+        f"delay_micros / {MINUTE}D AS delay_minutes",
+    )
+
+
+def stage_logbook_counts(spark: SparkSession, sources: Sources, *, rules: CleaningRules = ALL_RULES) -> DataFrame:
+    """Kept reports per aircraft, month, reporter and the class that they were filed under, which the fact drops."""
+    span = flight_span(clean_flights(read_source(spark, sources, "flights"), rules))
+    reports = read_source(spark, sources, "postflight_reports")
+    return kept_report_counts(reports, read_fleet(spark, sources), span, rules).select(
+        "aircraft_id", month_code("month").alias("month_code"), "reporteur_id", "reporteurclass", "logbook_entries"
+    )
+
+
 def stage_maintenance_days(spark: SparkSession, sources: Sources) -> DataFrame:
     """Booked days out of service per aircraft and month, scheduled (``adoss``) and unscheduled (``adosu``)."""
     return slot_months(read_source(spark, sources, "maintenance_slots")).select(

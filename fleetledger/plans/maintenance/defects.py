@@ -43,7 +43,8 @@ def repeat_defects(spark: SparkSession, sources: Sources, *, max_gap_days: int =
     defect = ["aircraft_id", "subsystem"]
     reports = _dated_reports(spark, sources).where(is_subsystem("subsystem"))
     reports = reports.select(*defect, "reportingdate", "reportid", "reporteurid")
-    runs = with_session_start(reports, Timelines(reports, *defect), "reportingdate", "reportingdate", f"{max_gap_days} DAYS")
+    timelines = Timelines(reports, *defect)
+    runs = with_session_start(reports, timelines, "reportingdate", "reportingdate", f"{max_gap_days} DAYS")
     episodes = summarize(
         runs,
         [*defect, F.col("session_start").alias("first_day")],
@@ -75,22 +76,23 @@ def report_rate_alerts(spark: SparkSession, sources: Sources) -> DataFrame:
 def subsystem_interruption_impact(spark: SparkSession, sources: Sources) -> DataFrame:
     """The flights, passengers and minutes that each aircraft system's interruptions cost, per model.
 
-    Events and interruptions are reduced to distinct chapters per flight identifier first, so a flight meets each of
-    the at most 100 chapters once, however often identifiers are reused.
+    Events and interruptions are first reduced to one set of at most 100 chapters per flight identifier, so no flight
+    is multiplied by the join, however often identifiers are reused.
     """
     events = read_source(spark, sources, "maintenance_events")
     chapters = events.select("maintenanceid", chapter_of("subsystem").alias("chapter")).dropna().distinct()
     held_up = read_source(spark, sources, "operation_interruptions").select("maintenanceid", "flightid").dropna()
-    causes = staged(held_up.distinct().join(chapters, "maintenanceid").select("flightid", "chapter").distinct())
+    links = held_up.distinct().join(chapters, "maintenanceid")
+    causes = staged(summarize(links, ["flightid"], chapters="sort_array(collect_set(chapter))"))
     per_aircraft = summarize(
         with_measures(repaired_flights(read_source(spark, sources, "flights").join(causes, "flightid"))),
-        ["aircraft_id", "chapter"],
+        ["aircraft_id", "chapters"],
         flights_hit="count(*)",
         cancellations="count_if(cancelled)",
         passengers="sum(passengers)",
         late_minutes=total_in(MINUTE, "greatest(late_micros, 0)"),
     )
-    listed = per_aircraft.join(read_fleet(spark, sources), "aircraft_id")
+    listed = per_aircraft.join(read_fleet(spark, sources), "aircraft_id").withColumn("chapter", F.explode("chapters"))
     return summarize(listed, [*MODEL, "chapter"], **sums("flights_hit", "cancellations", "passengers", "late_minutes"))
 
 

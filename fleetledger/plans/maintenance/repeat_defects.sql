@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, reportingdate - lag(reportingdate) OVER (PARTITION BY aircraft_id, subsystem ORDER BY reportingdate) AS gap
+    SELECT *,
+           reportingdate - lag(reportingdate) OVER (PARTITION BY aircraft_id, subsystem ORDER BY reportingdate) AS gap
     FROM postflight_reports JOIN {{listed_aircraft}} ON aircraft_id = aircraftregistration
     WHERE reportingdate IS NOT NULL AND regexp_full_match(subsystem, '[0-9]{4}')
 ), numbered AS (

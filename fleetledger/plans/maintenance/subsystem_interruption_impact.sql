@@ -1,6 +1,8 @@
 WITH links AS (
     SELECT DISTINCT left(subsystem, 2) AS chapter, legid, aircraft_id, cancelled, passengers, late
-    FROM operation_interruptions JOIN maintenance_events USING (maintenanceid) JOIN {{repaired_flights}} USING (flightid)
+    FROM operation_interruptions
+    JOIN maintenance_events USING (maintenanceid)
+    JOIN {{repaired_flights}} USING (flightid)
     WHERE regexp_full_match(subsystem, '[0-9]{4}')
 )
 SELECT manufacturer, model, chapter, count(*) AS flights_hit, count(*) FILTER (cancelled) AS cancellations,

@@ -103,7 +103,8 @@ def frequent_chapter_sets(
 
     A basket is one package's distinct chapters, of which there are at most 100.
     """
-    orders = read_source(spark, sources, "work_orders").select("workpackageid", chapter_of("subsystem").alias("chapter"))
+    orders = read_source(spark, sources, "work_orders")
+    orders = orders.select("workpackageid", chapter_of("subsystem").alias("chapter"))
     baskets = checkpointed(summarize(orders.dropna(), ["workpackageid"], items="collect_set(chapter)").select("items"))
     basket_count = max(baskets.count(), 1)
     needed = max(min_baskets, -(-basket_count * min_percent // 100))

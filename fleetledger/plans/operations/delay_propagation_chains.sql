@@ -4,7 +4,8 @@ WITH marked AS (
     FROM {{flown_flights}}
     WINDOW legs AS (PARTITION BY aircraft_id ORDER BY departure, legid)
 ), numbered AS (
-    SELECT *, count(*) FILTER (NOT knock_on) OVER (PARTITION BY aircraft_id ORDER BY departure, legid) AS run FROM marked
+    SELECT *, count(*) FILTER (NOT knock_on) OVER (PARTITION BY aircraft_id ORDER BY departure, legid) AS run
+    FROM marked
 )
 SELECT first(legid ORDER BY departure, legid) AS root_legid, aircraft_id,
        last(legid ORDER BY departure, legid) AS last_legid, count(*) - 1 AS inherited_flights,

@@ -97,7 +97,8 @@ def delay_propagation_chains(spark: SparkSession, sources: Sources) -> DataFrame
     """
     flights = read_source(spark, sources, "flights")
     timelines = aircraft_timelines(flights)
-    legs = timelines.look_back(flown_flights(flights, timelines), ROTATION, late_in=adjacent("IF(delayed, arrival, NULL)"))
+    flown = flown_flights(flights, timelines)
+    legs = timelines.look_back(flown, ROTATION, late_in=adjacent("IF(delayed, arrival, NULL)"))
     delayed = legs.where("delayed").selectExpr(
         "aircraft_id",
         *ROTATION,

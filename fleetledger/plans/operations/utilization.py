@@ -38,7 +38,7 @@ def rolling_utilization(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def model_months(flights: DataFrame, fleet: DataFrame) -> DataFrame:
-    """``flight_cycles`` and ``flight_hours`` of the flown flights per model and ``month``, with its ``month_number``."""
+    """The flown ``flight_cycles`` and ``flight_hours`` per model and ``month``, with its ``month_number``."""
     grain = ["aircraft_id", month_start("date_code").alias("month")]
     per_aircraft = summarize(flown_flights(flights), grain, cycles="count(*)", micros="sum(flight_micros)")
     listed = per_aircraft.join(fleet, "aircraft_id")

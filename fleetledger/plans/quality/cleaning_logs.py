@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
-from fleetledger.cleaning.flights import DELAY_LIMIT, clean_flights, completed_flights, screened_flights
+from fleetledger.cleaning.flights import (
+    DELAY_LIMIT,
+    aircraft_timelines,
+    clean_flights,
+    completed_flights,
+    screened_flights,
+    with_overlaps,
+)
 from fleetledger.cleaning.reports import flight_span, report_outcome, unknown_aircraft_reports
-from fleetledger.functions.clock import HOUR, month_code, month_start, total_in
+from fleetledger.functions.clock import HOUR, month_code, month_start, total_in, year_code
 from fleetledger.operators.frames import summarize, sums
 from fleetledger.operators.integrity import with_presence
+from fleetledger.operators.timeline import adjacent
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import output_folder
@@ -58,6 +66,27 @@ def flight_cleaning_summary(spark: SparkSession, sources: Sources) -> DataFrame:
     return summary.withColumn("month_code", month_code("month_code"))
 
 
+def overlap_losses_by_aircraft(spark: SparkSession, sources: Sources) -> DataFrame:
+    """The flights and hours that the overlap rule costs each aircraft per year.
+
+    Flights entered twice lose nothing. A high share of other overlaps means that several aircraft fly under one
+    registration, and that its KPIs understate what was flown.
+    """
+    flights = read_source(spark, sources, "flights")
+    completed = completed_flights(flights)
+    sequenced = with_overlaps(completed, aircraft_timelines(flights), next_arrival=adjacent("arrival"))
+    losses = summarize(
+        sequenced,
+        ["aircraft_id", year_code("date_code").alias("year")],
+        completed="count(*)",
+        overlapped="count_if(overlapped)",
+        entered_twice="count_if(overlapped AND next_departure = departure AND next_arrival = arrival)",
+        completed_hours=total_in(HOUR, "flight_micros"),
+        overlapped_hours=total_in(HOUR, "IF(overlapped, flight_micros, 0)"),
+    )
+    return losses.where("overlapped > 0").selectExpr("*", "(overlapped - entered_twice) / completed AS conflict_share")
+
+
 def report_cleaning_summary(spark: SparkSession, sources: Sources) -> DataFrame:
     """Account for every raw report per month and outcome, including those that a load leaves out without a log."""
     span = flight_span(clean_flights(read_source(spark, sources, "flights")))

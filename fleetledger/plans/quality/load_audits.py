@@ -5,9 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import read_fleet
+from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
 from fleetledger.functions.codes import MECHANIC, PILOT
-from fleetledger.operators.frames import summarize
+from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.integrity import missing_references, require_none, with_presence
 from fleetledger.operators.near_match import closest_entries
 from fleetledger.sources import Sources, read_source
@@ -57,6 +57,28 @@ def audit_reporter_roles(spark: SparkSession, sources: Sources) -> DataFrame:
     ).where("contradicting > 0")
 
 
+def audit_fleet_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Where the lookup and the flight system disagree about the fleet.
+
+    An ``unlisted`` aircraft has flights or slots, which every KPI leaves out until it is added to the lookup; an
+    ``idle`` one is listed but has neither.
+    """
+    mentions = {
+        "flight": by_aircraft_id(read_source(spark, sources, "flights")),
+        "slot": by_aircraft_id(read_source(spark, sources, "maintenance_slots")),
+        "listing": read_fleet(spark, sources),
+    }
+    return summarize(
+        stack(rows.withColumn(kind, F.lit(True)) for kind, rows in mentions.items()),
+        ["aircraft_id"],
+        problem="CASE count(listing) WHEN 0 THEN 'unlisted' WHEN count(*) THEN 'idle' END",
+        flights="count(flight)",
+        slots="count(slot)",
+        first_day="CAST(min(scheduleddeparture) AS DATE)",
+        last_day="CAST(max(scheduleddeparture) AS DATE)",
+    ).dropna(subset=["aircraft_id", "problem"])
+
+
 def _normalized(registration: str) -> Column:
     """Without spaces and hyphens, and with ASCII letters in upper case."""
     return F.translate(registration, f"{ascii_lowercase} -", ascii_uppercase)

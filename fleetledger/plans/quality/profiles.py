@@ -57,7 +57,8 @@ def late_entry_profile(spark: SparkSession, sources: Sources) -> DataFrame:
         carried_over="count_if(entered > last_day(day))",
     )
     month = Window.partitionBy("source_name", "month")
-    ranked = per_lag.withColumns({"n": F.sum("entries").over(month), "up_to": F.sum("entries").over(month.orderBy("lag"))})
+    entered = F.sum("entries")
+    ranked = per_lag.withColumns({"n": entered.over(month), "up_to": entered.over(month.orderBy("lag"))})
     profile = summarize(
         ranked,
         ["source_name", F.col("month").alias("month_code")],

@@ -2,7 +2,8 @@
 WITH spelled AS (
     SELECT text, regexp_extract_all(
                translate(text, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '[^ -]') AS letters
-    FROM (SELECT aircraftregistration FROM postflight_reports UNION SELECT aircraft_reg_code FROM aircraft_lookup) t(text)
+    FROM (SELECT aircraftregistration AS text FROM postflight_reports
+          UNION SELECT aircraft_reg_code FROM aircraft_lookup)
 ), shortened AS (
     SELECT text, coalesce(array_to_string(letters, ''), '') AS word,
            [coalesce(array_to_string(letters[:i] || letters[i + 2:], ''), '') FOR i IN range(len(letters))] AS less_one

@@ -5,6 +5,7 @@ from fleetledger.sources.readers import (
     JdbcSource,
     SchemaMismatch,
     Sources,
+    is_live,
     read_source,
     sources_from_config,
     stream_source,
@@ -15,6 +16,7 @@ __all__ = [
     "JdbcSource",
     "SchemaMismatch",
     "Sources",
+    "is_live",
     "read_source",
     "sources_from_config",
     "stream_source",

@@ -21,7 +21,7 @@ def parse_aircraft_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_personnel_lines(lines: DataFrame) -> DataFrame:
-    """Each personnel line with its ``status`` (ok, malformed or bad_id) and, if ok, ``reporteur_id`` and ``airport``."""
+    """Each personnel line with its ``status`` (ok, malformed or bad_id) and, if ok, the person's id and airport."""
     rows = _data_lines(lines, "personnel", 2).selectExpr("*", "fields[0] AS id_text")
     # Eighteen digits always fit into a bigint.
     status = F.when(F.isnull("fields"), "malformed").when(matches_wholly("id_text", "[0-9]{1,18}"), "ok")

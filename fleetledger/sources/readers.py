@@ -101,7 +101,8 @@ class JdbcSource:
     def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         password = {"password": os.environ[self.password_env]} if self.password_env else {}
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **password, **self.options}
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties={k: str(v) for k, v in properties.items()})
+        properties = {name: str(value) for name, value in properties.items()}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
 
 # Either a folder holding ``<table>.parquet`` (or ``<table>.csv`` for the lookups), or a location per table.
@@ -119,6 +120,11 @@ def _locate(spark: SparkSession, sources: Sources, name: str) -> FileSource | Jd
     return FileSource(f"{stem}.parquet")
 
 
+def is_live(sources: Sources, name: str) -> bool:
+    """Whether the source is a database table, which can change between two reads and is burdened by each."""
+    return isinstance(sources, Mapping) and isinstance(sources.get(name), JdbcSource)
+
+
 def read_source(spark: SparkSession, sources: Sources, name: str, *, verify: bool = False) -> DataFrame:
     """One source table, with its declared column names and types.
 

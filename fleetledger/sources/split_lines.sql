@@ -8,5 +8,6 @@ WITH trimmed AS (
 )
 SELECT lineid, delivered,
        CASE WHEN len(raw) = $2 AND array_to_string(raw, ',') || ',' = body
-            THEN [if(starts_with(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f) FOR f IN raw] END AS fields
+            THEN [if(starts_with(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f) FOR f IN raw]
+            END AS fields
 FROM split

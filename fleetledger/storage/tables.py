@@ -42,7 +42,8 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write the batch unless it is already there, and return its stored rows."""
         if batch not in self.batches():
-            rows.to(self.schema).write.parquet(self._folder(batch), mode="overwrite")
+            writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(self._folder(batch), mode="overwrite")
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_pending: int = 16):
-        self.key, self.max_pending = list(key), max_pending
+        self.path, self.key, self.max_pending = path, list(key), max_pending
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, _batch bigint, _present boolean")
 

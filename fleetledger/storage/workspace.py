@@ -25,9 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``fleetledger`` in the shared one. Nothing there is needed once its application has ended."""
+    return f"{shared_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: the folder it was given, else a new one inside the shared folder."""
-    return str(output) if output else f"{shared_folder(spark)}/fleetledger-{uuid.uuid4().hex}"
+    """Where a job writes: the folder that it was given, else a scratch folder."""
+    return str(output) if output else scratch_folder(spark)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -37,9 +42,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table.
+    """Like ``checkpointed``, but as a Parquet table in a scratch folder.
 
     That costs a little more up front; in return later steps read only the columns they need, and Spark knows the true
     size when it chooses between broadcasting and shuffling the rows.
     """
-    return replace_table(rows, output_folder(rows.sparkSession, None))
+    return replace_table(rows, scratch_folder(rows.sparkSession))

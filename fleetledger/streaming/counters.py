@@ -107,7 +107,8 @@ def stream_logbook_counts(
     judged = judged.selectExpr(*reports.columns, f"{problem} AS problem")
 
     table = KeyedTable(spark, f"{folder}/logbook_counts", _LOGBOOK_COUNTS, key)
-    accepted = judged.where("problem IS NULL").select("aircraft_id", month_code("reportingdate"), "reporteurclass", "reportid")
+    accepted = judged.where("problem IS NULL")
+    accepted = accepted.select("aircraft_id", month_code("reportingdate"), "reporteurclass", "reportid")
     counts = summarize(accepted.toDF(*key, "reportid").dropDuplicates(), key, reports="count(*)")
     keep_counts = partial(upsert_stream, counts, table, f"{folder}/logbook_counts_checkpoint", pace)
 

@@ -4,6 +4,8 @@ State per aircraft would hold a busy registration's whole history in one task. T
 instead, and each batch reads back only what lies within its reach.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from fleetledger.functions.clock import HOUR, MINUTE, epoch_micros
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.intervals import Reach, with_session_start
 from fleetledger.sources import Sources
-from fleetledger.storage.tables import BatchLog, KeyedTable
-from fleetledger.storage.workspace import checkpointed, output_folder
+from fleetledger.storage.tables import BatchLog, KeyedTable, replace_table
+from fleetledger.storage.workspace import output_folder
 from fleetledger.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
 
 # Time on the ground after which an aircraft's next flight begins a new duty period.
@@ -22,6 +24,7 @@ DUTY_BREAK = "6 HOURS"
 
 # An interruption belongs to the flights with its identifier that were entered at most this many hours from it.
 PAIRING_HOURS = 168
+_PAIRING = f"{PAIRING_HOURS} HOURS"
 
 _DUTY_PERIODS = """aircraft_id string, duty_start timestamp_ntz, duty_end timestamp_ntz, legs bigint,
                    flight_micros decimal(28,0), last_day date"""
@@ -45,10 +48,10 @@ def _merge_duty(periods: KeyedTable, flights: DataFrame, batch: int) -> None:
     """Merge flights, each given as a period of one leg, with the stored periods that they extend or join."""
     if not periods.awaits(batch):
         return
-    spells = checkpointed(flights).selectExpr("*", "false AS stored")
+    spells = replace_table(flights, f"{periods.path}/incoming").selectExpr("*", "false AS stored")
     if periods.batches():
-        nearby = Reach(spells, "aircraft_id", "duty_start", "duty_end", DUTY_BREAK).among(periods.read())
-        spells = nearby.selectExpr("*", "true AS stored").unionByName(spells, allowMissingColumns=True)
+        reach = Reach(spells, f"{periods.path}/reach", "aircraft_id", "duty_start", "duty_end", DUTY_BREAK)
+        spells = stack([reach.among(periods.read()).selectExpr("*", "true AS stored"), spells])
     runs = with_session_start(spells, aircraft_timelines(spells), "duty_start", "duty_end", DUTY_BREAK)
     # A stored period that now begins earlier also leaves a row without legs at its old start, which deletes it there.
     starts = "IF(stored AND duty_start > session_start, array(session_start, duty_start), array(session_start))"
@@ -72,7 +75,7 @@ def stream_duty_periods(
     flights = completed_flights(open_stream(spark, sources, "flights", pace)).selectExpr(
         "aircraft_id", "departure AS duty_start", "arrival AS duty_end", "1L AS legs", "flight_micros"
     )
-    run_stream(flights, lambda rows, batch: _merge_duty(periods, rows, batch), f"{folder}/duty_periods_checkpoint", pace)
+    run_stream(flights, partial(_merge_duty, periods), f"{folder}/duty_periods_checkpoint", pace)
     return periods.read().selectExpr(*periods.key, "duty_end", "legs", f"flight_micros / {HOUR}D AS flight_hours")
 
 
@@ -86,8 +89,8 @@ def _pairs_among(entries: DataFrame) -> DataFrame:
     interruptions = summarize(
         entries.where("maintenanceid IS NOT NULL"),
         ["maintenanceid", "flightid", "week"],
-        since=f"min(recordedat) - INTERVAL {PAIRING_HOURS} HOURS",
-        until=f"max(recordedat) + INTERVAL {PAIRING_HOURS} HOURS",
+        since=f"min(recordedat) - INTERVAL {_PAIRING}",
+        until=f"max(recordedat) + INTERVAL {_PAIRING}",
     ).withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
     flights = entries.where("legid IS NOT NULL").drop("maintenanceid")
     paired = flights.join(interruptions, ["flightid", "week"]).where("recordedat BETWEEN since AND until")
@@ -105,7 +108,7 @@ def stream_interruption_flights(
     def pair(arrived: DataFrame, batch: int) -> None:
         nearby, known = entries.append(batch, arrived), pairs.read(before=batch)
         if entries.batches(before=batch):
-            reach = Reach(nearby, "flightid", "recordedat", "recordedat", f"{PAIRING_HOURS} HOURS")
+            reach = Reach(nearby, f"{folder}/interruption_reach", "flightid", "recordedat", "recordedat", _PAIRING)
             nearby, known = nearby.unionByName(reach.among(entries.read(before=batch))), reach.among(known)
         pairs.append(batch, _pairs_among(nearby).join(known, ["maintenanceid", "legid"], "left_anti"))
 

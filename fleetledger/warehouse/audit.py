@@ -68,7 +68,10 @@ def broken_constraints(rows_of: RowsOf, tables: Sequence[Table] = TABLES) -> Dat
     if any(table.references for table in tables):
         problems.append(
             dangling_references(rows_of, tables).selectExpr(
-                "table_name", "'unknown ' || column_name AS problem", "missing_value AS value", "orphan_rows AS row_count"
+                "table_name",
+                "'unknown ' || column_name AS problem",
+                "missing_value AS value",
+                "orphan_rows AS row_count",
             )
         )
     return stack(problems)

@@ -69,6 +69,10 @@ def _labelled(per_aircraft: DataFrame, fleet: DataFrame, manufacturers: Sequence
     )
 
 
+def _in_order(rows: DataFrame, labels: Sequence[str], kpis: Sequence[str]) -> DataFrame:
+    return kpi.published(rows, labels, kpis, 18).orderBy(*map(F.asc_nulls_last, labels))
+
+
 def utilization(
     flights: DataFrame, slots: DataFrame, fleet: DataFrame, manufacturers: Sequence[str] = MAIN_MANUFACTURERS
 ) -> DataFrame:
@@ -76,7 +80,7 @@ def utilization(
     labels = ["manufacturer", "year"]
     rows = _labelled(aircraft_years(flights, slots), fleet, manufacturers)
     totals = summarize(rows, labels, aircraft="count(aircraft_id)", **sums(*FLIGHT_TOTALS, *SLOT_TOTALS))
-    return kpi.published(kpi.with_reliability(kpi.with_availability(totals)), labels, kpi.UTILIZATION, 18).sort(labels)
+    return _in_order(kpi.with_reliability(kpi.with_availability(totals)), labels, kpi.UTILIZATION)
 
 
 def reporting(
@@ -93,4 +97,4 @@ def reporting(
     filed = summarize(_labelled(report_years(reports, per_role), fleet, manufacturers), labels, **sums("reports"))
     flown = _labelled(flight_years(flights), fleet, manufacturers)
     rates = kpi.with_report_rates(filed.join(summarize(flown, group, **sums("flight_micros", "flight_cycles")), group))
-    return kpi.published(rates, labels, kpi.REPORT_RATES, 18).sort(labels)
+    return _in_order(rates, labels, kpi.REPORT_RATES)

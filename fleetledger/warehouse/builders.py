@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
-from fleetledger.functions.clock import DAY, HOUR, MINUTE, exact_total, month_code, month_start
+from fleetledger.functions.clock import DAY, HOUR, MINUTE, exact_total, month_code
 from fleetledger.functions.rounding import to_hundredths, to_whole_even
-from fleetledger.operators.frames import stack, summarize, sums
+from fleetledger.operators.frames import summarize, sums
 
 FLIGHT_TOTALS = ("flight_micros", "flight_cycles", "cancellations", "delays", "delay_micros")
 SLOT_TOTALS = ("programmed_micros", "unprogrammed_micros")
 
 
 def flight_totals(flights: DataFrame, period: Sequence[str | Column], rules: CleaningRules = ALL_RULES) -> DataFrame:
-    """The ``FLIGHT_TOTALS`` of clean flights per aircraft and ``period``."""
+    """The ``FLIGHT_TOTALS`` of clean flights per aircraft and ``period``, with their first and last day."""
     # Flights that cannot overlap last no longer than the calendar, so a bigint holds their sum.
     add_up = (lambda micros: f"coalesce(sum({micros}), 0)") if rules.drop_overlaps else exact_total
     return summarize(
@@ -26,21 +26,21 @@ def flight_totals(flights: DataFrame, period: Sequence[str | Column], rules: Cle
         cancellations="count_if(cancelled)",
         delays="count_if(delayed)",
         delay_micros=add_up("IF(delayed, late_micros, 0)"),
+        first_day="min(date_code)",
+        last_day="max(date_code)",
     )
 
 
-def aircraft_months(flight_days: DataFrame, slot_months: DataFrame) -> DataFrame:
-    """Flight and slot totals per aircraft and ``month``; a month with only one of the two has zeros for the other.
-
-    Stacking and summing gives the full outer join of both sides with one shuffle less.
-    """
-    rows = stack([flight_days.withColumn("month", month_start("date_code")), slot_months])
-    return summarize(rows, ["aircraft_id", "month"], **sums(*FLIGHT_TOTALS, *SLOT_TOTALS))
+def aircraft_months(totals: DataFrame, slot_months: DataFrame) -> DataFrame:
+    """Flight and slot totals per aircraft and ``month``; a month with only one of the two has zeros for the other."""
+    key = ["aircraft_id", "month"]
+    both = summarize(totals, key, **sums(*FLIGHT_TOTALS)).join(slot_months, key, "full")
+    return both.selectExpr(*key, *(f"coalesce({total}, 0) AS {total}" for total in FLIGHT_TOTALS + SLOT_TOTALS))
 
 
-def month_dimension(flight_days: DataFrame) -> DataFrame:
+def month_dimension(totals: DataFrame) -> DataFrame:
     """The months that have a clean flight."""
-    months = flight_days.select(month_start("date_code").alias("month")).distinct()
+    months = totals.select("month").distinct()
     return months.select(month_code("month").alias("month_code"), F.year("month").alias("year"))
 
 

@@ -9,7 +9,7 @@ from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.operators.integrity import require_none, with_presence
 from fleetledger.session import run_together
 from fleetledger.sources import Sources
-from fleetledger.storage.workspace import output_folder
+from fleetledger.storage.workspace import output_folder, scratch_folder
 from fleetledger.warehouse import model
 from fleetledger.warehouse.audit import broken_constraints, conflicting_keys, dangling_references
 from fleetledger.warehouse.model import Table
@@ -29,17 +29,18 @@ def load_warehouse(
     """Replace ``tables`` and the dimensions that they refer to, with their reject logs, and validate the result.
 
     Incomplete flights, fact rows without their dimension rows and reporters with conflicting classes or airports are
-    recorded under ``quarantine``. With ``strict`` they raise ``IntegrityError`` instead, before anything is replaced.
+    recorded under ``quarantine``. With ``strict`` they raise ``IntegrityError`` instead, before a table is replaced.
     A repeated or null registration in the lookup always does.
     """
     tables = model.with_dimensions(tables)
-    staging = Staging(spark, sources, rules, verify=True)
+    warehouse = Warehouse(spark, output_folder(spark, path))
+    scope = [*tables, *model.REJECT_LOGS]
+    staging = Staging(spark, sources, scope, rules, folder=f"{warehouse.path}/staging", verify=True)
     if model.DIM_AIRCRAFT in tables:
         require_none(broken_constraints(staging.candidates, [model.DIM_AIRCRAFT]), "the aircraft lookup is unusable")
     if strict:
         _require_flawless(staging, tables)
     candidates = {table: staging.candidates(table) for table in tables}
-    warehouse = Warehouse(spark, output_folder(spark, path))
     logs = _log_writes(staging, warehouse, tables)
     with warehouse.loading():
         run_together(spark, [partial(_replace_tables, warehouse, candidates), *logs])
@@ -50,8 +51,8 @@ def load_warehouse(
 
 def scratch_warehouse(spark: SparkSession, sources: Sources, *tables: Table) -> Warehouse:
     """Store just these tables and their dimensions in a new folder, without logs or audits, for a one-off question."""
-    staging = Staging(spark, sources)
-    warehouse = Warehouse(spark, output_folder(spark, None))
+    staging = Staging(spark, sources, tables)
+    warehouse = Warehouse(spark, scratch_folder(spark))
     _replace_tables(warehouse, {table: staging.candidates(table) for table in model.with_dimensions(tables)})
     return warehouse
 
@@ -74,7 +75,7 @@ def _replace_tables(warehouse: Warehouse, candidates: dict[Table, DataFrame]) ->
         rows = candidates[table]
         if table in model.FACTS:
             for column, dimension in table.foreign_keys.items():
-                rows = rows.join(warehouse.read(dimension), column, "left_semi")
+                rows = rows.join(warehouse.read(dimension).select(column), column)
         warehouse.replace(table, rows)
 
     for tier in model.LOAD_TIERS:

@@ -15,7 +15,7 @@ from fleetledger.operators.frames import stack, summarize
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
 from fleetledger.warehouse import baseline, kpis
-from fleetledger.warehouse.model import DIM_DATE, FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY
+from fleetledger.warehouse.model import DIM_DATE, FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
 from fleetledger.warehouse.staging import Staging
 from fleetledger.warehouse.store import Warehouse
 
@@ -60,9 +60,8 @@ def compare_with_sources(
     for (name, side), query in queries.items():
         started = time.perf_counter()
         results[name, side] = replace_table(query(), f"{output}/{name}_{side}")
-        timings.append((name, side, time.perf_counter() - started))
-    timed = spark.createDataFrame(timings, "query_name string, side string, seconds double")
-    replace_table(timed.coalesce(1), f"{output}/timings")
+        timings.append(f"('{name}', '{side}', {time.perf_counter() - started}D)")
+    replace_table(spark.sql(f"VALUES {', '.join(timings)}").toDF("query_name", "side", "seconds"), f"{output}/timings")
     return _side_by_side(results)
 
 
@@ -88,7 +87,7 @@ def parity(spark: SparkSession, sources: Sources, output: str) -> DataFrame:
 
     The facts are stored unrounded under ``output``, and ``agrees`` compares exact totals.
     """
-    staging = Staging(spark, sources, NO_RULES)
+    staging = Staging(spark, sources, [FACT_FLIGHT_MONTHLY, FACT_LOGBOOK], NO_RULES, folder=f"{output}/staging")
     months = replace_table(staging.aircraft_months, f"{output}/uncleaned_flight_monthly")
     logbook = replace_table(staging.report_counts, f"{output}/uncleaned_logbook")
     loaded = stack([months, logbook.withColumnsRenamed({"logbook_entries": "reports", "reporteurclass": "role"})])

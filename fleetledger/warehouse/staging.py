@@ -1,48 +1,69 @@
 """The staging area between the sources and the warehouse."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import listed_aircraft
 from fleetledger.cleaning.flights import incomplete_flights, screened_flights
-from fleetledger.cleaning.reports import flight_span, kept_report_counts, unknown_aircraft_reports
+from fleetledger.cleaning.reports import FlightSpan, kept_report_counts, unknown_aircraft_reports
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.cleaning.slots import slot_months
-from fleetledger.sources import Sources, read_source
-from fleetledger.storage.workspace import staged
+from fleetledger.functions.clock import month_start
+from fleetledger.sources import Sources, is_live, read_source
+from fleetledger.storage.tables import replace_table
+from fleetledger.storage.workspace import output_folder
 from fleetledger.warehouse import builders, model
 from fleetledger.warehouse.model import Table
 
+# Columns that no warehouse table needs, and that are therefore never fetched from a database.
+_UNUSED = ("flightid", "departureairport", "arrivalairport", "passengers", "subsystem", "remarks", "recordedat")
+
 
 class Staging:
-    """Cleans each source once, when first needed, and offers the candidate rows of every warehouse table.
+    """Cleans each source once, when first needed, and offers the candidate rows of the given ``tables``.
 
-    Flights are scanned and sorted a single time. That pass leaves their exact totals per aircraft and day, plus a row
-    for each overlapped flight, in the shared folder; both flight facts, the calendar and the reject log come from it.
+    Flights are sorted a single time. That pass leaves their exact totals per aircraft and month in ``folder``, split
+    by day and with a row for each overlapped flight if the tables call for that. Both flight facts, the calendar and
+    the reject log come from it.
     """
 
-    def __init__(self, spark: SparkSession, sources: Sources, rules: CleaningRules = ALL_RULES, verify: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: Sources,
+        tables: Collection[Table] = model.TABLES,
+        rules: CleaningRules = ALL_RULES,
+        *,
+        folder: str | None = None,
+        verify: bool = False,
+    ):
         self.spark, self.rules = spark, rules
-        self._sources, self._verify = sources, verify
+        self._sources, self._folder, self._verify = sources, output_folder(spark, folder), verify
+        self._by_day = model.DIM_DATE in model.with_dimensions(tables)
+        self._with_rejects = model.REJECTS_OVERLAP in tables
         self._opened: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> DataFrame:
+        """A source table. One in a database is copied first, so that it is queried once and all steps see the same."""
         if name not in self._opened:
-            self._opened[name] = read_source(self.spark, self._sources, name, verify=self._verify)
+            rows = read_source(self.spark, self._sources, name, verify=self._verify)
+            self._opened[name] = self._stage(name, rows.drop(*_UNUSED)) if is_live(self._sources, name) else rows
         return self._opened[name]
 
     def candidates(self, table: Table) -> DataFrame:
         """The table's rows before any check of their references."""
         build = {
             model.DIM_AIRCRAFT: lambda: self.fleet,
-            model.DIM_MONTH: lambda: builders.month_dimension(self.flight_days),
-            model.DIM_DATE: lambda: builders.date_dimension(self.flight_days),
+            model.DIM_MONTH: lambda: builders.month_dimension(self._flight_totals),
+            model.DIM_DATE: lambda: builders.date_dimension(self._flight_totals),
             model.DIM_REPORTEUR: lambda: self.reporters,
-            model.FACT_FLIGHT_DAILY: lambda: builders.daily_fact(self.flight_days),
+            model.FACT_FLIGHT_DAILY: lambda: builders.daily_fact(self._flight_totals),
             model.FACT_FLIGHT_MONTHLY: lambda: builders.monthly_fact(self.aircraft_months),
             model.FACT_LOGBOOK: lambda: builders.logbook_fact(self.report_counts),
-            model.REJECTS_OVERLAP: lambda: self._tally.where("reject IS NOT NULL").select("aircraft_id", "reject.*"),
+            model.REJECTS_OVERLAP: lambda: self._tally.where("overlapped").select("aircraft_id", "reject.*"),
             model.REJECTS_AIRCRAFT: lambda: unknown_aircraft_reports(self.source("postflight_reports"), self.fleet),
         }
         return build[table]().selectExpr(*table.columns)
@@ -55,28 +76,37 @@ class Staging:
     def incomplete_flights(self) -> DataFrame:
         return incomplete_flights(self.source("flights"), self.rules)
 
-    @cached_property
-    def flight_days(self) -> DataFrame:
-        """Exact totals of the clean flights per aircraft, listed or not, and day."""
-        return self._tally.where("reject IS NULL").drop("reject")
-
     @cached_property
     def aircraft_months(self) -> DataFrame:
         """Exact totals of the clean flights and the slots per aircraft, listed or not, and month."""
-        return builders.aircraft_months(self.flight_days, slot_months(self.source("maintenance_slots")))
+        return builders.aircraft_months(self._flight_totals, slot_months(self.source("maintenance_slots")))
 
     @cached_property
     def report_counts(self) -> DataFrame:
-        span = flight_span(self.flight_days)
-        return staged(kept_report_counts(self.source("postflight_reports"), self.fleet, span, self.rules))
+        span = FlightSpan(*self._flight_totals.selectExpr("min(first_day)", "max(last_day)").first())
+        counts = kept_report_counts(self.source("postflight_reports"), self.fleet, span, self.rules)
+        return self._stage("report_counts", counts)
 
     @cached_property
     def reporters(self) -> DataFrame:
         return builders.reporter_dimension(self.report_counts, self.source("maintenance_personnel"))
 
+    @cached_property
+    def _flight_totals(self) -> DataFrame:
+        return self._tally.where("NOT overlapped")
+
     @cached_property
     def _tally(self) -> DataFrame:
-        reject = "IF(overlapped, struct(legid, departure AS removed_departure, next_legid, next_departure), NULL)"
         flights = screened_flights(self.source("flights"), self.rules).where("cancelled OR completed")
-        flights = flights.selectExpr("*", f"{reject} AS reject")
-        return staged(builders.flight_totals(flights, ["date_code", "reject"], self.rules))
+        grain = ["overlapped", month_start("date_code").alias("month")]
+        if self._by_day:
+            grain.append("date_code")
+        if self._with_rejects:
+            reject = "struct(legid, departure AS removed_departure, next_legid, next_departure)"
+            grain.append(F.expr(f"IF(overlapped, {reject}, NULL) AS reject"))
+        else:
+            flights = flights.where("NOT overlapped")
+        return self._stage("flight_totals", builders.flight_totals(flights, grain, self.rules))
+
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, f"{self._folder}/{name}")

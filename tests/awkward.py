@@ -44,7 +44,8 @@ def _moment(random: Random) -> datetime:
 
 
 def _date(random: Random) -> date | None:
-    return random.choice([None] + [(_moment(random) + timedelta(days=shift)).date() for shift in (0,) * 9 + (-45, 10, 11)])
+    shifts = (0,) * 9 + (-45, 10, 11)
+    return random.choice([None] + [(_moment(random) + timedelta(days=shift)).date() for shift in shifts])
 
 
 def _flight_values(random: Random) -> dict:
@@ -64,7 +65,7 @@ def _flight_values(random: Random) -> dict:
 
 
 def _flight_id(random: Random) -> str | None:
-    odd = [None, "", "20230231-1", "00000101-1", "00010101-1", "20240229", " 20240229-1", "20240229-HOT", "20240229-HOT"]
+    odd = [None, "", "20230231-1", "00000101-1", "00010101-1", "20240229", " 20240229-1"] + ["20240229-HOT"] * 2
     return random.choice(odd) if random.random() < 0.4 else f"{_moment(random):%Y%m%d}-{random.randrange(25)}"
 
 
@@ -101,7 +102,8 @@ def _slots(random: Random) -> list[dict]:
     rows = []
     for slotid in range(220):
         start, end = _interval(random)
-        who = {"aircraftregistration": random.choice([*_FLYING, None]), "programmed": random.choice([True, False, None])}
+        aircraft = random.choice([*_FLYING, None])
+        who = {"aircraftregistration": aircraft, "programmed": random.choice([True, False, None])}
         times = {"scheduleddeparture": start, "scheduledarrival": end, "recordedat": _moment(random)}
         rows.append({"slotid": slotid, **who, **times})
     return rows
@@ -129,7 +131,8 @@ def _events(random: Random) -> list[dict]:
     rows = []
     for _ in range(500):
         start, end = _interval(random)
-        what = {"airport": random.choice(_AIRPORTS), "subsystem": random.choice(_SUBSYSTEMS), "kind": random.choice(kinds)}
+        airport, subsystem = random.choice(_AIRPORTS), random.choice(_SUBSYSTEMS)
+        what = {"airport": airport, "subsystem": subsystem, "kind": random.choice(kinds)}
         times = {"starttime": random.choice([start] * 20 + [None]), "endtime": random.choice([end] * 20 + [None])}
         aircraft = random.choice([*_FLYING[:5], None])
         rows.append({"maintenanceid": random.randrange(300), "aircraftregistration": aircraft, **what, **times})
@@ -156,13 +159,13 @@ def _work_orders(random: Random) -> list[dict]:
     rows = [
         {
             "workorderid": number,
-            "workpackageid": random.choice([None, 1, 1, random.randrange(45), random.randrange(45), random.randrange(45)]),
+            "workpackageid": random.choice([None, 1, 1, *(random.randrange(45) for _ in range(3))]),
             "aircraftregistration": random.choice([*_FLYING, None]),
             "kind": random.choice(["TechnicalLogBook"] * 4 + ["Forecast", None]),
             "subsystem": random.choice(_SUBSYSTEMS),
             "melcategory": random.choice(["A", "B", "B", "C", "D", "a", None]),
             "reportingdate": (raised := _date(random)),
-            "executiondate": random.choice([None, raised and raised + timedelta(days=random.choice([-1, 0, 3, 10, 11]))]),
+            "executiondate": random.choice([None, raised and raised + timedelta(random.choice([-1, 0, 3, 10, 11]))]),
             "followsorderid": links.get(number) if number < 27 else random.choice([None, 0, random.randrange(260)]),
         }
         for number in [*range(27), *(random.randrange(27, 250) for _ in range(300))]
@@ -200,7 +203,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "maintenance_events": _events(random),
         "operation_interruptions": _interruptions(random, flights),
         "attachments": [
-            {"filename": random.choice(["a.pdf", "A.pdf", "é" * 900]), "maintenanceid": random.choice([None, 1, 2, 999])}
+            {
+                "filename": random.choice(["a.pdf", "A.pdf", "é" * 900]),
+                "maintenanceid": random.choice([None, 1, 2, 999]),
+            }
             for _ in range(90)
         ],
         "work_packages": [

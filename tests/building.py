@@ -55,7 +55,8 @@ def slot(start: datetime, end: datetime, programmed: bool | None, aircraft: str
 
 def report(dated: date | None, reporter: int | None, role: str | None, aircraft: str | None = "A", **other) -> dict:
     who = {"reporteurid": reporter, "reporteurclass": role}
-    return {"reportid": 1, "aircraftregistration": aircraft, "reportingdate": dated, "recordedat": START, **who, **other}
+    when = {"reportingdate": dated, "recordedat": START}
+    return {"reportid": 1, "aircraftregistration": aircraft, **who, **when, **other}
 
 
 def listed(aircraft: str, model: str = "0880", manufacturer: str = "Korvanth") -> dict:

@@ -15,8 +15,6 @@ _SETTINGS = {
     "spark.driver.memory": "6g",
     # The tests run thousands of tiny stages, for which compiling hard costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "3",
 }
 

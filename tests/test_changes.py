@@ -33,10 +33,10 @@ def test_late_flights_rewrite_loaded_days_even_across_a_stop(spark, output, monk
         flight(5, at(51), at(53), recordedat=second),
         flight(6, at(76), at(77), recordedat=third),
     ]
-    tables = sources(spark, flights=flights, aircraft_lookup=[listed("A")])
     merge = KeyedTable.merge
 
     def refresh():
+        tables = sources(spark, flights=flights, aircraft_lookup=[listed("A")])
         return incremental_daily_fact_refresh(spark, tables, output, cutoffs=[day(10), day(20)])
 
     def stop_in_the_second_batch(self, batch, *changes, **options):
@@ -50,19 +50,23 @@ def test_late_flights_rewrite_loaded_days_even_across_a_stop(spark, output, monk
     assert IncrementalDailyFact(spark, output).loaded_batches() == [1]
 
     # The first day loses its only flight; on the third, one flight replaces another without changing the totals.
-    expected = [("A", day(1), Decimal("1.00"), 1, 2), ("A", day(2), Decimal("2.00"), 1, 1), ("A", day(3), Decimal("2.00"), 2, 3)]
+    expected = [("A", day(1), Decimal("1.00"), 1, 2), ("A", day(2), Decimal("2.00"), 1, 1)]
+    expected.append(("A", day(3), Decimal("2.00"), 2, 3))
     assert_same_rows(refresh(), expected)
     files = sorted(Path(output).rglob("*"))
     assert_same_rows(refresh(), expected)
     assert sorted(Path(output).rglob("*")) == files
 
+    flights.append(flight(7, at(1), at(2), cancelled=True, recordedat=at(days=30)))
+    assert_same_rows(refresh(), [*expected, ("A", day(0), Decimal("0.00"), 0, 4)])
+
 
 def test_old_corrections_delivered_late_do_not_undo_newer_ones(spark, output):
     flights = [flight(legid, at(), at(1)) for legid in (1, 2, 3)]
     newer = [correction(10, 9, flight(1, at(), at(1), "NEW")), correction(11, 9, {"legid": 2}, deleted=True)]
     older = [correction(20 + legid, 5, flight(legid, at(), at(1), "OLD")) for legid in (1, 2, 4)]
     unusable = [correction(30, 99, flight(3, at(), at(1), None))]
-    merge_flight_corrections(spark, sources(spark, flights=flights, flight_corrections=newer), output)
+    merge_flight_corrections(spark, sources(spark, flights=flights[:1], flight_corrections=newer), output)
     for log in (older, older + newer * 2 + unusable):
         merged = merge_flight_corrections(spark, sources(spark, flights=flights, flight_corrections=log), output)
         expected = [(1, "NEW", 10), (3, "A", None), (4, "OLD", 24)]
@@ -73,12 +77,21 @@ def test_old_corrections_delivered_late_do_not_undo_newer_ones(spark, output):
 def test_restating_restores_a_neighbour_empties_a_month_and_can_be_rerun(spark, output):
     tables = sources(
         spark,
-        flights=[flight(1, at(0), at(5)), flight(2, at(1), at(2)), flight(3, at(-9), at(-8)), flight(4, at(), at(1), "C")],
-        flight_corrections=[correction(1, 0, flight(2, at(1), at(2), "B")), correction(2, 0, {"legid": 3}, deleted=True)],
+        flights=[
+            flight(1, at(0), at(5)),
+            flight(2, at(1), at(2)),
+            flight(3, at(-9), at(-8)),
+            flight(4, at(0), at(1), "C"),
+        ],
+        flight_corrections=[
+            correction(1, 0, flight(2, at(1), at(2), "B")),
+            correction(2, 0, {"legid": 3}, deleted=True),
+        ],
         aircraft_lookup=[listed("A"), listed("B"), listed("C")],
     )
     for _ in range(2):
-        report = restate_monthly_fact(spark, tables, output).select("aircraft_id", "month_code", "old_hours", "new_hours")
+        report = restate_monthly_fact(spark, tables, output)
+        report = report.select("aircraft_id", "month_code", "old_hours", "new_hours")
         assert set(rows_of(report)) == {("A", "2024-02", 1, 0), ("A", "2024-03", 1, 5), ("B", "2024-03", 0, 1)}
         stored = rows_of(stored_measures(spark, output).read().select("aircraft_id", "month_code", "hours"))
         assert sorted(stored) == [("A", "2024-03", 5), ("B", "2024-03", 1), ("C", "2024-03", 1)]
@@ -115,7 +128,9 @@ def test_the_usage_report_is_exported_by_year_and_reads_back_unchanged(spark, ou
     flights = [flight(1, at(days=-366), at(2, days=-366)), flight(2, at(), at(3))]
     year_over_year_usage(spark, sources(spark, flights=flights, aircraft_lookup=[listed("A", model)]), output)
     exported = {
-        path.parent.name: [(row["model"], row["prior_year_ratio"]) for row in csv.DictReader(path.read_text().splitlines())]
+        path.parent.name: [
+            (row["model"], row["prior_year_ratio"]) for row in csv.DictReader(path.read_text().splitlines())
+        ]
         for path in Path(output).rglob("*.csv")
     }
     assert exported == {"year=2023": [(model, "")], "year=2024": [(model, "1.5")]}

@@ -48,7 +48,11 @@ def test_the_overlap_rule_case_by_case(spark):
 
 
 def test_cancelled_and_incomplete_flights_remove_nothing(spark):
-    flights = [flight(1, at(0), at(9)), flight(2, at(1), at(2), cancelled=True), flight(3, at(3), at(4), actualarrival=None)]
+    flights = [
+        flight(1, at(0), at(9)),
+        flight(2, at(1), at(2), cancelled=True),
+        flight(3, at(3), at(4), actualarrival=None),
+    ]
     assert staged(spark, flights, "is_takeoff") == {1: 1, 2: 0}
     assert staged(spark, flights, "is_takeoff", drop_incomplete_flights=False) == {1: 1, 2: 0, 3: 1}
 
@@ -66,7 +70,8 @@ def test_a_flight_belongs_to_the_month_in_which_it_was_to_leave(spark):
 
 def test_slots_count_as_booked_in_their_starting_month(spark):
     slots = [slot(at(-12), at(36), True)] * 2 + [slot(at(-12), at(-18), None), slot(at(), at(24), False, None)]
-    assert rows_of(stage_maintenance_days(spark, sources(spark, maintenance_slots=slots))) == [("A", "2024-02", 3, 4, -0.25)]
+    months = stage_maintenance_days(spark, sources(spark, maintenance_slots=slots))
+    assert rows_of(months) == [("A", "2024-02", 3, 4, -0.25)]
 
 
 def test_each_report_gets_the_first_outcome_that_applies(spark):

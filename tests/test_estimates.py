@@ -45,7 +45,8 @@ def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, folder):
         count, *estimates = found[tuple(group)]
         assert count == len(values) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest = max(math.floor((share - 0.005) * count), 1)
+            highest = min(math.ceil((share + 0.005) * count), count)
             assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 

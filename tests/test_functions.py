@@ -12,6 +12,7 @@ from fleetledger.functions.clock import DAY, HOUR, MINUTE, exact_total, micros_b
 from fleetledger.functions.codes import chapter_of
 from fleetledger.functions.csv_line import csv_fields
 from fleetledger.functions.rounding import rounded_ratio, to_hundredths, to_whole_even
+from fleetledger.warehouse.builders import FLIGHT_TOTALS, SLOT_TOTALS
 from tests.building import frame
 from tests.checking import rows_of
 
@@ -50,7 +51,8 @@ def test_totals_outgrow_a_bigint_without_loss(spark):
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Pacific/Kiritimati"])
 def test_the_clock_ignores_the_session_time_zone(session_with, zone):
-    spans = [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30, 0, 1)), (datetime(2024, 3, 1), datetime(2024, 2, 29))]
+    from_the_skipped_hour = (datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30, 0, 1))
+    spans = [from_the_skipped_hour, (datetime(2024, 3, 1), datetime(2024, 2, 29))]
     rows = frame(session_with({"spark.sql.session.timeZone": zone}), spans, "a timestamp_ntz, b timestamp_ntz")
     assert rows_of(rows.select(micros_between("a", "b"), month_code("a"))) == [(HOUR + 1, "2024-03"), (-DAY, "2024-03")]
 
@@ -84,8 +86,8 @@ def test_quoting_any_values_and_splitting_them_gives_them_back(spark):
 
 
 def kpis_of(spark, **totals: int) -> dict:
-    names = "flight_cycles delays cancellations flight_micros delay_micros programmed_micros unprogrammed_micros reports"
-    row = spark.range(1).withColumns({name: F.lit(totals.get(name, 0)) for name in ["aircraft", *names.split()]})
+    names = ["aircraft", "reports", *FLIGHT_TOTALS, *SLOT_TOTALS]
+    row = spark.range(1).withColumns({name: F.lit(totals.get(name, 0)) for name in names})
     computed = kpi.with_report_rates(kpi.with_reliability(kpi.with_availability(row)))
     values = kpi.published(computed, [], kpi.UTILIZATION + kpi.REPORT_RATES, 10).first().asDict()
     return {name: None if value is None else str(value) for name, value in values.items()}

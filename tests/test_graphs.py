@@ -36,7 +36,10 @@ ROUTES = [
 def network(request, tmp_path_factory, data_dir):
     if request.param == "sample":
         return data_dir / "sf0.001"
-    flights = [flight(n, at(), at(minutes=m), departureairport=a, arrivalairport=b) for n, (a, b, m) in enumerate(ROUTES)]
+    flights = [
+        flight(legid, at(), at(minutes=minutes), departureairport=origin, arrivalairport=destination)
+        for legid, (origin, destination, minutes) in enumerate(ROUTES)
+    ]
     flights.append(flight(99, at(), at(1), departureairport="I", arrivalairport="X", cancelled=True))
     events = [{"maintenanceid": 1, "kind": "Revision", "airport": base} for base in ("X", "Y", "Y", "NOWHERE", None)]
     return write_sources(tmp_path_factory.mktemp("network"), {"flights": flights, "maintenance_events": events})
@@ -69,7 +72,8 @@ def test_ferry_times_are_the_shortest_of_all_paths(spark, network):
         cost[origin, destination] = min(cost[origin, destination], math.ceil(minutes))
     for via, a, b in product(airports, repeat=3):
         cost[a, b] = min(cost[a, b], cost[a, via] + cost[via, b])
-    bases = airports & {base for (base,) in query(network, "SELECT airport FROM maintenance_events WHERE kind = 'Revision'")}
+    revisions = query(network, "SELECT airport FROM maintenance_events WHERE kind = 'Revision'")
+    bases = airports & {base for (base,) in revisions}
     best = {airport: min((cost[airport, base], base) for base in bases) for airport in airports}
     expected = [(a, base, minutes) if minutes < math.inf else (a, None, None) for a, (minutes, base) in best.items()]
     assert_same_rows(ferry_time_to_base(spark, network), expected)

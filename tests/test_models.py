@@ -79,7 +79,8 @@ def test_the_forecast_beats_repeating_the_last_month(on_sample):
 
 def test_clusters_are_tight_and_each_aircraft_is_in_the_nearest(on_sample):
     aircraft = on_sample["aircraft_usage_clusters"]
-    points = aircraft[["active_days", "cycles_per_day", "hours_per_cycle"]].pipe(lambda p: (p - p.mean()) / p.std(ddof=0))
+    usage = aircraft[["active_days", "cycles_per_day", "hours_per_cycle"]]
+    points = (usage - usage.mean()) / usage.std(ddof=0)
     centres = points.groupby(aircraft.cluster_id).mean()
     distances = pd.DataFrame({group: ((points - centre) ** 2).sum(axis=1) for group, centre in centres.iterrows()})
     assert list(centres.index) == [0, 1, 2, 3]
@@ -94,16 +95,19 @@ def test_unusual_months_are_few(on_sample, sample_dir):
 
 COMING_FLIGHTS = f"({statement('repaired_flights')}) WHERE completed AND date_code >= '2024-07-01'"
 COMING_MONTHS = "aircraft_lookup, (SELECT printf('2024-%02d', number) FROM range(7, 13) r(number)) coming(month)"
-HOURS_IN = f"SELECT coalesce(sum(micros), 0) / 36e8 FROM ({statement('flown_flights')}) WHERE aircraft_id = aircraft_reg_code"
+HOURS_IN = f"""SELECT coalesce(sum(micros), 0) / 36e8 FROM ({statement("flown_flights")})
+               WHERE aircraft_id = aircraft_reg_code"""
 
 # The columns of each model's result that are facts and not predictions; the last column, the prediction, follows them.
 FACTS = {
     "delay_risk_model": f"SELECT legid, delayed FROM {COMING_FLIGHTS}",
     "flight_duration_model": f"""
-        SELECT legid, (epoch_us(scheduledarrival) - epoch_us(scheduleddeparture)) / 6e7, micros / 6e7 FROM {COMING_FLIGHTS}""",
+        SELECT legid, (epoch_us(scheduledarrival) - epoch_us(scheduleddeparture)) / 6e7, micros / 6e7
+        FROM {COMING_FLIGHTS}""",
     "unscheduled_maintenance_risk": f"""
         SELECT aircraft_reg_code, month, EXISTS (FROM ({statement("measured_slots")})
-                                                 WHERE NOT planned AND aircraft_id = aircraft_reg_code AND month_code = month)
+                                                 WHERE NOT planned AND aircraft_id = aircraft_reg_code
+                                                   AND month_code = month)
         FROM {COMING_MONTHS}""",
     "flight_hours_forecast": f"""
         SELECT aircraft_reg_code, month, ({HOURS_IN} AND month_code = month), ({HOURS_IN} AND month_code = '2024-06')

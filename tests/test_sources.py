@@ -11,7 +11,7 @@ from tests.checking import assert_same_rows, rows_of
 
 
 def test_csv_lookups_keep_their_text(spark, tmp_path):
-    header = "﻿aircraft_reg_code,manufacturer_serial_number,aircraft_model,aircraft_manufacturer\r\n"
+    header = "\ufeffaircraft_reg_code,manufacturer_serial_number,aircraft_model,aircraft_manufacturer\r\n"
     text = header + 'A,S/1,0880,Ösmerra\r\nB,S/2,"640 ""Tern"", long", K \r\n'
     (tmp_path / "aircraft_lookup.csv").write_bytes(text.encode())
     (tmp_path / "maintenance_personnel.csv").write_text("reporteurid,airport\n007,QAA\n8,\n")
@@ -32,7 +32,8 @@ def test_landing_keeps_microseconds_and_repeats_and_replaces_the_last_run(sessio
     session = session_with({"spark.sql.session.timeZone": "America/New_York"})
     skipped_hour = at(2, days=9, microseconds=7)
     extract_operational_sources(session, write_sources(tmp_path / "old", {"flights": [flight(1, at(), at(1))]}), output)
-    tables = {"flights": [flight(2, skipped_hour, skipped_hour)], "postflight_reports": [report(None, 1, None, None)] * 2}
+    blank_reports = [report(None, 1, None, None)] * 2
+    tables = {"flights": [flight(2, skipped_hour, skipped_hour)], "postflight_reports": blank_reports}
     assert_same_rows(
         extract_operational_sources(session, write_sources(tmp_path / "new", tables), output),
         [("flights", "2024-03", 1, 1, day(9), day(9)), ("postflight_reports", "unknown", 2, 0, None, None)],
@@ -44,7 +45,7 @@ def test_landing_keeps_microseconds_and_repeats_and_replaces_the_last_run(sessio
     ("change", "complaint"),
     [
         (lambda table: table.drop_columns("programmed"), "programmed is absent but declared boolean"),
-        (lambda table: table.set_column(0, "slotid", pa.array([], pa.string())), "slotid is string but declared bigint"),
+        (lambda table: table.set_column(0, "slotid", pa.array([], "string")), "slotid is string but declared bigint"),
         (lambda table: table.append_column("hangar", pa.array([], pa.int32())), "hangar is int but declared nowhere"),
     ],
 )
@@ -72,7 +73,8 @@ def database(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("split_by", ["id", "scheduleddeparture"])
 def test_a_database_table_is_read_in_parallel_ranges(spark, database, split_by):
     location = JdbcSource(database, "flights", split_by=split_by, splits=4, columns={"legid": "id"})
-    flights = read_source(spark, {"flights": location}, "flights").select("legid", "aircraftregistration", "actualarrival")
+    flights = read_source(spark, {"flights": location}, "flights")
+    flights = flights.select("legid", "aircraftregistration", "actualarrival")
     assert [kind for _, kind in flights.dtypes] == ["bigint", "string", "timestamp_ntz"]
     assert flights.selectExpr("spark_partition_id()").distinct().count() == 4
     assert_same_rows(flights, [(n, "A", at(n + 1, microseconds=5)) for n in range(40)])
@@ -104,9 +106,10 @@ def test_locations_come_from_a_configuration_file(tmp_path):
         path = "lookups/aircraft.csv"
         format = "csv"
     """)
+    url = "jdbc:postgresql://db.invalid/airline"
     access = {"password_env": "AIRLINE_PASSWORD", "options": {"user": "reader"}}
     assert sources_from_config(tmp_path / "sources.toml") == {
-        "flights": JdbcSource("jdbc:postgresql://db.invalid/airline", "operations.flights", "scheduleddeparture", **access),
+        "flights": JdbcSource(url, "operations.flights", "scheduleddeparture", **access),
         "aircraft_lookup": FileSource("lookups/aircraft.csv", "csv"),
     }
 

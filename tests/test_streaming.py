@@ -67,7 +67,8 @@ def interrupted_runs(request, spark, stops, tmp_path_factory):
                 all_jobs()[name](spark, folder, output, pace=Pace(files_per_batch=1))
         assert_matches_statement(all_jobs()[name](spark, folder, output), name, folder)
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "interrupted_runs" in item.fixturenames]
+    tests = [item for item in request.session.items if "interrupted_runs" in item.fixturenames]
+    selected = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(len(selected)) as pool:
         yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
 
@@ -98,4 +99,5 @@ def test_a_resent_report_counts_once_and_bad_ones_are_quarantined(spark, tmp_pat
     deliver(tmp_path, "postflight_reports", [report(day(), 1, "PIREP"), report(None, 1, "PIREP")])
     counts = stream_logbook_counts(spark, tmp_path, output, pace=Pace(files_per_batch=1))
     assert rows_of(counts) == [("A", "2024-03", "PIREP", 1)]
-    assert sorted(pq.read_table(f"{output}/logbook_quarantine")["problem"].to_pylist()) == ["no_date", "unknown_aircraft"]
+    problems = pq.read_table(f"{output}/logbook_quarantine")["problem"].to_pylist()
+    assert sorted(problems) == ["no_date", "unknown_aircraft"]

@@ -20,10 +20,13 @@ SCHEMA = "key string, time timestamp_ntz, id int, value bigint"
 def history(burst: int = 0, spread: int = 400, seed: int = 0) -> list[tuple]:
     """Rows over two years, most of one key; ``burst`` more of that key share a single instant."""
     random = Random(seed)
-    moments = [(random.choice(["hot", "hot", "hot", None, f"k{n % 40}"]), at(days=random.randrange(-350, 350, 7))) for n in range(spread)]
+    moments = [
+        (random.choice(["hot", "hot", "hot", None, f"k{n % 40}"]), at(days=random.randrange(-350, 350, 7)))
+        for n in range(spread)
+    ]
     moments += [("hot", at())] * burst
     random.shuffle(moments)
-    return [(*moment, number, random.choice([None, random.randrange(-50, 50)])) for number, moment in enumerate(moments)]
+    return [(*moment, n, random.choice([None, random.randrange(-50, 50)])) for n, moment in enumerate(moments)]
 
 
 @pytest.fixture(params=["uncut", "cut by the clock", "cut by ranges"])

@@ -45,7 +45,11 @@ LOADED = {
     model.DIM_MONTH: [("2023-12", 2023), ("2024-03", 2024)],
     model.DIM_DATE: [(day(-70), "2023-12"), (day(), "2024-03"), (day(1), "2024-03")],
     model.DIM_REPORTEUR: [(1, "MAREP", "QAA"), (2, "PIREP", "")],
-    model.FACT_FLIGHT_DAILY: [("A", day(-70), ZERO, 0), ("A", day(), Decimal("1.01"), 1), ("A", day(1), Decimal("1.01"), 1)],
+    model.FACT_FLIGHT_DAILY: [
+        ("A", day(-70), ZERO, 0),
+        ("A", day(), Decimal("1.01"), 1),
+        ("A", day(1), Decimal("1.01"), 1),
+    ],
     model.FACT_FLIGHT_MONTHLY: [
         ("A", "2023-12", ZERO, 0, ZERO, ZERO, 0, 1, 0),
         ("A", "2024-03", Decimal("2.01"), 2, Decimal("20.50"), ZERO, 1, 0, 20),
@@ -58,7 +62,8 @@ LOADED = {
 
 
 def with_flaws(*names: str) -> dict[str, list[dict]]:
-    return {table: rows + [row for name in names for row in FLAWS[name].get(table, [])] for table, rows in SOUND.items()}
+    added = {table: [row for name in names for row in FLAWS[name].get(table, [])] for table in SOUND}
+    return {table: rows + added[table] for table, rows in SOUND.items()}
 
 
 @pytest.fixture(scope="module")
@@ -116,10 +121,10 @@ def test_a_stopped_load_is_not_served_and_a_restart_completes_it(spark, awkward_
         ("second airport", model.DIM_REPORTEUR, "reporteur_id=1"),
     ],
 )
-def test_a_strict_load_stops_before_it_writes(spark, output, flaw, table, named):
+def test_a_strict_load_stops_before_it_replaces_a_table(spark, output, flaw, table, named):
     with pytest.raises(IntegrityError, match=named):
         load_warehouse(spark, sources(spark, **with_flaws(flaw)), output, [table], strict=True)
-    assert not Path(output).exists()
+    assert {path.name for path in Path(output).glob("*")} <= {"staging"}
 
 
 def test_a_strict_load_accepts_what_the_cleaning_rules_fix(spark):
@@ -129,11 +134,14 @@ def test_a_strict_load_accepts_what_the_cleaning_rules_fix(spark):
 
 @pytest.mark.parametrize("registration", ["A", None])
 def test_a_repeated_or_missing_registration_always_stops_the_load(spark, registration):
+    lookup = sources(spark, aircraft_lookup=[listed("A"), listed(registration)])
     with pytest.raises(IntegrityError, match="aircraft lookup"):
-        load_warehouse(spark, sources(spark, aircraft_lookup=[listed("A"), listed(registration)]), tables=[model.DIM_AIRCRAFT])
+        load_warehouse(spark, lookup, tables=[model.DIM_AIRCRAFT])
 
 
-@pytest.mark.parametrize(("audit", "named"), [(audit_warehouse_keys, "reporteur_id=1"), (audit_warehouse_references, "GHOST")])
+@pytest.mark.parametrize(
+    ("audit", "named"), [(audit_warehouse_keys, "reporteur_id=1"), (audit_warehouse_references, "GHOST")]
+)
 def test_strict_audits_name_what_they_find(spark, flawed_dir, audit, named):
     with pytest.raises(IntegrityError, match=named):
         audit(spark, flawed_dir, strict=True)
@@ -166,7 +174,8 @@ def test_the_command_line_queries_and_audits_a_warehouse(warehouse, output, caps
     assert main(["query", "utilization", "--warehouse", warehouse.path, "--years", "2024", "--csv", output]) == 0
     exported = [line for path in sorted(Path(output).glob("*.csv")) for line in path.read_text().splitlines()]
     assert exported[1] == "Korvanth,2024,2.01,2.00,20.50,0.00,20.50,344.50,0.00,0.01,50.0000,0.0000,50.00,2000.00"
-    assert main(["sql", "SELECT 'entries: ' || sum(logbook_entries) FROM fact_logbook", "--warehouse", warehouse.path]) == 0
+    total = "SELECT 'entries: ' || sum(logbook_entries) FROM fact_logbook"
+    assert main(["sql", total, "--warehouse", warehouse.path]) == 0
     assert main(["audit", "--warehouse", warehouse.path]) == 0
     assert "entries: 4" in capsys.readouterr().out
 
@@ -174,5 +183,6 @@ def test_the_command_line_queries_and_audits_a_warehouse(warehouse, output, caps
 def test_comparing_times_six_queries_and_leaves_the_warehouse_alone(spark, warehouse, flawed_dir, output):
     files = sorted(Path(warehouse.path).rglob("*"))
     assert main(["compare", "--sources", str(flawed_dir), "--warehouse", warehouse.path, "--output", output]) == 0
-    assert spark.read.parquet(f"{output}/timings").where("seconds > 0").select("query_name", "side").distinct().count() == 6
+    timings = spark.read.parquet(f"{output}/timings").where("seconds > 0")
+    assert timings.select("query_name", "side").distinct().count() == 6
     assert sorted(Path(warehouse.path).rglob("*")) == files
