@@ -3,41 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.cleaning.flights import aircraft_timelines, with_overlaps
-from fleetledger.operators.intervals import Reach
-from fleetledger.storage.tables import BatchLog
+from fleetledger.operators.history import Ledger, Proximity
+from fleetledger.sources.schemas import ddl
 
-_FLIGHT = (
-    "legid bigint, aircraft_id string, date_code date, departure timestamp_ntz, arrival timestamp_ntz, last_day date"
-)
+LEDGER_COLUMNS = {
+    "legid": "bigint",
+    "aircraft_id": "string",
+    "date_code": "date",
+    "departure": "timestamp_ntz",
+    "arrival": "timestamp_ntz",
+}
 
 
-class OverlapLedger:
-    """Remembers the completed flights so far and which of them are overlapped.
+def _overlapped(completed: DataFrame) -> DataFrame:
+    return with_overlaps(completed, aircraft_timelines(completed)).where("overlapped")
 
-    A late flight can overlap one entered long before, so nothing may be forgotten; the history lives in Parquet and
-    not in executor memory. An overlapped flight stays overlapped, and a batch can only affect flights that it touches
-    in time, so only those are read back and scanned again.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._flights = BatchLog(spark, f"{path}/completed_flights", _FLIGHT)
-        self._overlapped = BatchLog(spark, f"{path}/overlapped_flights", _FLIGHT)
-        self._reach_path = f"{path}/reach"
-
-    def record(self, batch: int, completed: DataFrame) -> DataFrame:
-        """Add a batch of completed flights and return the flights, new or old, that it reveals as overlapped.
-
-        Recording a batch again, also after a stop half-way, gives the same answer and changes nothing.
-        """
-        nearby = self._flights.append(batch, completed.selectExpr("*", "CAST(arrival AS DATE) AS last_day"))
-        known = self._overlapped.read(before=batch)
-        if self._flights.batches(before=batch):
-            reach = Reach(nearby, self._reach_path, "aircraft_id", "departure", "arrival")
-            nearby = nearby.unionByName(reach.among(self._flights.read(before=batch)))
-            known = reach.among(known)
-        overlapped = with_overlaps(nearby, aircraft_timelines(nearby)).where("overlapped")
-        return self._overlapped.append(batch, overlapped.join(known, "legid", "left_anti"))
-
-    def overlapped(self) -> DataFrame:
-        """Every overlapped flight so far, once."""
-        return self._overlapped.read()
+def overlap_ledger(spark: SparkSession, path: str) -> Ledger:
+    """A ledger of completed flights whose findings are the overlapped ones, new or entered long before.
+
+    Overlapping flights touch in time, and an overlapped flight stays so whatever comes later.
+    """
+    near = Proximity("aircraft_id", "departure", "arrival")
+    return Ledger(spark, path, ddl(LEDGER_COLUMNS), near, _overlapped, identity=["legid"])

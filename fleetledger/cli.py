@@ -93,7 +93,8 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    require_none(broken_constraints(Warehouse.open(spark, arguments.warehouse).read), "the warehouse is damaged")
+    warehouse = Warehouse.open(spark, arguments.warehouse)
+    require_none(broken_constraints(warehouse.read, warehouse.stored()), "the warehouse is damaged")
     print("all keys and references hold")
 
 

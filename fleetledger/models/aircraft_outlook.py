@@ -67,52 +67,56 @@ def unscheduled_maintenance_risk(
     return scored.select("aircraft_id", month_code("month").alias("month_code"), "had_unscheduled", "risk")
 
 
-def flight_hours_forecast(
-    spark: SparkSession, sources: Sources, output: str | None = None, *, cutoff: date = TRAINING_CUTOFF, months: int = 6
-) -> DataFrame:
-    """Store a forecast of each listed aircraft's monthly hours from ``cutoff``, beside the real and last known hours.
-
-    The forecast is what an active aircraft typically flew in that month of earlier years, times the aircraft's own
-    level: its hours against the typical ones since it entered service, recent months weighing most.
-    """
-    fleet = read_fleet(spark, sources).select("aircraft_id")
-    flown = flown_flights(read_source(spark, sources, "flights"))
-    grain = ["aircraft_id", month_start("date_code").alias("month")]
-    hours = staged(summarize(flown, grain, hours=total_in(HOUR, "flight_micros")).join(fleet, "aircraft_id"))
-    age = f"months_between(DATE '{cutoff}', month)"
-    past = hours.selectExpr("*", f"{age} AS age", f"pow({_MONTHLY_DECAY}, age) AS weight")
-    past = past.where("age > 0")
-
-    typical = summarize(past, ["month", "weight"], typical="avg(hours)")
-    seasons = summarize(typical, [F.month("month").alias("season")], seasonal="avg(typical)")
-    calendar = typical.selectExpr("collect_list(struct(month, weight, typical))").scalar()
-    expected = "aggregate(calendar, 0D, (so_far, m) -> so_far + IF(m.month >= entered, m.weight * m.typical, 0))"
+def _aircraft_levels(past: DataFrame, typical: DataFrame) -> DataFrame:
+    """Each aircraft's ``level``: its hours against the typical ones since it entered service; 0 once it is retired."""
     records = summarize(
         past,
         ["aircraft_id"],
-        entered="min(month)",
-        weighted="sum(weight * hours)",
+        oldest="max(age)",
         active=f"min(age) <= {_RETIRED_AFTER_MONTHS}",
-        naive_hours="max(hours) FILTER (WHERE age = 1)",
+        flown=f"sum(pow({_MONTHLY_DECAY}, age) * hours)",
     )
-    levels = records.withColumn("calendar", calendar).selectExpr(
-        "aircraft_id",
-        "naive_hours",
-        f"IF(active, try_divide(weighted, {expected}), 0) AS level",
-        "aggregate(calendar.typical, 0D, (so_far, typical) -> so_far + typical) / size(calendar) AS all_year",
+    calendar = typical.selectExpr(f"collect_list(struct(age, pow({_MONTHLY_DECAY}, age) * typical AS weighted))")
+    expected = "aggregate(filter(calendar, m -> m.age <= oldest), 0D, (so_far, m) -> so_far + m.weighted)"
+    level = f"IF(active, try_divide(flown, {expected}), 0) AS level"
+    return records.withColumn("calendar", calendar.scalar()).selectExpr("aircraft_id", level)
+
+
+def forecast_hours(monthly: DataFrame, coming: list[date]) -> DataFrame:
+    """``forecast_hours`` per aircraft and coming ``month``, from its ``hours`` in the months before the first of them.
+
+    The forecast is what an active aircraft typically flew in that month of earlier years, times the aircraft's own
+    level, in which recent months weigh most.
+    """
+    past = monthly.selectExpr("*", f"months_between(DATE '{coming[0]}', month) AS age").where("age > 0")
+    typical = summarize(past, ["age", F.month("month").alias("season")], typical="avg(hours)")
+    seasons = summarize(typical, ["season"], seasonal="avg(typical)")
+    usual = F.coalesce("seasonal", typical.agg(F.avg("typical")).scalar())
+    return (
+        _aircraft_levels(past, typical)
+        .withColumn("month", F.explode(F.lit(coming)))
+        .join(seasons, F.expr("season = month(month)"), "left")
+        .select("aircraft_id", "month", (F.col("level") * usual).alias("forecast_hours"))
     )
+
+
+def flight_hours_forecast(
+    spark: SparkSession, sources: Sources, output: str | None = None, *, cutoff: date = TRAINING_CUTOFF, months: int = 6
+) -> DataFrame:
+    """Store a forecast of each listed aircraft's monthly hours from ``cutoff`` on.
+
+    Beside it stand the hours really flown and, as ``naive_hours``, those of the last month before the cutoff.
+    """
+    fleet, coming = read_fleet(spark, sources).select("aircraft_id"), months_from(cutoff, months)
+    flown = flown_flights(read_source(spark, sources, "flights")).withColumn("month", month_start("date_code"))
+    key = ["aircraft_id", "month"]
+    monthly = staged(summarize(flown, key, hours=total_in(HOUR, "flight_micros")).join(fleet, "aircraft_id"))
+    last_month = monthly.where(f"month = add_months(DATE '{cutoff}', -1)")
     forecast = (
-        fleet.join(levels, "aircraft_id", "left")
-        .withColumn("month", F.explode(F.lit(months_from(cutoff, months))))
-        .join(seasons, F.expr("season = month(month)"), "left")
-        .join(hours, ["aircraft_id", "month"], "left")
-        .withColumn("month_code", month_code("month"))
-        .selectExpr(
-            "aircraft_id",
-            "month_code",
-            "hours AS actual_hours",
-            "naive_hours",
-            "level * coalesce(seasonal, all_year) AS forecast_hours",
-        )
+        fleet.join(last_month.selectExpr("aircraft_id", "hours AS naive_hours"), "aircraft_id", "left")
+        .withColumn("month", F.explode(F.lit(coming)))
+        .join(monthly.withColumnRenamed("hours", "actual_hours"), key, "left")
+        .join(forecast_hours(monthly, coming), key, "left")
+        .select("aircraft_id", month_code("month").alias("month_code"), "actual_hours", "naive_hours", "forecast_hours")
     )
     return replace_table(forecast.fillna(0), f"{output_folder(spark, output)}/flight_hours_forecast")

@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import read_fleet
 from fleetledger.cleaning.flights import completed_flights
 from fleetledger.functions.clock import MINUTE, micros_between
 from fleetledger.models.training import TRAINING_CUTOFF, train_risk_model, with_risk
+from fleetledger.operators.frames import summarize
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import output_folder
@@ -54,11 +55,15 @@ def delay_risk_model(
 def learn_duration_factors(flights: DataFrame) -> DataFrame:
     """The median of actual over scheduled minutes per route, and for the whole network in a row without airports.
 
-    Medians ignore the arrivals that were entered whole days off.
+    Medians ignore the arrivals that were entered whole days off. They are read from a histogram of bounded size, so
+    they depend neither on the order of the flights nor on how those are partitioned.
     """
     usable = flights.where("scheduled_minutes > 0").dropna(subset=_ROUTE)
-    factor = F.expr("percentile_approx(actual_minutes / scheduled_minutes, 0.5) AS factor")
-    return usable.groupingSets([_ROUTE, []], *_ROUTE).agg(F.count("*").alias("seen"), factor)
+    ratios = usable.selectExpr(*_ROUTE, "rint(1000 * least(actual_minutes / scheduled_minutes, 10)) / 1000 AS ratio")
+    histogram = ratios.groupingSets([[*_ROUTE, "ratio"], ["ratio"]], *_ROUTE, "ratio").count()
+    route, flown = Window.partitionBy(*_ROUTE), F.sum("count")
+    ranked = histogram.withColumns({"seen": flown.over(route), "up_to": flown.over(route.orderBy("ratio"))})
+    return summarize(ranked.where("2 * up_to >= seen"), [*_ROUTE, "seen"], factor="min(ratio)")
 
 
 def with_predicted_minutes(flights: DataFrame, factors: DataFrame) -> DataFrame:

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.frames import summarize
 from fleetledger.operators.timeline import Timelines, largest
-from fleetledger.storage.tables import replace_table
 
 
 def with_session_start(rows: DataFrame, timelines: Timelines, start: str, end: str, gap: str) -> DataFrame:
@@ -41,26 +39,3 @@ def split_by_calendar(rows: DataFrame, start: str, end: str, unit: str) -> DataF
             }
         )
     )
-
-
-class Reach:
-    """The stretch of time that a batch of intervals covers for each key, widened on both sides by ``gap``.
-
-    The stretches replace the previous batch's at ``path``. Stored, their size is known, so Spark can broadcast them
-    and leave the history unshuffled.
-    """
-
-    def __init__(self, batch: DataFrame, path: str, key: str, start: str, end: str, gap: str = "0 SECONDS"):
-        self._touches = f"{key} = _key AND {start} <= _until AND {end} >= _since"
-        bounds = {"_since": f"min({start}) - INTERVAL {gap}", "_until": f"max({end}) + INTERVAL {gap}"}
-        self._spans = replace_table(summarize(batch, [F.col(key).alias("_key")], **bounds), path)
-        self._first_day = self._spans.selectExpr("CAST(min(_since) AS DATE)").first()[0]
-
-    def among(self, history: DataFrame) -> DataFrame:
-        """The stored intervals that lie within reach.
-
-        ``history`` has the batch's columns and ``last_day``, the date of each end. Parquet can skip whole files by a
-        date, but not by a time without a zone.
-        """
-        recent = history.where(F.col("last_day") >= F.lit(self._first_day))
-        return recent.join(self._spans, F.expr(self._touches), "left_semi")

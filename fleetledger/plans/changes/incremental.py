@@ -5,10 +5,11 @@ from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import read_fleet
 from fleetledger.cleaning.flights import repaired_flights
-from fleetledger.cleaning.overlap_ledger import OverlapLedger
+from fleetledger.cleaning.overlap_ledger import overlap_ledger
 from fleetledger.functions.clock import HOUR, exact_total, micros_between
 from fleetledger.functions.rounding import to_hundredths
 from fleetledger.operators.frames import stack, summarize
@@ -26,6 +27,19 @@ _PUBLISHED = {**FACT_FLIGHT_DAILY.columns, "changed_in_batch": "int"}
 _STORED = {**_PUBLISHED, "flight_micros": "bigint", "clean_flights": "bigint"}
 
 
+def _differences(entered: DataFrame, removed: DataFrame) -> DataFrame:
+    """By how much the entered and the removed flights move the totals of each aircraft and day, where they do."""
+    taken_away = removed.selectExpr("*", "-1 AS sign", "true AS completed")
+    signed = stack([entered.selectExpr("*", "1 AS sign"), taken_away])
+    return summarize(
+        signed.withColumn("micros", micros_between("departure", "arrival")),
+        _KEY,
+        more_micros=exact_total("IF(completed, sign * micros, 0)"),
+        more_cycles="sum(IF(completed, sign, 0))",
+        more_flights="sum(sign)",
+    ).where("more_micros != 0 OR more_cycles != 0 OR more_flights != 0")
+
+
 class IncrementalDailyFact:
     """A daily fact that takes new flights in numbered batches, never recomputing the days that they leave alone.
 
@@ -34,8 +48,8 @@ class IncrementalDailyFact:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = OverlapLedger(spark, path)
-        self._days = KeyedTable(spark, f"{path}/daily_fact", ddl(_STORED), _KEY)
+        self._ledger = overlap_ledger(spark, f"{path}/daily_fact_overlaps")
+        self._days = KeyedTable(spark, f"{path}/daily_fact", ddl(_STORED), _KEY, sort_by="date_code")
 
     def loaded_batches(self) -> list[int]:
         return self._days.batches()
@@ -45,17 +59,9 @@ class IncrementalDailyFact:
         if not self._days.awaits(batch):
             return
         entered = repaired_flights(flights).where("cancelled OR completed")
-        removed = self._ledger.record(batch, entered.where("completed"))
-        taken_away = removed.selectExpr("*", "-1 AS sign", "true AS completed")
-        signed = stack([entered.selectExpr("*", "1 AS sign"), taken_away])
-        differences = summarize(
-            signed.withColumn("micros", micros_between("departure", "arrival")),
-            _KEY,
-            more_micros=exact_total("IF(completed, sign * micros, 0)"),
-            more_cycles="sum(IF(completed, sign, 0))",
-            more_flights="sum(sign)",
-        ).where("more_micros != 0 OR more_cycles != 0 OR more_flights != 0")
-        before = self._days.read().selectExpr(*_KEY, "struct(*) AS old")
+        differences = _differences(entered, removed=self._ledger.record(batch, entered.where("completed")))
+        recent = self._days.read().where(F.col("date_code") >= differences.agg(F.min("date_code")).scalar())
+        before = recent.selectExpr(*_KEY, "struct(*) AS old")
         days = differences.join(before, _KEY, "left").selectExpr(
             *_KEY,
             "old",
@@ -101,7 +107,7 @@ def incremental_daily_fact_refresh(
     """
     folder, flights = output_folder(spark, output), read_source(spark, sources, "flights")
     fact = IncrementalDailyFact(spark, folder)
-    ends = _batch_ends(flights, f"{folder}/batch_ends", cutoffs)
+    ends = _batch_ends(flights, f"{folder}/daily_fact_batch_ends", cutoffs)
     for batch, (since, until) in enumerate(pairwise([datetime.min, *ends]), start=1):
         entered = f"recordedat >= TIMESTAMP_NTZ '{since}' AND recordedat < TIMESTAMP_NTZ '{until}'"
         fact.load(batch, flights.where(entered))

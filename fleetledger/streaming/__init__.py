@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as source files arrive.
 
-Rows can be entered months late and none may be lost, so no job has a watermark. Each keeps its checkpoint beside its
+Rows can be entered months late and none may be lost, so no job has a watermark. Each keeps its checkpoint with its
 tables in ``output`` and writes every micro-batch under the batch's number; run again on the same folder, it resumes
 without losing or doubling rows.
 """

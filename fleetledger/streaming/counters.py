@@ -1,7 +1,5 @@
 """Running counters over streamed flights and reports. All of them aggregate map-side before they shuffle."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,11 @@ from fleetledger.cleaning.flights import completed_flights, repaired_flights, wi
 from fleetledger.functions.clock import HOUR, exact_total, month_code
 from fleetledger.operators.frames import summarize, sums
 from fleetledger.operators.skew import stream_lookup_join
-from fleetledger.session import run_together
 from fleetledger.sources import Sources
 from fleetledger.sources.schemas import ddl
 from fleetledger.storage.tables import BatchLog, KeyedTable
 from fleetledger.storage.workspace import output_folder
-from fleetledger.streaming.runner import CATCH_UP, Pace, open_stream, run_stream, upsert_stream
+from fleetledger.streaming.runner import CATCH_UP, Pace, Sink, open_stream, run_streams, upserts
 
 _MODEL_DAYS = """manufacturer string, model string, date_code date, entered bigint, cancellations bigint,
                  flight_cycles bigint, delays bigint, flight_micros decimal(38,0)"""
@@ -42,7 +39,7 @@ def stream_daily_model_counters(
         "flight_micros": exact_total("flight_micros"),
     }
 
-    def add(flights: DataFrame, batch: int) -> None:
+    def add(batch: int, flights: DataFrame) -> None:
         per_aircraft = summarize(flights, ["aircraft_id", "date_code"], touched="true", **counters)
         additions = per_aircraft.join(fleet, "aircraft_id", "left").fillna("", list(MODEL))
         both = table.read().unionByName(additions, allowMissingColumns=True)
@@ -50,7 +47,7 @@ def stream_daily_model_counters(
 
     flights = with_measures(repaired_flights(open_stream(spark, sources, "flights", pace)))
     flights = flights.select("aircraft_id", "date_code", "cancelled", "completed", "delayed", "flight_micros")
-    run_stream(flights, add, f"{folder}/model_days_checkpoint", pace)
+    run_streams(pace, Sink(flights, add, table.path))
     return table.read().selectExpr("*", f"flight_micros / {HOUR}D AS flight_hours").drop("flight_micros")
 
 
@@ -68,7 +65,7 @@ def stream_airport_delay_windows(
         cancellations="count_if(cancelled)",
         delays="count_if(delayed)",
     ).withColumn("window_start", F.col("window.start"))
-    upsert_stream(windows, table, f"{folder}/airport_windows_checkpoint", pace)
+    run_streams(pace, upserts(windows, table))
     return table.read()
 
 
@@ -85,7 +82,7 @@ def stream_aircraft_status(
         total_cycles="count(*)",
         micros=exact_total("flight_micros"),
     ).selectExpr("aircraft_id", "position.*", "total_cycles", f"micros / {HOUR}D AS total_hours")
-    upsert_stream(status, table, f"{folder}/aircraft_status_checkpoint", pace)
+    run_streams(pace, upserts(status, table))
     return table.read()
 
 
@@ -103,20 +100,19 @@ def stream_logbook_counts(
     problem = """CASE WHEN listed IS NULL THEN 'unknown_aircraft'
                       WHEN reportingdate IS NULL THEN 'no_date'
                       WHEN reporteurid IS NULL OR reporteurclass IS NULL THEN 'no_reporter' END"""
-    judged = stream_lookup_join(reports, listed, "aircraft_id", spread_by=["reportid", "recordedat"])
-    judged = judged.selectExpr(*reports.columns, f"{problem} AS problem")
-
-    table = KeyedTable(spark, f"{folder}/logbook_counts", _LOGBOOK_COUNTS, key)
-    accepted = judged.where("problem IS NULL")
-    accepted = accepted.select("aircraft_id", month_code("reportingdate"), "reporteurclass", "reportid")
-    counts = summarize(accepted.toDF(*key, "reportid").dropDuplicates(), key, reports="count(*)")
-    keep_counts = partial(upsert_stream, counts, table, f"{folder}/logbook_counts_checkpoint", pace)
-
-    quarantine = BatchLog(spark, f"{folder}/logbook_quarantine", ddl(dict(judged.dtypes)))
-
-    def keep_quarantine() -> None:
-        refused, checkpoint = judged.where("problem IS NOT NULL"), f"{folder}/logbook_quarantine_checkpoint"
-        run_stream(refused, lambda rows, batch: quarantine.append(batch, rows), checkpoint, pace)
-
-    run_together(spark, [keep_counts, keep_quarantine])
-    return table.read()
+    screened = stream_lookup_join(reports, listed, "aircraft_id", spread_by=["reportid", "recordedat"])
+    screened = screened.selectExpr(*reports.columns, f"{problem} AS problem")
+    distinct_reports = (
+        screened.where("problem IS NULL")
+        .withColumns({"month_code": month_code("reportingdate"), "role": F.col("reporteurclass")})
+        .select(*key, "reportid")
+        .dropDuplicates()
+    )
+    counts = KeyedTable(spark, f"{folder}/logbook_counts", _LOGBOOK_COUNTS, key)
+    quarantine = BatchLog(spark, f"{folder}/logbook_quarantine", ddl(dict(screened.dtypes)))
+    run_streams(
+        pace,
+        upserts(summarize(distinct_reports, key, reports="count(*)"), counts),
+        Sink(screened.where("problem IS NOT NULL"), quarantine.append, quarantine.path),
+    )
+    return counts.read()

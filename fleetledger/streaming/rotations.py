@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.cleaning.flights import aircraft_timelines, completed_flights, repaired_flights, with_measures
-from fleetledger.cleaning.overlap_ledger import OverlapLedger
+from fleetledger.cleaning.overlap_ledger import LEDGER_COLUMNS, overlap_ledger
 from fleetledger.functions.clock import HOUR, MINUTE, epoch_micros
 from fleetledger.operators.frames import stack, summarize
-from fleetledger.operators.intervals import Reach, with_session_start
+from fleetledger.operators.history import Ledger, Proximity, Reach
+from fleetledger.operators.intervals import with_session_start
 from fleetledger.sources import Sources
-from fleetledger.storage.tables import BatchLog, KeyedTable, replace_table
+from fleetledger.storage.tables import KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder
-from fleetledger.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
+from fleetledger.streaming.runner import CATCH_UP, Pace, Sink, open_stream, run_streams
 
 # Time on the ground after which an aircraft's next flight begins a new duty period.
 DUTY_BREAK = "6 HOURS"
@@ -28,7 +29,7 @@ _PAIRING = f"{PAIRING_HOURS} HOURS"
 
 _DUTY_PERIODS = """aircraft_id string, duty_start timestamp_ntz, duty_end timestamp_ntz, legs bigint,
                    flight_micros decimal(28,0), last_day date"""
-_PAIR_ENTRIES = """flightid string, recordedat timestamp_ntz, last_day date, maintenanceid bigint, legid bigint,
+_PAIR_ENTRIES = """flightid string, recordedat timestamp_ntz, maintenanceid bigint, legid bigint,
                    aircraft_id string, cancelled boolean, late_minutes double"""
 
 
@@ -36,21 +37,19 @@ def stream_overlap_alerts(
     spark: SparkSession, sources: Sources, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """One alert per overlapped flight, logged in the batch that reveals the overlap."""
-    folder = output_folder(spark, output)
-    ledger = OverlapLedger(spark, f"{folder}/overlap_alerts")
-    flights = completed_flights(open_stream(spark, sources, "flights", pace))
-    flights = flights.select("legid", "aircraft_id", "date_code", "departure", "arrival")
-    run_stream(flights, lambda rows, batch: ledger.record(batch, rows), f"{folder}/overlap_alerts_checkpoint", pace)
-    return ledger.overlapped().select("legid", "aircraft_id", "departure", "arrival")
+    ledger = overlap_ledger(spark, f"{output_folder(spark, output)}/overlap_alerts")
+    flights = completed_flights(open_stream(spark, sources, "flights", pace)).select(*LEDGER_COLUMNS)
+    run_streams(pace, Sink(flights, ledger.record, ledger.path))
+    return ledger.findings().select("legid", "aircraft_id", "departure", "arrival")
 
 
-def _merge_duty(periods: KeyedTable, flights: DataFrame, batch: int) -> None:
+def _merge_duty(periods: KeyedTable, batch: int, flights: DataFrame) -> None:
     """Merge flights, each given as a period of one leg, with the stored periods that they extend or join."""
     if not periods.awaits(batch):
         return
     spells = replace_table(flights, f"{periods.path}/incoming").selectExpr("*", "false AS stored")
     if periods.batches():
-        reach = Reach(spells, f"{periods.path}/reach", "aircraft_id", "duty_start", "duty_end", DUTY_BREAK)
+        reach = Reach(spells, Proximity("aircraft_id", "duty_start", "duty_end", DUTY_BREAK), f"{periods.path}/reach")
         spells = stack([reach.among(periods.read()).selectExpr("*", "true AS stored"), spells])
     runs = with_session_start(spells, aircraft_timelines(spells), "duty_start", "duty_end", DUTY_BREAK)
     # A stored period that now begins earlier also leaves a row without legs at its old start, which deletes it there.
@@ -70,12 +69,12 @@ def stream_duty_periods(
     spark: SparkSession, sources: Sources, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each aircraft's periods of continuous duty; a flight entered late can join two periods into one."""
-    folder = output_folder(spark, output)
-    periods = KeyedTable(spark, f"{folder}/duty_periods", _DUTY_PERIODS, ["aircraft_id", "duty_start"])
+    path = f"{output_folder(spark, output)}/duty_periods"
+    periods = KeyedTable(spark, path, _DUTY_PERIODS, ["aircraft_id", "duty_start"], sort_by="last_day")
     flights = completed_flights(open_stream(spark, sources, "flights", pace)).selectExpr(
         "aircraft_id", "departure AS duty_start", "arrival AS duty_end", "1L AS legs", "flight_micros"
     )
-    run_stream(flights, partial(_merge_duty, periods), f"{folder}/duty_periods_checkpoint", pace)
+    run_streams(pace, Sink(flights, partial(_merge_duty, periods), path))
     return periods.read().selectExpr(*periods.key, "duty_end", "legs", f"flight_micros / {HOUR}D AS flight_hours")
 
 
@@ -101,22 +100,13 @@ def stream_interruption_flights(
     spark: SparkSession, sources: Sources, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintenance interruptions paired with the flights that they held up, whichever of the two arrives first."""
-    folder = output_folder(spark, output)
-    entries = BatchLog(spark, f"{folder}/interruption_entries", _PAIR_ENTRIES)
-    pairs = BatchLog(spark, f"{folder}/interruption_flights", _PAIR_ENTRIES)
-
-    def pair(arrived: DataFrame, batch: int) -> None:
-        nearby, known = entries.append(batch, arrived), pairs.read(before=batch)
-        if entries.batches(before=batch):
-            reach = Reach(nearby, f"{folder}/interruption_reach", "flightid", "recordedat", "recordedat", _PAIRING)
-            nearby, known = nearby.unionByName(reach.among(entries.read(before=batch))), reach.among(known)
-        pairs.append(batch, _pairs_among(nearby).join(known, ["maintenanceid", "legid"], "left_anti"))
-
+    path = f"{output_folder(spark, output)}/interruption_flights"
+    near = Proximity("flightid", "recordedat", "recordedat", _PAIRING)
+    ledger = Ledger(spark, path, _PAIR_ENTRIES, near, _pairs_among, identity=["maintenanceid", "legid"])
     flights = with_measures(repaired_flights(open_stream(spark, sources, "flights", pace))).selectExpr(
         "flightid", "recordedat", "legid", "aircraft_id", "cancelled", f"late_micros / {MINUTE} AS late_minutes"
     )
     interruptions = open_stream(spark, sources, "operation_interruptions", pace)
     both = stack([flights, interruptions.select("flightid", "recordedat", "maintenanceid")])
-    both = both.where("flightid IS NOT NULL").selectExpr("*", "CAST(recordedat AS DATE) AS last_day")
-    run_stream(both, pair, f"{folder}/interruption_flights_checkpoint", pace)
-    return pairs.read().select("maintenanceid", "legid", "aircraft_id", "cancelled", "late_minutes")
+    run_streams(pace, Sink(both.where("flightid IS NOT NULL"), ledger.record, path))
+    return ledger.findings().select("maintenanceid", "legid", "aircraft_id", "cancelled", "late_minutes")

@@ -1,9 +1,10 @@
-"""Opening a stream and running it into stored tables."""
+"""Opening streams and running them into stored tables."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.sources import Sources, stream_source
 from fleetledger.storage.tables import KeyedTable
@@ -31,27 +32,50 @@ def open_stream(spark: SparkSession, sources: Sources, name: str, pace: Pace) ->
     return stream_source(spark, sources, name, {"maxBytesPerTrigger": str(pace.bytes_per_batch)})
 
 
-def run_stream(
-    rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace, mode: str = "append"
-) -> None:
-    """Pass each micro-batch and its number to ``handle``, which must be ready to see the last one again."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    query = writer.foreachBatch(handle).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+@dataclass(frozen=True)
+class Sink:
+    """Where a stream goes: ``store`` gets each batch's number and rows, and must be ready to see the last one again.
+
+    The stream's checkpoint is kept inside ``path``, the folder of what it stores, so that the two stay together.
+    """
+
+    rows: DataFrame
+    store: Callable[[int, DataFrame], object]
+    path: str
+    mode: str = "append"
 
+    def start(self, pace: Pace) -> StreamingQuery:
+        trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+        return (
+            self.rows.writeStream.outputMode(self.mode)
+            .option("checkpointLocation", f"{self.path}/_checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(lambda rows, batch: self.store(batch, rows))
+            .start()
+        )
 
-def upsert_stream(aggregates: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace) -> None:
-    """Keep ``table`` equal to a streaming aggregation by merging the groups that each batch changes."""
 
-    def upsert(changed: DataFrame, batch: int) -> None:
+def upserts(aggregates: DataFrame, table: KeyedTable) -> Sink:
+    """Keeps ``table`` equal to a streaming aggregation by merging the groups that each batch changes."""
+
+    def upsert(batch: int, changed: DataFrame) -> None:
         if table.awaits(batch):
             table.merge(batch, changed)
         else:
             # Spark commits a repeated batch's state only if its rows are consumed.
             changed.write.save(format="noop", mode="overwrite")
 
-    run_stream(aggregates, upsert, checkpoint, pace, "update")
+    return Sink(aggregates, upsert, table.path, "update")
+
+
+def run_streams(pace: Pace, *sinks: Sink) -> None:
+    """Run the streams side by side until all have ended; if one fails, the others are stopped too."""
+    running = []
+    try:
+        for sink in sinks:
+            running.append(sink.start(pace))
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

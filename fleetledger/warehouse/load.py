@@ -42,7 +42,7 @@ def load_warehouse(
         _require_flawless(staging, tables)
     candidates = {table: staging.candidates(table) for table in tables}
     logs = _log_writes(staging, warehouse, tables)
-    with warehouse.loading():
+    with warehouse.loading(tables):
         run_together(spark, [partial(_replace_tables, warehouse, candidates), *logs])
         orphans = [partial(_quarantine_orphans, warehouse, t, candidates[t]) for t in tables if t in model.FACTS]
         run_together(spark, [partial(_validate, warehouse, tables), *orphans])

@@ -1,6 +1,7 @@
 """The stored warehouse: a folder with one Parquet table per dimension, fact and log."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,36 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, path: str, years: Sequence[int] = ()) -> "Warehouse":
         """Open an existing warehouse for queries, refusing one whose tables may stem from different loads."""
-        state = files.read_note(spark, f"{path}/_state")
-        if state != "ready":
-            raise WarehouseNotReady(f"no warehouse at {path}" if state is None else f"the load of {path} is unfinished")
-        return cls(spark, path, years)
+        warehouse = cls(spark, path, years)
+        unfinished = warehouse._unfinished()
+        if unfinished is None:
+            raise WarehouseNotReady(f"no warehouse at {path}")
+        if unfinished:
+            raise WarehouseNotReady(f"the load of {', '.join(sorted(unfinished))} at {path} is unfinished")
+        return warehouse
 
     @contextmanager
-    def loading(self) -> Iterator[None]:
-        """Keep ``open`` from accepting the warehouse until the enclosed writes have all succeeded."""
-        files.write_note(self.spark, f"{self.path}/_state", "loading")
+    def loading(self, tables: Iterable[Table]) -> Iterator[None]:
+        """Keep ``open`` from accepting the warehouse until the enclosed writes of these tables have all succeeded."""
+        names, left_over = {table.name for table in tables}, self._unfinished() or set()
+        self._note_unfinished(left_over | names)
         yield
-        files.write_note(self.spark, f"{self.path}/_state", "ready")
+        self._note_unfinished(left_over - names)
+
+    def _unfinished(self) -> set[str] | None:
+        note = files.read_note(self.spark, f"{self.path}/_unfinished")
+        if note is None:
+            return None
+        # A note that was cut short vouches for no table.
+        return set(json.loads(note)) if note else {table.name for table in TABLES}
+
+    def _note_unfinished(self, names: set[str]) -> None:
+        files.write_note(self.spark, f"{self.path}/_unfinished", json.dumps(sorted(names)))
+
+    def stored(self, tables: Iterable[Table] = TABLES) -> list[Table]:
+        """Those of the tables that have been loaded."""
+        folders = files.finished_folders(self.spark, self.path)
+        return [table for table in tables if table.name in folders]
 
     def read(self, table: Table) -> DataFrame:
         if table not in self._opened:
@@ -62,7 +82,5 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names."""
-        stored = files.finished_folders(self.spark, self.path)
-        for table in (*TABLES, *REJECT_LOGS):
-            if table.name in stored:
-                self.read(table).createOrReplaceTempView(table.name)
+        for table in self.stored(TABLES + REJECT_LOGS):
+            self.read(table).createOrReplaceTempView(table.name)

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -9,13 +10,19 @@ import pandas as pd
 import pytest
 
 from fleetledger.catalog import all_jobs
-from fleetledger.models.aircraft_outlook import flight_hours_forecast, unscheduled_maintenance_risk
+from fleetledger.models.aircraft_outlook import flight_hours_forecast, forecast_hours, unscheduled_maintenance_risk
 from fleetledger.models.flight_outlook import delay_risk_model, flight_duration_model
 from fleetledger.models.report_chapters import report_chapter_classifier
-from fleetledger.models.usage_patterns import learn_month_profiles, score_months, unusual_aircraft_months
+from fleetledger.models.training import months_from
+from fleetledger.models.usage_patterns import (
+    aircraft_usage_clusters,
+    learn_month_profiles,
+    score_months,
+    unusual_aircraft_months,
+)
 from fleetledger.statements import statement
 from tests.awkward import awkward_tables
-from tests.building import at, day, flight, frame, listed, report, sources, write_sources
+from tests.building import at, day, flight, frame, listed, report, slot, sources, write_sources
 from tests.checking import assert_same_rows, query, rows_of
 
 MODELS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("fleetledger.models")}
@@ -26,9 +33,9 @@ def sample_dir(data_dir):
     return data_dir / "sf0.1"
 
 
-def run_all(spark, folder, jobs) -> dict[str, pd.DataFrame]:
+def run_all(spark, tables, jobs) -> dict[str, pd.DataFrame]:
     with ThreadPoolExecutor() as pool:
-        return dict(pool.map(lambda job: (job.__name__, job(spark, folder).toArrow().to_pandas()), jobs))
+        return dict(pool.map(lambda job: (job.__name__, job(spark, tables).toArrow().to_pandas()), jobs))
 
 
 @pytest.fixture(scope="module")
@@ -166,6 +173,58 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     }
 
 
+def test_flight_models_learn_a_planted_slow_route_despite_wild_entries(spark):
+    flights = []
+    for number in range(400):
+        start, destination = at(days=number // 2), ("SLOW", "FAST")[number % 2]
+        minutes = 1500 if number % 25 == 0 else {"SLOW": 130, "FAST": 90}[destination]
+        route = {"departureairport": "HUB", "arrivalairport": destination if number < 398 else None}
+        due = start + timedelta(minutes=100)
+        flights.append(flight(number, start, start + timedelta(minutes=minutes), scheduledarrival=due, **route))
+    tables = sources(spark, flights=flights, aircraft_lookup=[])
+    results = run_all(spark, tables, [delay_risk_model, flight_duration_model])
+    risk = results["delay_risk_model"].set_index("legid").risk
+    minutes = results["flight_duration_model"].set_index("legid").predicted_minutes
+    slow, fast, unknown = 396, 397, 399
+    assert risk[slow] > 0.7 > risk[unknown] > 0.3 > risk[fast]
+    assert [minutes[slow], minutes[fast]] == pytest.approx([130, 90], abs=1) and 90 <= minutes[unknown] <= 130
+
+
+def test_maintenance_risk_learns_that_reports_precede_repairs(spark):
+    random, reports, slots = Random(0), [], []
+    fleet = [listed(f"A{number}") for number in range(20)]
+    for aircraft, (month, next_month) in product(fleet, pairwise(months_from(date(2023, 1, 1), 24))):
+        reports.append(report(month, 1, "PIREP", None))
+        if random.random() < 0.3:
+            start = datetime.combine(next_month, datetime.min.time())
+            reports += [report(month, None, None, aircraft["aircraft_reg_code"])] * 3
+            slots.append(slot(start, start, None, aircraft["aircraft_reg_code"]))
+    tables = sources(spark, flights=[], aircraft_lookup=fleet, maintenance_slots=slots, postflight_reports=reports)
+    months = unscheduled_maintenance_risk(spark, tables).toArrow().to_pandas()
+    assert len(months) == 120 and ((months.risk > 0.5) == months.had_unscheduled).all()
+
+
+def test_the_forecast_continues_level_and_season_and_lets_the_retired_rest(spark):
+    history = months_from(date(2022, 7, 1), 24)
+    rows = [(name, month, level * month.month) for name, level in [("low", 1.0), ("high", 3.0)] for month in history]
+    rows += [("retired", month, 2.0 * month.month) for month in history[:20]]
+    rows += [("new", month, 2.0 * month.month) for month in history[22:]]
+    july, december = date(2024, 7, 1), date(2024, 12, 1)
+    forecast = forecast_hours(frame(spark, rows, "aircraft_id string, month date, hours double"), [july, december])
+    levels = {"low": 1.0, "high": 3.0, "retired": 0.0, "new": 2.0}
+    assert_same_rows(forecast, [(name, m, level * m.month) for name, level in levels.items() for m in (july, december)])
+
+
+def test_planted_kinds_of_usage_become_the_groups_and_their_centres_are_stored(spark, output):
+    kinds, flights = list(product([1, 4], [1, 5])), []
+    for number, (cycles, hours) in enumerate(kinds * 5):
+        flights += [flight(10 * number + n, at(6 * n), at(6 * n + hours), f"A{number}") for n in range(cycles)]
+    tables = sources(spark, flights=flights, aircraft_lookup=[listed(f"A{number}") for number in range(21)])
+    assert aircraft_usage_clusters(spark, tables, output).drop("aircraft_id").distinct().count() == 4
+    centres = spark.read.parquet(f"{output}/usage_cluster_centres").drop("cluster_id")
+    assert_same_rows(centres, [(5, 1.0, float(cycles), float(hours)) for cycles, hours in kinds])
+
+
 def test_chapters_follow_the_whole_remark_in_any_case(spark):
     known = {"3210": "gear door sticks", "2910": "hydraulic pump leaks", "0510": "général check"}
     asked = ["PUMP LEAKS", "filler " * 4000 + "gear door", "général"]

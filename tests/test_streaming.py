@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetledger.catalog import all_jobs
+from fleetledger.cleaning.flights import completed_flights
+from fleetledger.cleaning.overlap_ledger import overlap_ledger
 from fleetledger.storage.tables import BatchLog
 from fleetledger.streaming.counters import stream_logbook_counts
 from fleetledger.streaming.rotations import stream_duty_periods, stream_overlap_alerts
-from fleetledger.streaming.runner import Pace
+from fleetledger.streaming.runner import Pace, Sink, open_stream, run_streams
 from tests.awkward import awkward_tables
-from tests.building import arrow_table, at, day, flight, listed, report
+from tests.building import arrow_table, at, day, flight, listed, report, sources
 from tests.checking import assert_matches_statement, assert_same_rows, rows_of
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
@@ -85,6 +87,33 @@ def test_an_alert_is_logged_once_in_the_batch_that_reveals_it(spark, tmp_path, o
         assert alerts == ([(0, "A", at(0), at(900))] if legid else [])
 
 
+def test_a_ledger_opens_only_the_batches_within_reach(spark, output):
+    ledger = overlap_ledger(spark, output)
+
+    def record(batch: int, departure: int, arrival: int) -> list[tuple]:
+        flights = sources(spark, flights=[flight(batch, at(departure), at(arrival))])["flights"]
+        return rows_of(ledger.record(batch, completed_flights(flights)).select("legid"))
+
+    assert record(0, 0, 2) == [] and record(1, 100, 103) == []
+    # The first batch's files are overwritten with made-up bytes, so that reading them again would fail.
+    for path in Path(output, "entries", "batch-0").glob("*.parquet"):
+        path.write_bytes(b"not a table")
+    assert record(2, 101, 102) == [(1,)] and record(3, 102, 103) == []
+
+
+def test_a_failing_stream_stops_those_beside_it(spark, tmp_path):
+    def fail(batch, rows):
+        raise InterruptedError("planned stop")
+
+    deliver(tmp_path, "flights", [flight(1, at(0), at(1))])
+    pace = Pace(every="1 second")
+    flights = open_stream(spark, tmp_path, "flights", pace)
+    sinks = [Sink(flights, lambda batch, rows: None, f"{tmp_path}/steady"), Sink(flights, fail, f"{tmp_path}/failing")]
+    with pytest.raises(StreamingQueryException, match="planned stop"):
+        run_streams(pace, *sinks)
+    assert spark.streams.active == []
+
+
 def test_a_late_flight_joins_two_duty_periods(spark, tmp_path, output):
     deliver(tmp_path, "flights", [flight(1, at(0), at(1)), flight(2, at(14), at(15)), flight(3, at(21.5), at(22))])
     assert stream_duty_periods(spark, tmp_path, output).count() == 3

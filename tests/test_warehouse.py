@@ -104,7 +104,8 @@ def test_a_stopped_load_is_not_served_and_a_restart_completes_it(spark, awkward_
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "replace", stop_at_the_logbook)
         load_warehouse(spark, awkward_dir, output)
-    with pytest.raises(WarehouseNotReady, match="unfinished"):
+    load_warehouse(spark, flawed_dir, output, [model.DIM_AIRCRAFT])
+    with pytest.raises(WarehouseNotReady, match="fact_logbook .* unfinished"):
         Warehouse.open(spark, output)
     load_warehouse(spark, flawed_dir, output)
     for table, rows in LOADED.items():
