@@ -1,12 +1,12 @@
 """The aircraft lookup.
 
-It grows with the fleet, so joins to it carry no broadcast hint: Spark broadcasts it while its files are under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that. Jobs therefore total their rows per aircraft before
-they join, and where single rows need their model, adaptive execution splits the partition of a busy registration.
+It grows with the fleet, so it is broadcast only while Spark finds it small enough. Jobs total their rows per aircraft
+and period before they join it, which leaves no skew, or use ``join_fleet`` where single rows need it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.operators.skew import lookup_join
 from fleetledger.sources import Sources, read_source
 
 MODEL = ("manufacturer", "model")
@@ -26,3 +26,8 @@ def read_fleet(spark: SparkSession, sources: Sources) -> DataFrame:
 def by_aircraft_id(rows: DataFrame) -> DataFrame:
     """Source rows with their registration under the name that the fleet and the warehouse use."""
     return rows.withColumnRenamed("aircraftregistration", "aircraft_id")
+
+
+def join_fleet(rows: DataFrame, fleet: DataFrame, how: str = "inner", count_in: DataFrame | None = None) -> DataFrame:
+    """Join rows to the fleet on ``aircraft_id``, even if one registration holds a large share of them."""
+    return lookup_join(rows, fleet, ["aircraft_id"], how, count_in=count_in)

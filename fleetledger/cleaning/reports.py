@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import by_aircraft_id
+from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.functions.clock import month_start
 from fleetledger.operators.frames import summarize
@@ -25,8 +25,8 @@ def flight_span(clean: DataFrame) -> FlightSpan:
 
 def unknown_aircraft_reports(reports: DataFrame, fleet: DataFrame) -> DataFrame:
     """Reports whose registration is null or not exactly that of a listed aircraft."""
-    unknown = reports.join(fleet, F.expr("aircraftregistration = aircraft_id"), "left_anti")
-    return unknown.select("reportid", "aircraftregistration", "reporteurid")
+    unknown = join_fleet(by_aircraft_id(reports), fleet, "left_anti")
+    return unknown.selectExpr("reportid", "aircraft_id AS aircraftregistration", "reporteurid")
 
 
 def report_outcome(span: FlightSpan, rules: CleaningRules = ALL_RULES) -> Column:
@@ -50,4 +50,4 @@ def kept_report_counts(
     kept = by_aircraft_id(reports).where(report_outcome(span, rules) == "kept")
     grain = ["aircraft_id", month_start("reportingdate").alias("month"), "reporteurid", "reporteurclass"]
     counts = summarize(kept, grain, logbook_entries="count(*)").withColumnRenamed("reporteurid", "reporteur_id")
-    return counts.join(fleet, "aircraft_id", "left_semi")
+    return join_fleet(counts, fleet, "left_semi", count_in=kept)

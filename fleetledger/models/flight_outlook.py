@@ -6,11 +6,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import read_fleet
+from fleetledger.cleaning.fleet import join_fleet, read_fleet
 from fleetledger.cleaning.flights import completed_flights
 from fleetledger.functions.clock import MINUTE, micros_between
 from fleetledger.models.training import TRAINING_CUTOFF, train_risk_model, with_risk
 from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import lookup_join
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import output_folder
@@ -37,7 +38,7 @@ _NETWORK_WEIGHT = 1
 def delay_features(flights: DataFrame, fleet: DataFrame, *keep: str) -> DataFrame:
     """What the delay model sees of each flight, as ``categories``, beside the columns to ``keep``."""
     categories = ", ".join(f"xxhash64('{name}', {values})" for name, values in _DELAY_FEATURES.items())
-    return flights.join(fleet, "aircraft_id", "left").selectExpr(*keep, f"array({categories}) AS categories")
+    return join_fleet(flights, fleet, "left").selectExpr(*keep, f"array({categories}) AS categories")
 
 
 def delay_risk_model(
@@ -71,7 +72,8 @@ def with_predicted_minutes(flights: DataFrame, factors: DataFrame) -> DataFrame:
     network = factors.where("departureairport IS NULL").selectExpr("coalesce(max(factor), 1)").scalar()
     blend = f"(seen * factor + {_NETWORK_WEIGHT} * network) / (seen + {_NETWORK_WEIGHT})"
     predicted = f"greatest(scheduled_minutes * coalesce({blend}, network), 0) AS predicted_minutes"
-    return flights.join(factors, _ROUTE, "left").withColumn("network", network).selectExpr(*flights.columns, predicted)
+    with_factors = lookup_join(flights, factors, _ROUTE, "left").withColumn("network", network)
+    return with_factors.selectExpr(*flights.columns, predicted)
 
 
 def flight_duration_model(

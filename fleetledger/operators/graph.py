@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins and aggregations. Every pass is checkpointed, and all run to convergence."""
+"""Iterative graph algorithms as joins and aggregations. Every pass is stored, and all run to convergence."""
 
 from itertools import count, pairwise
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import stack, summarize
+from fleetledger.operators.skew import lookup_join
 from fleetledger.storage.workspace import checkpointed, staged
 
 # The ranks before and after each step of one pass: enough to spread a checkpoint's cost, few enough for a small plan.
@@ -92,7 +93,8 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Both are null for nodes on or leading into a loop. Each pass doubles the distance that a node has covered, so a
     chain of a million links takes twenty. Once a pass brings no node to a root, only loops are left.
     """
-    state = checkpointed(
+    # Passes are staged: a checkpoint would inherit its plan's size estimate, which every self-join squares.
+    state = staged(
         parents.selectExpr(
             "node", "coalesce(parent, node) AS root", "IF(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS settled"
         )
@@ -100,8 +102,9 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     settled, pending = [state.where("settled")], state.where("NOT settled")
     while True:
         onward = stack([*settled, pending]).toDF("root", "next_root", "next_depth", "next_settled")
-        jumped = pending.join(onward, "root").selectExpr("node", "next_root", "depth + next_depth", "next_settled")
-        state = checkpointed(jumped.toDF(*state.columns))
+        jumped = lookup_join(pending, onward, ["root"])
+        jumped = jumped.selectExpr("node", "next_root", "depth + next_depth", "next_settled")
+        state = staged(jumped.toDF(*state.columns))
         settled.append(state.where("settled"))
         pending = state.where("NOT settled")
         arrived, under_way = state.selectExpr("count_if(settled)", "count_if(NOT settled)").first()

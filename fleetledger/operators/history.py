@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import lookup_join
 from fleetledger.storage.files import read_note, write_note
 from fleetledger.storage.tables import BatchLog, replace_table
 
@@ -30,13 +30,9 @@ class Reach:
     """
 
     def __init__(self, batch: DataFrame, near: Proximity, path: str):
-        self._touches = f"{near.key} = _key AND {near.start} <= _until AND {near.end} >= _since"
-        stretches = summarize(
-            batch,
-            [F.col(near.key).alias("_key")],
-            _since=f"min({near.start}) - INTERVAL {near.gap}",
-            _until=f"max({near.end}) + INTERVAL {near.gap}",
-        )
+        self._near = near
+        since, until = f"min({near.start}) - INTERVAL {near.gap}", f"max({near.end}) + INTERVAL {near.gap}"
+        stretches = summarize(batch, [near.key], _since=since, _until=until)
         self._stretches = replace_table(stretches, path)
         self.first_day: date = self._stretches.selectExpr("CAST(min(_since) AS DATE)").first()[0] or date.max
 
@@ -46,8 +42,8 @@ class Reach:
         ``history`` has the batch's columns and ``last_day``, the date of each end. Parquet can skip data by a date,
         but not by a time without a zone.
         """
-        recent = history.where(f"last_day >= DATE '{self.first_day}'")
-        return recent.join(self._stretches, F.expr(self._touches), "left_semi")
+        recent = lookup_join(history.where(f"last_day >= DATE '{self.first_day}'"), self._stretches, [self._near.key])
+        return recent.where(f"{self._near.start} <= _until AND {self._near.end} >= _since").select(*history.columns)
 
 
 class Ledger:

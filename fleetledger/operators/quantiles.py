@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import lookup_join
 from fleetledger.storage.workspace import staged
 
 
@@ -32,7 +33,7 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, bin_width:
         .where("_rank > _up_to - _in_bin AND _rank <= _up_to")
         .selectExpr(*keys, "_bin", "_name", "_rank - (_up_to - _in_bin) AS _rank")
     )
-    candidates = binned.join(staged(targets), [*keys, "_bin"])
+    candidates = lookup_join(binned, staged(targets), [*keys, "_bin"])
     reached = (
         summarize(candidates, [*keys, "_name", "_rank", value], _equal="count(*)")
         .withColumn("_up_to", F.sum("_equal").over(Window.partitionBy(*keys, "_name").orderBy(value)))

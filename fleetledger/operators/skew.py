@@ -43,31 +43,38 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
     return BusyKeys(f"({fingerprint} IN ({listed}))", busiest[0]["count"])
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join to a ``table`` that has one small row per key.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, so not when ``table`` was
-    just aggregated by the key. Here the rows of busy keys stay where they are and meet their few partners by
-    broadcast; the other rows join as usual.
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, count_in: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of skewed ``rows`` to a ``table`` with one or very few small rows per key.
+
+    A table that fits is broadcast by Spark. Beyond that size the rows of busy keys stay where they are and meet only
+    their own partners by broadcast, while the other rows are shuffled. Adaptive execution is no substitute: it splits
+    no join to a table that was just aggregated, and overlooks a key that compresses well.
+
+    Busy keys are counted in ``rows``, or in ``count_in`` if that is a cheaper frame with the same skew.
     """
     keys = list(keys)
-    busy = find_busy_keys(rows, keys)
+    busy = None if fits_broadcast(table) else find_busy_keys(rows if count_in is None else count_in, keys)
     if busy is None:
         return rows.join(table, keys, how)
     in_place = rows.where(busy.condition).join(F.broadcast(table.where(busy.condition)), keys, how)
     return rows.where(f"NOT {busy.condition}").join(table, keys, how).unionByName(in_place)
 
 
-def stream_lookup_join(
-    stream: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], broadcast_rows: int = 1_000_000
-) -> DataFrame:
-    """A left join of a stream to a fixed ``table`` that has one small row per key.
+def stream_lookup_join(stream: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join of a stream, whose keys cannot be counted beforehand, to a fixed ``table`` with one row per key.
 
-    Stateful streams run without adaptive execution, so nothing would split a busy key. A table that is counted and
-    found small is broadcast. A larger one is replicated, and ``spread_by`` deals each key's rows out to the replicas.
+    A table too large to broadcast is replicated, and ``spread_by`` deals each key's rows out to the replicas.
     """
-    if table.count() <= broadcast_rows:
-        return stream.join(F.broadcast(table), key, "left")
+    if fits_broadcast(table):
+        return stream.join(table, key, "left")
     dealt = stream.withColumn("_replica", F.pmod(F.hash(*spread_by), F.lit(_REPLICAS)))
     replicas = table.withColumn("_replica", F.expr(f"explode(sequence(0, {_REPLICAS - 1}))"))
     return dealt.join(replicas, [key, "_replica"], "left").drop("_replica")

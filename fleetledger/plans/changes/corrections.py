@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
+from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import aircraft_timelines, clean_flights
 from fleetledger.functions.clock import HOUR, month_code, month_start
 from fleetledger.functions.rounding import to_hundredths
@@ -102,7 +102,7 @@ def restate_monthly_fact(spark: SparkSession, sources: Sources, output: str | No
     affected = staged(named.select("aircraft_id").distinct())
 
     def of_affected(rows: DataFrame) -> DataFrame:
-        return rows.join(affected, "aircraft_id", "left_semi")
+        return join_fleet(rows, affected, "left_semi")
 
     corrected = stack([of_affected(flights).join(winners, "legid", "left_anti"), winners.where("NOT deleted")])
     restated = staged(_monthly_measures(corrected, fleet, timelines))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, read_fleet
+from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import aircraft_timelines, flown_flights, repaired_flights, with_measures
 from fleetledger.functions.clock import MINUTE, month_code, month_start, total_in
 from fleetledger.functions.codes import chapter_of, is_subsystem
 from fleetledger.functions.sketches import distinct_estimate, distinct_sketch
 from fleetledger.operators.frames import summarize, sums
 from fleetledger.operators.intervals import with_session_start
+from fleetledger.operators.skew import lookup_join
 from fleetledger.operators.timeline import Timelines, largest
 from fleetledger.plans.operations.utilization import model_months
 from fleetledger.sources import Sources, read_source
@@ -59,7 +60,7 @@ def repeat_defects(spark: SparkSession, sources: Sources, *, max_gap_days: int =
 def report_rate_alerts(spark: SparkSession, sources: Sources) -> DataFrame:
     """Each model's monthly reports per 100 cycles, flagged if over two standard deviations above the year before."""
     fleet = read_fleet(spark, sources)
-    listed = _dated_reports(spark, sources).join(fleet, "aircraft_id")
+    listed = join_fleet(_dated_reports(spark, sources), fleet)
     filed = summarize(listed, [*MODEL, month_start("reportingdate").alias("month")], reports="count(DISTINCT reportid)")
     months = model_months(read_source(spark, sources, "flights"), fleet).join(filed, [*MODEL, "month"], "left")
     past = Window.partitionBy(*MODEL).orderBy("month_number").rangeBetween(-12, -1)
@@ -80,12 +81,12 @@ def subsystem_interruption_impact(spark: SparkSession, sources: Sources) -> Data
     is multiplied by the join, however often identifiers are reused.
     """
     events = read_source(spark, sources, "maintenance_events")
-    chapters = events.select("maintenanceid", chapter_of("subsystem").alias("chapter")).dropna().distinct()
-    held_up = read_source(spark, sources, "operation_interruptions").select("maintenanceid", "flightid").dropna()
-    links = held_up.distinct().join(chapters, "maintenanceid")
+    per_event = summarize(events, ["maintenanceid"], chapters=F.collect_set(chapter_of("subsystem")))
+    held_up = read_source(spark, sources, "operation_interruptions").where("flightid IS NOT NULL")
+    links = lookup_join(held_up, per_event, ["maintenanceid"]).selectExpr("flightid", "explode(chapters) AS chapter")
     causes = staged(summarize(links, ["flightid"], chapters="sort_array(collect_set(chapter))"))
     per_aircraft = summarize(
-        with_measures(repaired_flights(read_source(spark, sources, "flights").join(causes, "flightid"))),
+        with_measures(repaired_flights(lookup_join(read_source(spark, sources, "flights"), causes, ["flightid"]))),
         ["aircraft_id", "chapters"],
         flights_hit="count(*)",
         cancellations="count_if(cancelled)",
@@ -106,7 +107,7 @@ def approx_distinct_reporters(spark: SparkSession, sources: Sources, output: str
     """Store a sketch of each model's reporters per month, and estimate longer periods from the sketches alone."""
     reports = _dated_reports(spark, sources).where("reporteurid IS NOT NULL")
     monthly = summarize(
-        reports.join(read_fleet(spark, sources), "aircraft_id"),
+        join_fleet(reports, read_fleet(spark, sources)),
         [*MODEL, month_start("reportingdate").alias("month_code")],
         reports="count(*)",
         reporters=distinct_sketch("reporteurid"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, read_fleet
+from fleetledger.cleaning.fleet import MODEL, join_fleet, read_fleet
 from fleetledger.cleaning.flights import aircraft_timelines, completed_flights
 from fleetledger.cleaning.slots import booked_slots, lasting_slots
 from fleetledger.functions.clock import DAY, MINUTE, epoch_micros, micros_between, month_code, total_in
@@ -38,6 +38,12 @@ def calendar_downtime(spark: SparkSession, sources: Sources) -> DataFrame:
     return months.withColumn("month_code", month_code("month_code"))
 
 
+def _joined_up(spans: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Combine consecutive spans of time, each with its net ``step`` and its ``peak`` above the level it began at."""
+    reached = spans.withColumn("level", F.sum("step").over(Window.partitionBy(*group).orderBy(order)))
+    return summarize(reached, group, step="sum(step)", peak="max(level - step + peak)", newcomers="sum(newcomers)")
+
+
 def peak_aircraft_out_of_service(spark: SparkSession, sources: Sources) -> DataFrame:
     """Per manufacturer and day, the aircraft that were down at all and the most that were down at once.
 
@@ -47,20 +53,18 @@ def peak_aircraft_out_of_service(spark: SparkSession, sources: Sources) -> DataF
     slots = lasting_slots(read_source(spark, sources, "maintenance_slots"))
     reached = aircraft_timelines(slots).look_back(slots, ["slot_start"], down_until=largest("slot_end"))
     added = reached.selectExpr("*", "greatest(slot_start, down_until) AS since").where("since < slot_end")
-    pieces = split_by_calendar(added.join(read_fleet(spark, sources), "aircraft_id"), "since", "slot_end", "day")
-    day = ["manufacturer", "date_code"]
+    listed = join_fleet(added, read_fleet(spark, sources), count_in=slots)
     first_today = "IF(down_until > CAST(period AS TIMESTAMP_NTZ), 0, 1)"
-    steps = pieces.selectExpr(
+    steps = split_by_calendar(listed, "since", "slot_end", "day").selectExpr(
         "manufacturer",
         "period AS date_code",
         f"stack(2, since, 1, {first_today}, slot_end, -1, 0) AS (moment, step, newcomers)",
     )
-    steps = steps.withColumn("minute", F.floor(epoch_micros("moment") / MINUTE))
-    spans = summarize(steps, [*day, "minute", "moment"], step="sum(step)", peak="sum(step)", newcomers="sum(newcomers)")
-    for within, along in (([*day, "minute"], "moment"), (day, "minute")):
-        spans = spans.withColumn("level", F.sum("step").over(Window.partitionBy(*within).orderBy(along)))
-        spans = summarize(spans, within, step="sum(step)", peak="max(level - step + peak)", newcomers="sum(newcomers)")
-    return spans.selectExpr(*day, "newcomers AS aircraft_down", "peak AS peak_down")
+    day = ["manufacturer", "date_code"]
+    instants = summarize(steps, [*day, "moment"], step="sum(step)", peak="sum(step)", newcomers="sum(newcomers)")
+    instants = instants.withColumn("minute", F.floor(epoch_micros("moment") / MINUTE))
+    minutes = _joined_up(instants, [*day, "minute"], "moment")
+    return _joined_up(minutes, day, "minute").selectExpr(*day, "newcomers AS aircraft_down", "peak AS peak_down")
 
 
 def flights_during_maintenance(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
+from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet, read_fleet
 from fleetledger.functions.clock import month_code
 from fleetledger.functions.codes import REPAIR_DAYS, chapter_of
 from fleetledger.operators.frames import summarize, sums
@@ -47,9 +47,9 @@ def repair_deadline_compliance(spark: SparkSession, sources: Sources, *, as_of:
 
 def work_order_backlog(spark: SparkSession, sources: Sources) -> DataFrame:
     """Orders raised, done and still open per manufacturer, for every day from the first order raised to the last."""
-    orders = by_aircraft_id(read_source(spark, sources, "work_orders"))
-    orders = orders.where("reportingdate <= coalesce(executiondate, reportingdate)").distinct()
-    moves = orders.join(read_fleet(spark, sources), "aircraft_id").selectExpr(
+    raw = by_aircraft_id(read_source(spark, sources, "work_orders"))
+    orders = raw.where("reportingdate <= coalesce(executiondate, reportingdate)").distinct()
+    moves = join_fleet(orders, read_fleet(spark, sources), count_in=raw).selectExpr(
         "manufacturer", "stack(2, reportingdate, 1, 0, executiondate, 0, 1) AS (date_code, raised, done)"
     )
     day = ["manufacturer", "date_code"]

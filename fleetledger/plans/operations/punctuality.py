@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, read_fleet
+from fleetledger.cleaning.fleet import MODEL, join_fleet, read_fleet
 from fleetledger.cleaning.flights import ROTATION, aircraft_timelines, clean_flights, completed_flights, flown_flights
 from fleetledger.functions.clock import MINUTE, exact_total, total_in, year_code
 from fleetledger.functions.codes import is_delay_code
@@ -81,7 +81,7 @@ def approx_lateness_quantiles(spark: SparkSession, sources: Sources) -> DataFram
     completed = completed_flights(read_source(spark, sources, "flights"))
     arrivals = completed.select("aircraft_id", year_code("date_code").alias("year"), "late_micros")
     quantiles = summarize(
-        arrivals.join(read_fleet(spark, sources), "aircraft_id"),
+        join_fleet(arrivals, read_fleet(spark, sources)),
         [*MODEL, "year"],
         completed="count(*)",
         minutes=f"percentile_approx(late_micros / {MINUTE}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",

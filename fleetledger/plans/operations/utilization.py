@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, read_fleet
+from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import ROTATION, aircraft_timelines, flown_flights
 from fleetledger.cleaning.slots import booked_slots
 from fleetledger.functions.clock import HOUR, MINUTE, micros_between, month_code, month_number, month_start, total_in
@@ -105,7 +105,8 @@ def turnaround_times(spark: SparkSession, sources: Sources) -> DataFrame:
         F.when(F.expr("arrivalairport = next_airport"), micros_between("arrival", "next_departure")).alias("ground"),
     )
     group = ["airport", *MODEL]
-    stops = stops.where(f"broken OR ground <= {LONGEST_TURNAROUND}").join(read_fleet(spark, sources), "aircraft_id")
+    stops = stops.where(f"broken OR ground <= {LONGEST_TURNAROUND}")
+    stops = join_fleet(stops, read_fleet(spark, sources), count_in=by_aircraft_id(flights))
     stops = staged(stops.select(*group, "ground"))
     counts = summarize(stops, group, turnarounds="count(ground)", breaks="count_if(ground IS NULL)", mean="avg(ground)")
     middle = values_at_ranks(stops, group, "ground", MINUTE // 4, lower="(n + 1) div 2", upper="n div 2 + 1")

@@ -96,8 +96,8 @@ def audit_interruption_flights(spark: SparkSession, sources: Sources) -> DataFra
     codes = summarize(flights, ["flightid", "delaycode"], legs="count(*)")
     codes = staged(codes.join(interruptions.select("flightid").distinct(), "flightid", "left_semi"))
     per_flight = summarize(codes, ["flightid"], flight_rows="sum(legs)", delayed="count(delaycode) > 0")
-    with_flights = lookup_join(interruptions, per_flight, ["flightid"], "left")
-    return with_flights.join(codes, ["flightid", "delaycode"], "left_anti").selectExpr(
+    failing = lookup_join(interruptions, codes, ["flightid", "delaycode"], "left_anti")
+    return lookup_join(failing, per_flight, ["flightid"], "left", count_in=interruptions).selectExpr(
         "maintenanceid",
         "flightid",
         "delaycode",

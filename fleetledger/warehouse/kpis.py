@@ -12,6 +12,7 @@ from fleetledger.functions import kpi
 from fleetledger.functions.clock import DAY, HOUR, MINUTE
 from fleetledger.functions.codes import MECHANIC, PILOT
 from fleetledger.operators.frames import stack, summarize, sums
+from fleetledger.operators.skew import lookup_join
 from fleetledger.warehouse.model import (
     DIM_AIRCRAFT,
     DIM_MONTH,
@@ -87,7 +88,7 @@ def _manufacturer_years(
 
 def _logbook_with_reporters(warehouse: Warehouse) -> DataFrame:
     reporters = warehouse.read(DIM_REPORTEUR).withColumnRenamed("type", "role")
-    return warehouse.read(FACT_LOGBOOK).join(reporters, "reporteur_id")
+    return lookup_join(warehouse.read(FACT_LOGBOOK), reporters, ["reporteur_id"])
 
 
 def utilization(warehouse: Warehouse) -> DataFrame:

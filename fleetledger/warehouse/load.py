@@ -16,6 +16,14 @@ from fleetledger.warehouse.model import Table
 from fleetledger.warehouse.staging import Staging
 from fleetledger.warehouse.store import Warehouse
 
+# The foreign keys that the sources can leave without a dimension row. The others hold by the way in which the tables
+# are built, and are only validated after the load.
+_MAY_DANGLE = {
+    model.FACT_FLIGHT_DAILY: ("aircraft_id",),
+    model.FACT_FLIGHT_MONTHLY: ("aircraft_id", "month_code"),
+    model.FACT_LOGBOOK: ("month_code",),
+}
+
 
 def load_warehouse(
     spark: SparkSession,
@@ -73,9 +81,8 @@ def _require_flawless(staging: Staging, tables: Sequence[Table]) -> None:
 def _replace_tables(warehouse: Warehouse, candidates: dict[Table, DataFrame]) -> None:
     def replace(table: Table) -> None:
         rows = candidates[table]
-        if table in model.FACTS:
-            for column, dimension in table.foreign_keys.items():
-                rows = rows.join(warehouse.read(dimension).select(column), column)
+        for column in _MAY_DANGLE.get(table, ()):
+            rows = rows.join(warehouse.read(table.foreign_keys[column]).select(column), column)
         warehouse.replace(table, rows)
 
     for tier in model.LOAD_TIERS:
@@ -96,9 +103,9 @@ def _log_writes(staging: Staging, warehouse: Warehouse, tables: Sequence[Table])
 
 def _quarantine_orphans(warehouse: Warehouse, fact: Table, rows: DataFrame) -> None:
     """Keep the rows that the fact had to leave out, with a flag per reference that says whether it was found."""
-    for column, dimension in fact.foreign_keys.items():
-        rows = with_presence(rows, column, warehouse.read(dimension), f"{column}_found")
-    warehouse.quarantine(fact.name, rows.where(" OR ".join(f"NOT {column}_found" for column in fact.foreign_keys)))
+    for column in _MAY_DANGLE[fact]:
+        rows = with_presence(rows, column, warehouse.read(fact.foreign_keys[column]), f"{column}_found")
+    warehouse.quarantine(fact.name, rows.where(" OR ".join(f"NOT {column}_found" for column in _MAY_DANGLE[fact])))
 
 
 def _validate(warehouse: Warehouse, tables: Sequence[Table]) -> None:

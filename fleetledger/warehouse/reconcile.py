@@ -82,6 +82,14 @@ def _side_by_side(results: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     return compared.selectExpr("*", "CAST(warehouse_value - source_value AS DECIMAL(20, 4)) AS difference")
 
 
+def _parity_totals(per_aircraft: DataFrame, fleet: DataFrame, side: str) -> DataFrame:
+    """One row per manufacturer, year and measure, with its ``unit`` and its exact total in a column named ``side``."""
+    exact = {name: f"CAST(coalesce({how}, 0) AS DECIMAL(38, 0))" for name, (how, _) in _PARITY_MEASURES.items()}
+    wide = summarize(per_aircraft.join(fleet, "aircraft_id"), ["manufacturer", "year"], **exact)
+    each = ", ".join(f"'{name}', {unit}D, {name}" for name, (_, unit) in _PARITY_MEASURES.items())
+    return wide.selectExpr("manufacturer", "year", f"stack({len(exact)}, {each}) AS (measure, unit, {side})")
+
+
 def parity(spark: SparkSession, sources: Sources, output: str) -> DataFrame:
     """Per manufacturer, year and total: its value in facts loaded without any cleaning, and in the raw rows.
 
@@ -90,22 +98,17 @@ def parity(spark: SparkSession, sources: Sources, output: str) -> DataFrame:
     staging = Staging(spark, sources, [FACT_FLIGHT_MONTHLY, FACT_LOGBOOK], NO_RULES, folder=f"{output}/staging")
     months = replace_table(staging.aircraft_months, f"{output}/uncleaned_flight_monthly")
     logbook = replace_table(staging.report_counts, f"{output}/uncleaned_logbook")
-    loaded = stack([months, logbook.withColumnsRenamed({"logbook_entries": "reports", "reporteurclass": "role"})])
+    role = F.col("reporteurclass").alias("role")
+    filed = summarize(logbook, ["aircraft_id", "month", role], reports="sum(logbook_entries)")
+    loaded = stack([months, filed]).withColumn("year", F.year("month"))
     raw = stack(
         [
             baseline.aircraft_years(staging.source("flights"), staging.source("maintenance_slots")),
             baseline.report_years(staging.source("postflight_reports"), per_role=True),
         ]
     )
-
-    def totals(rows: DataFrame, side: str) -> DataFrame:
-        exact = {name: f"CAST(coalesce({how}, 0) AS DECIMAL(38, 0))" for name, (how, _) in _PARITY_MEASURES.items()}
-        wide = summarize(rows.join(staging.fleet, "aircraft_id"), ["manufacturer", "year"], **exact)
-        each = ", ".join(f"'{name}', {unit}D, {name}" for name, (_, unit) in _PARITY_MEASURES.items())
-        return wide.selectExpr("manufacturer", "year", f"stack({len(exact)}, {each}) AS (measure, unit, {side})")
-
-    both = totals(loaded.withColumn("year", F.year("month")), "loaded").join(
-        totals(raw, "raw"), ["manufacturer", "year", "measure", "unit"], "full"
+    both = _parity_totals(loaded, staging.fleet, "loaded").join(
+        _parity_totals(raw, staging.fleet, "raw"), ["manufacturer", "year", "measure", "unit"], "full"
     )
     return both.selectExpr(
         "manufacturer",

@@ -11,21 +11,27 @@ from fleetledger.operators.quantiles import percentile_rank, values_at_ranks
 from tests.building import frame
 from tests.checking import assert_same_rows, rows_of
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEWED = [(key, number) for number, key in enumerate([1] * 60 + [None] * 30 + [9] * 30 + [2, 3, 4])]
 LOOKUP = [(1, "one"), (2, "two"), (5, "five"), (None, "nothing")]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joining_around_busy_keys_equals_a_plain_join(session_with, how):
-    session = session_with({skew.BUSY_ROWS_SETTING: 10})
+    session = session_with({skew.BUSY_ROWS_SETTING: 10, **NO_BROADCAST})
     rows, table = frame(session, SKEWED, "key int, id int"), frame(session, LOOKUP, "key int, name string")
     assert rows.where(skew.find_busy_keys(rows, ["key"]).condition).count() == 120
     assert_same_rows(skew.lookup_join(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
-def test_a_lookup_too_large_to_broadcast_is_replicated_without_changing_the_join(spark):
-    rows, table = frame(spark, SKEWED, "key int, id int"), frame(spark, LOOKUP, "key int, name string")
-    joined = skew.stream_lookup_join(rows, table, "key", ["id"], broadcast_rows=0)
+def test_only_tables_within_the_threshold_fit_a_broadcast(spark):
+    assert skew.fits_broadcast(spark.range(1000)) and not skew.fits_broadcast(spark.range(10**18))
+
+
+def test_a_lookup_too_large_to_broadcast_is_replicated_without_changing_the_join(session_with):
+    session = session_with(NO_BROADCAST)
+    rows, table = frame(session, SKEWED, "key int, id int"), frame(session, LOOKUP, "key int, name string")
+    joined = skew.stream_lookup_join(rows, table, "key", ["id"])
     assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
 
 

@@ -1,16 +1,19 @@
 """Properties of the physical plans that the jobs rely on when tables are large."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from fleetledger.cleaning.reports import unknown_aircraft_reports
+from fleetledger.operators.skew import BUSY_ROWS_SETTING
 from fleetledger.plans.kpis.yardsticks import baseline_reporting
 from fleetledger.plans.maintenance.downtime import flights_during_maintenance
 from fleetledger.plans.operations.punctuality import least_reliable_aircraft
 from fleetledger.plans.operations.utilization import rolling_utilization
 from fleetledger.plans.quality.maintenance_audits import audit_revision_containment
+from tests.checking import rows_of
 
 
 @pytest.fixture
@@ -47,17 +50,9 @@ def test_the_worst_aircraft_are_chosen_before_the_shuffle(spark, data_dir, plan_
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(least_reliable_aircraft(spark, data_dir / "sf0.001")))
 
 
-def test_a_lookup_too_large_to_broadcast_is_joined_with_the_busy_registration_split(session_with, plan_of):
-    session = session_with(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 32,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def test_a_busy_registration_is_not_shuffled_to_a_lookup_too_large_to_broadcast(session_with):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "1k", BUSY_ROWS_SETTING: 1000})
     registration = "IF(id % 3 = 0, 'POOL', CAST(id % 1000 AS STRING)) AS aircraftregistration"
-    reports = session.range(0, 90_000, 1, 8).selectExpr("id AS reportid", registration, "xxhash64(id) AS reporteurid")
+    reports = session.range(0, 96_000, 1, 8).selectExpr("id AS reportid", registration, "id AS reporteurid")
     unknown = unknown_aircraft_reports(reports, session.range(1000).selectExpr("CAST(id AS STRING) AS aircraft_id"))
-    assert len(unknown.collect()) == 30_000
-    assert "skew=true" in plan_of(unknown)
+    assert list(Counter(rows_of(unknown.selectExpr("spark_partition_id()"))).values()) == [4000] * 8
