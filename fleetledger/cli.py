@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.catalog import all_jobs, purpose
@@ -14,7 +15,7 @@ from fleetledger.operators.integrity import IntegrityError, require_none
 from fleetledger.plans.kpis.yardsticks import compare_warehouse_with_sources
 from fleetledger.plans.loading.refresh import warehouse_full_refresh
 from fleetledger.session import build_session
-from fleetledger.sources import SchemaMismatch, Sources, sources_from_config
+from fleetledger.sources import MissingSource, SchemaMismatch, Sources, sources_from_config
 from fleetledger.storage.tables import export_csv
 from fleetledger.streaming.runner import Pace
 from fleetledger.warehouse import kpis
@@ -152,14 +153,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status: 0, 1 for data that was refused, or 2 for wrong usage."""
+    """Run a command and return the exit status: 0, 1 for missing or refused data, or 2 for wrong usage."""
     arguments = _parser().parse_args(argv)
     if arguments.action is None:
         print("\n".join(f"{name}: {purpose(job)}" for name, job in all_jobs().items()))
         return 0
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
-    except (IntegrityError, SchemaMismatch, WarehouseNotReady, UsageError) as error:
+    except (AnalysisException, IntegrityError, MissingSource, SchemaMismatch, WarehouseNotReady, UsageError) as error:
         print(f"fleetledger: {error}", file=sys.stderr)
         return 2 if isinstance(error, UsageError) else 1
     return 0

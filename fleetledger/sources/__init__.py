@@ -3,6 +3,7 @@
 from fleetledger.sources.readers import (
     FileSource,
     JdbcSource,
+    MissingSource,
     SchemaMismatch,
     Sources,
     is_live,
@@ -14,6 +15,7 @@ from fleetledger.sources.readers import (
 __all__ = [
     "FileSource",
     "JdbcSource",
+    "MissingSource",
     "SchemaMismatch",
     "Sources",
     "is_live",

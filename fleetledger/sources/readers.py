@@ -18,6 +18,10 @@ _CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST",
 _NARROWER = {"int": ("tinyint", "smallint"), "bigint": ("tinyint", "smallint", "int")}
 
 
+class MissingSource(LookupError):
+    """A job needs a source for which no location is configured."""
+
+
 class SchemaMismatch(ValueError):
     """A source's columns or types differ from the declared ones."""
 
@@ -112,7 +116,7 @@ Sources = str | os.PathLike | Mapping[str, FileSource | JdbcSource | DataFrame]
 def _locate(spark: SparkSession, sources: Sources, name: str) -> FileSource | JdbcSource | DataFrame:
     if isinstance(sources, Mapping):
         if name not in sources:
-            raise KeyError(f"no location is configured for the source {name}")
+            raise MissingSource(f"no location is configured for the source {name}")
         return sources[name]
     stem = f"{os.fspath(sources)}/{name}"
     if name in LOOKUPS and not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):

@@ -42,7 +42,7 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write the batch unless it is already there, and return its stored rows."""
         if batch not in self.batches():
-            rows = rows.to(self.schema)
+            rows = rows.select(*self.schema.names).to(self.schema)
             rows = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self._folder(batch), mode="overwrite")

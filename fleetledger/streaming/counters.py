@@ -12,7 +12,7 @@ from fleetledger.sources import Sources
 from fleetledger.sources.schemas import ddl
 from fleetledger.storage.tables import BatchLog, KeyedTable
 from fleetledger.storage.workspace import output_folder
-from fleetledger.streaming.runner import CATCH_UP, Pace, Sink, open_stream, run_streams, upserts
+from fleetledger.streaming.runner import CATCH_UP, Pace, Sink, add_to_counters, open_stream, run_streams, upserts
 
 _MODEL_DAYS = """manufacturer string, model string, date_code date, entered bigint, cancellations bigint,
                  flight_cycles bigint, delays bigint, flight_micros decimal(38,0)"""
@@ -40,10 +40,9 @@ def stream_daily_model_counters(
     }
 
     def add(batch: int, flights: DataFrame) -> None:
-        per_aircraft = summarize(flights, ["aircraft_id", "date_code"], touched="true", **counters)
-        additions = per_aircraft.join(fleet, "aircraft_id", "left").fillna("", list(MODEL))
-        both = table.read().unionByName(additions, allowMissingColumns=True)
-        table.merge(batch, summarize(both, key, touched="bool_or(touched)", **sums(*counters)).where("touched"))
+        per_aircraft = summarize(flights, ["aircraft_id", "date_code"], **counters)
+        labelled = per_aircraft.join(fleet, "aircraft_id", "left").fillna("", list(MODEL))
+        add_to_counters(table, batch, summarize(labelled, key, **sums(*counters)), "date_code")
 
     flights = with_measures(repaired_flights(open_stream(spark, sources, "flights", pace)))
     flights = flights.select("aircraft_id", "date_code", "cancelled", "completed", "delayed", "flight_micros")
@@ -102,17 +101,22 @@ def stream_logbook_counts(
                       WHEN reporteurid IS NULL OR reporteurclass IS NULL THEN 'no_reporter' END"""
     screened = stream_lookup_join(reports, listed, "aircraft_id", spread_by=["reportid", "recordedat"])
     screened = screened.selectExpr(*reports.columns, f"{problem} AS problem")
-    distinct_reports = (
-        screened.where("problem IS NULL")
-        .withColumns({"month_code": month_code("reportingdate"), "role": F.col("reporteurclass")})
-        .select(*key, "reportid")
-        .dropDuplicates()
+    # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. The current time is the same
+    # throughout a batch, also a repeated one, so it tells whether an earlier batch has seen the report.
+    sightings = summarize(
+        screened.where("problem IS NULL").withColumn("batch_time", F.current_timestamp()),
+        ["aircraft_id", month_code("reportingdate").alias("month_code"), F.expr("reporteurclass AS role"), "reportid"],
+        is_new="min(batch_time) = max(batch_time)",
     )
     counts = KeyedTable(spark, f"{folder}/logbook_counts", _LOGBOOK_COUNTS, key)
     quarantine = BatchLog(spark, f"{folder}/logbook_quarantine", ddl(dict(screened.dtypes)))
+
+    def count_new(batch: int, seen: DataFrame) -> None:
+        add_to_counters(counts, batch, summarize(seen.where("is_new"), key, reports="count(*)"), "month_code")
+
     run_streams(
         pace,
-        upserts(summarize(distinct_reports, key, reports="count(*)"), counts),
+        Sink(sightings, count_new, counts.path, "update"),
         Sink(screened.where("problem IS NOT NULL"), quarantine.append, quarantine.path),
     )
     return counts.read()

@@ -4,10 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetledger.operators.frames import summarize, sums
 from fleetledger.sources import Sources, stream_source
-from fleetledger.storage.tables import KeyedTable
+from fleetledger.storage.tables import KeyedTable, replace_table
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,18 @@ def upserts(aggregates: DataFrame, table: KeyedTable) -> Sink:
     return Sink(aggregates, upsert, table.path, "update")
 
 
+def add_to_counters(table: KeyedTable, batch: int, increments: DataFrame, period: str) -> None:
+    """Add a batch's ``increments``, one row per key, to the stored counters; other columns than the key are summed.
+
+    Only stored rows from the earliest ``period`` in the batch on are looked at.
+    """
+    increments = replace_table(increments, f"{table.path}/incoming")
+    recent = table.read().where(F.col(period) >= increments.agg(F.min(period)).scalar())
+    both = increments.unionByName(recent.join(increments, table.key, "left_semi"))
+    counters = [column for column in increments.columns if column not in table.key]
+    table.merge(batch, summarize(both, table.key, **sums(*counters)))
+
+
 def run_streams(pace: Pace, *sinks: Sink) -> None:
     """Run the streams side by side until all have ended; if one fails, the others are stopped too."""
     running = []

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
-from fleetledger.operators.integrity import require_none, with_presence
+from fleetledger.operators.integrity import IntegrityError, require_none, with_presence
 from fleetledger.session import run_together
 from fleetledger.sources import Sources
 from fleetledger.storage.workspace import output_folder, scratch_folder
@@ -40,6 +40,8 @@ def load_warehouse(
     recorded under ``quarantine``. With ``strict`` they raise ``IntegrityError`` instead, before a table is replaced.
     A repeated or null registration in the lookup always does.
     """
+    if not rules.require_reporter:
+        raise IntegrityError("require_reporter cannot be skipped in a load: the reporter is part of the logbook's key")
     tables = model.with_dimensions(tables)
     warehouse = Warehouse(spark, output_folder(spark, path))
     scope = [*tables, *model.REJECT_LOGS]
@@ -52,7 +54,8 @@ def load_warehouse(
     logs = _log_writes(staging, warehouse, tables)
     with warehouse.loading(tables):
         run_together(spark, [partial(_replace_tables, warehouse, candidates), *logs])
-        orphans = [partial(_quarantine_orphans, warehouse, t, candidates[t]) for t in tables if t in model.FACTS]
+        facts = [table for table in tables if table in model.FACTS]
+        orphans = [partial(_quarantine_orphans, warehouse, fact, candidates[fact]) for fact in facts]
         run_together(spark, [partial(_validate, warehouse, tables), *orphans])
     return warehouse
 

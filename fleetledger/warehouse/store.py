@@ -44,14 +44,14 @@ class Warehouse:
         self._note_unfinished(left_over - names)
 
     def _unfinished(self) -> set[str] | None:
-        note = files.read_note(self.spark, f"{self.path}/_unfinished")
+        note = files.read_note(self.spark, f"{self.path}/_load_state.json")
         if note is None:
             return None
         # A note that was cut short vouches for no table.
-        return set(json.loads(note)) if note else {table.name for table in TABLES}
+        return set(json.loads(note)["unfinished"]) if note else {table.name for table in TABLES}
 
     def _note_unfinished(self, names: set[str]) -> None:
-        files.write_note(self.spark, f"{self.path}/_unfinished", json.dumps(sorted(names)))
+        files.write_note(self.spark, f"{self.path}/_load_state.json", json.dumps({"unfinished": sorted(names)}))
 
     def stored(self, tables: Iterable[Table] = TABLES) -> list[Table]:
         """Those of the tables that have been loaded."""

@@ -31,3 +31,10 @@ def test_refused_data_ends_with_a_message_and_a_failure_status(awkward_dir, outp
     assert main(["query", "reporting", "--warehouse", output]) == 1
     errors = capsys.readouterr().err
     assert "lack an actual time" in errors and "no warehouse at" in errors
+
+
+def test_missing_sources_are_named(tmp_path, capsys):
+    (tmp_path / "sources.toml").write_text("")
+    for location in (tmp_path, tmp_path / "sources.toml"):
+        assert main(["run", "calendar_downtime", "--sources", str(location)]) == 1
+        assert "maintenance_slots" in capsys.readouterr().err

@@ -1,12 +1,14 @@
 import uuid
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fleetledger.plans.loading.landing import extract_operational_sources
+from fleetledger.plans.loading.refresh import load_fact_flight_daily
 from fleetledger.sources import FileSource, JdbcSource, SchemaMismatch, read_source, sources_from_config, stream_source
-from tests.building import arrow_table, at, day, flight, report, sources, write_sources
+from tests.building import arrow_table, at, day, flight, listed, report, sources, write_sources
 from tests.checking import assert_same_rows, rows_of
 
 
@@ -80,6 +82,15 @@ def test_a_database_table_is_read_in_parallel_ranges(spark, database, split_by):
     assert_same_rows(flights, [(n, "A", at(n + 1, microseconds=5)) for n in range(40)])
 
 
+def test_a_load_copies_a_database_table_once_and_works_from_the_copy(spark, database, output):
+    tables = sources(spark, aircraft_lookup=[listed("A")])
+    tables["flights"] = JdbcSource(database, "flights", split_by="id", columns={"legid": "id"})
+    # Each flight runs five microseconds into the next, so only the last is kept.
+    assert rows_of(load_fact_flight_daily(spark, tables, output)) == [("A", day(1), Decimal("1.00"), 1)]
+    copy = spark.read.parquet(f"{output}/staging/flights")
+    assert copy.count() == 40 and "passengers" not in copy.columns
+
+
 def test_a_database_column_of_another_type_is_refused(spark, database):
     with pytest.raises(SchemaMismatch, match="delaycode is int but declared string"):
         read_source(spark, {"flights": JdbcSource(database, "flights", columns={"delaycode": "crew"})}, "flights")

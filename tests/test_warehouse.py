@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from fleetledger.cleaning.rules import CleaningRules
 from fleetledger.cli import main
 from fleetledger.operators.integrity import IntegrityError
 from fleetledger.plans.quality.load_audits import audit_warehouse_keys, audit_warehouse_references
@@ -133,6 +134,16 @@ def test_a_strict_load_accepts_what_the_cleaning_rules_fix(spark):
     assert_same_rows(loaded.read(model.FACT_FLIGHT_DAILY), LOADED[model.FACT_FLIGHT_DAILY])
 
 
+def test_a_load_can_skip_rules_but_not_the_one_that_its_keys_need(spark, flawed_dir):
+    lenient = CleaningRules(drop_overlaps=False, drop_incomplete_flights=False)
+    loaded = load_warehouse(spark, flawed_dir, tables=[model.FACT_FLIGHT_MONTHLY], rules=lenient)
+    assert loaded.read(model.REJECTS_OVERLAP).isEmpty()
+    totals = loaded.read(model.FACT_FLIGHT_MONTHLY).selectExpr("sum(flight_hours)", "sum(flight_cycles)")
+    assert rows_of(totals) == [(Decimal("3.51"), 4)]
+    with pytest.raises(IntegrityError, match="require_reporter"):
+        load_warehouse(spark, flawed_dir, rules=CleaningRules(require_reporter=False))
+
+
 @pytest.mark.parametrize("registration", ["A", None])
 def test_a_repeated_or_missing_registration_always_stops_the_load(spark, registration):
     lookup = sources(spark, aircraft_lookup=[listed("A"), listed(registration)])
