@@ -53,7 +53,8 @@ def with_availability(totals: DataFrame, period_days: str | int = DAYS_PER_YEAR)
             }
         )
         .withColumn("adis", F.expr(f"{period_days} - ados"))
-        .withColumns({"du": rounded_ratio("fh", "24 * adis"), "dc": rounded_ratio("takeoff", "adis")})
+        .withColumn("du", rounded_ratio("100 * fh", "100 * 24 * adis"))
+        .withColumn("dc", rounded_ratio("100 * takeoff", "100 * adis"))
     )
 
 

@@ -1,26 +1,26 @@
 """Rounding of exact quotients.
 
 Neither a double nor Spark's decimal division holds a quotient exactly, so rounding one can land on the wrong side of
-a half. Integer division that keeps one digit more than wanted cannot.
+a half. Integer division that keeps one digit more than wanted cannot. All operands are whole numbers, of an integer or
+a decimal type.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _drop_last_digit(digits: str, places: int) -> Column:
-    return F.expr(f"round(({digits}) * 1E-{places + 1}BD, {places})")
-
-
-def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
-    """Quotient of integers or two-place decimals, halves away from zero; null if the denominator is 0."""
-    scaled = f"CAST({numerator} AS DECIMAL(32, 2)) * {10 ** (places + 1)}"
-    return _drop_last_digit(f"({scaled}) div nullif({denominator}, 0)", places)
+def rounded_ratio(numerator: str, denominator: str | int, places: int = 2) -> Column:
+    """The quotient as a decimal, halves away from zero; null if the denominator is 0."""
+    scale = 10 ** (places + 1)
+    # Dividing decimals is many times slower, so it is kept for operands that outgrow a bigint.
+    narrow = f"try_multiply(try_cast({numerator} AS BIGINT), {scale}) div nullif(try_cast({denominator} AS BIGINT), 0)"
+    wide = f"CAST({numerator} AS DECIMAL(32, 0)) * {scale} div nullif({denominator}, 0)"
+    return F.expr(f"round(coalesce({narrow}, {wide}) * 1E-{places + 1}BD, {places})")
 
 
 def to_hundredths(micros: str, unit: int) -> Column:
     """A duration in ``unit`` with two places, halves away from zero."""
-    return _drop_last_digit(f"({micros}) div {unit // 1000}", 2)
+    return rounded_ratio(micros, unit)
 
 
 def to_whole_even(micros: str, unit: int) -> Column:

@@ -7,6 +7,7 @@ window then runs per slice and gives exactly the unsliced result. Quiet keys are
 plan is the plain window.
 """
 
+import copy
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -97,6 +98,19 @@ class Timelines:
         folds = {name: Fold(name, fold.aggregate) for name, fold in folds.items()}
         return self._scan(merged, ["_time", "_turn"], folds, backwards).where("_turn != 0").drop("_time", "_turn")
 
+    def chain(self, rows: DataFrame, steps: Callable[[DataFrame, "Timelines"], DataFrame]) -> DataFrame:
+        """Apply several scans and aggregations that treat each key by itself, to quiet and busy keys apart.
+
+        Every sliced scan shuffles anew, whereas plain windows and groupings by key share one shuffle. This way only
+        the rows of busy keys pay for being sliced.
+        """
+        if self._busy is None:
+            return steps(rows, self)
+        unsliced = copy.copy(self)
+        unsliced._busy = None
+        quiet = steps(rows.where(f"NOT {self._busy.condition}"), unsliced)
+        return quiet.unionByName(steps(rows.where(self._busy.condition), self))
+
     def _scan(self, rows: DataFrame, order: Sequence[str], folds: Mapping[str, Fold], backwards: bool) -> DataFrame:
         direction = F.desc_nulls_first if backwards else F.asc_nulls_first
 

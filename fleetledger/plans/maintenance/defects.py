@@ -44,15 +44,17 @@ def repeat_defects(spark: SparkSession, sources: Sources, *, max_gap_days: int =
     defect = ["aircraft_id", "subsystem"]
     reports = _dated_reports(spark, sources).where(is_subsystem("subsystem"))
     reports = reports.select(*defect, "reportingdate", "reportid", "reporteurid")
-    timelines = Timelines(reports, *defect)
-    runs = with_session_start(reports, timelines, "reportingdate", "reportingdate", f"{max_gap_days} DAYS")
-    episodes = summarize(
-        runs,
-        [*defect, F.col("session_start").alias("first_day")],
-        last_day="max(reportingdate)",
-        reports="count(DISTINCT reportid)",
-        reporters="count(DISTINCT reporteurid)",
-    )
+
+    def find_episodes(rows: DataFrame, timelines: Timelines) -> DataFrame:
+        return summarize(
+            with_session_start(rows, timelines, "reportingdate", "reportingdate", f"{max_gap_days} DAYS"),
+            [*defect, F.col("session_start").alias("first_day")],
+            last_day="max(reportingdate)",
+            reports="count(DISTINCT reportid)",
+            reporters="count(DISTINCT reporteurid)",
+        )
+
+    episodes = Timelines(reports, *defect).chain(reports, find_episodes)
     listed = read_fleet(spark, sources).select("aircraft_id")
     return episodes.where(f"reports >= {min_reports}").join(listed, "aircraft_id")
 

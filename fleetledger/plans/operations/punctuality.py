@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, join_fleet, read_fleet
+from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import ROTATION, aircraft_timelines, clean_flights, completed_flights, flown_flights
 from fleetledger.functions.clock import MINUTE, exact_total, total_in, year_code
 from fleetledger.functions.codes import is_delay_code
 from fleetledger.functions.kpi import dispatch_reliability
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.quantiles import percentile_rank, values_at_ranks
-from fleetledger.operators.timeline import adjacent, largest
+from fleetledger.operators.timeline import Timelines, adjacent, largest
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.workspace import staged
 
@@ -90,13 +90,7 @@ def approx_lateness_quantiles(spark: SparkSession, sources: Sources) -> DataFram
     return quantiles.selectExpr(*MODEL, "year", "completed", *named)
 
 
-def delay_propagation_chains(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Runs of knock-on delays in each aircraft's rotation, with the flight that started them.
-
-    A delayed flight inherits its delay if the flight before it was delayed and left too little time to turn around.
-    """
-    flights = read_source(spark, sources, "flights")
-    timelines = aircraft_timelines(flights)
+def _delay_chains(flights: DataFrame, timelines: Timelines) -> DataFrame:
     flown = flown_flights(flights, timelines)
     legs = timelines.look_back(flown, ROTATION, late_in=adjacent("IF(delayed, arrival, NULL)"))
     delayed = legs.where("delayed").selectExpr(
@@ -114,3 +108,12 @@ def delay_propagation_chains(spark: SparkSession, sources: Sources) -> DataFrame
         root_minutes=total_in(MINUTE, "IF(inherits, 0, late_micros)"),
         inherited_minutes=total_in(MINUTE, "IF(inherits, late_micros, 0)"),
     ).where("inherited_flights > 0")
+
+
+def delay_propagation_chains(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Runs of knock-on delays in each aircraft's rotation, with the flight that started them.
+
+    A delayed flight inherits its delay if the flight before it was delayed and left too little time to turn around.
+    """
+    flights = by_aircraft_id(read_source(spark, sources, "flights"))
+    return aircraft_timelines(flights).chain(flights, _delay_chains)

@@ -9,7 +9,7 @@ from fleetledger.cleaning.slots import booked_slots
 from fleetledger.functions.clock import HOUR, MINUTE, micros_between, month_code, month_number, month_start, total_in
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.quantiles import values_at_ranks
-from fleetledger.operators.timeline import adjacent, largest
+from fleetledger.operators.timeline import Timelines, adjacent, largest
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import export_csv
 from fleetledger.storage.workspace import checkpointed, output_folder, staged
@@ -90,13 +90,8 @@ def usage_between_checks(spark: SparkSession, sources: Sources) -> DataFrame:
     return closed.select("aircraft_id", "check_start", "previous_check", "flight_cycles", "flight_hours")
 
 
-def turnaround_times(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Ground time between an aircraft's consecutive flights, per airport and model.
-
-    A pair of flights is a break in the rotation if the second leaves from another airport than the first reached.
-    """
-    flights = read_source(spark, sources, "flights")
-    timelines = aircraft_timelines(flights)
+def _stops(flights: DataFrame, timelines: Timelines) -> DataFrame:
+    """The turnarounds, with their microseconds on the ``ground``, and the breaks, for which that is null."""
     onward = {"next_departure": adjacent("departure"), "next_airport": adjacent("departureairport")}
     stops = timelines.look_ahead(flown_flights(flights, timelines), ROTATION, **onward).select(
         "aircraft_id",
@@ -104,10 +99,17 @@ def turnaround_times(spark: SparkSession, sources: Sources) -> DataFrame:
         F.expr("arrivalairport != next_airport AS broken"),
         F.when(F.expr("arrivalairport = next_airport"), micros_between("arrival", "next_departure")).alias("ground"),
     )
-    group = ["airport", *MODEL]
-    stops = stops.where(f"broken OR ground <= {LONGEST_TURNAROUND}")
-    stops = join_fleet(stops, read_fleet(spark, sources), count_in=by_aircraft_id(flights))
-    stops = staged(stops.select(*group, "ground"))
+    return stops.where(f"broken OR ground <= {LONGEST_TURNAROUND}")
+
+
+def turnaround_times(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Ground time between an aircraft's consecutive flights, per airport and model.
+
+    A pair of flights is a break in the rotation if the second leaves from another airport than the first reached.
+    """
+    flights, group = by_aircraft_id(read_source(spark, sources, "flights")), ["airport", *MODEL]
+    stops = aircraft_timelines(flights).chain(flights, _stops)
+    stops = staged(join_fleet(stops, read_fleet(spark, sources), count_in=flights).select(*group, "ground"))
     counts = summarize(stops, group, turnarounds="count(ground)", breaks="count_if(ground IS NULL)", mean="avg(ground)")
     middle = values_at_ranks(stops, group, "ground", MINUTE // 4, lower="(n + 1) div 2", upper="n div 2 + 1")
     return counts.join(middle, group, "left").selectExpr(

@@ -15,6 +15,7 @@ from fleetledger.functions.clock import HOUR, MINUTE, epoch_micros
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.history import Ledger, Proximity, Reach
 from fleetledger.operators.intervals import with_session_start
+from fleetledger.operators.timeline import Timelines
 from fleetledger.sources import Sources
 from fleetledger.storage.tables import KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder
@@ -43,6 +44,20 @@ def stream_overlap_alerts(
     return ledger.findings().select("legid", "aircraft_id", "departure", "arrival")
 
 
+def _merged_spells(spells: DataFrame, timelines: Timelines) -> DataFrame:
+    """The duty periods that the spells form, and a row without legs for each stored one that now begins earlier."""
+    runs = with_session_start(spells, timelines, "duty_start", "duty_end", DUTY_BREAK)
+    starts = "IF(stored AND duty_start > session_start, array(session_start, duty_start), array(session_start))"
+    return summarize(
+        runs.withColumn("duty_start", F.expr(f"explode({starts})")),
+        ["aircraft_id", "duty_start"],
+        duty_end="max(duty_end)",
+        legs="sum(legs) FILTER (WHERE duty_start = session_start)",
+        flight_micros="sum(CAST(flight_micros AS DECIMAL(28, 0)))",
+        last_day="CAST(max(duty_end) AS DATE)",
+    )
+
+
 def _merge_duty(periods: KeyedTable, batch: int, flights: DataFrame) -> None:
     """Merge flights, each given as a period of one leg, with the stored periods that they extend or join."""
     if not periods.awaits(batch):
@@ -51,18 +66,7 @@ def _merge_duty(periods: KeyedTable, batch: int, flights: DataFrame) -> None:
     if periods.batches():
         reach = Reach(spells, Proximity("aircraft_id", "duty_start", "duty_end", DUTY_BREAK), f"{periods.path}/reach")
         spells = stack([reach.among(periods.read()).selectExpr("*", "true AS stored"), spells])
-    runs = with_session_start(spells, aircraft_timelines(spells), "duty_start", "duty_end", DUTY_BREAK)
-    # A stored period that now begins earlier also leaves a row without legs at its old start, which deletes it there.
-    starts = "IF(stored AND duty_start > session_start, array(session_start, duty_start), array(session_start))"
-    merged = summarize(
-        runs.withColumn("duty_start", F.expr(f"explode({starts})")),
-        periods.key,
-        duty_end="max(duty_end)",
-        legs="sum(legs) FILTER (WHERE duty_start = session_start)",
-        flight_micros="sum(CAST(flight_micros AS DECIMAL(28, 0)))",
-        last_day="CAST(max(duty_end) AS DATE)",
-    )
-    periods.merge(batch, merged, delete_if="legs IS NULL")
+    periods.merge(batch, aircraft_timelines(spells).chain(spells, _merged_spells), delete_if="legs IS NULL")
 
 
 def stream_duty_periods(

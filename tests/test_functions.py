@@ -30,6 +30,13 @@ def test_ratios_are_rounded_exactly_with_halves_away_from_zero(spark, places):
     assert rows_of(rounded) == [(n, d, half_away(Fraction(n, d), places)) for n, d in pairs]
 
 
+def test_operands_beyond_a_bigint_are_rounded_exactly_too(spark):
+    pairs = [(1005 * 10**size + off, 10 ** (size + 3)) for size in (14, 24) for off in (-1, 0)]
+    pairs.append((-(10**19), 8 * 10**9))
+    rows = frame(spark, [tuple(map(Decimal, pair)) for pair in pairs], "n decimal(38,0), d decimal(38,2)")
+    assert rows_of(rows.select(rounded_ratio("n", "d"))) == [(half_away(Fraction(n, d), 2),) for n, d in pairs]
+
+
 def test_a_ratio_without_divisor_is_null(spark):
     rows = frame(spark, [(1, 0), (0, 0), (1, None), (None, 1)], "n bigint, d bigint")
     assert rows_of(rows.select(rounded_ratio("n", "d"))) == [(None,)] * 4

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from operator import ge, gt, le, lt
 from random import Random
 
@@ -75,7 +76,9 @@ def test_sessions_break_only_at_gaps_longer_than_allowed(case):
         open_sessions[key] = (start, end) if start > reach + timedelta(days=7) else (first, max(reach, end))
         expected.append((key, start, end, open_sessions[key][0]))
     table = frame(session, spans, "key string, since timestamp_ntz, until timestamp_ntz")
-    assert_same_rows(with_session_start(table, Timelines(table, "key"), "since", "until", "7 DAYS"), expected)
+    sessions, timelines = partial(with_session_start, start="since", end="until", gap="7 DAYS"), Timelines(table, "key")
+    assert_same_rows(sessions(table, timelines), expected)
+    assert_same_rows(timelines.chain(table, sessions), expected)
 
 
 @pytest.mark.parametrize("rows", [history(spread=4000), history(burst=4000)], ids=["spread over time", "all at once"])
