@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +59,7 @@ def unscheduled_maintenance_risk(
     }
     panel = _activity_panel(spark, sources, months_from(cutoff, months)).withColumn("number", month_number("month"))
     panel = staged(panel.withColumns(features).selectExpr("*", "unscheduled > 0 AS had_unscheduled"))
-    encoder = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = panel.where(f"month < DATE '{cutoff}'").dropna()
-    train_risk_model(examples, "had_unscheduled", encoder, path, prior_spread=1.0)
+    train_risk_model(panel.where(f"month < DATE '{cutoff}'").dropna(), "had_unscheduled", list(features), path)
     scored = with_risk(panel.where(f"month >= DATE '{cutoff}'").fillna(0), path)
     return scored.select("aircraft_id", month_code("month").alias("month_code"), "had_unscheduled", "risk")
 

@@ -1,33 +1,32 @@
 """Predictions for single flights, from nothing but what the schedule says about them."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import join_fleet, read_fleet
 from fleetledger.cleaning.flights import completed_flights
 from fleetledger.functions.clock import MINUTE, micros_between
-from fleetledger.models.training import TRAINING_CUTOFF, train_risk_model, with_risk
+from fleetledger.models.training import TRAINING_CUTOFF
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.skew import lookup_join
+from fleetledger.session import run_together
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
-from fleetledger.storage.workspace import output_folder
+from fleetledger.storage.workspace import checkpointed, output_folder
 
-# All are categories. Hashing them keeps the model's size fixed however many aircraft there are, and admits unseen ones.
-_DELAY_FEATURES = {
-    "hour": "hour(scheduleddeparture)",
-    "season": "month(scheduleddeparture)",
-    "length": "(scheduledarrival - scheduleddeparture) div INTERVAL 1 HOUR",
+# Nearly independent influences on a delay. The route or the model would mostly repeat what these say.
+_DELAY_FACTORS = {
+    "hour": "CAST(hour(scheduleddeparture) AS STRING)",
+    "season": "CAST(month(scheduleddeparture) AS STRING)",
     "origin": "departureairport",
     "destination": "arrivalairport",
-    "route": "departureairport, arrivalairport",
     "aircraft": "aircraft_id",
-    "type": "manufacturer, model",
 }
-_HASH_BUCKETS = 2**16
+
+# Each value's own delay rate is blended with the overall one as if that had been seen on this many more flights.
+_OVERALL_WEIGHT = 100
 
 _ROUTE = ["departureairport", "arrivalairport"]
 
@@ -35,10 +34,34 @@ _ROUTE = ["departureairport", "arrivalairport"]
 _NETWORK_WEIGHT = 1
 
 
-def delay_features(flights: DataFrame, fleet: DataFrame, *keep: str) -> DataFrame:
-    """What the delay model sees of each flight, as ``categories``, beside the columns to ``keep``."""
-    categories = ", ".join(f"xxhash64('{name}', {values})" for name, values in _DELAY_FEATURES.items())
-    return join_fleet(flights, fleet, "left").selectExpr(*keep, f"array({categories}) AS categories")
+def train_delay_model(flights: DataFrame, path: str) -> None:
+    """Fit naive Bayes to completed flights, and save the overall log-odds of a delay and each value's ``effect``.
+
+    The model is a set of counts. Unlike a regression it takes one pass, summed map-side, and it is stored as tables,
+    so it can hold an effect for every aircraft however many there are.
+    """
+    each = ", ".join(f"'{factor}', {value}" for factor, value in _DELAY_FACTORS.items())
+    cases = flights.selectExpr("delayed", f"stack({len(_DELAY_FACTORS)}, {each}) AS (factor, value)")
+    counts = checkpointed(summarize(cases, ["factor", "value"], late="count_if(delayed)", fine="count_if(NOT delayed)"))
+    overall = counts.selectExpr("coalesce((sum(late) + 1) / (sum(late + fine) + 2), 0.5) AS rate")
+    odds = f"(late + {_OVERALL_WEIGHT} * rate) / (fine + {_OVERALL_WEIGHT} * (1 - rate))"
+    effects = counts.withColumn("rate", overall.scalar()).selectExpr("*", f"ln({odds} * (1 - rate) / rate) AS effect")
+    tables = {factor: effects.where(f"factor = '{factor}'").select("value", "effect") for factor in _DELAY_FACTORS}
+    tables["overall"] = overall.selectExpr("ln(rate / (1 - rate)) AS log_odds")
+    writes = [partial(replace_table, rows, f"{path}/{name}") for name, rows in tables.items()]
+    run_together(flights.sparkSession, writes)
+
+
+def with_delay_risk(flights: DataFrame, path: str) -> DataFrame:
+    """Add each flight's ``risk`` of a delay by the model saved at ``path``; null and unseen values have no effect."""
+    spark, columns = flights.sparkSession, flights.columns
+    overall = spark.read.schema("log_odds double").parquet(f"{path}/overall").scalar()
+    scored = flights.withColumns({factor: F.expr(value) for factor, value in _DELAY_FACTORS.items()})
+    for factor in _DELAY_FACTORS:
+        effects = spark.read.schema("value string, effect double").parquet(f"{path}/{factor}")
+        scored = lookup_join(scored, effects.toDF(factor, f"{factor}_effect"), [factor], "left")
+    log_odds = overall + F.expr(" + ".join(f"coalesce({factor}_effect, 0)" for factor in _DELAY_FACTORS))
+    return scored.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def delay_risk_model(
@@ -46,11 +69,9 @@ def delay_risk_model(
 ) -> DataFrame:
     """Learn from the completed flights before ``cutoff`` how likely each later one is to arrive delayed."""
     path = f"{output_folder(spark, output)}/delay_risk_model"
-    completed = completed_flights(read_source(spark, sources, "flights"))
-    flights = delay_features(completed, read_fleet(spark, sources), "legid", "date_code", "delayed")
-    encoder = HashingTF(inputCol="categories", outputCol="features", numFeatures=_HASH_BUCKETS)
-    train_risk_model(flights.where(f"date_code < DATE '{cutoff}'"), "delayed", encoder, path, prior_spread=0.2)
-    return with_risk(flights.where(f"date_code >= DATE '{cutoff}'"), path).select("legid", "delayed", "risk")
+    flights = completed_flights(read_source(spark, sources, "flights"))
+    train_delay_model(flights.where(f"date_code < DATE '{cutoff}'"), path)
+    return with_delay_risk(flights.where(f"date_code >= DATE '{cutoff}'"), path).select("legid", "delayed", "risk")
 
 
 def learn_duration_factors(flights: DataFrame) -> DataFrame:

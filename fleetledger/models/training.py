@@ -1,10 +1,11 @@
 """What the predictive jobs share: the split between past and future, and fitting a probability."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -28,16 +29,15 @@ def constant_model(prediction: str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")])
 
 
-def train_risk_model(examples: DataFrame, label: str, encoder: Transformer, path: str, prior_spread: float) -> None:
-    """Fit and save a logistic regression of the boolean ``label`` on the ``features`` that the encoder adds.
+def train_risk_model(examples: DataFrame, label: str, features: Sequence[str], path: str) -> None:
+    """Fit and save a logistic regression of the boolean ``label`` on numeric ``features`` of about unit size.
 
-    Coefficients are expected to lie about ``prior_spread`` from zero. The resulting penalty holds back rare features
-    and fades as the examples grow.
+    A ridge penalty that fades as the examples grow keeps the coefficients finite when there are few.
     """
     model = constant_model("0.5D AS risk")
     if count := examples.count():
-        penalty = 1 / (count * prior_spread**2)
-        regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=_PASSES)
+        encoder = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LogisticRegression(family="binomial", regParam=1 / count, standardization=False, maxIter=_PASSES)
         labelled = examples.selectExpr("*", f"CAST({label} AS DOUBLE) AS label")
         model = PipelineModel([encoder, regression.fit(encoder.transform(labelled))])
     model.write().overwrite().save(path)
