@@ -87,12 +87,12 @@ def forecast_hours(monthly: DataFrame, coming: list[date]) -> DataFrame:
     """
     past = monthly.selectExpr("*", f"months_between(DATE '{coming[0]}', month) AS age").where("age > 0")
     typical = summarize(past, ["age", F.month("month").alias("season")], typical="avg(hours)")
-    seasons = summarize(typical, ["season"], seasonal="avg(typical)")
+    twelve_seasons = summarize(typical, ["season"], seasonal="avg(typical)")
     usual = F.coalesce("seasonal", typical.agg(F.avg("typical")).scalar())
     return (
         _aircraft_levels(past, typical)
         .withColumn("month", F.explode(F.lit(coming)))
-        .join(seasons, F.expr("season = month(month)"), "left")
+        .join(F.broadcast(twelve_seasons), F.expr("season = month(month)"), "left")
         .select("aircraft_id", "month", (F.col("level") * usual).alias("forecast_hours"))
     )
 

@@ -9,6 +9,7 @@ from fleetledger.cleaning.fleet import MODEL, read_fleet
 from fleetledger.cleaning.flights import flown_flights
 from fleetledger.functions.clock import DAY, HOUR, month_code
 from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import lookup_join
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import checkpointed, output_folder, staged
@@ -97,7 +98,7 @@ def score_months(months: DataFrame, profiles: DataFrame) -> DataFrame:
         pull = " + ".join(f"inverse[{i}][{j}] * {other}" for j, other in enumerate(offsets))
         parts[f"{trait}_part"] = F.expr(f"{offset} * ({pull})")
         reasons.append(f"struct({trait}_part AS part, IF({offset} > 0, 'high {trait}', 'low {trait}') AS why)")
-    scored = months.join(profiles, list(MODEL)).withColumns(parts)
+    scored = lookup_join(months, profiles, MODEL).withColumns(parts)
     reason = f"greatest({', '.join(reasons)}).why AS reason"
     return scored.selectExpr(*months.columns, f"{' + '.join(parts)} AS score", reason)
 
@@ -111,11 +112,12 @@ def unusual_aircraft_months(
     """
     staging = Staging(spark, sources, [FACT_FLIGHT_MONTHLY, FACT_LOGBOOK])
     reports = summarize(staging.report_counts, ["aircraft_id", "month"], reports="sum(logbook_entries)")
+    calendar = F.broadcast(staging.candidates(DIM_MONTH))
     months = staged(
         staging.aircraft_months.join(reports, ["aircraft_id", "month"], "full")
         .fillna(0)
         .withColumn("month_code", month_code("month"))
-        .join(staging.candidates(DIM_MONTH), "month_code")
+        .join(calendar, "month_code")
         .join(staging.fleet, "aircraft_id")
         .selectExpr(
             *MODEL,

@@ -68,13 +68,13 @@ def lookup_join(
     return rows.where(f"NOT {busy.condition}").join(table, keys, how).unionByName(in_place)
 
 
-def stream_lookup_join(stream: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def stream_lookup_join(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left join of a stream, whose keys cannot be counted beforehand, to a fixed ``table`` with one row per key.
 
-    A table too large to broadcast is replicated, and ``spread_by`` deals each key's rows out to the replicas.
+    A table too large to broadcast is replicated, and the stream's input splits are dealt out to the replicas.
     """
     if fits_broadcast(table):
         return stream.join(table, key, "left")
-    dealt = stream.withColumn("_replica", F.pmod(F.hash(*spread_by), F.lit(_REPLICAS)))
+    dealt = stream.withColumn("_replica", F.spark_partition_id() % _REPLICAS)
     replicas = table.withColumn("_replica", F.expr(f"explode(sequence(0, {_REPLICAS - 1}))"))
     return dealt.join(replicas, [key, "_replica"], "left").drop("_replica")

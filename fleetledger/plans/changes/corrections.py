@@ -1,5 +1,7 @@
 """Applying the flight system's change log, and restating the measures that it affects."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet, read_fleet
@@ -10,9 +12,10 @@ from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.timeline import Timelines
 from fleetledger.sources import Sources, read_source
 from fleetledger.sources.schemas import SOURCE_COLUMNS, ddl
-from fleetledger.storage.tables import KeyedTable, replace_table
+from fleetledger.storage.tables import BatchLog, KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder, staged
 from fleetledger.warehouse.builders import flight_totals
+from fleetledger.warehouse.model import FACT_FLIGHT_MONTHLY
 
 _VALUES = (
     "aircraftregistration",
@@ -28,12 +31,11 @@ _VALUES = (
 _USABLE = """deleted OR (aircraftregistration IS NOT NULL AND cancelled IS NOT NULL
                          AND scheduleddeparture IS NOT NULL AND scheduledarrival IS NOT NULL)"""
 
-_MONTH_KEY = ["aircraft_id", "month_code"]
-_MONTH_SCHEMA = "aircraft_id string, month_code string, hours decimal(10,2), cycles int, cancellations int"
-_MEASURES = ("hours", "cycles", "cancellations")
+_MONTH_KEY = list(FACT_FLIGHT_MONTHLY.key)
 
-# The batch that holds the measures of the uncorrected flights.
-_ORIGINAL = 0
+# The monthly fact's measures that corrections can change, with their short names in the report.
+_MEASURES = {"flight_hours": "hours", "flight_cycles": "cycles", "cancellations": "cancellations"}
+_MONTH_COLUMNS = {column: FACT_FLIGHT_MONTHLY.columns[column] for column in (*_MONTH_KEY, *_MEASURES)}
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -65,48 +67,52 @@ def merge_flight_corrections(spark: SparkSession, sources: Sources, output: str
 
 def stored_measures(spark: SparkSession, folder: str) -> KeyedTable:
     """The hours, cycles and cancellations per aircraft and month that ``restate_monthly_fact`` keeps in ``folder``."""
-    return KeyedTable(spark, f"{folder}/monthly_measures", _MONTH_SCHEMA, _MONTH_KEY)
+    return KeyedTable(spark, f"{folder}/monthly_measures", ddl(_MONTH_COLUMNS), _MONTH_KEY)
 
 
 def _monthly_measures(flights: DataFrame, fleet: DataFrame, timelines: Timelines) -> DataFrame:
     totals = flight_totals(clean_flights(flights, timelines=timelines), [month_start("date_code").alias("month")])
-    listed = totals.join(fleet, "aircraft_id", "left_semi").withColumns(
-        {"month_code": month_code("month"), "hours": to_hundredths("flight_micros", HOUR).cast("decimal(10,2)")}
+    return (
+        totals.join(fleet, "aircraft_id", "left_semi")
+        .withColumns({"month_code": month_code("month"), "flight_hours": to_hundredths("flight_micros", HOUR)})
+        .selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in _MONTH_COLUMNS.items()))
     )
-    counts = ("CAST(flight_cycles AS INT) AS cycles", "CAST(cancellations AS INT) AS cancellations")
-    return listed.selectExpr(*_MONTH_KEY, "hours", *counts)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each measure as ``old_`` and ``new_`` for the aircraft-months in which any differs; an absent row counts as 0."""
     both = old.alias("old").join(new.alias("new"), _MONTH_KEY, "full")
-    pairs = (f"{side}.{measure} AS {side}_{measure}" for measure in _MEASURES for side in ("old", "new"))
-    differs = " OR ".join(f"old_{measure} != new_{measure}" for measure in _MEASURES)
+    pairs = (f"{side}.{column} AS {side}_{name}" for column, name in _MEASURES.items() for side in ("old", "new"))
+    differs = " OR ".join(f"old_{name} != new_{name}" for name in _MEASURES.values())
     return both.selectExpr(*_MONTH_KEY, *pairs).fillna(0).where(differs)
 
 
 def restate_monthly_fact(spark: SparkSession, sources: Sources, output: str | None = None) -> DataFrame:
-    """Restate the stored monthly measures after corrections, and list each aircraft-month that differs from before.
+    """Restate the stored monthly measures after corrections, and list each aircraft-month that they have changed.
 
+    The flights are taken as closed: the first run stores their original measures, and only the change log may grow.
     A correction can drop or restore a neighbouring flight by the overlap rule, but only on the same aircraft, so just
     the aircraft that some correction names, or takes a flight from, are computed again.
     """
-    flights, corrections = read_source(spark, sources, "flights"), read_source(spark, sources, "flight_corrections")
-    fleet, timelines = read_fleet(spark, sources), aircraft_timelines(flights, corrections)
-    stored = stored_measures(spark, output_folder(spark, output))
-    if stored.awaits(_ORIGINAL):
-        stored.merge(_ORIGINAL, _monthly_measures(flights, fleet, timelines))
-
-    flights, winners = by_aircraft_id(flights), staged(by_aircraft_id(winning_corrections(corrections)))
-    named = stack([flights.join(winners, "legid", "left_semi"), by_aircraft_id(corrections)])
-    affected = staged(named.select("aircraft_id").distinct())
+    folder, fleet = output_folder(spark, output), read_fleet(spark, sources)
+    flights = by_aircraft_id(read_source(spark, sources, "flights"))
+    corrections = read_source(spark, sources, "flight_corrections")
+    timelines = aircraft_timelines(flights, corrections)
 
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return join_fleet(rows, affected, "left_semi")
+    original = BatchLog(spark, f"{folder}/original_monthly_measures", ddl(_MONTH_COLUMNS))
+    if not original.batches():
+        original.append(0, _monthly_measures(flights, fleet, timelines))
+    stored = stored_measures(spark, folder)
+    if not stored.batches():
+        stored.merge(0, original.read())
 
+    winners = staged(by_aircraft_id(winning_corrections(corrections)))
+    named = stack([flights.join(winners, "legid", "left_semi"), by_aircraft_id(corrections)])
+    of_affected = partial(join_fleet, fleet=staged(named.select("aircraft_id").distinct()), how="left_semi")
     corrected = stack([of_affected(flights).join(winners, "legid", "left_anti"), winners.where("NOT deleted")])
     restated = staged(_monthly_measures(corrected, fleet, timelines))
+
     changes = _differences(of_affected(stored.read()), restated)
-    changes = changes.withColumnsRenamed({f"new_{measure}": measure for measure in _MEASURES})
-    stored.merge(stored.next_batch(), changes, delete_if="cycles = 0 AND cancellations = 0")
-    return _differences(of_affected(stored.read(before=_ORIGINAL + 1)), restated)
+    changes = changes.withColumnsRenamed({f"new_{name}": column for column, name in _MEASURES.items()})
+    stored.merge(stored.next_batch(), changes, delete_if="flight_cycles = 0 AND cancellations = 0")
+    return _differences(of_affected(original.read()), restated)

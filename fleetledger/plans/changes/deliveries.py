@@ -51,11 +51,11 @@ def personnel_airport_history(spark: SparkSession, sources: Sources, output: str
     valid = parse_personnel_lines(lines).where("airport IS NOT NULL")
     listings = summarize(valid, ["reporteur_id", "delivered"], airport="max_by(airport, lineid)")
 
-    # A person has at most one listing per delivery, so these windows stay small.
+    # There is at most one delivery a day, with one listing per person, which bounds the broadcast and the windows.
     career = Window.partitionBy("reporteur_id").orderBy("delivered")
     if_unmoved = F.lag(F.expr("struct(next_delivery AS delivered, airport)")).over(career)
     postings = (
-        listings.join(deliveries, "delivered")
+        listings.join(F.broadcast(deliveries), "delivered")
         .withColumn("stays", F.struct("delivered", "airport") == if_unmoved)
         .withColumn("valid_from", F.max(F.expr("IF(stays, NULL, delivered)")).over(career))
     )

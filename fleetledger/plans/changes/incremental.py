@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +106,8 @@ def incremental_daily_fact_refresh(
     """
     folder, flights = output_folder(spark, output), read_source(spark, sources, "flights")
     fact = IncrementalDailyFact(spark, folder)
-    ends = _batch_ends(flights, f"{folder}/daily_fact_batch_ends", cutoffs)
-    for batch, (since, until) in enumerate(pairwise([datetime.min, *ends]), start=1):
-        entered = f"recordedat >= TIMESTAMP_NTZ '{since}' AND recordedat < TIMESTAMP_NTZ '{until}'"
+    bounds = [datetime.min, *_batch_ends(flights, f"{folder}/daily_fact_batch_ends", cutoffs)]
+    for batch in range(max(fact.loaded_batches(), default=0) + 1, len(bounds)):
+        entered = f"recordedat >= TIMESTAMP_NTZ '{bounds[batch - 1]}' AND recordedat < TIMESTAMP_NTZ '{bounds[batch]}'"
         fact.load(batch, flights.where(entered))
     return fact.read(read_fleet(spark, sources))

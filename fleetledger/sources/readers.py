@@ -55,8 +55,9 @@ class FileSource:
         # The file stream takes folders and patterns but no single file; a pattern serves for both.
         parent, slash, leaf = self.path.rstrip("/").rpartition("/")
         pattern = f"{files.literal_pattern(parent)}{slash}{{{leaf}}}"
-        schema = ddl(SOURCE_COLUMNS[name])
-        return spark.readStream.load(pattern, self.format, schema, **{**self._reader_options(), **options})
+        # By default Spark ignores a file that arrives dated a week before the newest, as a moved backlog would be.
+        options = {"maxFileAge": "36500d", **self._reader_options(), **options}
+        return spark.readStream.load(pattern, self.format, ddl(SOURCE_COLUMNS[name]), **options)
 
     def _reader_options(self) -> dict[str, str]:
         return {**(_CSV_OPTIONS if self.format == "csv" else {}), **self.options}

@@ -112,9 +112,9 @@ class KeyedTable:
         if len(pending) >= self.max_pending:
             self.compact()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given batch."""
-        snapshot, pending = self._state(before)
+    def read(self) -> DataFrame:
+        """The current rows. Later merges do not change a DataFrame that was already returned."""
+        snapshot, pending = self._state()
         rows = self._snapshots.read_batches(snapshot)
         if not pending:
             return rows
@@ -130,7 +130,7 @@ class KeyedTable:
         if pending:
             self._snapshots.append(pending[-1], self.read())
 
-    def _state(self, before: int | None = None) -> tuple[list[int], list[int]]:
+    def _state(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the change sets after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > snapshot[0]]
+        snapshot = self._snapshots.batches()[-1:]
+        return snapshot, [batch for batch in self._changes.batches() if batch > snapshot[0]]

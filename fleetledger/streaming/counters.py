@@ -99,7 +99,7 @@ def stream_logbook_counts(
     problem = """CASE WHEN listed IS NULL THEN 'unknown_aircraft'
                       WHEN reportingdate IS NULL THEN 'no_date'
                       WHEN reporteurid IS NULL OR reporteurclass IS NULL THEN 'no_reporter' END"""
-    screened = stream_lookup_join(reports, listed, "aircraft_id", spread_by=["reportid", "recordedat"])
+    screened = stream_lookup_join(reports, listed, "aircraft_id")
     screened = screened.selectExpr(*reports.columns, f"{problem} AS problem")
     # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. The current time is the same
     # throughout a batch, also a repeated one, so it tells whether an earlier batch has seen the report.

@@ -48,7 +48,8 @@ def _per_period(
 ) -> DataFrame:
     """Sum monthly rows per aircraft and ``period``, which is ``yyyy-MM`` or ``yyyy``."""
     names = ", ".join(_PERIOD_NAME[period] for period in dict.fromkeys(periods))
-    dated = monthly.join(warehouse.read(DIM_MONTH), "month_code").selectExpr("*", f"explode(array({names})) AS period")
+    dated = monthly.join(warehouse.dimension(DIM_MONTH), "month_code")
+    dated = dated.selectExpr("*", f"explode(array({names})) AS period")
     return summarize(dated, ["aircraft_id", "period", *by], **sums(*measures))
 
 
@@ -56,7 +57,7 @@ def _per_entity(
     warehouse: Warehouse, per_aircraft: DataFrame, levels: Sequence[str], measures: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Sum rows that are unique per aircraft and ``by`` for each entity of the ``levels``, counting its ``aircraft``."""
-    rows = per_aircraft.join(warehouse.read(DIM_AIRCRAFT), "aircraft_id")
+    rows = per_aircraft.join(warehouse.dimension(DIM_AIRCRAFT), "aircraft_id")
     parts = []
     if groups := [f"'{level}', {_ENTITY_NAME[level]}" for level in dict.fromkeys(levels) if level != "aircraft"]:
         members = rows.selectExpr("*", f"stack({len(groups)}, {', '.join(groups)}) AS (entity_level, entity)")
@@ -87,7 +88,7 @@ def _manufacturer_years(
 
 
 def _logbook_with_reporters(warehouse: Warehouse) -> DataFrame:
-    reporters = warehouse.read(DIM_REPORTEUR).withColumnRenamed("type", "role")
+    reporters = warehouse.dimension(DIM_REPORTEUR).withColumnRenamed("type", "role")
     return lookup_join(warehouse.read(FACT_LOGBOOK), reporters, ["reporteur_id"])
 
 

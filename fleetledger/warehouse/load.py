@@ -85,7 +85,7 @@ def _replace_tables(warehouse: Warehouse, candidates: dict[Table, DataFrame]) ->
     def replace(table: Table) -> None:
         rows = candidates[table]
         for column in _MAY_DANGLE.get(table, ()):
-            rows = rows.join(warehouse.read(table.foreign_keys[column]).select(column), column)
+            rows = rows.join(warehouse.dimension(table.foreign_keys[column]).select(column), column)
         warehouse.replace(table, rows)
 
     for tier in model.LOAD_TIERS:
@@ -107,7 +107,7 @@ def _log_writes(staging: Staging, warehouse: Warehouse, tables: Sequence[Table])
 def _quarantine_orphans(warehouse: Warehouse, fact: Table, rows: DataFrame) -> None:
     """Keep the rows that the fact had to leave out, with a flag per reference that says whether it was found."""
     for column in _MAY_DANGLE[fact]:
-        rows = with_presence(rows, column, warehouse.read(fact.foreign_keys[column]), f"{column}_found")
+        rows = with_presence(rows, column, warehouse.dimension(fact.foreign_keys[column]), f"{column}_found")
     warehouse.quarantine(fact.name, rows.where(" OR ".join(f"NOT {column}_found" for column in _MAY_DANGLE[fact])))
 
 

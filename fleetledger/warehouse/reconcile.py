@@ -123,7 +123,7 @@ def parity(spark: SparkSession, sources: Sources, output: str) -> DataFrame:
 def daily_against_monthly(warehouse: Warehouse) -> DataFrame:
     """Per aircraft and month with flights, both facts' hours and cycles, and the ``drift`` from rounding each day."""
     days = summarize(
-        warehouse.read(FACT_FLIGHT_DAILY).join(warehouse.read(DIM_DATE), "date_code"),
+        warehouse.read(FACT_FLIGHT_DAILY).join(warehouse.dimension(DIM_DATE), "date_code"),
         FACT_FLIGHT_MONTHLY.key,
         active_days="count(*)",
         daily_hours="CAST(sum(flight_hours) AS DECIMAL(18, 2))",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger.sources.schemas import ddl
 from fleetledger.storage import files
 from fleetledger.storage.tables import replace_table
-from fleetledger.warehouse.model import REJECT_LOGS, TABLES, Table
+from fleetledger.warehouse.model import DIM_DATE, DIM_MONTH, REJECT_LOGS, TABLES, Table
 
 
 class WarehouseNotReady(RuntimeError):
@@ -67,6 +67,10 @@ class Warehouse:
             return rows
         return (rows.where(F.col("year").isin(self.years)) if self.years else rows).drop("year")
 
+    def dimension(self, table: Table) -> DataFrame:
+        """A dimension to join facts to. The calendar bounds the days and months, so those are always broadcast."""
+        return F.broadcast(self.read(table)) if table in (DIM_DATE, DIM_MONTH) else self.read(table)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         rows, folders = table.typed(rows), []
         if table.year:

@@ -93,7 +93,7 @@ def test_restating_restores_a_neighbour_empties_a_month_and_can_be_rerun(spark,
         report = restate_monthly_fact(spark, tables, output)
         report = report.select("aircraft_id", "month_code", "old_hours", "new_hours")
         assert set(rows_of(report)) == {("A", "2024-02", 1, 0), ("A", "2024-03", 1, 5), ("B", "2024-03", 0, 1)}
-        stored = rows_of(stored_measures(spark, output).read().select("aircraft_id", "month_code", "hours"))
+        stored = rows_of(stored_measures(spark, output).read().select("aircraft_id", "month_code", "flight_hours"))
         assert sorted(stored) == [("A", "2024-03", 5), ("B", "2024-03", 1), ("C", "2024-03", 1)]
 
 

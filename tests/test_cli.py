@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert purposes.keys() == all_jobs().keys() and all(purposes.values())
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"^### (\w+)", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(all_jobs())
+
+
 def test_a_job_runs_with_a_rule_switched_off(tmp_path, output):
     folder = write_sources(tmp_path / "sources", {"flights": [flight(1, at(0), at(2)), flight(2, at(1), at(3))]})
     options = ["--sources", str(folder), "--skip-rules", "drop_overlaps", "--parquet", output]

@@ -31,7 +31,7 @@ def test_only_tables_within_the_threshold_fit_a_broadcast(spark):
 def test_a_lookup_too_large_to_broadcast_is_replicated_without_changing_the_join(session_with):
     session = session_with(NO_BROADCAST)
     rows, table = frame(session, SKEWED, "key int, id int"), frame(session, LOOKUP, "key int, name string")
-    joined = skew.stream_lookup_join(rows, table, "key", ["id"])
+    joined = skew.stream_lookup_join(rows.repartition(40), table, "key")
     assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
 
 

@@ -14,17 +14,18 @@ SCHEMA = "id int, value string"
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, output):
-    random, states = Random(0), [{}]
+    random, state = Random(0), {}
     table = KeyedTable(spark, output, SCHEMA, ["id"], max_pending=2)
+    history = [(table.read(), state)]
     for batch in range(6):
         changes = [(key, random.choice([None, "gone", f"v{batch}"])) for key in random.sample(range(10), 6)]
         table.merge(batch, frame(spark, changes, SCHEMA), delete_if="value = 'gone'")
-        states.append({key: value for key, value in (states[-1] | dict(changes)).items() if value != "gone"})
-    reopened = KeyedTable(spark, output, SCHEMA, ["id"])
-    assert reopened.batches() == list(range(6))
+        state = {key: value for key, value in (state | dict(changes)).items() if value != "gone"}
+        history.append((KeyedTable(spark, output, SCHEMA, ["id"]).read(), state))
+    assert table.batches() == list(range(6))
     assert len(list(Path(output, "snapshots").glob("batch-*"))) == 2
-    for batch, state in enumerate(states):
-        assert_same_rows(reopened.read(before=batch), state.items())
+    for rows, expected in history:
+        assert_same_rows(rows, expected.items())
 
 
 def test_a_merged_batch_is_not_merged_again_and_a_skipped_one_is_refused(spark, output):

@@ -1,5 +1,6 @@
 """Streams must end with the rows of their SQL statement however the input is ordered, cut and interrupted."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
@@ -12,7 +13,7 @@ from fleetledger.catalog import all_jobs
 from fleetledger.cleaning.flights import completed_flights
 from fleetledger.cleaning.overlap_ledger import overlap_ledger
 from fleetledger.storage.tables import BatchLog
-from fleetledger.streaming.counters import stream_logbook_counts
+from fleetledger.streaming.counters import stream_aircraft_status, stream_logbook_counts
 from fleetledger.streaming.rotations import stream_duty_periods, stream_overlap_alerts
 from fleetledger.streaming.runner import Pace, Sink, open_stream, run_streams
 from tests.awkward import awkward_tables
@@ -114,6 +115,14 @@ def test_a_failing_stream_stops_those_beside_it(spark, tmp_path):
     assert spark.streams.active == []
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_lost(spark, tmp_path, output):
+    deliver(tmp_path, "flights", [flight(1, at(5), at(6), arrivalairport="QAB")])
+    stream_aircraft_status(spark, tmp_path, output)
+    deliver(tmp_path, "flights", [flight(2, at(0), at(2), arrivalairport="QAA")])
+    os.utime(tmp_path / "flights.parquet/part-1.parquet", (10**9, 10**9))
+    assert rows_of(stream_aircraft_status(spark, tmp_path, output)) == [("A", 1, at(6), "QAB", 2, 3.0)]
+
+
 def test_a_late_flight_joins_two_duty_periods(spark, tmp_path, output):
     deliver(tmp_path, "flights", [flight(1, at(0), at(1)), flight(2, at(14), at(15)), flight(3, at(21.5), at(22))])
     assert stream_duty_periods(spark, tmp_path, output).count() == 3
