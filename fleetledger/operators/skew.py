@@ -12,12 +12,17 @@ _DEFAULT_BUSY_ROWS = 50_000
 # A key outside the busiest this many holds less than that fraction of all rows, and takes the ordinary path.
 _BUSIEST = 4096
 
+# Into how many tasks a stream's busiest key is split; the size limit on batches bounds each share.
 _REPLICAS = 32
 
 
 def busy_threshold(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks. It changes plans, never results."""
-    return int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
+    return max(int(spark.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS))), 1)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,20 @@ def lookup_join(
     return rows.where(f"NOT {busy.condition}").join(table, keys, how).unionByName(in_place)
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """An inner join of skewed ``rows`` to any number of ``partners`` per key, so that those cannot be broadcast.
+
+    A busy key's rows are dealt out to several tasks by their ``row_id``, and each task gets a copy of its partners.
+    """
+    busy = None if fits_broadcast(partners) else find_busy_keys(rows, keys)
+    if busy is None:
+        return rows.join(partners, list(keys))
+    tasks = min(shuffle_partitions(rows.sparkSession), 1 + busy.most_rows // busy_threshold(rows.sparkSession))
+    dealt = rows.withColumn("_salt", F.expr(f"IF({busy.condition}, pmod(hash({row_id}), {tasks}), 0)"))
+    copies = partners.withColumn("_salt", F.expr(f"explode(sequence(0, IF({busy.condition}, {tasks - 1}, 0)))"))
+    return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def stream_lookup_join(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left join of a stream, whose keys cannot be counted beforehand, to a fixed ``table`` with one row per key.
 

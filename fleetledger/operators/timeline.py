@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import DAY, epoch_micros
-from fleetledger.operators.skew import busy_threshold, find_busy_keys
+from fleetledger.operators.skew import busy_threshold, find_busy_keys, shuffle_partitions
 from fleetledger.storage.workspace import checkpointed
 
 # A slice is crowded when it has this many times the rows that an even spread over one year would give it.
@@ -149,7 +149,6 @@ class Timelines:
         # Bursts and copies defeat the clock. Range partitioning cuts anywhere, even between equal rows, but costs two
         # checkpoints: they pin down numbers that would change if a lost executor's share were computed again.
         numbered = checkpointed(rows.where(is_busy).withColumn("_slice", F.monotonically_increasing_id()))
-        ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = numbered.repartitionByRange(ranges, *self.keys, *order, "_slice")
+        ranged = numbered.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order, "_slice")
         ranged = checkpointed(ranged.withColumn("_slice", F.spark_partition_id().cast("bigint")))
         return sliced.where(f"NOT {is_busy}").unionByName(ranged), summarized(ranged)

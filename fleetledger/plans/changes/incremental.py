@@ -101,8 +101,8 @@ def incremental_daily_fact_refresh(
 ) -> DataFrame:
     """Bring the daily fact in ``output`` up to date with the flights entered since the last run.
 
-    Flights are loaded in order of entry, and a new batch begins at each of the ``cutoffs``. ``changed_in_batch`` tells
-    when a row last appeared or changed.
+    The source must receive its rows in the order of ``recordedat``. A new batch begins with each run and at each of
+    the ``cutoffs``; ``changed_in_batch`` tells when a row last appeared or changed.
     """
     folder, flights = output_folder(spark, output), read_source(spark, sources, "flights")
     fact = IncrementalDailyFact(spark, folder)

@@ -71,7 +71,7 @@ def audit_fleet_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
     return summarize(
         stack(rows.withColumn(kind, F.lit(True)) for kind, rows in mentions.items()),
         ["aircraft_id"],
-        problem="CASE count(listing) WHEN 0 THEN 'unlisted' WHEN count(*) THEN 'idle' END",
+        problem="CASE WHEN count(listing) = 0 THEN 'unlisted' WHEN count(flight) + count(slot) = 0 THEN 'idle' END",
         flights="count(flight)",
         slots="count(slot)",
         first_day="CAST(min(scheduleddeparture) AS DATE)",

@@ -15,6 +15,7 @@ from fleetledger.functions.clock import HOUR, MINUTE, epoch_micros
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.history import Ledger, Proximity, Reach
 from fleetledger.operators.intervals import with_session_start
+from fleetledger.operators.skew import salted_join
 from fleetledger.operators.timeline import Timelines
 from fleetledger.sources import Sources
 from fleetledger.storage.tables import KeyedTable, replace_table
@@ -96,8 +97,8 @@ def _pairs_among(entries: DataFrame) -> DataFrame:
         until=f"max(recordedat) + INTERVAL {_PAIRING}",
     ).withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
     flights = entries.where("legid IS NOT NULL").drop("maintenanceid")
-    paired = flights.join(interruptions, ["flightid", "week"]).where("recordedat BETWEEN since AND until")
-    return paired.drop("week", "since", "until").distinct()
+    paired = salted_join(flights, interruptions, ["flightid", "week"], row_id="legid")
+    return paired.where("recordedat BETWEEN since AND until").drop("week", "since", "until").distinct()
 
 
 def stream_interruption_flights(
