@@ -40,8 +40,8 @@ def ferry_time_to_base(spark: SparkSession, sources: Sources) -> DataFrame:
 def approx_busiest_routes(spark: SparkSession, sources: Sources, *, per_mille: int = 5) -> DataFrame:
     """The routes that carry at least ``per_mille`` thousandths of all uncancelled flights.
 
-    Callers may only rely on the counts to within 0.1% of all flights. They are in fact exact: there are so few routes
-    that each task's own counts are smaller, and quicker to build, than a frequent-items sketch of that accuracy.
+    Callers may only rely on the counts to within 0.1% of all flights. They are in fact exact: routes are so few that
+    each task can count them all, and a frequent-items sketch would save nothing.
     """
     route = ["departureairport", "arrivalairport"]
     flights = read_source(spark, sources, "flights").where("NOT cancelled").dropna(subset=route)
