@@ -56,7 +56,7 @@ def load_warehouse(
         run_together(spark, [partial(_replace_tables, warehouse, candidates), *logs])
         facts = [table for table in tables if table in model.FACTS]
         orphans = [partial(_quarantine_orphans, warehouse, fact, candidates[fact]) for fact in facts]
-        run_together(spark, [partial(_validate, warehouse, tables), *orphans])
+        run_together(spark, [*orphans, *(partial(_validate, warehouse, table) for table in tables)])
     return warehouse
 
 
@@ -111,5 +111,5 @@ def _quarantine_orphans(warehouse: Warehouse, fact: Table, rows: DataFrame) -> N
     warehouse.quarantine(fact.name, rows.where(" OR ".join(f"NOT {column}_found" for column in _MAY_DANGLE[fact])))
 
 
-def _validate(warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    require_none(broken_constraints(warehouse.read, tables), "the loaded tables break their constraints")
+def _validate(warehouse: Warehouse, table: Table) -> None:
+    require_none(broken_constraints(warehouse.read, [table]), f"{table.name} breaks its constraints after the load")

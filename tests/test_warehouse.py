@@ -1,15 +1,17 @@
 """Loading a warehouse small enough to write every table out by hand."""
 
+import dataclasses
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from fleetledger.cleaning.rules import CleaningRules
+from fleetledger.cleaning.rules import NO_RULES, CleaningRules
 from fleetledger.cli import main
 from fleetledger.operators.integrity import IntegrityError
+from fleetledger.plans.kpis.yardsticks import baseline_reporting_per_role, parity_without_cleaning
 from fleetledger.plans.quality.load_audits import audit_warehouse_keys, audit_warehouse_references
-from fleetledger.warehouse import kpis, model
+from fleetledger.warehouse import builders, kpis, model, reconcile
 from fleetledger.warehouse.audit import broken_constraints
 from fleetledger.warehouse.load import load_warehouse
 from fleetledger.warehouse.store import Warehouse, WarehouseNotReady
@@ -159,6 +161,15 @@ def test_strict_audits_name_what_they_find(spark, flawed_dir, audit, named):
         audit(spark, flawed_dir, strict=True)
 
 
+def test_a_load_that_wrote_a_broken_table_fails_and_is_not_served(spark, flawed_dir, output, monkeypatch):
+    daily_fact = builders.daily_fact
+    monkeypatch.setattr(builders, "daily_fact", lambda days: daily_fact(days.union(days)))
+    with pytest.raises(IntegrityError, match="(?s)fact_flight_daily breaks.*repeated key"):
+        load_warehouse(spark, flawed_dir, output, [model.FACT_FLIGHT_DAILY])
+    with pytest.raises(WarehouseNotReady):
+        Warehouse.open(spark, output)
+
+
 def test_damage_to_stored_tables_is_found(warehouse):
     damaged = {
         model.DIM_DATE: warehouse.read(model.DIM_DATE).where("day(date_code) != 2").replace("2023-12", None),
@@ -176,12 +187,27 @@ def test_damage_to_stored_tables_is_found(warehouse):
     )
 
 
+def test_parity_notices_facts_that_differ_from_the_sources(spark, flawed_dir, monkeypatch):
+    monkeypatch.setattr(reconcile, "NO_RULES", dataclasses.replace(NO_RULES, drop_overlaps=True))
+    differing = parity_without_cleaning(spark, flawed_dir).where("NOT agrees")
+    assert_same_rows(
+        differing.select("measure", "warehouse_value", "source_value"), [("cycles", 3.0, 4.0), ("hours", 2.01, 3.51)]
+    )
+
+
 def test_one_level_period_and_year_can_be_asked_for(spark, warehouse):
     usage = kpis.usage(Warehouse.open(spark, warehouse.path, years=[2024]), levels=["model"], periods=["year"])
     expected = [("0880", "2024", Decimal("2.01")), ("410", "2024", ZERO)]
     assert_same_rows(usage.select("entity", "period", "fh"), expected)
 
 
+def test_headline_results_come_in_order(spark, warehouse, awkward_dir):
+    for result in (kpis.utilization(warehouse), baseline_reporting_per_role(spark, awkward_dir)):
+        width = 3 if "role" in result.columns else 2
+        labels = [[(label is None, label) for label in row[:width]] for row in result.collect()]
+        assert len(labels) > 2 and labels == sorted(labels)
+
+
 def test_the_command_line_queries_and_audits_a_warehouse(warehouse, output, capsys):
     assert main(["query", "utilization", "--warehouse", warehouse.path, "--years", "2024", "--csv", output]) == 0
     exported = [line for path in sorted(Path(output).glob("*.csv")) for line in path.read_text().splitlines()]
