@@ -33,14 +33,19 @@ class BusyKeys:
     most_rows: int
 
 
-def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
+def find_busy_keys(rows: DataFrame, keys: Sequence[str], counted: str | None = None) -> BusyKeys | None:
     """Count rows per key, reading only the key columns; ``None`` if no key is busy.
 
+    If ``rows`` already has one row per key with its count, ``counted`` names that column.
+
     Keys are told apart by a hash, which treats null and composite keys like any other. A collision merely sends a
     quiet key down the path of the busy ones.
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
-    counts = rows.selectExpr(f"{fingerprint} AS fingerprint").groupBy("fingerprint").count()
+    if counted:
+        counts = rows.selectExpr(f"{fingerprint} AS fingerprint", f"{counted} AS count")
+    else:
+        counts = rows.selectExpr(f"{fingerprint} AS fingerprint").groupBy("fingerprint").count()
     busiest = counts.where(f"count > {busy_threshold(rows.sparkSession)}").orderBy(F.desc("count")).take(_BUSIEST)
     if not busiest:
         return None
@@ -55,7 +60,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, count_in: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    count_in: DataFrame | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed ``rows`` to a ``table`` with one or very few small rows per key.
 
@@ -63,10 +74,12 @@ def lookup_join(
     their own partners by broadcast, while the other rows are shuffled. Adaptive execution is no substitute: it splits
     no join to a table that was just aggregated, and overlooks a key that compresses well.
 
-    Busy keys are counted in ``rows``, or in ``count_in`` if that is a cheaper frame with the same skew.
+    Busy keys are counted in ``rows``, or in ``count_in`` if that is a cheaper frame with the same skew. No count is
+    needed if the table has a column with each key's number of rows; ``counted`` names it.
     """
     keys = list(keys)
-    busy = None if fits_broadcast(table) else find_busy_keys(rows if count_in is None else count_in, keys)
+    census = table if counted else rows if count_in is None else count_in
+    busy = None if fits_broadcast(table) else find_busy_keys(census, keys, counted)
     if busy is None:
         return rows.join(table, keys, how)
     in_place = rows.where(busy.condition).join(F.broadcast(table.where(busy.condition)), keys, how)

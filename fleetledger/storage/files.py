@@ -1,6 +1,9 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +29,18 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or ()]
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a one-line file."""
     system, location = _locate(spark, path)

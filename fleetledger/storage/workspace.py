@@ -3,12 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.storage.files import temporary_folder
 from fleetledger.storage.tables import replace_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,9 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``fleetledger`` in the shared one. Nothing there is needed once its application has ended."""
-    return f"{shared_folder(spark)}/fleetledger/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -48,3 +57,29 @@ def staged(rows: DataFrame) -> DataFrame:
     size when it chooses between broadcasting and shuffling the rows.
     """
     return replace_table(rows, scratch_folder(rows.sparkSession))
+
+
+@dataclass(frozen=True)
+class Workbench:
+    """Where a job of many steps keeps its intermediate tables."""
+
+    folder: str
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``staged``, for rows that are not needed after the workbench is closed."""
+        return replace_table(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def workbench(spark: SparkSession) -> Iterator[Workbench]:
+    """Working space that is given back: each action's shuffle files when it ends, and the tables when the block does.
+
+    A job thus needs the disk of its largest step, not of all steps together. Use ``staged`` for its result.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with temporary_folder(spark, _application_folder(spark)) as folder:
+            yield Workbench(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
