@@ -77,11 +77,12 @@ def delay_risk_model(
 def learn_duration_factors(flights: DataFrame) -> DataFrame:
     """The median of actual over scheduled minutes per route, and for the whole network in a row without airports.
 
-    Medians ignore the arrivals that were entered whole days off. They are read from a histogram of bounded size, so
-    they depend neither on the order of the flights nor on how those are partitioned.
+    Medians ignore the arrivals that were entered whole days off. They are read from a histogram in steps of 0.1%, which
+    stays small for any ratio and depends neither on the order of the flights nor on how those are partitioned.
     """
     usable = flights.where("scheduled_minutes > 0").dropna(subset=_ROUTE)
-    ratios = usable.selectExpr(*_ROUTE, "rint(1000 * least(actual_minutes / scheduled_minutes, 10)) / 1000 AS ratio")
+    binned = "coalesce(exp(rint(1000 * ln(actual_minutes / scheduled_minutes)) / 1000), 0)"
+    ratios = usable.selectExpr(*_ROUTE, f"{binned} AS ratio")
     histogram = ratios.groupingSets([[*_ROUTE, "ratio"], ["ratio"]], *_ROUTE, "ratio").count()
     route, flown = Window.partitionBy(*_ROUTE), F.sum("count")
     ranked = histogram.withColumns({"seen": flown.over(route), "up_to": flown.over(route.orderBy("ratio"))})

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame
 # Models learn from what is dated before this day and predict from it on.
 TRAINING_CUTOFF = date(2024, 7, 1)
 
-# Each pass reads all examples, and more than these no longer improve the ranking of held-out ones.
-_PASSES = 20
+# Fitting ends when it has converged. One that is still going after this many passes has failed.
+MOST_PASSES = 5000
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit did not settle, so its model must not be used."""
+
+
+def require_converged(passes: int, what: str) -> None:
+    if passes >= MOST_PASSES:
+        raise NotConverged(f"{what} did not converge in {passes} passes")
 
 
 def months_from(first: date, count: int) -> list[date]:
@@ -37,9 +46,11 @@ def train_risk_model(examples: DataFrame, label: str, features: Sequence[str], p
     model = constant_model("0.5D AS risk")
     if count := examples.count():
         encoder = VectorAssembler(inputCols=list(features), outputCol="features")
-        regression = LogisticRegression(family="binomial", regParam=1 / count, standardization=False, maxIter=_PASSES)
+        regression = LogisticRegression(family="binomial", regParam=1 / count, standardization=False)
         labelled = examples.selectExpr("*", f"CAST({label} AS DOUBLE) AS label")
-        model = PipelineModel([encoder, regression.fit(encoder.transform(labelled))])
+        fitted = regression.setMaxIter(MOST_PASSES).fit(encoder.transform(labelled))
+        require_converged(fitted.summary.totalIterations, f"the regression of {label}")
+        model = PipelineModel([encoder, fitted])
     model.write().overwrite().save(path)
 
 

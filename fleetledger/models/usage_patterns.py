@@ -1,5 +1,7 @@
 """Patterns in how aircraft are used: groups of similar aircraft, and months that fit no pattern."""
 
+from collections.abc import Collection
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetledger.cleaning.fleet import MODEL, read_fleet
 from fleetledger.cleaning.flights import flown_flights
 from fleetledger.functions.clock import DAY, HOUR, month_code
+from fleetledger.models import training
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.skew import lookup_join
 from fleetledger.sources import Sources, read_source
@@ -29,6 +32,11 @@ _TRAITS = {
     "report_rate": "sqrt(reports / (flight_cycles + 5))",
 }
 
+# Downtime is slight in most months and weeks long in a few, as a matter of course. Its spread is therefore taken from
+# its tail: that of a normal distribution with the same 99.5th percentile, which lies 2.576 deviations above the mean.
+_LONG_TAILED = ("scheduled_downtime", "unscheduled_downtime")
+_TAIL_SHARE, _TAIL_DEVIATIONS = 0.995, 2.576
+
 # Added to each variance, which keeps the covariance invertible for a model with few or uniform months.
 _VARIANCE_FLOOR = 1e-3
 
@@ -64,19 +72,28 @@ def aircraft_usage_clusters(
             for name, (mean, spread) in zip(_USAGE, scales[1:], strict=True)
         )
         points = usage.withColumn("features", array_to_vector(F.array(*standardized)))
-        clustering = KMeans(k=groups, predictionCol="cluster_id", maxIter=200, seed=1).fit(points)
+        clustering = KMeans(k=groups, predictionCol="cluster_id", maxIter=training.MOST_PASSES, seed=1).fit(points)
+        training.require_converged(clustering.summary.numIter, "k-means")
         grouped = clustering.transform(points).drop("features")
     centres = summarize(grouped, ["cluster_id"], aircraft="count(*)", **{name: f"avg({name})" for name in _USAGE})
     replace_table(centres, f"{output_folder(spark, output)}/usage_cluster_centres")
     return grouped
 
 
-def learn_month_profiles(months: DataFrame) -> DataFrame:
-    """Per model, the mean (``centre``) of its months' ``traits`` and the ``inverse`` of their covariance."""
+def learn_month_profiles(months: DataFrame, long_tailed: Collection[str] = ()) -> DataFrame:
+    """Per model, the mean (``centre``) of its months' ``traits`` and the ``inverse`` of their covariance.
+
+    The variance of a ``long_tailed`` trait is raised to what its upper tail suggests.
+    """
     places = range(len(_TRAITS))
 
     def covariance(i: int, j: int) -> str:
-        return f"covar_pop(traits[{min(i, j)}], traits[{max(i, j)}]) + {_VARIANCE_FLOOR if i == j else 0}"
+        observed = f"covar_pop(traits[{min(i, j)}], traits[{max(i, j)}])"
+        if i == j and list(_TRAITS)[i] in long_tailed:
+            # Rounding bounds the number of values that the percentile has to count.
+            tail = f"percentile(rint(100 * traits[{i}]), {_TAIL_SHARE}) / 100 - avg(traits[{i}])"
+            observed = f"greatest({observed}, pow(({tail}) / {_TAIL_DEVIATIONS}, 2))"
+        return f"{observed} + {_VARIANCE_FLOOR if i == j else 0}"
 
     def array(items) -> str:
         return f"array({', '.join(items)})"
@@ -132,5 +149,6 @@ def unusual_aircraft_months(
             f"array({', '.join(_TRAITS.values())}) AS traits",
         )
     )
-    profiles = replace_table(learn_month_profiles(months), f"{output_folder(spark, output)}/month_profiles")
+    profiles = learn_month_profiles(months, _LONG_TAILED)
+    profiles = replace_table(profiles, f"{output_folder(spark, output)}/month_profiles")
     return score_months(months, profiles).where(F.col("score") > min_score).drop("traits")

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from fleetledger.catalog import all_jobs
+from fleetledger.models import training
 from fleetledger.models.aircraft_outlook import flight_hours_forecast, forecast_hours, unscheduled_maintenance_risk
 from fleetledger.models.flight_outlook import delay_risk_model, flight_duration_model
 from fleetledger.models.report_chapters import report_chapter_classifier
@@ -253,3 +254,33 @@ def test_a_month_that_is_odd_only_in_combination_is_surfaced(spark):
     fleet = [listed(f"A{number}") for number in range(200)]
     tables = sources(spark, flights=flights, aircraft_lookup=fleet, maintenance_slots=[], postflight_reports=[])
     assert rows_of(unusual_aircraft_months(spark, tables).select("aircraft_id", "reason")) == [("A0", "low cycles")]
+
+
+def test_an_odd_month_of_each_kind_is_surfaced_and_routine_long_checks_are_not(spark):
+    random, flights, slots, reports = Random(0), [], [], []
+    for number in range(600):
+        aircraft = f"A{number}"
+        for n in range(random.randrange(15, 25)):
+            late = at(1 if number == 0 or random.random() < 0.1 else 2, days=n)
+            flights.append(flight(100 * number + n, at(days=n), at(2, days=n), aircraft, scheduledarrival=late))
+        slots.append(slot(at(), at(days=20 if number % 50 == 9 else random.uniform(0, 0.5)), True, aircraft))
+        slots.append(slot(at(), at(days=20 if number == 1 else random.uniform(0, 0.5)), False, aircraft))
+        reports += [report(day(), 1, "PIREP", aircraft)] * (60 if number == 2 else random.randrange(3, 8))
+    fleet = [listed(f"A{number}") for number in range(600)]
+    tables = sources(spark, flights=flights, aircraft_lookup=fleet, maintenance_slots=slots, postflight_reports=reports)
+    planted = [("A0", "high disruption_rate"), ("A1", "high unscheduled_downtime"), ("A2", "high report_rate")]
+    assert_same_rows(unusual_aircraft_months(spark, tables).select("aircraft_id", "reason"), planted)
+
+
+def test_a_route_that_always_takes_twenty_times_its_schedule_is_predicted_so(spark):
+    route = {"departureairport": "QAA", "arrivalairport": "QAB"}
+    flights = [flight(n, at(days=n), at(5, days=n), scheduledarrival=at(0.25, days=n), **route) for n in (0, 1, 200)]
+    [predicted] = flight_duration_model(spark, sources(spark, flights=flights)).collect()
+    assert predicted.predicted_minutes == pytest.approx(300, rel=1e-3)
+
+
+@pytest.mark.parametrize("job", [unscheduled_maintenance_risk, aircraft_usage_clusters])
+def test_a_fit_that_does_not_converge_is_refused(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(training, "MOST_PASSES", 1)
+    with pytest.raises(training.NotConverged):
+        job(spark, data_dir / "sf0.001")
