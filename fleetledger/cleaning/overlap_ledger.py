@@ -19,10 +19,10 @@ def _overlapped(completed: DataFrame) -> DataFrame:
     return with_overlaps(completed, aircraft_timelines(completed)).where("overlapped")
 
 
-def overlap_ledger(spark: SparkSession, path: str) -> Ledger:
+def overlap_ledger(spark: SparkSession, path: str, **more_columns: str) -> Ledger:
     """A ledger of completed flights whose findings are the overlapped ones, new or entered long before.
 
     Overlapping flights touch in time, and an overlapped flight stays so whatever comes later.
     """
     near = Proximity("aircraft_id", "departure", "arrival")
-    return Ledger(spark, path, ddl(LEDGER_COLUMNS), near, _overlapped, identity=["legid"])
+    return Ledger(spark, path, ddl(LEDGER_COLUMNS | more_columns), near, _overlapped, identity=["legid"])

@@ -1,8 +1,8 @@
 """Matching rows that arrive in batches against all rows before them, without reading all of those again."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,12 @@ from fleetledger.operators.skew import lookup_join
 from fleetledger.storage.files import read_note, write_note
 from fleetledger.storage.tables import BatchLog, replace_table
 
+# Runs of days, each given by its first and last day as numbers from 1970-01-01.
+DayRanges = list[list[int]]
+
+# Beyond this many ranges the shortest gaps between them are read too, which keeps the filter on the history small.
+_MOST_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Proximity:
@@ -22,28 +28,49 @@ class Proximity:
     gap: str = "0 SECONDS"
 
 
+def _day_ranges(rows: DataFrame, start: str, end: str) -> DayRanges:
+    """The days that the rows' intervals touch. One row per day is collected, however long an interval is."""
+    days = rows.selectExpr(f"unix_date(CAST({start} AS DATE)) AS first", f"unix_date(CAST({end} AS DATE)) AS last")
+    ranges = []
+    for first, last in sorted(days.groupBy("first").max("last").collect()):
+        if ranges and first <= ranges[-1][1] + 1:
+            ranges[-1][1] = max(ranges[-1][1], last)
+        else:
+            ranges.append([first, last])
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    for place in sorted(by_gap[_MOST_RANGES - 1 :], reverse=True):
+        ranges[place - 1][1] = ranges.pop(place)[1]
+    return ranges
+
+
 class Reach:
-    """The stretch of time in which a batch can affect each key's rows.
+    """The stretches of time in which a batch can affect each key's rows: at most one for each day.
 
-    The stretches replace the previous batch's at ``path``. Stored, their size is known, so Spark can broadcast them
-    and leave the history unshuffled.
+    A row that comes months late thus adds its own days and not those since. The stretches replace the previous
+    batch's at ``path``. Stored, their size is known, so Spark can broadcast them and leave the history unshuffled.
     """
 
     def __init__(self, batch: DataFrame, near: Proximity, path: str):
         self._near = near
         since, until = f"min({near.start}) - INTERVAL {near.gap}", f"max({near.end}) + INTERVAL {near.gap}"
-        stretches = summarize(batch, [near.key], _since=since, _until=until)
+        daily = summarize(batch, [near.key, batch[near.start].cast("date")], since=since, until=until)
+        stretches = summarize(daily, [near.key], _stretches="collect_list(struct(since, until))")
         self._stretches = replace_table(stretches, path)
-        self.first_day: date = self._stretches.selectExpr("CAST(min(_since) AS DATE)").first()[0] or date.max
+        self.days = _day_ranges(self._stretches.selectExpr("inline(_stretches)"), "since", "until")
+
+    def touches(self, ranges: DayRanges) -> bool:
+        return any(first <= end and start <= last for first, last in ranges for start, end in self.days)
 
     def among(self, history: DataFrame) -> DataFrame:
         """The stored rows that lie within reach.
 
-        ``history`` has the batch's columns and ``last_day``, the date of each end. Parquet can skip data by a date,
-        but not by a time without a zone.
+        ``history`` has the batch's columns, and the dates of each start and end as ``first_day`` and ``last_day``.
+        Parquet can skip data by a date, but not by a time without a zone.
         """
-        recent = lookup_join(history.where(f"last_day >= DATE '{self.first_day}'"), self._stretches, [self._near.key])
-        return recent.where(f"{self._near.start} <= _until AND {self._near.end} >= _since").select(*history.columns)
+        touching = "last_day >= date_from_unix_date({}) AND first_day <= date_from_unix_date({})"
+        nearby = history.where(" OR ".join(touching.format(*days) for days in self.days) or "false")
+        within = f"exists(_stretches, own -> {self._near.start} <= own.until AND {self._near.end} >= own.since)"
+        return lookup_join(nearby, self._stretches, [self._near.key]).where(within).select(*history.columns)
 
 
 class Ledger:
@@ -66,18 +93,20 @@ class Ledger:
         identity: Sequence[str],
     ):
         self._spark, self.path, self._near, self._find, self._identity = spark, path, near, find, list(identity)
-        self._entries = BatchLog(spark, f"{path}/entries", f"{schema}, last_day date")
-        self._findings = BatchLog(spark, f"{path}/findings", f"{schema}, last_day date")
-        self._last_days: dict[int, date] = {}
+        schema = f"{schema}, first_day date, last_day date"
+        self._entries = BatchLog(spark, f"{path}/entries", schema, sort_by="last_day")
+        self._findings = BatchLog(spark, f"{path}/findings", schema, sort_by="last_day")
+        self._noted_days: dict[int, DayRanges] = {}
 
     def record(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add a batch and return its new findings. Repeating it, also after a stop half-way, gives the same."""
-        nearby = self._entries.append(batch, rows.selectExpr("*", f"CAST({self._near.end} AS DATE) AS last_day"))
+        days = f"CAST({self._near.start} AS DATE) AS first_day", f"CAST({self._near.end} AS DATE) AS last_day"
+        nearby = self._entries.append(batch, rows.selectExpr("*", *days))
         earlier = self._entries.batches(before=batch)
         if not earlier:
             return self._findings.append(batch, self._find(nearby))
         reach = Reach(nearby, self._near, f"{self.path}/reach")
-        in_reach = [number for number in earlier if self._last_day(number) >= reach.first_day]
+        in_reach = [number for number in earlier if reach.touches(self._days(number))]
         found = self._find(nearby.unionByName(reach.among(self._entries.read_batches(in_reach))))
         # A finding is never logged before its row has arrived.
         since = min(in_reach, default=batch)
@@ -87,12 +116,12 @@ class Ledger:
     def findings(self) -> DataFrame:
         return self._findings.read().drop("last_day")
 
-    def _last_day(self, batch: int) -> date:
-        """The latest end in a batch, noted on first use so that a batch out of reach is not even opened again."""
-        if batch not in self._last_days:
-            note = f"{self.path}/last_days/{batch}"
+    def _days(self, batch: int) -> DayRanges:
+        """The days of a batch, noted on first use so that a batch out of reach is not even opened again."""
+        if batch not in self._noted_days:
+            note = f"{self.path}/days/{batch}"
             if not (text := read_note(self._spark, note)):
-                text = str(self._entries.read_batches([batch]).selectExpr("max(last_day)").first()[0] or date.min)
+                text = json.dumps(_day_ranges(self._entries.read_batches([batch]), "first_day", "last_day"))
                 write_note(self._spark, note, text)
-            self._last_days[batch] = date.fromisoformat(text)
-        return self._last_days[batch]
+            self._noted_days[batch] = json.loads(text)
+        return self._noted_days[batch]

@@ -12,9 +12,6 @@ _DEFAULT_BUSY_ROWS = 50_000
 # A key outside the busiest this many holds less than that fraction of all rows, and takes the ordinary path.
 _BUSIEST = 4096
 
-# Into how many tasks a stream's busiest key is split; the size limit on batches bounds each share.
-_REPLICAS = 32
-
 
 def busy_threshold(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks. It changes plans, never results."""
@@ -98,15 +95,3 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_i
     dealt = rows.withColumn("_salt", F.expr(f"IF({busy.condition}, pmod(hash({row_id}), {tasks}), 0)"))
     copies = partners.withColumn("_salt", F.expr(f"explode(sequence(0, IF({busy.condition}, {tasks - 1}, 0)))"))
     return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
-def stream_lookup_join(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left join of a stream, whose keys cannot be counted beforehand, to a fixed ``table`` with one row per key.
-
-    A table too large to broadcast is replicated, and the stream's input splits are dealt out to the replicas.
-    """
-    if fits_broadcast(table):
-        return stream.join(table, key, "left")
-    dealt = stream.withColumn("_replica", F.spark_partition_id() % _REPLICAS)
-    replicas = table.withColumn("_replica", F.expr(f"explode(sequence(0, {_REPLICAS - 1}))"))
-    return dealt.join(replicas, [key, "_replica"], "left").drop("_replica")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, read_fleet
+from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import completed_flights, repaired_flights, with_measures
 from fleetledger.functions.clock import HOUR, exact_total, month_code
 from fleetledger.operators.frames import summarize, sums
-from fleetledger.operators.skew import stream_lookup_join
 from fleetledger.sources import Sources
 from fleetledger.sources.schemas import ddl
-from fleetledger.storage.tables import BatchLog, KeyedTable
+from fleetledger.storage.tables import BatchLog, KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder
 from fleetledger.streaming.runner import CATCH_UP, Pace, Sink, add_to_counters, open_stream, run_streams, upserts
 
@@ -20,6 +19,7 @@ _AIRPORT_WINDOWS = "airport string, window_start timestamp_ntz, scheduled bigint
 _AIRCRAFT_STATUS = """aircraft_id string, last_legid bigint, last_arrival timestamp_ntz, last_airport string,
                       total_cycles bigint, total_hours double"""
 _LOGBOOK_COUNTS = "aircraft_id string, month_code string, role string, reports bigint"
+_COUNTED_REPORTS = "aircraft_id string, month_code string, role string, reportid bigint"
 
 
 def stream_daily_model_counters(
@@ -90,8 +90,8 @@ def stream_logbook_counts(
 ) -> DataFrame:
     """Distinct reports per listed aircraft, month and class; unusable reports go to ``logbook_quarantine``.
 
-    A resend may come at any time, so the state holds one small key per report. Use the RocksDB state store, as
-    ``build_session`` does, to keep those off the heap.
+    A resend may come at any time, so every counted report is remembered. That memory is a Parquet table sorted by
+    month, of which a batch reads only the months that it has itself.
     """
     folder, key = output_folder(spark, output), ["aircraft_id", "month_code", "role"]
     reports = by_aircraft_id(open_stream(spark, sources, "postflight_reports", pace))
@@ -99,24 +99,21 @@ def stream_logbook_counts(
     problem = """CASE WHEN listed IS NULL THEN 'unknown_aircraft'
                       WHEN reportingdate IS NULL THEN 'no_date'
                       WHEN reporteurid IS NULL OR reporteurclass IS NULL THEN 'no_reporter' END"""
-    screened = stream_lookup_join(reports, listed, "aircraft_id")
-    screened = screened.selectExpr(*reports.columns, f"{problem} AS problem")
-    # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle. The current time is the same
-    # throughout a batch, also a repeated one, so it tells whether an earlier batch has seen the report.
-    sightings = summarize(
-        screened.where("problem IS NULL").withColumn("batch_time", F.current_timestamp()),
-        ["aircraft_id", month_code("reportingdate").alias("month_code"), F.expr("reporteurclass AS role"), "reportid"],
-        is_new="min(batch_time) = max(batch_time)",
-    )
     counts = KeyedTable(spark, f"{folder}/logbook_counts", _LOGBOOK_COUNTS, key)
-    quarantine = BatchLog(spark, f"{folder}/logbook_quarantine", ddl(dict(screened.dtypes)))
-
-    def count_new(batch: int, seen: DataFrame) -> None:
-        add_to_counters(counts, batch, summarize(seen.where("is_new"), key, reports="count(*)"), "month_code")
-
-    run_streams(
-        pace,
-        Sink(sightings, count_new, counts.path, "update"),
-        Sink(screened.where("problem IS NOT NULL"), quarantine.append, quarantine.path),
-    )
+    counted = BatchLog(spark, f"{folder}/logbook_counted", _COUNTED_REPORTS, sort_by="month_code")
+    quarantine = BatchLog(spark, f"{folder}/logbook_quarantine", ddl({**dict(reports.dtypes), "problem": "string"}))
+
+    def count_new(batch: int, arrived: DataFrame) -> None:
+        arrived = replace_table(arrived, f"{counts.path}/arrived")
+        screened = join_fleet(arrived, listed, "left").withColumn("problem", F.expr(problem))
+        quarantine.append(batch, screened.where("problem IS NOT NULL"))
+        months = [month for (month,) in arrived.select(month_code("reportingdate")).dropna().distinct().collect()]
+        known = counted.read_batches(counted.batches(before=batch)).where(F.col("month_code").isin(months))
+        accepted = screened.where("problem IS NULL").select(
+            "aircraft_id", month_code("reportingdate").alias("month_code"), F.expr("reporteurclass AS role"), "reportid"
+        )
+        new = counted.append(batch, accepted.distinct().exceptAll(known))
+        add_to_counters(counts, batch, summarize(new, key, reports="count(*)"), "month_code")
+
+    run_streams(pace, Sink(reports, count_new, counts.path))
     return counts.read()

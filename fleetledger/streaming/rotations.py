@@ -30,7 +30,7 @@ PAIRING_HOURS = 168
 _PAIRING = f"{PAIRING_HOURS} HOURS"
 
 _DUTY_PERIODS = """aircraft_id string, duty_start timestamp_ntz, duty_end timestamp_ntz, legs bigint,
-                   flight_micros decimal(28,0), last_day date"""
+                   flight_micros decimal(28,0), first_day date, last_day date"""
 _PAIR_ENTRIES = """flightid string, recordedat timestamp_ntz, maintenanceid bigint, legid bigint,
                    aircraft_id string, cancelled boolean, late_minutes double"""
 
@@ -55,6 +55,7 @@ def _merged_spells(spells: DataFrame, timelines: Timelines) -> DataFrame:
         duty_end="max(duty_end)",
         legs="sum(legs) FILTER (WHERE duty_start = session_start)",
         flight_micros="sum(CAST(flight_micros AS DECIMAL(28, 0)))",
+        first_day="CAST(duty_start AS DATE)",
         last_day="CAST(max(duty_end) AS DATE)",
     )
 

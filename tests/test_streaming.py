@@ -102,6 +102,22 @@ def test_a_ledger_opens_only_the_batches_within_reach(spark, output):
     assert record(2, 101, 102) == [(1,)] and record(3, 102, 103) == []
 
 
+def test_a_flight_ninety_days_late_reaches_only_its_own_days_and_long_flights(spark, output):
+    ledger = overlap_ledger(spark, output)
+
+    def record(batch: int, *flights: dict) -> list[tuple]:
+        entered = completed_flights(sources(spark, flights=flights)["flights"])
+        return rows_of(ledger.record(batch, entered).select("legid"))
+
+    record(0, flight(1, at(days=-5), at(days=20)))
+    record(1, flight(2, at(days=-40), at(1, days=-40)), flight(3, at(days=45), at(1, days=45)))
+    record(2, flight(4, at(days=80), at(1, days=80)))
+    # The second batch's files are overwritten with made-up bytes, so that reading them again would fail.
+    for path in Path(output, "entries", "batch-1").glob("*.parquet"):
+        path.write_bytes(b"not a table")
+    assert record(3, flight(5, at(), at(1)), flight(6, at(days=90), at(1, days=90))) == [(1,)]
+
+
 def test_a_failing_stream_stops_those_beside_it(spark, tmp_path):
     def fail(batch, rows):
         raise InterruptedError("planned stop")
