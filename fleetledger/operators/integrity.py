@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetledger.operators.frames import summarize
+from fleetledger.storage.tables import replace_table
+from fleetledger.storage.workspace import scratch_folder
 
 _EXAMPLES = 20
 
 
 class IntegrityError(ValueError):
-    """The data breaks a rule on which the job was told to stop."""
+    """The data breaks a rule on which the job was told to stop. ``offenders`` is a Parquet table of all such rows."""
+
+    def __init__(self, message: str, offenders: str | None = None):
+        super().__init__(message)
+        self.offenders = offenders
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], required: Sequence[str] = (), weight: str = "1") -> DataFrame:
@@ -35,10 +41,10 @@ def with_presence(rows: DataFrame, column: str, target: DataFrame, flag: str) ->
 
 
 def require_none(offending: DataFrame, problem: str) -> None:
-    """Raise ``IntegrityError``, naming the first offending rows, unless there are none."""
-    examples = offending.take(_EXAMPLES + 1)
-    if examples:
-        lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in examples]
-        if len(lines) > _EXAMPLES:
-            lines[_EXAMPLES] = "and more"
-        raise IntegrityError("\n  ".join([f"{problem}:", *lines]))
+    """Raise ``IntegrityError`` unless there are no offending rows. It names a few, and where all of them are stored."""
+    if offending.isEmpty():
+        return
+    path = scratch_folder(offending.sparkSession)
+    stored = replace_table(offending, path)
+    lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in stored.take(_EXAMPLES)]
+    raise IntegrityError("\n  ".join([f"{problem}:", *lines, f"{stored.count()} in all, listed in {path}"]), path)

@@ -37,11 +37,12 @@ def test_only_tables_within_the_threshold_fit_a_broadcast(spark):
     assert skew.fits_broadcast(spark.range(1000)) and not skew.fits_broadcast(spark.range(10**18))
 
 
-def test_a_lookup_too_large_to_broadcast_is_replicated_without_changing_the_join(session_with):
-    session = session_with(NO_BROADCAST)
-    rows, table = frame(session, SKEWED, "key int, id int"), frame(session, LOOKUP, "key int, name string")
-    joined = skew.stream_lookup_join(rows.repartition(40), table, "key")
-    assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
+def test_a_table_that_counts_its_keys_names_the_busy_ones_itself(session_with):
+    session = session_with({**NO_BROADCAST, skew.BUSY_ROWS_SETTING: 5})
+    rows = frame(session, SKEWED, "key int, id int")
+    table = rows.groupBy("key").count()
+    assert skew.find_busy_keys(table, ["key"], "count").most_rows == skew.find_busy_keys(rows, ["key"]).most_rows
+    assert_same_rows(skew.lookup_join(rows, table, ["key"], counted="count"), rows_of(rows.join(table, "key")))
 
 
 @pytest.mark.parametrize("bin_width", [1, 16, 10**6])
@@ -90,7 +91,9 @@ def test_key_checks_find_repeats_nulls_and_missing_targets(spark):
     assert_same_rows(missing_references(rows, "parent", parents), [("x", 2), (None, 1)])
 
 
-def test_a_failed_requirement_names_some_offenders(spark):
+def test_a_failed_requirement_names_some_offenders_and_stores_all(spark):
     require_none(spark.range(0), "never raised")
-    with pytest.raises(IntegrityError, match=r"(?s)too many:.*id=0.*and more"):
+    with pytest.raises(IntegrityError, match=r"(?s)too many:.*id=\d.*500 in all") as raised:
         require_none(spark.range(500), "too many")
+    assert len(str(raised.value).splitlines()) == 22
+    assert_same_rows(spark.read.parquet(raised.value.offenders), rows_of(spark.range(500)))

@@ -1,12 +1,13 @@
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from fleetledger.storage.tables import BatchLog, KeyedTable, replace_table
-from fleetledger.storage.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
+from fleetledger.storage.workspace import CHECKPOINT_SETTING, output_folder, shared_folder, staged, workbench
 from tests.building import frame
 from tests.checking import assert_same_rows
 
@@ -67,3 +68,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_workbench_takes_its_own_tables_away_and_leaves_the_result_and_the_settings(spark):
+    settings = spark.conf.getAll
+    with workbench(spark) as bench:
+        result = staged(bench.table(spark.range(5)).where("id > 2"))
+        folder = Path(urlparse(bench.folder).path)
+        assert list(folder.rglob("*.parquet"))
+    assert not folder.exists() and result.count() == 2
+    assert all(value == "false" for name, value in spark.conf.getAll.items() if settings.get(name) != value)
