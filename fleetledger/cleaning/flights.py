@@ -9,6 +9,8 @@ clean: the flown and the cancelled ones. The warehouse counts these.
 Each function keeps the source's columns; Spark prunes those that a job does not use.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ DELAY_LIMIT = 360 * MINUTE
 # The order of an aircraft's flights; the leg's number settles equal departures.
 ROTATION = ("departure", "legid")
 
+# The same for flights without numbers. Rows that agree in all of these are interchangeable.
+_UNNUMBERED_ROTATION = ("departure", "arrival", "scheduleddeparture", "scheduledarrival")
+
 _TIMED = "NOT cancelled AND actualdeparture IS NOT NULL AND actualarrival IS NOT NULL"
 
 
@@ -61,14 +66,16 @@ def with_measures(repaired: DataFrame, rules: CleaningRules = ALL_RULES) -> Data
     ).selectExpr("*", f"(late_micros > {DELAY_THRESHOLD} {limit}) IS TRUE AS delayed")
 
 
-def with_overlaps(completed: DataFrame, timelines: Timelines, **more: Fold) -> DataFrame:
+def with_overlaps(
+    completed: DataFrame, timelines: Timelines, order: Sequence[str] = ROTATION, **more: Fold
+) -> DataFrame:
     """Add the aircraft's ``next_legid`` and ``next_departure``, and whether that flight has ``overlapped`` this one.
 
     The next flight counts even if it is overlapped itself. As it departs earliest of all later flights, looking at it
     alone finds every overlap. Any ``more`` folds over the later flights are computed in the same scan.
     """
     following = {"next_legid": adjacent("legid"), "next_departure": adjacent("departure")}
-    sequenced = timelines.look_ahead(completed, ROTATION, **following, **more)
+    sequenced = timelines.look_ahead(completed, order, **following, **more)
     return sequenced.selectExpr("*", "(next_departure < arrival) IS TRUE AS overlapped")
 
 
@@ -91,8 +98,10 @@ def flown_flights(flights: DataFrame, timelines: Timelines | None = None) -> Dat
 def screened_flights(
     flights: DataFrame, rules: CleaningRules = ALL_RULES, timelines: Timelines | None = None
 ) -> DataFrame:
-    """Every row, repaired, with its measures and the columns of ``with_overlaps``."""
-    repaired = repaired_flights(flights, rules)
+    """Every row, repaired, with its measures and the columns of ``with_overlaps``. The source may lack ``legid``."""
+    repaired, order = repaired_flights(flights, rules), ROTATION
+    if "legid" not in flights.columns:
+        repaired, order = repaired.selectExpr("*", "CAST(NULL AS BIGINT) AS legid"), _UNNUMBERED_ROTATION
     unchecked = repaired.selectExpr(
         "*",
         "CAST(NULL AS BIGINT) AS next_legid",
@@ -101,7 +110,7 @@ def screened_flights(
     )
     if not rules.drop_overlaps:
         return with_measures(unchecked, rules)
-    checked = with_overlaps(repaired.where(_TIMED), timelines or aircraft_timelines(flights))
+    checked = with_overlaps(repaired.where(_TIMED), timelines or aircraft_timelines(flights), order)
     return with_measures(checked.unionByName(unchecked.where(f"NOT ({_TIMED})")), rules)
 
 

@@ -1,56 +1,60 @@
-"""KPI reports as self-contained jobs: each stores the warehouse tables that it needs and answers from them.
+"""KPI reports as jobs. Each answers from the loaded ``warehouse`` that it is given, and then reads no source.
 
-To ask several questions, load the warehouse once and use ``fleetledger.warehouse.kpis`` on ``Warehouse.open``.
+Without one it first stores the tables that it needs, from only the sources that its figures depend on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources import Sources
 from fleetledger.warehouse import kpis
-from fleetledger.warehouse.load import scratch_warehouse
+from fleetledger.warehouse.load import PERSONNEL, SLOTS, warehouse_to_ask
 from fleetledger.warehouse.model import FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
 
+_REPORT_FACTS = (FACT_FLIGHT_MONTHLY, FACT_LOGBOOK)
 
-def kpi_utilization(spark: SparkSession, sources: Sources) -> DataFrame:
+
+def kpi_utilization(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """The twelve utilization KPIs per manufacturer and year."""
-    return kpis.utilization(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY))
+    return kpis.utilization(warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_MONTHLY))
 
 
-def kpi_reporting(spark: SparkSession, sources: Sources) -> DataFrame:
+def kpi_reporting(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Logbook reports per 1,000 flight hours and per 100 cycles, per manufacturer and year."""
-    return kpis.reporting(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK))
+    return kpis.reporting(warehouse_to_ask(spark, sources, warehouse, *_REPORT_FACTS, without=[PERSONNEL]))
 
 
-def kpi_reporting_per_role(spark: SparkSession, sources: Sources) -> DataFrame:
+def kpi_reporting_per_role(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """The report rates of pilots and of maintenance staff per manufacturer and year."""
-    return kpis.reporting_per_role(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK))
+    return kpis.reporting_per_role(warehouse_to_ask(spark, sources, warehouse, *_REPORT_FACTS, without=[PERSONNEL]))
 
 
-def usage_rollup_daily(spark: SparkSession, sources: Sources) -> DataFrame:
+def usage_rollup_daily(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Flight hours and take-offs per day for every aircraft, model and manufacturer."""
-    return kpis.daily_usage(scratch_warehouse(spark, sources, FACT_FLIGHT_DAILY))
+    return kpis.daily_usage(warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_DAILY))
 
 
-def usage_rollup_month_year(spark: SparkSession, sources: Sources) -> DataFrame:
+def usage_rollup_month_year(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Flight hours and take-offs per month and year for every aircraft, model and manufacturer."""
-    return kpis.usage(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY))
+    return kpis.usage(warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_MONTHLY))
 
 
-def availability_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
+def availability_rollup(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Days in and out of service per month and year for every aircraft, model and manufacturer."""
-    return kpis.availability(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY))
+    return kpis.availability(warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_MONTHLY))
 
 
-def dispatch_reliability_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
+def dispatch_reliability_rollup(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Delays, cancellations and dispatch reliability per month and year for every aircraft, model and manufacturer."""
-    return kpis.reliability(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY))
+    return kpis.reliability(warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_MONTHLY, without=[SLOTS]))
 
 
-def report_rate_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
+def report_rate_rollup(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Overall, pilot and maintenance report rates per month and year for every aircraft, model and manufacturer."""
-    return kpis.report_rates(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK))
+    return kpis.report_rates(warehouse_to_ask(spark, sources, warehouse, *_REPORT_FACTS, without=[PERSONNEL, SLOTS]))
 
 
-def maintenance_report_rate_by_airport(spark: SparkSession, sources: Sources) -> DataFrame:
+def maintenance_report_rate_by_airport(
+    spark: SparkSession, sources: Sources, *, warehouse: str | None = None
+) -> DataFrame:
     """Maintenance report rates per airport of the reporter for every aircraft, model and manufacturer."""
-    return kpis.maintenance_report_rates(scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK))
+    return kpis.maintenance_report_rates(warehouse_to_ask(spark, sources, warehouse, *_REPORT_FACTS, without=[SLOTS]))

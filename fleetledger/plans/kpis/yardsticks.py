@@ -9,9 +9,8 @@ from fleetledger.sources import Sources, read_source
 from fleetledger.storage.workspace import output_folder
 from fleetledger.warehouse import baseline, reconcile
 from fleetledger.warehouse.baseline import MAIN_MANUFACTURERS
-from fleetledger.warehouse.load import scratch_warehouse
+from fleetledger.warehouse.load import PERSONNEL, SLOTS, warehouse_to_ask
 from fleetledger.warehouse.model import FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
-from fleetledger.warehouse.store import Warehouse
 
 
 def baseline_utilization(
@@ -50,10 +49,7 @@ def compare_warehouse_with_sources(
 
     ``warehouse`` names an existing one, which is only read; without it the needed tables are loaded first.
     """
-    if warehouse:
-        stored = Warehouse.open(spark, warehouse)
-    else:
-        stored = scratch_warehouse(spark, sources, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK)
+    stored = warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK, without=[PERSONNEL])
     return reconcile.compare_with_sources(stored, sources, output_folder(spark, output), manufacturers)
 
 
@@ -62,6 +58,7 @@ def parity_without_cleaning(spark: SparkSession, sources: Sources, output: str |
     return reconcile.parity(spark, sources, output_folder(spark, output))
 
 
-def reconcile_daily_with_monthly(spark: SparkSession, sources: Sources) -> DataFrame:
+def reconcile_daily_with_monthly(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Hold the daily fact against the monthly one: cycles must be equal, hours may drift by rounding."""
-    return reconcile.daily_against_monthly(scratch_warehouse(spark, sources, FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY))
+    stored = warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, without=[SLOTS])
+    return reconcile.daily_against_monthly(stored)

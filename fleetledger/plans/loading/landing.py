@@ -1,16 +1,21 @@
-"""Landing the operational tables."""
+"""Landing the operational tables, and loading the warehouse from what was landed."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.clock import month_code, month_start
-from fleetledger.operators.frames import stack, summarize
+from fleetledger.functions.codes import MECHANIC
+from fleetledger.operators.frames import stack, summarize, sums
 from fleetledger.session import run_together
 from fleetledger.sources import Sources, read_source
-from fleetledger.sources.schemas import DATED_BY
+from fleetledger.sources.schemas import DATED_BY, LOOKUPS, SOURCE_COLUMNS, ddl
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import output_folder
+from fleetledger.warehouse.kpis import logbook_with_reporters
+from fleetledger.warehouse.load import load_warehouse
+from fleetledger.warehouse.model import DIM_AIRCRAFT, FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY
+from fleetledger.warehouse.store import Warehouse
 
 LANDED_COLUMNS = {
     "flights": (
@@ -50,3 +55,42 @@ def extract_operational_sources(spark: SparkSession, sources: Sources, output: s
         last_day="max(day)",
     )
     return figures.withColumn("month_code", month_code("month_code")).fillna({"month_code": "unknown"})
+
+
+def load_from_landing(
+    spark: SparkSession, landing: str, lookups: Sources, path: str | None = None, *, strict: bool = False
+) -> Warehouse:
+    """Load the whole warehouse at ``path`` from an existing ``landing`` folder and the two lookups.
+
+    Landed rows have no numbers. So flights that depart together are ordered by their other times, and the reject logs
+    have nulls where they would name a flight or a report.
+    """
+    tables = {name: read_source(spark, lookups, name, verify=True) for name in LOOKUPS}
+    for name, columns in LANDED_COLUMNS.items():
+        schema = ddl({column: SOURCE_COLUMNS[name][column] for column in columns})
+        tables[name] = spark.read.schema(schema).parquet(f"{landing}/{name}")
+    tables["postflight_reports"] = tables["postflight_reports"].selectExpr("*", "CAST(NULL AS BIGINT) AS reportid")
+    return load_warehouse(spark, tables, path, strict=strict)
+
+
+def warehouse_from_landing(
+    spark: SparkSession, sources: Sources, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Land the sources, load the warehouse from the landing alone, and read it back per aircraft and month."""
+    folder, key = output_folder(spark, output), list(FACT_FLIGHT_MONTHLY.key)
+    extract_operational_sources(spark, sources, f"{folder}/landing")
+    warehouse = load_from_landing(spark, f"{folder}/landing", sources, f"{folder}/warehouse", strict=strict)
+
+    days = warehouse.read(FACT_FLIGHT_DAILY).withColumn("month_code", month_code("date_code"))
+    reports = summarize(
+        logbook_with_reporters(warehouse),
+        key,
+        logbook_entries="sum(logbook_entries)",
+        marep_entries=f"sum(IF(role = '{MECHANIC}', logbook_entries, 0))",
+        reporter_airports="count(DISTINCT nullif(airport_code, ''))",
+    )
+    parts = stack([warehouse.read(FACT_FLIGHT_MONTHLY), summarize(days, key, flight_days="count(*)"), reports])
+    measures = {column: kind for column, kind in parts.dtypes if column not in key}
+    months = summarize(parts, key, **sums(*measures)).join(warehouse.read(DIM_AIRCRAFT), "aircraft_id")
+    typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in measures.items())
+    return months.selectExpr(*key, "manufacturer", "model", *typed)

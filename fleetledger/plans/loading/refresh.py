@@ -79,5 +79,10 @@ def load_fact_flight_monthly(
 def load_fact_logbook(
     spark: SparkSession, sources: Sources, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Load the number of kept reports per aircraft, month and reporter."""
-    return _load(model.FACT_LOGBOOK, spark, sources, output, strict)
+    """Load the number of kept reports per aircraft, month and reporter.
+
+    The personnel file is not read. If there are new reporters, ``load_dim_reporteur`` has to give them their airports
+    before the warehouse can be opened.
+    """
+    warehouse = load_warehouse(spark, sources, output, [model.FACT_LOGBOOK], strict=strict, read_personnel=False)
+    return warehouse.read(model.FACT_LOGBOOK)

@@ -35,7 +35,7 @@ _DOWNTIME = ("adoss", "adosu")
 _DISRUPTIONS = ("delays", "cancellations", "total_delay_minutes")
 
 # The stored durations in the unit that the KPI formulas take.
-_AS_MICROS = {
+AS_MICROS = {
     "flight_hours": f"flight_hours * {HOUR}BD AS flight_micros",
     "adoss": f"adoss * {DAY}BD AS programmed_micros",
     "adosu": f"adosu * {DAY}BD AS unprogrammed_micros",
@@ -65,7 +65,7 @@ def _per_entity(
     if "aircraft" in levels:
         own = ("'aircraft' AS entity_level", "manufacturer", "aircraft_id AS entity", "1L AS aircraft")
         parts.append(rows.selectExpr(*own, *by, *measures))
-    return stack(parts).selectExpr("*", *(_AS_MICROS[measure] for measure in measures if measure in _AS_MICROS))
+    return stack(parts).selectExpr("*", *(AS_MICROS[measure] for measure in measures if measure in AS_MICROS))
 
 
 def _totals(
@@ -87,7 +87,8 @@ def _manufacturer_years(
     return totals.withColumnRenamed("period", "year").drop("entity_level", "entity")
 
 
-def _logbook_with_reporters(warehouse: Warehouse) -> DataFrame:
+def logbook_with_reporters(warehouse: Warehouse) -> DataFrame:
+    """The logbook fact with each reporter's ``role`` and ``airport_code``."""
     reporters = warehouse.dimension(DIM_REPORTEUR).withColumnRenamed("type", "role")
     return lookup_join(warehouse.read(FACT_LOGBOOK), reporters, ["reporteur_id"])
 
@@ -114,7 +115,7 @@ def reporting(warehouse: Warehouse) -> DataFrame:
 
 def reporting_per_role(warehouse: Warehouse) -> DataFrame:
     """The report rates split by the reporter's role; every role is set against all hours and cycles."""
-    return _yearly_report_rates(warehouse, _logbook_with_reporters(warehouse), ["role"])
+    return _yearly_report_rates(warehouse, logbook_with_reporters(warehouse), ["role"])
 
 
 def _published_usage(totals: DataFrame, period: str) -> DataFrame:
@@ -150,7 +151,7 @@ def reliability(warehouse: Warehouse, levels: Sequence[str] = LEVELS, periods: S
 
 def report_rates(warehouse: Warehouse, levels: Sequence[str] = LEVELS, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Overall, pilot (``p``) and maintenance (``m``) report rates per entity and period with reports and cycles."""
-    reports = _logbook_with_reporters(warehouse).selectExpr(
+    reports = logbook_with_reporters(warehouse).selectExpr(
         "aircraft_id",
         "month_code",
         "logbook_entries AS reports",
@@ -168,7 +169,7 @@ def report_rates(warehouse: Warehouse, levels: Sequence[str] = LEVELS, periods:
 
 def maintenance_report_rates(warehouse: Warehouse, levels: Sequence[str] = LEVELS) -> DataFrame:
     """Maintenance report rates per entity and airport of the reporter, against all that the entity ever flew."""
-    logbook = _logbook_with_reporters(warehouse).where(f"role = '{MECHANIC}'")
+    logbook = logbook_with_reporters(warehouse).where(f"role = '{MECHANIC}'")
     reports = summarize(logbook, ["aircraft_id", "airport_code"], reports="sum(logbook_entries)")
     flying = summarize(warehouse.read(FACT_FLIGHT_MONTHLY), ["aircraft_id"], **sums(*_USAGE))
     totals = _per_entity(warehouse, reports, levels, ["reports"], ["airport_code"]).join(

@@ -1,21 +1,23 @@
 """Loading the warehouse. Every table is derived from the sources alone, so a stopped load is simply run again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
-from fleetledger.operators.integrity import IntegrityError, require_none, with_presence
+from fleetledger.operators.integrity import IntegrityError, missing_references, require_none, with_presence
 from fleetledger.session import run_together
 from fleetledger.sources import Sources
-from fleetledger.storage.workspace import output_folder, scratch_folder
+from fleetledger.storage.workspace import output_folder, scratch_folder, staged
 from fleetledger.warehouse import model
 from fleetledger.warehouse.audit import broken_constraints, conflicting_keys, dangling_references
 from fleetledger.warehouse.model import Table
-from fleetledger.warehouse.staging import Staging
+from fleetledger.warehouse.staging import Staging, no_rows
 from fleetledger.warehouse.store import Warehouse
 
+PERSONNEL, SLOTS = "maintenance_personnel", "maintenance_slots"
+
 # The foreign keys that the sources can leave without a dimension row. The others hold by the way in which the tables
 # are built, and are only validated after the load.
 _MAY_DANGLE = {
@@ -33,48 +35,94 @@ def load_warehouse(
     *,
     rules: CleaningRules = ALL_RULES,
     strict: bool = False,
+    read_personnel: bool = True,
 ) -> Warehouse:
     """Replace ``tables`` and the dimensions that they refer to, with their reject logs, and validate the result.
 
     Incomplete flights, fact rows without their dimension rows and reporters with conflicting classes or airports are
     recorded under ``quarantine``. With ``strict`` they raise ``IntegrityError`` instead, before a table is replaced.
-    A repeated or null registration in the lookup always does.
+    A repeated or null registration in the lookup always does, and so does a monthly total too large for its column.
+
+    Another stored table that loses a dimension row by this load is withdrawn until it is loaded again. Without
+    ``read_personnel`` reporters keep their stored airports; if some are new, their dimension is withdrawn likewise.
     """
     if not rules.require_reporter:
         raise IntegrityError("require_reporter cannot be skipped in a load: the reporter is part of the logbook's key")
     tables = model.with_dimensions(tables)
     warehouse = Warehouse(spark, output_folder(spark, path))
     scope = [*tables, *model.REJECT_LOGS]
-    staging = Staging(spark, sources, scope, rules, folder=f"{warehouse.path}/staging", verify=True)
+    instead = {} if read_personnel else {PERSONNEL: _stored_airports(warehouse)}
+    staging = Staging(spark, sources, scope, rules, folder=f"{warehouse.path}/staging", verify=True, instead=instead)
     if model.DIM_AIRCRAFT in tables:
         require_none(broken_constraints(staging.candidates, [model.DIM_AIRCRAFT]), "the aircraft lookup is unusable")
     if strict:
         _require_flawless(staging, tables)
-    candidates = {table: staging.candidates(table) for table in tables}
+    candidates = {table: _checked_candidates(staging, table) for table in tables}
     logs = _log_writes(staging, warehouse, tables)
-    with warehouse.loading(tables):
+    provisional = [] if read_personnel or _knows_all_reporters(staging) else [model.DIM_REPORTEUR]
+    with warehouse.loading(table for table in tables if table not in provisional):
+        warehouse.withdraw(provisional)
         run_together(spark, [partial(_replace_tables, warehouse, candidates), *logs])
         facts = [table for table in tables if table in model.FACTS]
         orphans = [partial(_quarantine_orphans, warehouse, fact, candidates[fact]) for fact in facts]
         run_together(spark, [*orphans, *(partial(_validate, warehouse, table) for table in tables)])
+        warehouse.withdraw(_left_dangling(warehouse, tables))
     return warehouse
 
 
-def scratch_warehouse(spark: SparkSession, sources: Sources, *tables: Table) -> Warehouse:
-    """Store just these tables and their dimensions in a new folder, without logs or audits, for a one-off question."""
-    staging = Staging(spark, sources, tables)
+def warehouse_to_ask(
+    spark: SparkSession, sources: Sources, path: str | None, *tables: Table, without: Collection[str] = ()
+) -> Warehouse:
+    """The warehouse at ``path``, or else just these tables and their dimensions, stored anew without logs or audits.
+
+    Those are built ``without`` the named sources, as if they were empty; that is for questions that they cannot affect.
+    """
+    if path:
+        return Warehouse.open(spark, path)
+    staging = Staging(spark, sources, tables, instead={name: no_rows(spark, name) for name in without})
     warehouse = Warehouse(spark, scratch_folder(spark))
     _replace_tables(warehouse, {table: staging.candidates(table) for table in model.with_dimensions(tables)})
     return warehouse
 
 
+def _stored_airports(warehouse: Warehouse) -> DataFrame:
+    """The reporters of a sound stored dimension in the form of the personnel file."""
+    if not warehouse.serves(model.DIM_REPORTEUR):
+        return no_rows(warehouse.spark, PERSONNEL)
+    reporters = warehouse.read(model.DIM_REPORTEUR)
+    return staged(reporters.selectExpr("reporteur_id AS reporteurid", "airport_code AS airport"))
+
+
+def _knows_all_reporters(staging: Staging) -> bool:
+    known = staging.source(PERSONNEL).selectExpr("reporteurid AS reporteur_id")
+    return missing_references(staging.report_counts, "reporteur_id", known).isEmpty()
+
+
+def _checked_candidates(staging: Staging, table: Table) -> DataFrame:
+    """Only the monthly fact can outgrow its columns, as overlapping slots all count. No value is ever clamped."""
+    rows = staging.candidates(table)
+    if table is model.FACT_FLIGHT_MONTHLY:
+        rows = staging.stage(table.name, rows)
+        if not (oversized := table.oversized(rows)).isEmpty():
+            for column, dimension in table.foreign_keys.items():
+                oversized = oversized.join(staging.candidates(dimension), column, "left_semi")
+            require_none(oversized, f"totals are too large for {table.name}")
+    return rows
+
+
+def _left_dangling(warehouse: Warehouse, loaded: Sequence[Table]) -> list[Table]:
+    others = [table for table in warehouse.stored() if table not in loaded and set(table.references) & set(loaded)]
+    return [table for table in others if not dangling_references(warehouse.read, [table]).isEmpty()]
+
+
 def _uses_flights(tables: Sequence[Table]) -> bool:
     return any(table is not model.DIM_AIRCRAFT for table in tables)
 
 
 def _require_flawless(staging: Staging, tables: Sequence[Table]) -> None:
     if _uses_flights(tables):
-        incomplete = staging.incomplete_flights.select("legid", "aircraftregistration")
+        incomplete = staging.incomplete_flights
+        incomplete = incomplete.select(incomplete.colRegex("`legid|aircraftregistration|scheduleddeparture`"))
         require_none(incomplete, "uncancelled flights lack an actual time")
     require_none(conflicting_keys(staging, tables), "the sources repeat keys")
     if any(table.references for table in tables):

@@ -28,6 +28,11 @@ class Table:
         """Just the table's columns, in its order and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
+    def oversized(self, rows: DataFrame) -> DataFrame:
+        """The rows with a value that its column's type cannot hold."""
+        unfit = (f"{name} IS NOT NULL AND try_cast({name} AS {kind}) IS NULL" for name, kind in self.columns.items())
+        return rows.where(" OR ".join(unfit))
+
 
 DIM_AIRCRAFT = Table(
     "dim_aircraft", {"aircraft_id": "string", "model": "string", "manufacturer": "string"}, key=("aircraft_id",)

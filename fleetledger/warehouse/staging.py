@@ -1,6 +1,6 @@
 """The staging area between the sources and the warehouse."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.cleaning.slots import slot_months
 from fleetledger.functions.clock import month_start
 from fleetledger.sources import Sources, is_live, read_source
+from fleetledger.sources.schemas import SOURCE_COLUMNS, ddl
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import output_folder
 from fleetledger.warehouse import builders, model
@@ -22,12 +23,19 @@ from fleetledger.warehouse.model import Table
 _UNUSED = ("flightid", "departureairport", "arrivalairport", "passengers", "subsystem", "remarks", "recordedat")
 
 
+def no_rows(spark: SparkSession, source: str) -> DataFrame:
+    """An empty stand-in for a source, which the optimizer drops from every plan together with its joins."""
+    return spark.createDataFrame([], ddl(SOURCE_COLUMNS[source])).limit(0)
+
+
 class Staging:
     """Cleans each source once, when first needed, and offers the candidate rows of the given ``tables``.
 
     Flights are sorted a single time. That pass leaves their exact totals per aircraft and month in ``folder``, split
     by day and with a row for each overlapped flight if the tables call for that. Both flight facts, the calendar and
     the reject log come from it.
+
+    ``instead`` gives rows to use in place of sources that are not to be read.
     """
 
     def __init__(
@@ -39,18 +47,19 @@ class Staging:
         *,
         folder: str | None = None,
         verify: bool = False,
+        instead: Mapping[str, DataFrame] | None = None,
     ):
         self.spark, self.rules = spark, rules
         self._sources, self._folder, self._verify = sources, output_folder(spark, folder), verify
         self._by_day = model.DIM_DATE in model.with_dimensions(tables)
         self._with_rejects = model.REJECTS_OVERLAP in tables
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(instead or {})
 
     def source(self, name: str) -> DataFrame:
         """A source table. One in a database is copied first, so that it is queried once and all steps see the same."""
         if name not in self._opened:
             rows = read_source(self.spark, self._sources, name, verify=self._verify)
-            self._opened[name] = self._stage(name, rows.drop(*_UNUSED)) if is_live(self._sources, name) else rows
+            self._opened[name] = self.stage(name, rows.drop(*_UNUSED)) if is_live(self._sources, name) else rows
         return self._opened[name]
 
     def candidates(self, table: Table) -> DataFrame:
@@ -63,7 +72,7 @@ class Staging:
             model.FACT_FLIGHT_DAILY: lambda: builders.daily_fact(self._flight_totals),
             model.FACT_FLIGHT_MONTHLY: lambda: builders.monthly_fact(self.aircraft_months),
             model.FACT_LOGBOOK: lambda: builders.logbook_fact(self.report_counts),
-            model.REJECTS_OVERLAP: lambda: self._tally.where("overlapped").select("aircraft_id", "reject.*"),
+            model.REJECTS_OVERLAP: lambda: self._overlap_rejects,
             model.REJECTS_AIRCRAFT: lambda: unknown_aircraft_reports(self.source("postflight_reports"), self.fleet),
         }
         return build[table]().selectExpr(*table.columns)
@@ -81,11 +90,14 @@ class Staging:
         """Exact totals of the clean flights and the slots per aircraft, listed or not, and month."""
         return builders.aircraft_months(self._flight_totals, slot_months(self.source("maintenance_slots")))
 
+    @cached_property
+    def flight_span(self) -> FlightSpan:
+        return FlightSpan(*self._flight_totals.selectExpr("min(first_day)", "max(last_day)").first())
+
     @cached_property
     def report_counts(self) -> DataFrame:
-        span = FlightSpan(*self._flight_totals.selectExpr("min(first_day)", "max(last_day)").first())
-        counts = kept_report_counts(self.source("postflight_reports"), self.fleet, span, self.rules)
-        return self._stage("report_counts", counts)
+        counts = kept_report_counts(self.source("postflight_reports"), self.fleet, self.flight_span, self.rules)
+        return self.stage("report_counts", counts)
 
     @cached_property
     def reporters(self) -> DataFrame:
@@ -95,6 +107,12 @@ class Staging:
     def _flight_totals(self) -> DataFrame:
         return self._tally.where("NOT overlapped")
 
+    @cached_property
+    def _overlap_rejects(self) -> DataFrame:
+        """Rejects without a ``legid`` can be equal, and the tally then holds them as one row with their number."""
+        each = self._tally.where("overlapped").selectExpr("*", "explode(sequence(1, flight_cycles))")
+        return each.select("aircraft_id", "reject.*")
+
     @cached_property
     def _tally(self) -> DataFrame:
         flights = screened_flights(self.source("flights"), self.rules).where("cancelled OR completed")
@@ -106,7 +124,10 @@ class Staging:
             grain.append(F.expr(f"IF(overlapped, {reject}, NULL) AS reject"))
         else:
             flights = flights.where("NOT overlapped")
-        return self._stage("flight_totals", builders.flight_totals(flights, grain, self.rules))
+        # A shared registration can have more rejects than there are totals, so they get a folder of their own.
+        folders = ["overlapped"] if self._with_rejects else []
+        return self.stage("flight_totals", builders.flight_totals(flights, grain, self.rules), folders)
 
-    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
-        return replace_table(rows, f"{self._folder}/{name}")
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store rows that several steps need."""
+        return replace_table(rows, f"{self._folder}/{name}", partition_by)

@@ -26,7 +26,7 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, years: Sequence[int] = ()) -> "Warehouse":
-        """Open an existing warehouse for queries, refusing one whose tables may stem from different loads."""
+        """Open an existing warehouse for queries, refusing one with a table that has to be loaded again."""
         warehouse = cls(spark, path, years)
         unfinished = warehouse._unfinished()
         if unfinished is None:
@@ -38,10 +38,14 @@ class Warehouse:
     @contextmanager
     def loading(self, tables: Iterable[Table]) -> Iterator[None]:
         """Keep ``open`` from accepting the warehouse until the enclosed writes of these tables have all succeeded."""
-        names, left_over = {table.name for table in tables}, self._unfinished() or set()
-        self._note_unfinished(left_over | names)
+        tables = list(tables)
+        self.withdraw(tables)
         yield
-        self._note_unfinished(left_over - names)
+        self._note_unfinished(self._unfinished() - {table.name for table in tables})
+
+    def withdraw(self, tables: Iterable[Table]) -> None:
+        """Keep ``open`` from accepting the warehouse until these tables have been loaded again."""
+        self._note_unfinished((self._unfinished() or set()) | {table.name for table in tables})
 
     def _unfinished(self) -> set[str] | None:
         note = files.read_note(self.spark, f"{self.path}/_load_state.json")
@@ -58,6 +62,10 @@ class Warehouse:
         folders = files.finished_folders(self.spark, self.path)
         return [table for table in tables if table.name in folders]
 
+    def serves(self, table: Table) -> bool:
+        """Whether the table is stored and does not have to be loaded again."""
+        return bool(self.stored([table])) and table.name not in (self._unfinished() or ())
+
     def read(self, table: Table) -> DataFrame:
         if table not in self._opened:
             columns = {**table.columns, "year": "int"} if table.year else table.columns

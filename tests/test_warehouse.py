@@ -1,11 +1,14 @@
 """Loading a warehouse small enough to write every table out by hand."""
 
 import dataclasses
+import shutil
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from fleetledger.catalog import all_jobs
 from fleetledger.cleaning.rules import NO_RULES, CleaningRules
 from fleetledger.cli import main
 from fleetledger.operators.integrity import IntegrityError
@@ -224,3 +227,33 @@ def test_comparing_times_six_queries_and_leaves_the_warehouse_alone(spark, wareh
     timings = spark.read.parquet(f"{output}/timings").where("seconds > 0")
     assert timings.select("query_name", "side").distinct().count() == 6
     assert sorted(Path(warehouse.path).rglob("*")) == files
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("load_")])
+def test_loading_one_table_from_changed_sources_never_leaves_a_broken_warehouse_open(spark, warehouse, output, name):
+    shutil.copytree(warehouse.path, output)
+    moved_on = {
+        **SOUND,
+        "aircraft_lookup": [listed("A")],
+        "flights": [flight(1, at(days=200), at(1, days=200))],
+        "postflight_reports": [report(day(200), 5, "PIREP")],
+    }
+    all_jobs()[name](spark, sources(spark, **moved_on), output)
+    with pytest.raises(WarehouseNotReady):
+        Warehouse.open(spark, output)
+
+
+def test_loading_the_logbook_alone_keeps_the_stored_airports_and_the_warehouse_open(spark, warehouse, output):
+    shutil.copytree(warehouse.path, output)
+    tables = {name: rows for name, rows in with_flaws(*FLAWS).items() if name != "maintenance_personnel"}
+    all_jobs()["load_fact_logbook"](spark, sources(spark, **tables), output)
+    reopened = Warehouse.open(spark, output)
+    assert_same_rows(reopened.read(model.DIM_REPORTEUR), LOADED[model.DIM_REPORTEUR])
+    assert broken_constraints(reopened.read).isEmpty()
+
+
+def test_a_total_too_large_for_its_column_is_named_before_any_table_is_replaced(spark, output):
+    endless = {**SOUND, "maintenance_slots": [slot(at(), datetime(9999, 12, 31), True)] * 40}
+    with pytest.raises(IntegrityError, match="(?s)too large.*'2024-03', aircraft_id='A'"):
+        load_warehouse(spark, sources(spark, **endless), output)
+    assert {path.name for path in Path(output).glob("*")} == {"staging"}
