@@ -1,18 +1,19 @@
 """Applying the flight system's change log, and restating the measures that it affects."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet, read_fleet
-from fleetledger.cleaning.flights import aircraft_timelines, clean_flights
-from fleetledger.functions.clock import HOUR, month_code, month_start
+from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
+from fleetledger.cleaning.flights import clean_flights, repaired_flights
+from fleetledger.functions.clock import HOUR, month_code
 from fleetledger.functions.rounding import to_hundredths
 from fleetledger.operators.frames import stack, summarize
-from fleetledger.operators.timeline import Timelines
+from fleetledger.operators.skew import lookup_join
 from fleetledger.sources import Sources, read_source
 from fleetledger.sources.schemas import SOURCE_COLUMNS, ddl
-from fleetledger.storage.tables import BatchLog, KeyedTable, replace_table
+from fleetledger.storage.tables import KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder, staged
 from fleetledger.warehouse.builders import flight_totals
 from fleetledger.warehouse.model import FACT_FLIGHT_MONTHLY
@@ -36,6 +37,7 @@ _MONTH_KEY = list(FACT_FLIGHT_MONTHLY.key)
 # The monthly fact's measures that corrections can change, with their short names in the report.
 _MEASURES = {"flight_hours": "hours", "flight_cycles": "cycles", "cancellations": "cancellations"}
 _MONTH_COLUMNS = {column: FACT_FLIGHT_MONTHLY.columns[column] for column in (*_MONTH_KEY, *_MEASURES)}
+_OUTLINE_COLUMNS = {"checksum": "bigint", "since": "timestamp_ntz", "until": "timestamp_ntz"}
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -70,15 +72,43 @@ def stored_measures(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/monthly_measures", ddl(_MONTH_COLUMNS), _MONTH_KEY)
 
 
-def _monthly_measures(flights: DataFrame, fleet: DataFrame, timelines: Timelines) -> DataFrame:
-    totals = flight_totals(clean_flights(flights, timelines=timelines), [month_start("date_code").alias("month")])
-    return (
-        totals.join(fleet, "aircraft_id", "left_semi")
-        .withColumns({"month_code": month_code("month"), "flight_hours": to_hundredths("flight_micros", HOUR)})
-        .selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in _MONTH_COLUMNS.items()))
+def _in_months(flights: DataFrame) -> DataFrame:
+    return by_aircraft_id(flights).withColumn("month_code", month_code("scheduleddeparture"))
+
+
+def _outlines(flights: DataFrame) -> DataFrame:
+    """Per aircraft-month a checksum of its flights and the time that the completed ones span. Needs no sort."""
+    return summarize(
+        repaired_flights(flights),
+        _MONTH_KEY,
+        checksum="bit_xor(xxhash64(legid, cancelled, departure, arrival))",
+        since="min(IF(completed, departure, NULL))",
+        until="max(IF(completed, arrival, NULL))",
     )
 
 
+def _with_neighbours(some: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The outlines of these months and of those that touch them in time. The calendar bounds an aircraft's months."""
+    near = F.expr("""own.aircraft_id = other.aircraft_id
+        AND (own.month_code = other.month_code OR own.since <= other.until AND other.since <= own.until)""")
+    return staged(outlines.alias("own").join(some.alias("other"), near, "left_semi"))
+
+
+def _measured(months: DataFrame, flights: DataFrame) -> DataFrame:
+    """Add the measures to the months, given their flights and all that touch those."""
+    totals = flight_totals(clean_flights(flights), ["month_code"])
+    totals = totals.withColumn("flight_hours", to_hundredths("flight_micros", HOUR))
+    typed = totals.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in _MONTH_COLUMNS.items()))
+    return months.join(typed, _MONTH_KEY, "left").fillna(0, list(_MEASURES))
+
+
+def _remeasured(changed: DataFrame, outlines: DataFrame, flights_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The measures of the months that changes can affect: by the overlap rule, those whose flights touch them."""
+    affected = _with_neighbours(changed, outlines)
+    needed = _with_neighbours(affected, outlines).select(*_MONTH_KEY)
+    return _measured(affected, staged(flights_in(needed)))
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each measure as ``old_`` and ``new_`` for the aircraft-months in which any differs; an absent row counts as 0."""
     both = old.alias("old").join(new.alias("new"), _MONTH_KEY, "full")
@@ -90,29 +120,38 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def restate_monthly_fact(spark: SparkSession, sources: Sources, output: str | None = None) -> DataFrame:
     """Restate the stored monthly measures after corrections, and list each aircraft-month that they have changed.
 
-    The flights are taken as closed: the first run stores their original measures, and only the change log may grow.
-    A correction can drop or restore a neighbouring flight by the overlap rule, but only on the same aircraft, so just
-    the aircraft that some correction names, or takes a flight from, are computed again.
+    Both the flights and the change log may grow between runs; old and new always rest on the flights as they are now.
+    After the first run, only months whose flights have changed or are corrected, and their neighbours, are sorted.
     """
     folder, fleet = output_folder(spark, output), read_fleet(spark, sources)
-    flights = by_aircraft_id(read_source(spark, sources, "flights"))
-    corrections = read_source(spark, sources, "flight_corrections")
-    timelines = aircraft_timelines(flights, corrections)
+    flights = _in_months(read_source(spark, sources, "flights").select("legid", *_VALUES).drop("delaycode"))
+    winners = staged(winning_corrections(read_source(spark, sources, "flight_corrections")))
+    replacements = _in_months(winners.where("NOT deleted")).select(*flights.columns)
+
+    def originals_in(months: DataFrame) -> DataFrame:
+        return lookup_join(flights, months, _MONTH_KEY, "left_semi")
+
+    def corrected_in(months: DataFrame) -> DataFrame:
+        return originals_in(months).join(winners, "legid", "left_anti").unionByName(replacements)
 
-    original = BatchLog(spark, f"{folder}/original_monthly_measures", ddl(_MONTH_COLUMNS))
+    outlines = staged(_outlines(flights))
+    original = KeyedTable(spark, f"{folder}/original_measures", ddl(_MONTH_COLUMNS | _OUTLINE_COLUMNS), _MONTH_KEY)
     if not original.batches():
-        original.append(0, _monthly_measures(flights, fleet, timelines))
-    stored = stored_measures(spark, folder)
-    if not stored.batches():
-        stored.merge(0, original.read())
-
-    winners = staged(by_aircraft_id(winning_corrections(corrections)))
-    named = stack([flights.join(winners, "legid", "left_semi"), by_aircraft_id(corrections)])
-    of_affected = partial(join_fleet, fleet=staged(named.select("aircraft_id").distinct()), how="left_semi")
-    corrected = stack([of_affected(flights).join(winners, "legid", "left_anti"), winners.where("NOT deleted")])
-    restated = staged(_monthly_measures(corrected, fleet, timelines))
-
-    changes = _differences(of_affected(stored.read()), restated)
+        original.merge(0, _measured(outlines, flights))
+    else:
+        known, same = original.read().select(*outlines.columns), [*_MONTH_KEY, "checksum"]
+        changed = staged(outlines.join(known, same, "left_anti").union(known.join(outlines, same, "left_anti")))
+        if not changed.isEmpty():
+            emptied = changed.join(outlines, _MONTH_KEY, "left_anti")
+            updates = stack([_remeasured(changed, outlines, originals_in), emptied])
+            original.merge(original.next_batch(), updates, delete_if="flight_cycles IS NULL")
+
+    corrected = staged(_outlines(flights.join(winners, "legid", "left_semi").unionByName(replacements)))
+    widened = summarize(outlines.union(corrected), _MONTH_KEY, since="min(since)", until="max(until)")
+    restated = staged(_remeasured(corrected, widened, corrected_in).join(fleet, "aircraft_id", "left_semi"))
+
+    old, stored = original.read().join(fleet, "aircraft_id", "left_semi"), stored_measures(spark, folder)
+    changes = _differences(stored.read(), stack([old.join(restated, _MONTH_KEY, "left_anti"), restated]))
     changes = changes.withColumnsRenamed({f"new_{name}": column for column, name in _MEASURES.items()})
     stored.merge(stored.next_batch(), changes, delete_if="flight_cycles = 0 AND cancellations = 0")
-    return _differences(of_affected(original.read()), restated)
+    return _differences(old.join(restated, _MONTH_KEY, "left_semi"), restated)

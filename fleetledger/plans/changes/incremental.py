@@ -1,99 +1,85 @@
-"""Keeping the daily fact current batch by batch."""
+"""Keeping the facts current batch by batch.
+
+A batch adds its own flights and takes away those, new or old, that it reveals as overlapped. Totals are kept exact and
+rounded only for publication, so applying those differences equals a full rebuild.
+"""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import read_fleet
-from fleetledger.cleaning.flights import repaired_flights
+from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
+from fleetledger.cleaning.flights import repaired_flights, with_measures
 from fleetledger.cleaning.overlap_ledger import overlap_ledger
-from fleetledger.functions.clock import HOUR, exact_total, micros_between
+from fleetledger.cleaning.slots import slot_months
+from fleetledger.functions.clock import HOUR, exact_total, month_code, month_start
 from fleetledger.functions.rounding import to_hundredths
-from fleetledger.operators.frames import stack, summarize
+from fleetledger.operators.frames import stack, summarize, sums
+from fleetledger.operators.history import Ledger
 from fleetledger.sources import Sources, read_source
-from fleetledger.sources.schemas import ddl
-from fleetledger.storage.files import read_note, write_note
-from fleetledger.storage.tables import KeyedTable
+from fleetledger.storage.intake import Step, TrackedTable, take_in
+from fleetledger.storage.tables import BatchLog, replace_table
 from fleetledger.storage.workspace import output_folder
-from fleetledger.warehouse.model import FACT_FLIGHT_DAILY
+from fleetledger.warehouse.builders import FLIGHT_TOTALS, SLOT_TOTALS, monthly_fact
+from fleetledger.warehouse.model import FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
 
 BATCH_CUTOFFS = (date(2024, 1, 1), date(2024, 7, 1))
 
-_KEY = list(FACT_FLIGHT_DAILY.key)
-_PUBLISHED = {**FACT_FLIGHT_DAILY.columns, "changed_in_batch": "int"}
-_STORED = {**_PUBLISHED, "flight_micros": "bigint", "clean_flights": "bigint"}
+_SCHEDULED = ("aircraftregistration", "recordedat", "scheduleddeparture", "scheduledarrival")
+_TAKEN_COLUMNS = {
+    "flights": (*_SCHEDULED, "legid", "actualdeparture", "actualarrival", "cancelled"),
+    "maintenance_slots": (*_SCHEDULED, "programmed"),
+    "postflight_reports": ("aircraftregistration", "recordedat", "reporteurid", "reporteurclass", "reportingdate"),
+}
+
+_MOVEMENTS = """aircraft_id string, month date, flight_micros decimal(30,0), flight_cycles bigint, cancellations bigint,
+                delays bigint, delay_micros decimal(30,0), slots bigint, programmed_micros decimal(30,0),
+                unprogrammed_micros decimal(30,0), reporteur_id bigint, reportingdate date, reports bigint"""
 
 
-def _differences(entered: DataFrame, removed: DataFrame) -> DataFrame:
-    """By how much the entered and the removed flights move the totals of each aircraft and day, where they do."""
-    taken_away = removed.selectExpr("*", "-1 AS sign", "true AS completed")
-    signed = stack([entered.selectExpr("*", "1 AS sign"), taken_away])
+def _flight_movements(ledger: Ledger, number: int, flights: DataFrame) -> DataFrame:
+    """By how much raw flights, and the overlaps that they reveal, move the totals of each aircraft and day."""
+    entered = repaired_flights(flights).where("cancelled OR completed")
+    removed = ledger.record(number, entered.where("completed")).selectExpr("*", "-1 AS sign", "true AS completed")
     return summarize(
-        signed.withColumn("micros", micros_between("departure", "arrival")),
-        _KEY,
-        more_micros=exact_total("IF(completed, sign * micros, 0)"),
-        more_cycles="sum(IF(completed, sign, 0))",
-        more_flights="sum(sign)",
-    ).where("more_micros != 0 OR more_cycles != 0 OR more_flights != 0")
+        with_measures(stack([entered.selectExpr("*", "1 AS sign"), removed])),
+        FACT_FLIGHT_DAILY.key,
+        flight_micros=exact_total("sign * flight_micros"),
+        flight_cycles="sum(IF(completed, sign, 0))",
+        cancellations="count_if(cancelled)",
+        delays="sum(IF(delayed, sign, 0))",
+        delay_micros=exact_total("IF(delayed, sign * late_micros, 0)"),
+    ).where(" OR ".join(f"{total} != 0" for total in FLIGHT_TOTALS))
 
 
 class IncrementalDailyFact:
-    """A daily fact that takes new flights in numbered batches, never recomputing the days that they leave alone.
-
-    A batch adds its own flights and takes away those, new or old, that it reveals as overlapped. Each day keeps its
-    exact totals beside the rounded ones, so applying that difference equals a full rebuild.
-    """
+    """A daily fact that takes new flights in numbered steps, never recomputing the days that they leave alone."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = overlap_ledger(spark, f"{path}/daily_fact_overlaps")
-        self._days = KeyedTable(spark, f"{path}/daily_fact", ddl(_STORED), _KEY, sort_by="date_code")
+        self._path = f"{path}/daily_fact"
+        self._ledger = overlap_ledger(spark, f"{self._path}_overlaps", scheduledarrival="timestamp_ntz")
+        fact, exact = FACT_FLIGHT_DAILY, {"flight_micros": "bigint", "cancellations": "bigint"}
+        self._days = TrackedTable(spark, self._path, fact.columns, fact.key, "date_code", **exact)
 
     def loaded_batches(self) -> list[int]:
-        return self._days.batches()
+        return self._days.stored.batches()
 
-    def load(self, batch: int, flights: DataFrame) -> None:
-        """Merge raw flights that no earlier batch held. A batch that is already loaded is skipped."""
-        if not self._days.awaits(batch):
+    def load(self, step: Step) -> None:
+        """Merge raw flights that no earlier step held. A step that is already loaded is skipped."""
+        if not self._days.stored.awaits(step.number):
             return
-        entered = repaired_flights(flights).where("cancelled OR completed")
-        differences = _differences(entered, removed=self._ledger.record(batch, entered.where("completed")))
-        recent = self._days.read().where(F.col("date_code") >= differences.agg(F.min("date_code")).scalar())
-        before = recent.selectExpr(*_KEY, "struct(*) AS old")
-        days = differences.join(before, _KEY, "left").selectExpr(
-            *_KEY,
-            "old",
-            "CAST(coalesce(old.flight_micros, 0) + more_micros AS BIGINT) AS flight_micros",
-            "coalesce(old.flight_cycles, 0) + more_cycles AS flight_cycles",
-            "coalesce(old.clean_flights, 0) + more_flights AS clean_flights",
-        )
-        unchanged = "flight_hours = old.flight_hours AND flight_cycles = old.flight_cycles"
-        days = days.withColumn("flight_hours", to_hundredths("flight_micros", HOUR)).selectExpr(
-            "*", f"IF({unchanged}, old.changed_in_batch, {batch}) AS changed_in_batch"
-        )
-        self._days.merge(batch, days, delete_if="clean_flights = 0")
+        moved = replace_table(_flight_movements(self._ledger, step.number, step.rows), f"{self._path}/incoming")
+        totals = ("flight_micros", "flight_cycles", "cancellations")
+        days = self._days.with_stored(moved)
+        days = days.withColumns({total: F.expr(f"bigint(coalesce(old.{total}, 0) + {total})") for total in totals})
+        days = days.withColumn("flight_hours", to_hundredths("flight_micros", HOUR))
+        self._days.merge(step, days, visible="flight_cycles + cancellations > 0")
 
     def read(self, fleet: DataFrame) -> DataFrame:
         """The fact for the listed aircraft. Others are kept out of sight, so one listed later has its whole history."""
-        return self._days.read().join(fleet, "aircraft_id", "left_semi").select(*_PUBLISHED)
-
-
-def _batch_ends(flights: DataFrame, folder: str, cutoffs: Sequence[date]) -> list[datetime]:
-    """The entry time before which each batch ends: those recorded earlier, and new ones for what has come since.
-
-    An end is recorded before its batch is loaded, so a batch that is resumed has the same rows as when it stopped.
-    """
-    spark, ends = flights.sparkSession, []
-    while recorded := read_note(spark, f"{folder}/{len(ends) + 1}"):
-        ends.append(datetime.fromisoformat(recorded))
-    if latest := flights.selectExpr("max(recordedat)").first()[0]:
-        passed = sorted(datetime.combine(cutoff, time()) for cutoff in cutoffs if cutoff <= latest.date())
-        for end in [*passed, latest + timedelta(microseconds=1)]:
-            if not ends or end > ends[-1]:
-                ends.append(end)
-                write_note(spark, f"{folder}/{len(ends)}", end.isoformat())
-    return ends
+        return self._days.read().join(fleet, "aircraft_id", "left_semi")
 
 
 def incremental_daily_fact_refresh(
@@ -101,13 +87,100 @@ def incremental_daily_fact_refresh(
 ) -> DataFrame:
     """Bring the daily fact in ``output`` up to date with the flights entered since the last run.
 
-    The source must receive its rows in the order of ``recordedat``. A new batch begins with each run and at each of
-    the ``cutoffs``; ``changed_in_batch`` tells when a row last appeared or changed.
+    The ``cutoffs`` divide the entry times into batches, however many runs load them; ``changed_in_batch`` tells after
+    which of them a row last appeared or changed.
     """
-    folder, flights = output_folder(spark, output), read_source(spark, sources, "flights")
+    folder = output_folder(spark, output)
     fact = IncrementalDailyFact(spark, folder)
-    bounds = [datetime.min, *_batch_ends(flights, f"{folder}/daily_fact_batch_ends", cutoffs)]
-    for batch in range(max(fact.loaded_batches(), default=0) + 1, len(bounds)):
-        entered = f"recordedat >= TIMESTAMP_NTZ '{bounds[batch - 1]}' AND recordedat < TIMESTAMP_NTZ '{bounds[batch]}'"
-        fact.load(batch, flights.where(entered))
+    flights = read_source(spark, sources, "flights").select(*_TAKEN_COLUMNS["flights"])
+    for step in take_in(flights, f"{folder}/daily_fact_intake", cutoffs):
+        fact.load(step)
     return fact.read(read_fleet(spark, sources))
+
+
+class IncrementalMonthlyFacts:
+    """The monthly and the logbook fact, taking new flights, slots and reports in numbered steps.
+
+    Every step logs how it moves each aircraft-month, whether or not that counts yet. The facts are then restated for
+    those aircraft-months, and for the months that have gained or lost their flights, their first day or their last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fleet: DataFrame):
+        self._path, self._fleet = f"{path}/monthly_facts", fleet
+        self._ledger = overlap_ledger(spark, f"{self._path}/overlaps", scheduledarrival="timestamp_ntz")
+        self._movements = BatchLog(spark, f"{self._path}/movements", _MOVEMENTS, sort_by="month")
+        self._calendar = BatchLog(spark, f"{self._path}/calendar", "date_code date, flights bigint")
+        self._facts = {
+            fact: TrackedTable(spark, f"{self._path}/{fact.name}", fact.columns, fact.key, "month_code")
+            for fact in (FACT_FLIGHT_MONTHLY, FACT_LOGBOOK)
+        }
+
+    def load(self, step: Step) -> None:
+        """Merge raw rows, each with the name of its ``source``. A step that is already loaded is skipped."""
+        if not self._facts[FACT_LOGBOOK].stored.awaits(step.number):
+            return
+        moved = self._log_movements(step).select("aircraft_id", "month").distinct()
+        before, days = self._flight_days(step.number), self._flight_days(step.number + 1)
+        months = {day.replace(day=1) for day in days}
+        ends = {*before[:1], *before[-1:]} ^ {*days[:1], *days[-1:]}
+        shifted = months ^ {day.replace(day=1) for day in before}
+        if ends:
+            shifted |= {day.replace(day=1) for day in before[:1] + before[-1:] + days[:1] + days[-1:]}
+
+        month, log = F.col("month"), self._movements.read()
+        others = {row.month for row in moved.select("month").distinct().collect()} - shifted
+        touched = log.where(month.isin(others)).join(moved, moved.columns, "left_semi")
+        counts = F.col("reportingdate").between(days[0], days[-1]) if days else F.lit(False)
+        totals = summarize(
+            stack([log.where(month.isin(shifted)), touched]),
+            ["aircraft_id", "month", "reporteur_id"],
+            logbook_entries=F.sum(F.when(counts, F.col("reports")).otherwise(0)),
+            **sums(*FLIGHT_TOTALS, *SLOT_TOTALS, "slots"),
+        ).withColumns({"month_code": month_code("month"), "has_flights": month.isin(months)})
+        totals = replace_table(totals.join(self._fleet, "aircraft_id", "left_semi"), f"{self._path}/restated")
+
+        monthly, logbook = self._facts.values()
+        rows = monthly.with_stored(monthly_fact(totals.where("reporteur_id IS NULL")))
+        monthly.merge(step, rows, visible="has_flights AND flight_cycles + cancellations + slots > 0")
+        rows = logbook.with_stored(totals.where("reporteur_id IS NOT NULL"))
+        logbook.merge(step, rows, visible="has_flights AND logbook_entries > 0")
+
+    def read(self) -> DataFrame:
+        """The rows of both facts with their ``table_name``."""
+        both = stack(table.read().withColumn("table_name", F.lit(fact.name)) for fact, table in self._facts.items())
+        measures = [column for fact in self._facts for column in fact.columns if column not in FACT_LOGBOOK.key]
+        return both.select("table_name", *FACT_LOGBOOK.key, *measures, "changed_in_batch")
+
+    def _log_movements(self, step: Step) -> DataFrame:
+        flights, slots, reports = (step.rows.where(F.col("source") == name) for name in _TAKEN_COLUMNS)
+        days = replace_table(_flight_movements(self._ledger, step.number, flights), f"{self._path}/incoming")
+        self._calendar.append(step.number, summarize(days, ["date_code"], flights="sum(flight_cycles + cancellations)"))
+        flying = summarize(days, ["aircraft_id", month_start("date_code").alias("month")], **sums(*FLIGHT_TOTALS))
+        usable = by_aircraft_id(reports).dropna(subset=["reporteurid", "reporteurclass", "reportingdate"])
+        usable = usable.withColumns({"month": month_start("reportingdate"), "reporteur_id": F.col("reporteurid")})
+        filed = summarize(usable, ["aircraft_id", "month", "reporteur_id", "reportingdate"], reports="count(*)")
+        return self._movements.append(step.number, stack([flying, slot_months(slots), filed]))
+
+    def _flight_days(self, before_step: int) -> list[date]:
+        moved = self._calendar.read_batches(self._calendar.batches(before=before_step))
+        days = summarize(moved, ["date_code"], flights="sum(flights)").where("flights > 0")
+        return sorted(day.date_code for day in days.collect())
+
+
+def incremental_monthly_fact_refresh(
+    spark: SparkSession, sources: Sources, output: str | None = None, *, cutoffs: Sequence[date] = BATCH_CUTOFFS
+) -> DataFrame:
+    """Bring the monthly and logbook facts in ``output`` up to date with the rows entered since the last run.
+
+    Earlier slots and reports enter or leave the facts as the months and the span of the clean flights change. Batches
+    are those of the daily fact. The aircraft lookup must stay the same from run to run.
+    """
+    folder = output_folder(spark, output)
+    facts = IncrementalMonthlyFacts(spark, folder, read_fleet(spark, sources))
+    entered = stack(
+        read_source(spark, sources, name).select(F.lit(name).alias("source"), *columns)
+        for name, columns in _TAKEN_COLUMNS.items()
+    )
+    for step in take_in(entered, f"{folder}/monthly_facts/intake", cutoffs):
+        facts.load(step)
+    return facts.read()

@@ -11,12 +11,19 @@ import pytest
 from fleetledger.operators.integrity import IntegrityError
 from fleetledger.plans.changes.corrections import merge_flight_corrections, restate_monthly_fact, stored_measures
 from fleetledger.plans.changes.deliveries import upsert_aircraft_deliveries
-from fleetledger.plans.changes.incremental import IncrementalDailyFact, incremental_daily_fact_refresh
+from fleetledger.plans.changes.incremental import (
+    IncrementalDailyFact,
+    incremental_daily_fact_refresh,
+    incremental_monthly_fact_refresh,
+)
+from fleetledger.plans.changes.recovery import recover_rejected_reports
 from fleetledger.plans.loading.lookup_files import ingest_personnel_csv
 from fleetledger.plans.operations.utilization import year_over_year_usage
 from fleetledger.storage.tables import KeyedTable
-from tests.building import at, day, flight, lines, listed, sources
-from tests.checking import assert_same_rows, rows_of
+from fleetledger.warehouse.model import FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
+from fleetledger.warehouse.store import Warehouse
+from tests.building import at, day, flight, lines, listed, report, slot, sources
+from tests.checking import assert_matches_statement, assert_same_rows, rows_of
 
 
 def correction(changeid: int, hour: int, values: dict, deleted: bool = False) -> dict:
@@ -58,7 +65,81 @@ def test_late_flights_rewrite_loaded_days_even_across_a_stop(spark, output, monk
     assert sorted(Path(output).rglob("*")) == files
 
     flights.append(flight(7, at(1), at(2), cancelled=True, recordedat=at(days=30)))
-    assert_same_rows(refresh(), [*expected, ("A", day(0), Decimal("0.00"), 0, 4)])
+    assert_same_rows(refresh(), [*expected, ("A", day(0), Decimal("0.00"), 0, 3)])
+
+
+def test_runs_that_end_within_a_batch_give_the_rows_of_a_single_run(spark, output):
+    second = at(days=10)
+    flights = [
+        flight(1, at(1), at(3), recordedat=at(9)),
+        flight(2, at(25), at(26), recordedat=at(9)),
+        flight(3, at(49), at(50), recordedat=at(8)),
+        flight(4, at(2), at(7), recordedat=second),
+        flight(5, at(6), at(8), recordedat=second),
+    ]
+    for entered in (1, 4, 5):
+        tables = sources(spark, flights=flights[:entered], aircraft_lookup=[listed("A")])
+        fact = incremental_daily_fact_refresh(spark, tables, output, cutoffs=[day(10), day(20)])
+    # Within the second batch the first day goes from two hours to five and back, which is no change.
+    assert_same_rows(fact, [("A", day(n), Decimal(hours), 1, 1) for n, hours in enumerate(["2.00", "1.00", "1.00"])])
+
+
+def test_slots_and_reports_enter_and_leave_the_monthly_facts_with_the_flights(spark, output):
+    second, third, april, february = at(days=10), at(days=20), 31 * 24, -2
+    flights = [flight(1, at(february), at(2)), flight(2, at(24), at(25))]
+    flights += [flight(3, at(april), at(april + 1), recordedat=second), flight(4, at(1), at(3), recordedat=third)]
+    others = {
+        "maintenance_slots": [slot(at(april), at(april + 12), True, "B") | {"recordedat": at()}],
+        "postflight_reports": [report(day(-1), 1, "PIREP"), report(day(1), 2, "MAREP"), report(day(9), 3, "PIREP")],
+        "aircraft_lookup": [listed("A"), listed("B")],
+    }
+
+    def refresh(entered: int) -> set[tuple]:
+        tables = sources(spark, flights=flights[:entered], **others)
+        facts = incremental_monthly_fact_refresh(spark, tables, output, cutoffs=[day(10), day(20)])
+        amount = "coalesce(flight_hours + adoss, logbook_entries)"
+        return set(rows_of(facts.selectExpr("aircraft_id", "month_code", "reporteur_id", amount, "changed_in_batch")))
+
+    in_february = {("A", "2024-02", None, 4, 1), ("A", "2024-02", 1, 1, 1)}
+    assert refresh(2) == in_february | {("A", "2024-03", None, 1, 1), ("A", "2024-03", 2, 1, 1)}
+    in_april = {("A", "2024-04", None, 1, 2), ("B", "2024-04", None, 0.5, 2)}
+    assert refresh(4) == in_april | {("A", "2024-03", None, 3, 3), ("A", "2024-03", 2, 1, 1), ("A", "2024-03", 3, 1, 2)}
+
+
+def test_incremental_monthly_facts_equal_a_full_load(spark, awkward_dir):
+    facts = incremental_monthly_fact_refresh(spark, awkward_dir)
+    for fact in (FACT_FLIGHT_MONTHLY, FACT_LOGBOOK):
+        rows = facts.where(facts.table_name == fact.name).select(*fact.columns)
+        assert_matches_statement(rows, f"load_{fact.name}", awkward_dir)
+
+
+def test_restating_grown_flights_equals_a_first_run(spark, output):
+    flights = [flight(1, at(-1), at(1)), flight(2, at(5), at(7)), flight(3, at(0), at(1), "B")]
+    log = [correction(1, 0, flight(2, at(5), at(7))), correction(2, 0, flight(3, at(0), at(2), "B"))]
+    grown = [*flights, flight(4, at(0), at(3)), flight(5, at(0), at(4), "C"), flight(6, at(8), at(9), "B")]
+    for entered in (flights, grown):
+        tables = sources(spark, flights=entered, flight_corrections=log, aircraft_lookup=map(listed, "ABC"))
+        changes = restate_monthly_fact(spark, tables, output)
+    assert rows_of(changes) == [("B", "2024-03", 2, 3, 2, 2, 0, 0)]
+    # The new flight of A has overlapped the only one of the month before.
+    stored = rows_of(stored_measures(spark, output).read().select("aircraft_id", "month_code", "flight_hours"))
+    assert sorted(stored) == [("A", "2024-03", 5), ("B", "2024-03", 3), ("C", "2024-03", 4)]
+
+
+def test_a_report_is_recovered_only_if_its_registration_is_a_clear_typing_error(spark, output):
+    written = ["QA-ONE", "qa one", "QA-ONF", "QA-ONX", "QB-TWX", None]
+    tables = sources(
+        spark,
+        flights=[flight(1, at(), at(1), "QA-ONE"), flight(2, at(), at(1), "QA-ONX")],
+        postflight_reports=[report(day(), 7, "PIREP", registration) for registration in written],
+        aircraft_lookup=map(listed, ["QA-ONE", "QB-TWO", "QB-TWA"]),
+    )
+    for _ in range(2):
+        assert rows_of(recover_rejected_reports(spark, tables, output)) == [("QA-ONE", "2024-03", 7, 1, 3)]
+    copy = Warehouse.open(spark, f"{output}/recovered_logbook")
+    assert rows_of(copy.read(FACT_LOGBOOK)) == [("QA-ONE", "2024-03", 7, 3)]
+    assert set(pq.read_table(f"{output}/repaired_reports")["old_registration"].to_pylist()) == set(written[1:3])
+    assert set(pq.read_table(f"{output}/still_rejected_reports")["aircraft_id"].to_pylist()) == set(written[3:])
 
 
 def test_old_corrections_delivered_late_do_not_undo_newer_ones(spark, output):
