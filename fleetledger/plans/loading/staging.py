@@ -10,7 +10,9 @@ from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.cleaning.slots import slot_months
 from fleetledger.functions.clock import DAY, HOUR, MINUTE, month_code
 from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import lookup_join
 from fleetledger.sources import Sources, read_source
+from fleetledger.storage.workspace import staged
 from fleetledger.warehouse.builders import flight_totals
 
 
@@ -63,10 +65,17 @@ def stage_maintenance_days(spark: SparkSession, sources: Sources) -> DataFrame:
     )
 
 
+def fleet_roster(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Every listed aircraft under its manufacturer, with that manufacturer's numbers of aircraft and models."""
+    fleet = read_fleet(spark, sources)
+    makers = staged(summarize(fleet, ["manufacturer"], aircraft="count(*)", models="count(DISTINCT model)"))
+    return lookup_join(fleet, makers, ["manufacturer"], counted="aircraft")
+
+
 def fleet_by_manufacturer(spark: SparkSession, sources: Sources) -> DataFrame:
     """Each manufacturer's sorted registrations, with its numbers of aircraft and models.
 
-    A manufacturer's whole list is one value and must fit in one task. No other job depends on it: they join the lookup.
+    A manufacturer's whole list is one value and must fit in one task; ``fleet_roster`` has no such limit.
     """
     per_model = summarize(read_fleet(spark, sources), ["manufacturer", "model"], codes="collect_list(aircraft_id)")
     return summarize(

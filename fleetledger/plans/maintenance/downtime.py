@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import MODEL, join_fleet, read_fleet
+from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import aircraft_timelines, completed_flights
 from fleetledger.cleaning.slots import booked_slots, lasting_slots
-from fleetledger.functions.clock import DAY, MINUTE, epoch_micros, micros_between, month_code, total_in
-from fleetledger.operators.frames import summarize
+from fleetledger.functions.clock import DAY, MINUTE, epoch_micros, exact_total, micros_between, month_code, total_in
+from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.intervals import split_by_calendar
 from fleetledger.operators.timeline import largest, total
 from fleetledger.sources import Sources, read_source
@@ -38,6 +38,36 @@ def calendar_downtime(spark: SparkSession, sources: Sources) -> DataFrame:
     return months.withColumn("month_code", month_code("month_code"))
 
 
+def reconcile_slots_with_events(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Per aircraft and month, the days that both a slot and a maintenance event cover, and those that only one does.
+
+    One scan measures the time in some slot, in some event and in either; the three figures are differences of those.
+    """
+    slots = lasting_slots(read_source(spark, sources, "maintenance_slots"))
+    slots = slots.selectExpr("aircraft_id", "slot_start AS starttime", "slot_end AS endtime", "true AS booked")
+    events = by_aircraft_id(read_source(spark, sources, "maintenance_events"))
+    events = events.where("aircraft_id IS NOT NULL AND starttime < endtime")
+    spans = stack([slots, events.selectExpr("aircraft_id", "starttime", "endtime", "false AS booked")])
+    kinds = {"in_slot": "booked", "in_event": "NOT booked", "in_either": "true"}
+    ends = {f"{kind}_until": largest(f"IF({applies}, endtime, NULL)") for kind, applies in kinds.items()}
+    starts = (f"'{kind}', IF({applies}, greatest(starttime, {kind}_until), NULL)" for kind, applies in kinds.items())
+    reached = aircraft_timelines(spans).look_back(spans, ["starttime"], **ends)
+    added = reached.selectExpr("aircraft_id", "endtime", f"stack(3, {', '.join(starts)}) AS (kind, since)")
+    pieces = split_by_calendar(added.where("since < endtime"), "since", "endtime", "month")
+    months = summarize(
+        pieces.withColumn("micros", micros_between("since", "endtime")),
+        ["aircraft_id", "period"],
+        **{kind: exact_total(f"IF(kind = '{kind}', micros, 0)") for kind in kinds},
+    )
+    return months.withColumn("month_code", month_code("period")).selectExpr(
+        "aircraft_id",
+        "month_code",
+        f"(in_slot + in_event - in_either) / {DAY}D AS agreed_days",
+        f"(in_either - in_event) / {DAY}D AS slot_only_days",
+        f"(in_either - in_slot) / {DAY}D AS event_only_days",
+    )
+
+
 def _joined_up(spans: DataFrame, group: list[str], order: str) -> DataFrame:
     """Combine consecutive spans of time, each with its net ``step`` and its ``peak`` above the level it began at."""
     reached = spans.withColumn("level", F.sum("step").over(Window.partitionBy(*group).orderBy(order)))

@@ -93,8 +93,10 @@ def audit_interruption_flights(spark: SparkSession, sources: Sources) -> DataFra
     """Interruptions for which the flight system has no flight with the same identifier and delay code."""
     interruptions = read_source(spark, sources, "operation_interruptions")
     flights = read_source(spark, sources, "flights").where("flightid IS NOT NULL")
-    codes = summarize(flights, ["flightid", "delaycode"], legs="count(*)")
-    codes = staged(codes.join(interruptions.select("flightid").distinct(), "flightid", "left_semi"))
+    interrupted = staged(interruptions.select("flightid").distinct())
+    # Counting all identifiers would cost as much as the join. Both sides are plain tables, so it is split if skewed.
+    named = flights.select("flightid", "delaycode").join(interrupted, "flightid", "left_semi")
+    codes = staged(summarize(staged(named), ["flightid", "delaycode"], legs="count(*)"))
     per_flight = summarize(codes, ["flightid"], flight_rows="sum(legs)", delayed="count(delaycode) > 0")
     failing = lookup_join(interruptions, codes, ["flightid", "delaycode"], "left_anti")
     return lookup_join(failing, per_flight, ["flightid"], "left", count_in=interruptions).selectExpr(
