@@ -123,14 +123,14 @@ def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.stack([table[name].to_numpy().astype(float) for name in columns], axis=1)
 
 
-def _estimate(counts: DataFrame, discounting: _Discounting, bench: Workbench) -> ToxicityModel:
+def _estimate(counts: DataFrame, of_bigrams: _Discounting, of_words: _Discounting, bench: Workbench) -> ToxicityModel:
     """Both models from all bigram counts. Only distinctive n-grams, whose number is bounded, leave the cluster."""
     totals = np.array(summarize(counts, [], **sums(*_CLASSES)).first(), float)
     if not totals.all():
         nothing = np.empty(0, np.int64), np.empty((0, 2))
         return ToxicityModel(_Table.of(*nothing, [0, 0]), _Table.of(*nothing, [1, 1]), _Table.of(*nothing, [1, 1]))
     parts = {"context": F.shiftright("bigram", 32), "word": F.col("bigram").bitwiseAND(0xFFFFFFFF)}
-    bigrams = discounting.apply(counts.withColumns(parts), totals)
+    bigrams = of_bigrams.apply(counts.withColumns(parts), totals)
     kept = bench.table(bigrams.where("distinctive"))
     in_kept_context = bigrams.join(F.broadcast(kept.select("context")), "context", "semi")
     contexts = summarize(in_kept_context, ["context"], **sums(*_CLASSES, *_OWN)).toArrow()
@@ -141,7 +141,7 @@ def _estimate(counts: DataFrame, discounting: _Discounting, bench: Workbench) ->
 
     totals -= _matrix(pairs, _OWN).sum(axis=0)
     continuations = {name: f"sum({name} - {own})" for name, own in zip(_CLASSES, _OWN, strict=True)}
-    words = discounting.apply(summarize(bigrams, ["word"], ends_kept="bool_or(distinctive)", **continuations), totals)
+    words = of_words.apply(summarize(bigrams, ["word"], ends_kept="bool_or(distinctive)", **continuations), totals)
     words = words.where("distinctive OR ends_kept").toArrow()
     own = _matrix(words, _OWN)
     given_up = totals - own.sum(axis=0)
@@ -182,7 +182,8 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    discount: float = 3.0,
+    bigram_discount: float = 30.0,
+    word_discount: float = 3.0,
     tolerance: float = 4.0,
     max_entries: int = 500_000,
     id_column: str = "doc_id",
@@ -191,15 +192,17 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents that have a label, with no sample: four fifths are counted and one fifth calibrates.
 
-    ``discount`` is the absolute discount of the smaller class, and ``tolerance`` how many times more frequent than in
-    the other class an expression may be and still be shared. The discount is at least one ``max_entries``-th of a
-    class's counts, which bounds the model at that many distinctive n-grams per class and order for any corpus.
+    The discounts are those of the smaller class. That of bigrams is high, or the near copies of one toxic page would
+    make all its phrases distinctive. ``tolerance`` is how many times more frequent than in the other class an
+    expression may be and still be shared. A discount is at least one ``max_entries``-th of a class's counts, which
+    bounds the model at that many distinctive n-grams per class and order for any corpus.
 
     A label of 1 or true is toxic, and a document with several labels is toxic if any is. Null labels, ids and texts
     teach nothing. Without words of both classes the model scores every text 0.
     """
-    if discount <= 0:
-        raise ValueError("the discount must be positive")
+    if min(bigram_discount, word_discount) <= 0:
+        raise ValueError("the discounts must be positive")
+    discountings = [_Discounting(discount, tolerance, max_entries) for discount in (bigram_discount, word_discount)]
     text = F.make_valid_utf8(named(text_column).cast("string"))
     texts = documents.select(named(id_column).cast("long"), text).toDF("id", "text")
     marks = labels.select(named(id_column).cast("long"), named(label_column).cast("int")).toDF("id", "label").dropna()
@@ -210,8 +213,7 @@ def train_toxicity_model(
         held_back = F.pmod(F.xxhash64("text", "label"), F.lit(_CALIBRATION_STRIDE)) == 0
         counts = map_texts(labelled.where(~held_back), _count_bigrams, "bigram long, ordinary long, toxic long")
         counts = bench.table(summarize(counts, ["bigram"], **sums(*_CLASSES)))
-        model = _estimate(counts, _Discounting(discount, tolerance, max_entries), bench)
-        return _calibrate(model, labelled.where(held_back))
+        return _calibrate(_estimate(counts, *discountings, bench), labelled.where(held_back))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
