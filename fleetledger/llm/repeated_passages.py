@@ -8,7 +8,7 @@ The corpus is cut into shards and the index into buckets. A shard sends each buc
 appears once however often the shard has it, so a passage that is in every document costs a bucket one entry per shard.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,6 +35,7 @@ _IS_BLOCK, _IS_REPEATED, _FLAG_BITS = 1, 2, 2
 # A claim to a passage: 96 bits of its digest, whose other bits choose the bucket, and the first document that has it.
 _CLAIM = np.dtype([("high", "<u8"), ("low", "<u4"), ("document", "<i8")])
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u4"), ("route", "<u4")])
+_DIGESTS_AT_ONCE = 1 << 14
 
 
 def _messages(shard: pa.Table, buckets: np.ndarray, entries: np.ndarray) -> pa.Table:
@@ -90,6 +91,13 @@ def _settle_claims(messages: pa.Table) -> pa.Table:
     return _replies(messages, [np.packbits(own) for own in np.split(lost, cuts)])
 
 
+def _digests(words: Words, starts: np.ndarray, length: int) -> Iterator[bytes]:
+    """The 128-bit digests of the passages, a bounded number at a time."""
+    for some in np.array_split(starts, 1 + len(starts) // _DIGESTS_AT_ONCE):
+        spans = map(slice, words.offsets[some].tolist(), words.offsets[some + length].tolist())
+        yield b"".join(map(xxh3_128_digest, map(words.data.__getitem__, spans)))
+
+
 @dataclass(frozen=True)
 class _Extensions:
     """The passages around a shard's anchors. A passage is an occurrence; equal passages share a claim."""
@@ -144,8 +152,7 @@ class _Search:
             firsts = words.window_starts(self.min_words)
             starts.append(firsts := firsts[near[firsts]])
             documents.append(np.repeat(ids[piece], words.counts)[firsts])
-            spans = zip(words.offsets[firsts].tolist(), words.offsets[firsts + self.min_words].tolist(), strict=True)
-            digests.append(b"".join([xxh3_128_digest(words.data[begin:end]) for begin, end in spans]))
+            digests += _digests(words, firsts, self.min_words)
 
         digests, documents = np.frombuffer(b"".join(digests), _DIGEST), np.concatenate(documents)
         routes = digests["route"].astype(np.uint64)
@@ -224,7 +231,7 @@ def remove_repeated_passages(
     )
     make = batch_maker(_RESULT_SCHEMA)
     with workbench(spark) as bench:
-        shards = cut_into_shards(rows, shard_bytes, at_least=shuffle_partitions(spark))
+        shards = cut_into_shards(rows, shard_bytes, multiple_of=shuffle_partitions(spark))
         search = _Search(min_words, shards.count)
 
         def cut(shard: pa.Table, replies: pa.Table) -> pa.Table:

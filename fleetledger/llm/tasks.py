@@ -89,7 +89,7 @@ class Shards:
         return numbered_groups(self.rows if rows is None else rows, "shard", self.count)
 
 
-def cut_into_shards(rows: DataFrame, shard_bytes: int, at_least: int = 1) -> Shards:
+def cut_into_shards(rows: DataFrame, shard_bytes: int, multiple_of: int = 1) -> Shards:
     """Deal rows with the columns id and text to shards. A row's shard is the same however often it is recomputed.
 
     Rows go by a hash of their id, unless rows that share an id would overfill a shard: then they are numbered first.
@@ -97,7 +97,7 @@ def cut_into_shards(rows: DataFrame, shard_bytes: int, at_least: int = 1) -> Sha
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     by_id = rows.groupBy("id").agg(F.sum(size).alias("bytes"), F.count("*").alias("repeats"))
     total, repeated = by_id.agg(F.sum("bytes"), F.max(F.when(F.col("repeats") > 1, F.col("bytes")))).first()
-    count = max(at_least, math.ceil((total or 0) / shard_bytes))
+    count = multiple_of * math.ceil((total or 1) / shard_bytes / multiple_of)
     key = "id"
     if (repeated or 0) > shard_bytes:
         key = "shard"
