@@ -22,6 +22,7 @@ from fleetledger.llm.tiles import (
     TILE_SCHEMA,
     compare_tiles,
     first_meetings,
+    payload_loader,
     pivot_tiles,
     remaining_tiles,
     shared_buckets,
@@ -171,10 +172,11 @@ def near_duplicate_groups(
         members = shared_buckets(_band_entries(sets, matcher), bench)
         involved = bench.table(members.select("node").distinct())
         involved_texts = bench.table(lookup_join(texts, involved, ["node"], "semi").distinct())
+        loaded = payload_loader(members, bench)
 
         def confirmed(tiles: DataFrame) -> DataFrame:
-            plausible = compare_tiles(tiles, sets, matcher.screen, TILE_SCHEMA)
-            return compare_tiles(plausible, involved_texts, matcher.verify, LINK_SCHEMA)
+            plausible = compare_tiles(loaded(tiles, sets), matcher.screen, TILE_SCHEMA)
+            return compare_tiles(loaded(plausible, involved_texts), matcher.verify, LINK_SCHEMA)
 
         families = connected_components(confirmed(pivot_tiles(members)).union(copies.select("node", "root")), bench)
         rest = remaining_tiles(members.where("node != pivot AND size > 2"), families, tile_weight, bench)

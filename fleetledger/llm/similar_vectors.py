@@ -17,6 +17,7 @@ from fleetledger.llm.tasks import batch_maker, named
 from fleetledger.llm.tiles import (
     compare_tiles,
     first_meetings,
+    payload_loader,
     pivot_tiles,
     remaining_tiles,
     shared_buckets,
@@ -143,14 +144,14 @@ def _links_between_cliques(index: StableHash, threshold: float, tiles: pa.Record
 def _link_nodes(nodes: DataFrame, index: StableHash, threshold: float, tile_rows: int, bench: Workbench) -> DataFrame:
     """Add n_links and component_id to the distinct vectors."""
     members = shared_buckets(_index_entries(nodes, index), bench)
-    payloads = nodes.select("node", "vector", "copies")
+    loaded, payloads = payload_loader(members, bench), nodes.select("node", "vector", "copies")
     near_pivots = partial(_near_pivots, math.cos(max(math.acos(threshold) / 2 - _CLIQUE_MARGIN, 0)))
-    centres = compare_tiles(pivot_tiles(members), payloads, near_pivots, LINK_SCHEMA)
+    centres = compare_tiles(loaded(pivot_tiles(members), payloads), near_pivots, LINK_SCHEMA)
     cliques = bench.table(summarize(centres, ["node"], root="min(root)"))
 
     rest = remaining_tiles(members, cliques, tile_rows, bench)
     between_cliques = partial(_links_between_cliques, index, threshold)
-    findings = bench.table(compare_tiles(rest, payloads, between_cliques, _FINDINGS_SCHEMA))
+    findings = bench.table(compare_tiles(loaded(rest, payloads), between_cliques, _FINDINGS_SCHEMA))
     outside = summarize(findings.where("root IS NULL"), ["node"], outside="sum(links)")
     roots = connected_components(findings.where("root IS NOT NULL").drop("links"), bench).toDF("clique", "root")
 

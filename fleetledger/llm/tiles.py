@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.arrays import portions, ranges, run_starts
 from fleetledger.llm.tasks import batch_maker
 from fleetledger.operators.frames import summarize
-from fleetledger.operators.skew import lookup_join
+from fleetledger.operators.skew import busy_threshold, lookup_join, salted_join
 from fleetledger.storage.workspace import Workbench
 
 TILE = ["bucket", "row", "col"]
@@ -85,10 +85,18 @@ def tile_bounds(tiles: pa.RecordBatch) -> np.ndarray:
     return np.append(run_starts(*(tiles[name].to_numpy() for name in TILE)), len(tiles))
 
 
-def compare_tiles(
-    tiles: DataFrame, payloads: DataFrame, judge: Callable[[pa.RecordBatch], Iterator[Sequence]], schema: str
-) -> DataFrame:
-    """Give every tile its nodes' payloads, and return what ``judge`` yields for batches of whole tiles."""
+def payload_loader(members: DataFrame, bench: Workbench) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function that gives the rows of these members' tiles the columns of their nodes in a table of payloads.
+
+    The pivot of a huge bucket is wanted by very many tiles. If there is such a bucket, that work is spread over tasks.
+    """
+    if members.where(F.col("load") > busy_threshold(members.sparkSession)).isEmpty():
+        return lambda tiles, payloads: tiles.join(payloads, "node")
+    return lambda tiles, payloads: salted_join(bench.table(tiles), payloads, ["node"], ", ".join(TILE))
+
+
+def compare_tiles(tiles: DataFrame, judge: Callable[[pa.RecordBatch], Iterator[Sequence]], schema: str) -> DataFrame:
+    """What ``judge`` yields for batches of whole tiles."""
     make = batch_maker(schema)
 
     def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +112,7 @@ def compare_tiles(
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (make(*columns) for batch in whole_tiles(batches) for columns in judge(batch))
 
-    loaded = tiles.join(payloads, "node").repartition(*TILE).sortWithinPartitions(*TILE, "side")
-    return loaded.mapInArrow(judged, schema)
+    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "side").mapInArrow(judged, schema)
 
 
 def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

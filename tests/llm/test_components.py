@@ -5,7 +5,14 @@ from itertools import combinations, pairwise
 import pytest
 
 from fleetledger.llm.components import LINK_SCHEMA, connected_components
-from fleetledger.llm.tiles import compare_tiles, remaining_tiles, tile_pairs
+from fleetledger.llm.tiles import (
+    compare_tiles,
+    payload_loader,
+    pivot_tiles,
+    remaining_tiles,
+    shared_buckets,
+    tile_pairs,
+)
 from fleetledger.storage.workspace import workbench
 from tests.llm.corpora import smallest_reachable
 
@@ -34,9 +41,20 @@ def test_tiles_hold_each_pair_of_different_families_once_and_stay_small(spark):
     with workbench(spark) as bench:
         families = spark.createDataFrame([link for link in family.items() if link[0] != link[1]], LINK_SCHEMA)
         tiles = remaining_tiles(members, families, 8, bench)
-        found = compare_tiles(tiles, spark.range(300).toDF("node"), pairs, "bucket long, a long, b long").collect()
+        found = compare_tiles(tiles, pairs, "bucket long, a long, b long").collect()
         largest = tiles.groupBy("bucket", "row", "col").count().agg({"count": "max"}).first()[0]
     every = [(bucket, a, b) for bucket, nodes in buckets.items() for a, b in combinations(nodes, 2)]
     wanted = [(bucket, a, b) for bucket, a, b in every if family[a] != family[b]]
     assert Counter((bucket, *sorted(pair)) for bucket, *pair in found) == Counter(wanted)
     assert largest < 32
+
+
+def test_the_pivot_of_a_huge_bucket_is_handed_out_by_several_tasks(strained, capsys):
+    entries = strained.range(2000).selectExpr("7L AS bucket", "id AS node", "1 AS weight")
+    with workbench(strained) as bench:
+        members = shared_buckets(entries, bench)
+        loaded = payload_loader(members, bench)(pivot_tiles(members), entries.selectExpr("node", "-node AS payload"))
+        loaded.explain()
+        rows = loaded.collect()
+    assert "_salt" in capsys.readouterr().out and all(row.payload == -row.node for row in rows)
+    assert Counter(row.node for row in rows) == {0: 63, **dict.fromkeys(range(1, 2000), 1)}
