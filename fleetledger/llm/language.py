@@ -125,9 +125,12 @@ def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: i
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
-    """Distinct whole texts in random order, with an equal share of both limits for each language."""
-    labelled = labelled.withColumn("bytes", F.octet_length("text"))
-    census = summarize(labelled, ["lang"], rows="approx_count_distinct(text)", bytes="avg(bytes)")
+    """Distinct whole texts in random order, with an equal share of both limits for each language.
+
+    Texts that alone would take a large part of the bytes come last, so that they cannot crowd out the others.
+    """
+    labelled, bulky = labelled.withColumn("bytes", F.octet_length("text")), max(max_bytes // 64, 1)
+    census = summarize(labelled, ["lang"], rows="approx_count_distinct(text)", bytes=f"avg(least(bytes, {bulky}))")
     census = census.take(_MOST_LANGUAGES + 1)
     if len(census) > _MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {_MOST_LANGUAGES} languages")
@@ -137,9 +140,10 @@ def _balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: i
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**53)) / 2**53)
     drawn = drawn.withColumn("draw", F.col("draw") / (rate if rates else 1)).where("draw < 1").distinct()
     # The limit bounds what this window sees.
-    before = F.sum("bytes").over(Window.orderBy("draw", "lang")) - F.col("bytes")
-    drawn = drawn.orderBy("draw", "lang").limit(max_rows).withColumn("fits", before < max_bytes)
-    return drawn.where("fits").orderBy("draw", "lang").select("text", "lang").toArrow()
+    order = [F.col("bytes") > bulky, "draw", "lang"]
+    before = F.sum("bytes").over(Window.orderBy(*order)) - F.col("bytes")
+    drawn = drawn.orderBy(*order).limit(max_rows).withColumn("fits", before < max_bytes)
+    return drawn.where("fits").orderBy(*order).select("text", "lang").toArrow()
 
 
 def train_language_model(

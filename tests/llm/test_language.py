@@ -23,6 +23,7 @@ def model(spark):
     languages = generator.choices(list(_SYLLABLES), [8, 1, 1], k=1500)
     rows = [(number, _text(language, 40, generator), language) for number, language in enumerate(languages)]
     rows += [(None, None, "dd"), (1, "123", "ee"), (2, "kati", None), *[rows[0]] * 500]
+    rows += [(number, "kamo " * 2_000_000 + "ti" * number, "aa") for number in range(3)]
     return train_language_model(with_clashing_columns(documents(spark, rows, _SCHEMA)), max_rows=450)
 
 
