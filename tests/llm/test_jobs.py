@@ -47,8 +47,9 @@ def test_held_out_toxic_documents_are_flagged_and_others_left_alone(spark, data_
 
 def test_archived_pages_have_the_size_and_digest_of_their_html(spark, data_dir):
     folder, expected = data_dir / "sf0.01", []
-    pages = _stated(folder, "SELECT page_id, encode(html), min(page_id) OVER (PARTITION BY html) FROM pages")
-    for page_id, payload, first in pages:
+    first_with = {}
+    for page_id, html in sorted(jobs.read_table(spark, folder, "pages").select("page_id", "html").collect()):
+        payload, first = html.encode(), first_with.setdefault(html, page_id)
         kind = ("response", None) if page_id == first else ("revisit", first)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
     assert_same_rows(jobs.archived_pages(spark, str(folder)), expected)
