@@ -23,7 +23,7 @@ from fleetledger.llm.tasks import annotate, map_texts, named
 from fleetledger.llm.words import ALPHANUMERIC_LOWER, Words
 from fleetledger.operators.frames import summarize, sums
 from fleetledger.operators.skew import lookup_join
-from fleetledger.storage.workspace import Workbench, workbench
+from fleetledger.storage.workspace import workbench
 
 # Count columns, in the order of the labels 0 and 1.
 _CLASSES = ("ordinary", "toxic")
@@ -123,7 +123,7 @@ def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.stack([table[name].to_numpy().astype(float) for name in columns], axis=1)
 
 
-def _estimate(counts: DataFrame, of_bigrams: _Discounting, of_words: _Discounting, bench: Workbench) -> ToxicityModel:
+def _estimate(counts: DataFrame, of_bigrams: _Discounting, of_words: _Discounting) -> ToxicityModel:
     """Both models from all bigram counts. Only distinctive n-grams, whose number is bounded, leave the cluster."""
     totals = np.array(summarize(counts, [], **sums(*_CLASSES)).first(), float)
     if not totals.all():
@@ -131,12 +131,11 @@ def _estimate(counts: DataFrame, of_bigrams: _Discounting, of_words: _Discountin
         return ToxicityModel(_Table.of(*nothing, [0, 0]), _Table.of(*nothing, [1, 1]), _Table.of(*nothing, [1, 1]))
     parts = {"context": F.shiftright("bigram", 32), "word": F.col("bigram").bitwiseAND(0xFFFFFFFF)}
     bigrams = of_bigrams.apply(counts.withColumns(parts), totals)
-    kept = bench.table(bigrams.where("distinctive"))
-    in_kept_context = bigrams.join(F.broadcast(kept.select("context")), "context", "semi")
-    contexts = summarize(in_kept_context, ["context"], **sums(*_CLASSES, *_OWN)).toArrow()
+    contexts = summarize(bigrams, ["context"], begins_kept="bool_or(distinctive)", **sums(*_CLASSES, *_OWN))
+    contexts = contexts.where("begins_kept").toArrow()
     context_totals = np.maximum(_matrix(contexts, _CLASSES), 1)
     backoffs = _Table.of(contexts["context"].to_numpy(), 1 - _matrix(contexts, _OWN) / context_totals, [1, 1])
-    pairs = kept.select("bigram", "context", *_OWN).toArrow()
+    pairs = bigrams.where("distinctive").select("bigram", "context", *_OWN).toArrow()
     divisors = _Table.of(contexts["context"].to_numpy(), context_totals, [1, 1])[pairs["context"].to_numpy()]
 
     totals -= _matrix(pairs, _OWN).sum(axis=0)
@@ -213,7 +212,7 @@ def train_toxicity_model(
         held_back = F.pmod(F.xxhash64("text", "label"), F.lit(_CALIBRATION_STRIDE)) == 0
         counts = map_texts(labelled.where(~held_back), _count_bigrams, "bigram long, ordinary long, toxic long")
         counts = bench.table(summarize(counts, ["bigram"], **sums(*_CLASSES)))
-        return _calibrate(_estimate(counts, *discountings, bench), labelled.where(held_back))
+        return _calibrate(_estimate(counts, *discountings), labelled.where(held_back))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
