@@ -3,10 +3,11 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet
+from fleetledger.cleaning.flights import clean_flights, repaired_flights
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
 from fleetledger.functions.clock import month_start
 from fleetledger.operators.frames import summarize
@@ -19,8 +20,38 @@ class FlightSpan(NamedTuple):
     last_day: date | None
 
 
-def flight_span(clean: DataFrame) -> FlightSpan:
-    return FlightSpan(*clean.selectExpr("min(date_code)", "max(date_code)").first())
+def _span_after_cleaning(flights: DataFrame, rules: CleaningRules) -> FlightSpan:
+    return FlightSpan(*clean_flights(flights, rules).selectExpr("min(date_code)", "max(date_code)").first())
+
+
+def _bears_on(day: Row) -> Column:
+    """Selects the raw flights of a day, and all others that may depart while one of them is in the air."""
+    airborne = [F.lit(time).cast("timestamp_ntz") for time in (day.first_departure, day.last_arrival)]
+    scheduled = F.col("scheduleddeparture").cast("date") == F.lit(day.date_code)
+    return scheduled | F.col("actualdeparture").between(*airborne) | F.col("actualarrival").between(*airborne)
+
+
+def flight_span(flights: DataFrame, rules: CleaningRules = ALL_RULES) -> FlightSpan:
+    """The span of the clean ones among these raw flights.
+
+    Only the two outermost days are in doubt. A cancelled flight, which is always clean, settles its day; otherwise
+    just the flights that bear on those days are cleaned. All flights are sorted only if such a day loses every flight.
+    """
+    days = summarize(
+        repaired_flights(flights, rules).where("date_code IS NOT NULL AND (cancelled OR completed)"),
+        ["date_code"],
+        settled="bool_or(cancelled)",
+        first_departure="string(min(departure))",
+        last_arrival="string(max(arrival))",
+    )
+    first, last = days.selectExpr("min(struct(*))", "max(struct(*))").first()
+    if first is None:
+        return FlightSpan(None, None)
+    widest = FlightSpan(first.date_code, last.date_code)
+    nearby = flights.where(_bears_on(first) | _bears_on(last))
+    if (first.settled and last.settled) or _span_after_cleaning(nearby, rules) == widest:
+        return widest
+    return _span_after_cleaning(flights, rules)
 
 
 def unknown_aircraft_reports(reports: DataFrame, fleet: DataFrame) -> DataFrame:

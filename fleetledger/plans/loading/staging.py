@@ -47,7 +47,7 @@ def stage_flight_days(spark: SparkSession, sources: Sources, *, rules: CleaningR
 
 def stage_logbook_counts(spark: SparkSession, sources: Sources, *, rules: CleaningRules = ALL_RULES) -> DataFrame:
     """Kept reports per aircraft, month, reporter and the class that they were filed under, which the fact drops."""
-    span = flight_span(clean_flights(read_source(spark, sources, "flights"), rules))
+    span = flight_span(read_source(spark, sources, "flights"), rules)
     reports = read_source(spark, sources, "postflight_reports")
     return kept_report_counts(reports, read_fleet(spark, sources), span, rules).select(
         "aircraft_id", month_code("month").alias("month_code"), "reporteur_id", "reporteurclass", "logbook_entries"

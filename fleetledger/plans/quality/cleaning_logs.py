@@ -7,7 +7,6 @@ from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
 from fleetledger.cleaning.flights import (
     DELAY_LIMIT,
     aircraft_timelines,
-    clean_flights,
     completed_flights,
     screened_flights,
     with_overlaps,
@@ -89,7 +88,7 @@ def overlap_losses_by_aircraft(spark: SparkSession, sources: Sources) -> DataFra
 
 def report_cleaning_summary(spark: SparkSession, sources: Sources) -> DataFrame:
     """Account for every raw report per month and outcome, including those that a load leaves out without a log."""
-    span = flight_span(clean_flights(read_source(spark, sources, "flights")))
+    span = flight_span(read_source(spark, sources, "flights"))
     per_aircraft = summarize(
         by_aircraft_id(read_source(spark, sources, "postflight_reports")),
         ["aircraft_id", month_start("reportingdate").alias("month"), report_outcome(span).alias("if_listed")],

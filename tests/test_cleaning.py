@@ -2,6 +2,8 @@
 
 import pytest
 
+from fleetledger.cleaning import reports
+from fleetledger.cleaning.flights import clean_flights
 from fleetledger.cleaning.rules import CleaningRules
 from fleetledger.plans.loading.staging import stage_clean_flights, stage_maintenance_days
 from fleetledger.plans.quality.cleaning_logs import (
@@ -68,6 +70,41 @@ def test_a_flight_belongs_to_the_month_in_which_it_was_to_leave(spark):
     assert staged(spark, [flight(1, at(1), at(2), scheduleddeparture=at(minutes=-10))], "month_code") == {1: "2024-02"}
 
 
+SPANS = {
+    "no flights": ([], None),
+    "only an incomplete flight": ([flight(1, at(0), at(1), actualarrival=None)], None),
+    "cancelled at both ends": ([flight(n, at(24 * n), at(24 * n + 1), cancelled=True) for n in (0, 3)], (0, 3)),
+    "flown at both ends": ([flight(n, at(24 * n), at(24 * n + 1)) for n in (0, 2, 5)], (0, 5)),
+    "a later day takes the first": ([flight(1, at(0), at(60)), flight(2, at(50), at(99))], (2, 2)),
+    "a reversed flight takes the first": ([flight(1, at(0), at(60)), flight(2, at(99), at(50))], (2, 2)),
+    "another aircraft takes nothing": ([flight(1, at(0), at(60)), flight(2, at(50), at(99), "B")], (0, 2)),
+    "an earlier day takes the last": (
+        [flight(1, at(96), at(99)), flight(2, at(97), at(98), scheduleddeparture=at(30))],
+        (1, 1),
+    ),
+}
+
+
+@pytest.mark.parametrize("case", SPANS)
+def test_the_span_of_the_clean_flights(spark, case):
+    flights, days = SPANS[case]
+    expected = tuple(map(day, days)) if days else (None, None)
+    assert reports.flight_span(sources(spark, flights=flights)["flights"]) == expected
+
+
+def test_the_span_is_found_without_cleaning_the_days_within_it(spark, monkeypatch):
+    cleaned = []
+
+    def counting(flights, rules):
+        cleaned.append(flights.count())
+        return clean_flights(flights, rules)
+
+    monkeypatch.setattr(reports, "clean_flights", counting)
+    flights = [flight(n, at(days=n), at(1, days=n)) for n in range(100)]
+    assert reports.flight_span(sources(spark, flights=flights)["flights"]) == (day(0), day(99))
+    assert cleaned == [2]
+
+
 def test_slots_count_as_booked_in_their_starting_month(spark):
     slots = [slot(at(-12), at(36), True)] * 2 + [slot(at(-12), at(-18), None), slot(at(), at(24), False, None)]
     months = stage_maintenance_days(spark, sources(spark, maintenance_slots=slots))
