@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import fits_broadcast
 from fleetledger.storage.tables import replace_table
-from fleetledger.storage.workspace import scratch_folder
+from fleetledger.storage.workspace import scratch_folder, staged
 
 _EXAMPLES = 20
 
@@ -34,6 +36,19 @@ def missing_references(rows: DataFrame, column: str, target: DataFrame) -> DataF
     return summarize(rows, [column], row_count="count(*)").join(target, column, "left_anti")
 
 
+def orphans_of(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is null or holds a value that the column of the same name in ``target`` lacks.
+
+    If the target is too large to broadcast, the missing values are found first. They are usually few, and the rows
+    that have a partner are then not shuffled either.
+    """
+    known = target.select(column)
+    if fits_broadcast(known):
+        return rows.join(known, column, "left_anti").select(*rows.columns)
+    missing = staged(missing_references(rows, column, known).selectExpr(f"{column} AS _missing"))
+    return rows.join(missing, F.expr(f"{column} <=> _missing"), "left_semi")
+
+
 def with_presence(rows: DataFrame, column: str, target: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` holds a value of that column in ``target``, where it is unique."""
     marked = rows.join(target.selectExpr(column, "true AS _present"), column, "left")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.cleaning.rules import ALL_RULES, CleaningRules
-from fleetledger.operators.integrity import IntegrityError, missing_references, require_none, with_presence
+from fleetledger.operators.integrity import IntegrityError, missing_references, orphans_of, require_none, with_presence
 from fleetledger.session import run_together
 from fleetledger.sources import Sources
 from fleetledger.storage.workspace import output_folder, scratch_folder, staged
@@ -154,9 +154,15 @@ def _log_writes(staging: Staging, warehouse: Warehouse, tables: Sequence[Table])
 
 def _quarantine_orphans(warehouse: Warehouse, fact: Table, rows: DataFrame) -> None:
     """Keep the rows that the fact had to leave out, with a flag per reference that says whether it was found."""
-    for column in _MAY_DANGLE[fact]:
-        rows = with_presence(rows, column, warehouse.dimension(fact.foreign_keys[column]), f"{column}_found")
-    warehouse.quarantine(fact.name, rows.where(" OR ".join(f"NOT {column}_found" for column in _MAY_DANGLE[fact])))
+    dimensions = {column: warehouse.dimension(fact.foreign_keys[column]) for column in _MAY_DANGLE[fact]}
+    if len(dimensions) == 1:
+        # Unlike a flag, this filter can be applied before the fact is totalled, so that only the orphans are.
+        [(column, dimension)] = dimensions.items()
+        rows = orphans_of(rows, column, dimension).selectExpr("*", f"false AS {column}_found")
+    else:
+        for column, dimension in dimensions.items():
+            rows = with_presence(rows, column, dimension, f"{column}_found")
+    warehouse.quarantine(fact.name, rows.where(" OR ".join(f"NOT {column}_found" for column in dimensions)))
 
 
 def _validate(warehouse: Warehouse, table: Table) -> None:
