@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import scramble
+from fleetledger.llm.arrays import portions, scramble
+from fleetledger.llm.collisions import colliding_entries
 from fleetledger.llm.components import LINK_SCHEMA, as_stars, connected_components
-from fleetledger.llm.tasks import batch_maker, named
+from fleetledger.llm.tasks import named
 from fleetledger.llm.tiles import (
     compare_tiles,
     first_meetings,
@@ -34,6 +35,7 @@ _STEP_DISTANCES = 6
 _PAIR_COST = 30
 _MOST_PROJECTIONS = 48
 _VALUES_AT_ONCE = 1 << 18
+_ENTRIES_AT_ONCE = 1 << 19
 
 # Radians by which a clique is narrower than it could be, so that rounding cannot put a pair below the threshold.
 _CLIQUE_MARGIN = 1e-6
@@ -104,16 +106,10 @@ class StableHash:
         return (scramble(keys) >> 2).view(np.int64) // self.tables * self.tables + np.arange(self.tables)
 
 
-def _index_entries(nodes: DataFrame, index: StableHash) -> DataFrame:
-    schema = "bucket long, node long"
-    make = batch_maker(schema)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, vectors, lengths in _by_dimension(batch):
-                yield make(index.buckets(vectors, lengths).ravel(), np.repeat(rows["node"].to_numpy(), index.tables))
-
-    return nodes.select("node", "vector").mapInArrow(entries, schema).withColumn("weight", F.lit(1))
+def _index_entries(index: StableHash, nodes: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for some in portions(np.full(len(nodes), index.tables), _ENTRIES_AT_ONCE):
+        for rows, vectors, lengths in _by_dimension(nodes[some]):
+            yield index.buckets(vectors, lengths).ravel(), np.repeat(rows["node"].to_numpy(), index.tables)
 
 
 def _near_pivots(cosine: float, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,9 +137,12 @@ def _links_between_cliques(index: StableHash, threshold: float, tiles: pa.Record
         yield *connected, [None] * len(connected[0])
 
 
-def _link_nodes(nodes: DataFrame, index: StableHash, threshold: float, tile_rows: int, bench: Workbench) -> DataFrame:
-    """Add n_links and component_id to the distinct vectors."""
-    members = shared_buckets(_index_entries(nodes, index), bench)
+def _link_nodes(
+    nodes: DataFrame, count: int, index: StableHash, threshold: float, tile_rows: int, bench: Workbench
+) -> DataFrame:
+    """Add n_links and component_id to the ``count`` distinct vectors."""
+    entries = colliding_entries(nodes.select("node", "vector"), partial(_index_entries, index), count * index.tables)
+    members = shared_buckets(bench.table(entries).withColumn("weight", F.lit(1)), bench)
     loaded, payloads = payload_loader(members, bench), nodes.select("node", "vector", "copies")
     near_pivots = partial(_near_pivots, math.cos(max(math.acos(threshold) / 2 - _CLIQUE_MARGIN, 0)))
     centres = compare_tiles(loaded(pivot_tiles(members), payloads), near_pivots, LINK_SCHEMA)
@@ -208,7 +207,7 @@ def similar_vector_groups(
         drawn = nodes.where(f"pmod(digest.low, {max(count, 1)}) < {tuning_rows}").orderBy("digest").limit(tuning_rows)
         index = StableHash.tuned(drawn.select("vector").toArrow(), count, threshold, miss, seed)
 
-        linked = bench.table(_link_nodes(nodes, index, threshold, tile_rows, bench))
+        linked = bench.table(_link_nodes(nodes, count, index, threshold, tile_rows, bench))
         found = lookup_join(rows.where("digest IS NOT NULL").drop("vector"), linked, ["digest"], counted="copies")
         alone = rows.where("digest IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
         groups = found.select(*alone.columns).union(alone).withColumn("kept", F.expr("id <=> component_id"))
