@@ -99,10 +99,19 @@ class StableHash:
         directions = np.rint(random.standard_normal((vectors.shape[1], width)) * 2**12)
         units, step = np.rint(vectors / lengths[:, None] * 2**20), self.step * 2**32
         shifts, mixers = random.uniform(0, step, width), random.integers(2**64, size=width, dtype=np.uint64)
-        keys = np.empty((len(vectors), self.tables), np.uint64)
-        for some in np.array_split(np.arange(len(vectors)), 1 + len(vectors) * width // _VALUES_AT_ONCE):
-            cells = np.floor((units[some] @ directions + shifts) / step).astype(np.int64).view(np.uint64)
-            keys[some] = ((2 * cells + 1) * mixers).reshape(-1, self.tables, self.projections).sum(axis=2)
+        mixers, keys = mixers.reshape(self.tables, -1), np.empty((len(vectors), self.tables), np.uint64)
+        # Two buffers serve all steps: fresh memory for each would cost more than the arithmetic.
+        at_once = max(_VALUES_AT_ONCE // width, 1)
+        buffers = np.empty((at_once, width)), np.empty((at_once, width), np.int64)
+        for first in range(0, len(vectors), at_once):
+            some = slice(first, first + at_once)
+            places, cells = (buffer[: len(vectors) - first] for buffer in buffers)
+            np.matmul(units[some], directions, out=places)
+            places += shifts
+            places /= step
+            np.floor(places, out=cells, casting="unsafe")
+            np.einsum("vtp,tp->vt", cells.view(np.uint64).reshape(-1, *mixers.shape), mixers, out=keys[some])
+        keys = 2 * keys + mixers.sum(axis=1)
         return (scramble(keys) >> 2).view(np.int64) // self.tables * self.tables + np.arange(self.tables)
 
 
@@ -124,7 +133,8 @@ def _links_between_cliques(index: StableHash, threshold: float, tiles: pa.Record
     """Two kinds of findings: a node with a number of links, and two cliques (node, root) that are connected."""
     for rows, vectors, lengths in _by_dimension(tiles):
         nodes, cliques, copies, buckets = (rows[name].to_numpy() for name in ("node", "family", "copies", "bucket"))
-        keys, tables = index.buckets(vectors, lengths).T.copy(), buckets % index.tables
+        _, firsts, repeats = np.unique(nodes, return_index=True, return_inverse=True)
+        keys, tables = index.buckets(vectors[firsts], lengths[firsts]).T.take(repeats, axis=1), buckets % index.tables
         links, connected = np.zeros(len(rows), np.int64), np.empty((2, 0), np.int64)
         for pairs in tile_pairs(rows):
             left, right = _at_least(threshold, vectors, lengths, *first_meetings(keys, tables, *pairs))

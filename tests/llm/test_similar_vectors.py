@@ -29,6 +29,14 @@ def test_the_index_finds_pairs_right_at_the_threshold_as_often_as_promised():
     assert (keys == np.roll(keys, 1, axis=0)).any(axis=1).mean() < 0.005
 
 
+def test_a_vector_gets_the_same_buckets_alone_and_anywhere_in_a_batch():
+    vectors, lengths = _units(np.random.default_rng(2).standard_normal((250, 64))), np.ones(250)
+    index = StableHash(step=1.9, projections=20, tables=130, seed=0)
+    together = index.buckets(vectors, lengths)
+    assert np.array_equal(together, index.buckets(vectors[::-1], lengths)[::-1])
+    assert np.array_equal(together[-1:], index.buckets(vectors[-1:], lengths[-1:]))
+
+
 def test_links_and_groups_equal_brute_force(strained):
     random = np.random.default_rng(1)
     bases = _units(random.standard_normal((60, 16)))
