@@ -83,15 +83,17 @@ def lookup_join(
     return rows.where(f"NOT {busy.condition}").join(table, keys, how).unionByName(in_place)
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """An inner join of skewed ``rows`` to any number of ``partners`` per key, so that those cannot be broadcast.
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of skewed ``rows`` to ``partners`` that are too many or too large per key to broadcast.
 
     A busy key's rows are dealt out to several tasks by their ``row_id``, and each task gets a copy of its partners.
     """
     busy = None if fits_broadcast(partners) else find_busy_keys(rows, keys)
     if busy is None:
-        return rows.join(partners, list(keys))
+        return rows.join(partners, list(keys), how)
     tasks = min(shuffle_partitions(rows.sparkSession), 1 + busy.most_rows // busy_threshold(rows.sparkSession))
     dealt = rows.withColumn("_salt", F.expr(f"IF({busy.condition}, pmod(hash({row_id}), {tasks}), 0)"))
     copies = partners.withColumn("_salt", F.expr(f"explode(sequence(0, IF({busy.condition}, {tasks - 1}, 0)))"))
-    return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -24,12 +24,13 @@ def test_joining_around_busy_keys_equals_a_plain_join(session_with, how):
     assert_same_rows(skew.lookup_join(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
-def test_a_salted_join_shares_out_a_busy_key_and_equals_a_plain_join(session_with):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_shares_out_a_busy_key_and_equals_a_plain_join(session_with, how):
     tasks = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}
     session = session_with({skew.BUSY_ROWS_SETTING: 5, **NO_BROADCAST, **tasks})
     rows, partners = frame(session, SKEWED, "key int, id int"), frame(session, LOOKUP * 3, "key int, name string")
-    joined = skew.salted_join(rows, partners, ["key"], row_id="id")
-    assert_same_rows(joined, rows_of(rows.join(partners, "key")))
+    joined = skew.salted_join(rows, partners, ["key"], row_id="id", how=how)
+    assert_same_rows(joined, rows_of(rows.join(partners, "key", how)))
     assert len({task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 1}) > 4
 
 
