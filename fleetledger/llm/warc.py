@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.tasks import batch_maker, named
 from fleetledger.llm.warc_format import DamagedRecord, Record, encode_record, header, labelled_digest, read_records
 from fleetledger.operators.frames import summarize
-from fleetledger.operators.skew import lookup_join
+from fleetledger.operators.skew import lookup_join, salted_join
 from fleetledger.storage.workspace import staged, workbench
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -194,6 +194,6 @@ def restore_revisits(records: DataFrame) -> DataFrame:
     records, is_revisit = staged(records), F.col("record_type").eqNullSafe("revisit")
     responses = records.where("record_type = 'response'")
     payloads = staged(summarize(responses, ["payload_digest"], payload="first(payload)"))
-    # Both sides are plain tables, so adaptive execution splits the task of a much revisited payload.
-    restored = records.where(is_revisit).drop("payload").join(payloads, "payload_digest", "left")
+    revisits = records.where(is_revisit).drop("payload")
+    restored = salted_join(revisits, payloads, ["payload_digest"], "archive, offset", "left")
     return records.where(~is_revisit).unionByName(restored)

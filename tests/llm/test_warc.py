@@ -79,6 +79,12 @@ def test_small_payloads_can_be_exempt_and_urls_cannot_forge_fields(spark, output
     assert_same_rows(records.select("page_id", "url", "record_type"), expected)
 
 
+def test_revisits_whose_response_is_missing_stay_without_a_payload(strained, output):
+    write_warc(documents(strained, [(page, None, "same") for page in range(30)], _PAGES), output)
+    restored = restore_revisits(read_warc(strained, output).where("page_id > 0"))
+    assert_same_rows(restored.select("page_id", "payload"), [(page, None) for page in range(1, 30)])
+
+
 def test_damage_fails_a_strict_read(spark, tmp_path):
     (tmp_path / "one.warc.gz").write_bytes(_member(b"sound") + _DAMAGED["block does not match"])
     assert read_warc(spark, str(tmp_path), strict=False).where("error IS NOT NULL").count() == 1
