@@ -7,23 +7,26 @@ distribution that both classes share. Two choices keep the contrast from drownin
 - The absolute discount grows with the size of the class, so that an expression is rare in both at the same rate.
 - It is raised by a multiple of the count that the other class's rate would explain, so that accidents of the sample,
   such as its mix of languages, are shared as well.
+
+The model is a stored table that grows with the corpus. Tasks get a copy of a small one, and a large one is joined.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import find, run_starts
-from fleetledger.llm.tasks import annotate, map_texts, named
+from fleetledger.llm.tasks import annotate, map_texts, named, unused_name
 from fleetledger.llm.words import ALPHANUMERIC_LOWER, Words
-from fleetledger.operators.frames import summarize, sums
+from fleetledger.operators.frames import stack, summarize, sums
 from fleetledger.operators.skew import lookup_join
-from fleetledger.storage.workspace import workbench
+from fleetledger.storage.workspace import Workbench, staged, workbench
 
 # Count columns, in the order of the labels 0 and 1.
 _CLASSES = ("ordinary", "toxic")
@@ -32,6 +35,11 @@ _OWN = tuple(f"own_{name}" for name in _CLASSES)
 # Up to this many labels, 16 bytes each, are broadcast; more are joined by a shuffle.
 _BROADCAST_LABELS = 2_000_000
 
+# The same for the entries of a model, 24 bytes each.
+_BROADCAST_ENTRIES = 2_000_000
+
+_ENTRY_SCHEMA = "part string, key long, ordinary double, toxic double"
+
 # Every fifth labelled text is kept out of the counts and calibrates the scores, with contrasts rounded to this step.
 _CALIBRATION_STRIDE = 5
 _CONTRAST_STEP = 0.001
@@ -46,9 +54,18 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), words.counts), (previous << 32 | current).view(np.int64)
 
 
-def _squashed(contrast: np.ndarray) -> np.ndarray:
+def _with_halves(rows: DataFrame) -> DataFrame:
+    """Add the context and the word that each row's bigram is made of."""
+    return rows.withColumns({"context": F.shiftright("bigram", 32), "word": F.col("bigram").bitwiseAND(0xFFFFFFFF)})
+
+
+def _squashed(contrast: Column) -> Column:
     """Linear for slight contrasts and logarithmic for stark ones, which would otherwise dominate the calibration."""
-    return np.arcsinh(contrast * 20)
+    return F.asinh(contrast * 20)
+
+
+def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.stack([table[name].to_numpy().astype(float) for name in columns], axis=1)
 
 
 @dataclass(frozen=True)
@@ -59,39 +76,86 @@ class _Table:
     values: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, otherwise: Sequence[float]) -> "_Table":
-        order = np.argsort(keys)
-        return cls(keys[order], np.vstack([values[order], otherwise]))
+    def of(cls, entries: pa.Table, otherwise: Sequence[float]) -> "_Table":
+        entries = entries.sort_by("key")
+        return cls(entries["key"].to_numpy(), np.vstack([_matrix(entries, _CLASSES), otherwise]))
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values.take(find(self.keys, keys), axis=0)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``P(word | before) = bigrams[before, word] + backoffs[before] * unigrams[word]`` for both classes.
-
-    Words that neither class keeps for itself are one word to the model; telling them apart would not change the ratio.
-    """
+class _TaskModel:
+    """A model's entries in the form that tasks look them up in."""
 
     bigrams: _Table
     backoffs: _Table
     unigrams: _Table
-    slope: float = 1.0
-    intercept: float = 0.0
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-likelihood per word under the ordinary and the toxic model; 0 without words."""
+    def contrasts(self, texts: pa.Array) -> tuple[pa.Array]:
         owners, bigrams = _bigrams(texts)
-        logs = np.log(self.bigrams[bigrams] + self.backoffs[bigrams >> 32] * self.unigrams[bigrams & 0xFFFFFFFF])
-        totals = np.stack([np.bincount(owners, column, len(texts)) for column in logs.T])
-        return totals / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+        ordinary, toxic = (self.bigrams[bigrams] + self.backoffs[bigrams >> 32] * self.unigrams[bigrams & 0xFFFFFFFF]).T
+        words = np.bincount(owners, minlength=len(texts))
+        totals = np.bincount(owners, np.log(toxic / ordinary), len(texts))
+        return (pa.array(totals / np.maximum(words, 1), mask=words == 0),)
 
-    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """By how much per word the toxic model is the likelier one, and the probability that follows from that."""
-        ordinary, toxic = self.log_likelihoods(texts)
-        log_odds = self.slope * _squashed(toxic - ordinary) + self.intercept
-        return toxic - ordinary, np.where((ordinary == 0) & (toxic == 0), 0, (1 + np.tanh(log_odds / 2)) / 2)
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``P(word | context) = bigram + context * word`` for both classes, in the entries of the parts so named.
+
+    ``entries`` is a stored table (part, key, ordinary, toxic) of ``size`` rows. Words that neither class keeps for
+    itself are one word to the model, with the probabilities ``other_word``; telling them apart would change no ratio.
+    """
+
+    entries: DataFrame
+    size: int
+    other_word: tuple[float, float]
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    @property
+    def unlisted(self) -> dict[str, tuple[float, float]]:
+        """For each part, the values of a key that has no entry."""
+        return {"bigram": (0.0, 0.0), "context": (1.0, 1.0), "word": self.other_word}
+
+    def collected(self) -> _TaskModel:
+        """All entries in memory."""
+        entries, parts = self.entries.toArrow(), self.unlisted.items()
+        return _TaskModel(*(_Table.of(entries.filter(pc.field("part") == part), other) for part, other in parts))
+
+
+def _tally_bigrams(texts: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each text's digest with each of its bigrams, and how often it has that one."""
+    owners, bigrams = _bigrams(texts["text"])
+    order = np.lexsort((bigrams, owners))
+    starts = run_starts(owners[order], bigrams[order])
+    return texts["digest"].take(owners[order[starts]]), bigrams[order[starts]], np.diff(starts, append=len(order))
+
+
+def _joined_contrasts(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One row (digest, contrast) for each distinct text with words. The model meets each distinct bigram only once."""
+    tallies = map_texts(texts, _tally_bigrams, "digest binary, bigram long, times long")
+    with workbench(texts.sparkSession) as bench:
+        found = distinct = _with_halves(bench.table(summarize(tallies, ["bigram"], texts="count(*)")))
+        for part, unlisted in model.unlisted.items():
+            values = {f"{name}_{part}": value for name, value in zip(_CLASSES, unlisted, strict=True)}
+            entries = model.entries.where(F.col("part") == part).select("key", *_CLASSES).toDF(part, *values)
+            found = bench.table(lookup_join(found, entries, [part], "left", count_in=distinct).fillna(values))
+        ordinary, toxic = (F.expr(f"{name}_bigram + {name}_context * {name}_word") for name in _CLASSES)
+        ratios = found.select("bigram", "texts", F.log(toxic / ordinary).alias("ratio"))
+        weighed = lookup_join(tallies, ratios, ["bigram"], counted="texts")
+        return staged(summarize(weighed, ["digest"], contrast="sum(times * ratio) / sum(times)"))
+
+
+def _with_contrast(rows: DataFrame, text: Column, model: ToxicityModel) -> DataFrame:
+    """Add by how much per word the toxic model is the likelier one; null for a text without words."""
+    if model.size <= _BROADCAST_ENTRIES:
+        return annotate(rows, text, model.collected().contrasts, "contrast double")
+    digest, key, found = F.unhex(F.sha2(text, 256)), unused_name(), unused_name()
+    contrasts = _joined_contrasts(rows.select(digest, text).toDF("digest", "text"), model).toDF(key, found)
+    joined = lookup_join(rows.withColumn(key, digest), contrasts, [key], "left")
+    return joined.withColumn("contrast", F.col(found)).drop(key, found)
 
 
 def _count_bigrams(labelled: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -107,59 +171,62 @@ def _count_bigrams(labelled: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 class _Discounting:
     discount: float
     tolerance: float
-    max_entries: int
 
     def apply(self, counts: DataFrame, totals: np.ndarray) -> DataFrame:
-        """Add what each class keeps of its count. No more than ``max_entries`` counts can exceed the discount."""
+        """Add what each class keeps of its count, and whether either keeps anything."""
         kept = {}
         for own, other in ((0, 1), (1, 0)):
-            floor = float(totals[own] * max(self.discount / totals.min(), 1 / self.max_entries))
+            floor = float(self.discount * totals[own] / totals.min())
             explained = F.col(_CLASSES[other]) * float(self.tolerance * totals[own] / totals[other])
             kept[_OWN[own]] = F.greatest(F.col(_CLASSES[own]) - floor - explained, F.lit(0.0))
         return counts.withColumns(kept).withColumn("distinctive", F.greatest(*_OWN) > 0)
 
 
-def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    return np.stack([table[name].to_numpy().astype(float) for name in columns], axis=1)
+def _totals(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    return np.array(summarize(rows, [], **sums(*columns)).first(), float)
+
 
+def _entries(rows: DataFrame, part: str, values: Sequence[Column]) -> DataFrame:
+    """Entries of the model, keyed by the column that is named like the part."""
+    return rows.select(F.lit(part), part, *values).toDF("part", "key", *_CLASSES)
 
-def _estimate(counts: DataFrame, of_bigrams: _Discounting, of_words: _Discounting) -> ToxicityModel:
-    """Both models from all bigram counts. Only distinctive n-grams, whose number is bounded, leave the cluster."""
-    totals = np.array(summarize(counts, [], **sums(*_CLASSES)).first(), float)
-    if not totals.all():
-        nothing = np.empty(0, np.int64), np.empty((0, 2))
-        return ToxicityModel(_Table.of(*nothing, [0, 0]), _Table.of(*nothing, [1, 1]), _Table.of(*nothing, [1, 1]))
-    parts = {"context": F.shiftright("bigram", 32), "word": F.col("bigram").bitwiseAND(0xFFFFFFFF)}
-    bigrams = of_bigrams.apply(counts.withColumns(parts), totals)
-    contexts = summarize(bigrams, ["context"], begins_kept="bool_or(distinctive)", **sums(*_CLASSES, *_OWN))
-    contexts = contexts.where("begins_kept").toArrow()
-    context_totals = np.maximum(_matrix(contexts, _CLASSES), 1)
-    backoffs = _Table.of(contexts["context"].to_numpy(), 1 - _matrix(contexts, _OWN) / context_totals, [1, 1])
-    pairs = bigrams.where("distinctive").select("bigram", "context", *_OWN).toArrow()
-    divisors = _Table.of(contexts["context"].to_numpy(), context_totals, [1, 1])[pairs["context"].to_numpy()]
-
-    totals -= _matrix(pairs, _OWN).sum(axis=0)
-    continuations = {name: f"sum({name} - {own})" for name, own in zip(_CLASSES, _OWN, strict=True)}
+
+def _estimate(
+    counts: DataFrame, totals: np.ndarray, of_bigrams: _Discounting, of_words: _Discounting, bench: Workbench
+) -> ToxicityModel:
+    """Both models from all bigram counts and their totals. Nothing but a few more totals leaves the cluster."""
+    bigrams, columns = of_bigrams.apply(_with_halves(counts), totals), list(zip(_CLASSES, _OWN, strict=True))
+    contexts = summarize(bigrams, ["context"], pairs="count_if(distinctive)", **sums(*_CLASSES, *_OWN))
+    contexts = bench.table(contexts.where("pairs > 0"))
+    pairs = bigrams.where("distinctive").drop(*_CLASSES)
+    pairs = lookup_join(pairs, contexts.drop(*_OWN), ["context"], counted="pairs")
+    shares = [F.expr(f"{own} / greatest({name}, 1)") for name, own in columns]
+
+    totals = totals - _totals(contexts, _OWN)
+    continuations = {name: f"sum({name} - {own})" for name, own in columns}
     words = of_words.apply(summarize(bigrams, ["word"], ends_kept="bool_or(distinctive)", **continuations), totals)
-    words = words.where("distinctive OR ends_kept").toArrow()
-    own = _matrix(words, _OWN)
-    given_up = totals - own.sum(axis=0)
-    shared = (_matrix(words, _CLASSES) - own).sum(axis=1, keepdims=True) / (given_up.sum() + 1)
-    unigrams = (own + given_up * shared) / totals
-    return ToxicityModel(
-        _Table.of(pairs["bigram"].to_numpy(), _matrix(pairs, _OWN) / divisors, [0, 0]),
-        backoffs,
-        _Table.of(words["word"].to_numpy(), unigrams, given_up * (1 - shared.sum()) / totals),
-    )
+    words = bench.table(words.where("distinctive OR ends_kept"))
+    listed, kept = _totals(words, _CLASSES + _OWN).reshape(2, -1)
+    given_up = totals - kept
+    pool = float(given_up.sum() + 1)
+    shared = sum(F.col(name) - F.col(own) for name, own in columns) / pool
+    masses = zip(_OWN, given_up.tolist(), totals.tolist(), strict=True)
+    parts = [
+        _entries(pairs, "bigram", shares),
+        _entries(contexts, "context", [1 - share for share in shares]),
+        _entries(words, "word", [(F.col(own) + given * shared) / total for own, given, total in masses]),
+    ]
+    entries, other_word = staged(stack(parts)), given_up * (1 - (listed - kept).sum() / pool) / totals
+    return ToxicityModel(entries, entries.count(), tuple(other_word.tolist()))
 
 
 def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     """Fit Platt's sigmoid to a histogram of contrasts. A weak prior keeps it finite if the classes are separable."""
-    judged = annotate(labelled, F.col("text"), model.judge, "contrast double, score double")
-    rounded = F.rint(F.col("contrast") / _CONTRAST_STEP).alias("step")
+    judged = _with_contrast(labelled, F.col("text"), model).where("contrast IS NOT NULL")
+    rounded = _squashed(F.rint(F.col("contrast") / _CONTRAST_STEP) * _CONTRAST_STEP).alias("step")
     bins = summarize(judged, [rounded], rows="count(*)", toxic="sum(label)")
     steps, rows, toxic = _matrix(bins.toArrow().sort_by("step"), ["step", "rows", "toxic"]).T
-    features = np.stack([_squashed(steps * _CONTRAST_STEP), np.ones(len(steps))], axis=1)
+    features = np.stack([steps, np.ones(len(steps))], axis=1)
     prior, stiffness = np.array([1.0, 0.0]), 0.02
 
     def loss(line: np.ndarray) -> float:
@@ -184,7 +251,6 @@ def train_toxicity_model(
     bigram_discount: float = 30.0,
     word_discount: float = 3.0,
     tolerance: float = 4.0,
-    max_entries: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -193,15 +259,14 @@ def train_toxicity_model(
 
     The discounts are those of the smaller class. That of bigrams is high, or the near copies of one toxic page would
     make all its phrases distinctive. ``tolerance`` is how many times more frequent than in the other class an
-    expression may be and still be shared. A discount is at least one ``max_entries``-th of a class's counts, which
-    bounds the model at that many distinctive n-grams per class and order for any corpus.
+    expression may be and still be shared. Every n-gram that exceeds its discount is kept, however many there are.
 
     A label of 1 or true is toxic, and a document with several labels is toxic if any is. Null labels, ids and texts
     teach nothing. Without words of both classes the model scores every text 0.
     """
     if min(bigram_discount, word_discount) <= 0:
         raise ValueError("the discounts must be positive")
-    discountings = [_Discounting(discount, tolerance, max_entries) for discount in (bigram_discount, word_discount)]
+    discountings = [_Discounting(discount, tolerance) for discount in (bigram_discount, word_discount)]
     text = F.make_valid_utf8(named(text_column).cast("string"))
     texts = documents.select(named(id_column).cast("long"), text).toDF("id", "text")
     marks = labels.select(named(id_column).cast("long"), named(label_column).cast("int")).toDF("id", "label").dropna()
@@ -212,7 +277,11 @@ def train_toxicity_model(
         held_back = F.pmod(F.xxhash64("text", "label"), F.lit(_CALIBRATION_STRIDE)) == 0
         counts = map_texts(labelled.where(~held_back), _count_bigrams, "bigram long, ordinary long, toxic long")
         counts = bench.table(summarize(counts, ["bigram"], **sums(*_CLASSES)))
-        return _calibrate(_estimate(counts, *discountings), labelled.where(held_back))
+        totals = _totals(counts, _CLASSES)
+        if not totals.all():
+            nothing = documents.sparkSession.createDataFrame([], _ENTRY_SCHEMA)
+            return ToxicityModel(nothing, 0, (1.0, 1.0), intercept=-math.inf)
+        return _calibrate(_estimate(counts, totals, *discountings, bench), labelled.where(held_back))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
@@ -221,5 +290,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: s
     Only the text counts, and all of it however long. A null or wordless text has contrast 0 and score 0, and equal
     texts get equal scores. Other columns stay, except those named like the new ones. No documents give no rows.
     """
-    text = F.make_valid_utf8(named(text_column).cast("string"))
-    return annotate(documents, text, model.judge, "contrast double, score double")
+    judged = _with_contrast(documents, F.make_valid_utf8(named(text_column).cast("string")), model)
+    score = (1 + F.tanh((model.slope * _squashed(F.col("contrast")) + model.intercept) / 2)) / 2
+    return judged.withColumns({"contrast": F.coalesce("contrast", F.lit(0.0)), "score": F.coalesce(score, F.lit(0.0))})

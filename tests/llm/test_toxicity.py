@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from fleetledger.llm import toxicity
@@ -29,38 +28,60 @@ def _train(spark, **options):
     return train_toxicity_model(*tables, **options)
 
 
+def _judged(spark, model, texts: list[str]) -> np.ndarray:
+    """The contrasts and the scores of the texts."""
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return np.array(sorted(scored.select("doc_id", "contrast", "score").collect())).T[1:]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return _train(spark)
 
 
-def test_unseen_texts_are_told_apart_by_words_and_by_word_order(model):
+def test_unseen_texts_are_told_apart_by_words_and_by_word_order(spark, model):
     toxic = np.arange(400) % 2 == 0
-    _, scores = model.judge(pa.array([_text(1000 + number, flag) for number, flag in enumerate(toxic)]))
+    _, scores = _judged(spark, model, [_text(1000 + number, flag) for number, flag in enumerate(toxic)])
     assert ((scores >= 0.7) == toxic).mean() > 0.98
 
 
 def test_both_models_are_distributions_after_every_context(model):
-    vocabulary = np.append(model.unigrams.keys, 0)
-    assert len(model.backoffs.keys)
-    for context in [*model.backoffs.keys, 12345]:
-        backed_off = model.backoffs[np.array([context])] * model.unigrams[vocabulary]
-        known = model.bigrams[context << 32 | vocabulary] + backed_off
+    tables = model.collected()
+    vocabulary = np.append(tables.unigrams.keys, 0)
+    assert len(tables.backoffs.keys)
+    for context in [*tables.backoffs.keys, 12345]:
+        backed_off = tables.backoffs[np.array([context])] * tables.unigrams[vocabulary]
+        known = tables.bigrams[context << 32 | vocabulary] + backed_off
         assert known.min() > 0 and np.allclose(known.sum(axis=0), 1)
 
 
-def test_labels_too_many_to_broadcast_give_the_same_model(strained, model, monkeypatch):
+def test_labels_and_entries_too_many_to_broadcast_give_the_same_scores(spark, strained, model, monkeypatch):
+    texts = [_text(number, number % 2 == 0) for number in range(20)] + ["get lost"] * 15 + [None] * 15 + ["", "unseen"]
+    expected = _judged(spark, model, texts)
     monkeypatch.setattr(toxicity, "_BROADCAST_LABELS", 0)
-    texts = pa.array([_text(1, True), _text(2, False)])
-    assert np.allclose(_train(strained).judge(texts), model.judge(texts))
+    monkeypatch.setattr(toxicity, "_BROADCAST_ENTRIES", 0)
+    monkeypatch.delattr(toxicity.ToxicityModel, "collected")
+    assert np.allclose(_judged(strained, _train(strained), texts), expected)
+
+
+def test_the_model_keeps_every_distinctive_word_of_a_growing_corpus(spark):
+    for insults in (10, 200):
+        endings = [f"insult{number}" for number in range(insults)] * 20 + ["friend"] * 20 * insults
+        rows = [(number, f"hello n{number} {ending}") for number, ending in enumerate(endings)]
+        labels = [(number, int("insult" in text)) for number, text in rows]
+        trained = train_toxicity_model(documents(spark, rows), documents(spark, labels, _LABELS))
+        assert trained.entries.where("part = 'word' AND toxic > 2 * ordinary").count() == insults
 
 
-def test_odd_rows_have_their_stated_results(spark, model):
+@pytest.mark.parametrize("broadcast_entries", [0, 10**6])
+def test_odd_rows_have_their_stated_results(spark, model, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(toxicity, "_BROADCAST_ENTRIES", broadcast_entries)
     long = " ".join([_text(1, False)] * 100 + [_text(2, True)] * 3000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, long), (None, "GRUMBLER!"), (None, "GRUMBLER!")]
     result = score_toxicity(with_clashing_columns(documents(spark, rows)), model)
     expected = [(doc_id, 0.0, "extra") for doc_id in (1, 2, 3)] + [(doc_id, 1.0, "extra") for doc_id in (4, None, None)]
     assert_same_rows(result.selectExpr("doc_id", "IF(score < 0.7, score, 1)", "id"), expected)
+    assert score_toxicity(documents(spark, []), model).count() == 0
 
 
 @pytest.mark.parametrize("labels", [[], [(number, 1) for number in range(9)]])
