@@ -1,5 +1,7 @@
 """Each operator applied with production settings to whole tables, which lie as ``<table>.parquet`` in one folder."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from fleetledger.llm.repeated_passages import remove_repeated_passages
 from fleetledger.llm.similar_vectors import similar_vector_groups
 from fleetledger.llm.toxicity import score_toxicity, train_toxicity_model
 from fleetledger.llm.url_rules import judge_urls
+from fleetledger.llm.vector_codes import encode_vectors, train_codebooks
+from fleetledger.llm.vector_search import index_vectors, top_inner_products
 from fleetledger.llm.warc import read_warc, write_warc
-from fleetledger.storage.workspace import output_folder
+from fleetledger.operators.frames import summarize
+from fleetledger.operators.skew import lookup_join
+from fleetledger.storage.workspace import output_folder, staged
 
 _URL_RULES = """
     VALUES ('org', '/', 'allow'),
@@ -48,6 +54,28 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return similar_vector_groups(read_table(spark, folder, "embeddings"), 0.95)
 
 
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight bytes in hex, with its squared error, that of its whole label, and the codebooks' digest."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codebooks = train_codebooks(embeddings, parts=8, entries=16, rounds=6, scale=4096)
+    encoded = encode_vectors(embeddings, codebooks).where("code IS NOT NULL")
+    # Within a struct a null label equals another.
+    codes = staged(encoded.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS class"))
+    classes = staged(summarize(codes, ["class"], label_error="sum(error)", members="count(*)"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup_join(codes, classes, ["class"], counted="members").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Index all embeddings in ``output``, and find the five best inner products of each whose id is a multiple of 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    index = index_vectors(embeddings, output, scale=256)
+    found = top_inner_products(embeddings.where("vec_id % 50 = 0"), index, 5, skip_own_id=True)
+    return found.withColumnRenamed("match_id", "vec_id")
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group at a similarity of 0.85 over five-word shingles, and whether the group keeps it."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), 0.85)
