@@ -18,11 +18,22 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system. The catalog would look for a relative one under its own folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a Spark write has completed."""
     system, markers = _locate(spark, f"{literal_pattern(parent)}/*/_SUCCESS")
