@@ -21,7 +21,7 @@ class Step(NamedTuple):
     rows: DataFrame
 
 
-def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame | None:
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame | None:
     """The rows beyond those seen, repeats included. Only entry days whose number of rows has grown are compared."""
     both = stack([rows.selectExpr("entry_day", "true AS present"), seen.selectExpr("entry_day", "true AS known")])
     days = summarize(both, ["entry_day"], present="count(present)", known="count(known)")
@@ -44,7 +44,7 @@ def take_in(source: DataFrame, path: str, cutoffs: Sequence[date]) -> Iterator[S
     batch = sum(((F.col("entry_day") >= cutoff).cast("int") for cutoff in cutoffs), F.lit(1))
     rows = source.withColumn("entry_day", F.to_date("recordedat"))
     runs = [f"{path}/run-{run}" for run in range(len(files.finished_folders(spark, path)))]
-    new = _unseen(rows, spark.read.schema(rows.schema).parquet(*runs, recursiveFileLookup=True)) if runs else rows
+    new = unseen_rows(rows, spark.read.schema(rows.schema).parquet(*runs, recursiveFileLookup=True)) if runs else rows
     if new is not None:
         runs.append(f"{path}/run-{len(runs)}")
         replace_table(new.withColumn("batch", batch), runs[-1], ["batch"])

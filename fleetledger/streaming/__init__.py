@@ -1,6 +1,8 @@
-"""Jobs that keep stored tables current as source files arrive.
+"""Jobs that keep stored tables current as source rows arrive.
 
-Rows can be entered months late and none may be lost, so no job has a watermark. Each keeps its checkpoint with its
-tables in ``output`` and writes every micro-batch under the batch's number; run again on the same folder, it resumes
-without losing or doubling rows.
+Flights and reports can be entered months late and none may be lost, so their jobs have no watermark. Work orders and
+maintenance events are fed in the order of time, so their jobs have one and forget what is settled.
+
+Each job keeps its checkpoint with its tables in ``output`` and writes every micro-batch under the batch's number; run
+again on the same folder, it resumes without losing or doubling rows.
 """

@@ -1,14 +1,16 @@
 """Opening streams and running them into stored tables."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.operators.frames import summarize, sums
+from fleetledger.session import changed_settings
 from fleetledger.sources import Sources, stream_source
+from fleetledger.storage import files
 from fleetledger.storage.tables import KeyedTable, replace_table
 
 
@@ -39,22 +41,38 @@ class Sink:
     """Where a stream goes: ``store`` gets each batch's number and rows, and must be ready to see the last one again.
 
     The stream's checkpoint is kept inside ``path``, the folder of what it stores, so that the two stay together.
+    ``settings`` hold for this stream alone.
     """
 
     rows: DataFrame
     store: Callable[[int, DataFrame], object]
     path: str
     mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, pace: Pace) -> StreamingQuery:
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode(self.mode)
-            .option("checkpointLocation", f"{self.path}/_checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(lambda rows, batch: self.store(batch, rows))
-            .start()
-        )
+        # A stream copies the session's settings when it starts.
+        with changed_settings(self.rows.sparkSession, self.settings):
+            return (
+                self.rows.writeStream.outputMode(self.mode)
+                .option("checkpointLocation", f"{self.path}/_checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(lambda rows, batch: self.store(batch, rows))
+                .start()
+            )
+
+
+def remembered(spark: SparkSession, path: str) -> DataFrame | None:
+    """The state of the stream that stores to ``path``, as structs key and value; ``None`` before its first batch."""
+    if not files.any_match(spark, f"{files.literal_pattern(path)}/_checkpoint/commits/[0-9]*"):
+        return None
+    return spark.read.load(f"{path}/_checkpoint", "statestore")
+
+
+def discard(rows: DataFrame) -> None:
+    """Pass over a batch that is already stored. Spark commits its state only if its rows are consumed."""
+    rows.write.save(format="noop", mode="overwrite")
 
 
 def upserts(aggregates: DataFrame, table: KeyedTable) -> Sink:
@@ -64,8 +82,7 @@ def upserts(aggregates: DataFrame, table: KeyedTable) -> Sink:
         if table.awaits(batch):
             table.merge(batch, changed)
         else:
-            # Spark commits a repeated batch's state only if its rows are consumed.
-            changed.write.save(format="noop", mode="overwrite")
+            discard(changed)
 
     return Sink(aggregates, upsert, table.path, "update")
 
