@@ -26,6 +26,11 @@ def is_delay_code(column: str) -> Column:
     return matches_wholly(column, "[0-9]{2}")
 
 
+def delay_cause(column: str) -> Column:
+    """The delay code if it is one, else ``none`` for null and ``invalid`` for anything else."""
+    return F.when(F.isnull(column), "none").when(is_delay_code(column), F.col(column)).otherwise("invalid")
+
+
 def chapter_of(subsystem: str) -> Column:
     """The ATA chapter, a subsystem's first two digits; null for a malformed code."""
     return F.when(is_subsystem(subsystem), F.substring(subsystem, 1, 2))

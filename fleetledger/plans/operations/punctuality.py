@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import ROTATION, aircraft_timelines, clean_flights, completed_flights, flown_flights
-from fleetledger.functions.clock import MINUTE, exact_total, total_in, year_code
-from fleetledger.functions.codes import is_delay_code
+from fleetledger.functions.clock import MINUTE, exact_total, month_code, total_in, year_code
+from fleetledger.functions.codes import delay_cause
 from fleetledger.functions.kpi import dispatch_reliability
+from fleetledger.operators.cube import iceberg_cube
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.quantiles import percentile_rank, values_at_ranks
 from fleetledger.operators.timeline import Timelines, adjacent, largest
@@ -46,8 +47,7 @@ def least_reliable_aircraft(
 def delay_cause_pareto(spark: SparkSession, sources: Sources) -> DataFrame:
     """Delay causes ranked by the minutes that they cost each manufacturer's fleet per year."""
     delayed = flown_flights(read_source(spark, sources, "flights")).where("delayed")
-    cause = F.when(F.isnull("delaycode"), "none").when(is_delay_code("delaycode"), F.col("delaycode"))
-    grain = ["aircraft_id", year_code("date_code").alias("year"), cause.otherwise("invalid").alias("cause")]
+    grain = ["aircraft_id", year_code("date_code").alias("year"), delay_cause("delaycode").alias("cause")]
     per_aircraft = summarize(delayed, grain, delays="count(*)", micros="sum(late_micros)")
     listed = per_aircraft.join(read_fleet(spark, sources), "aircraft_id")
     causes = summarize(listed, ["manufacturer", "year", "cause"], delays="sum(delays)", micros=exact_total("micros"))
@@ -62,6 +62,32 @@ def delay_cause_pareto(spark: SparkSession, sources: Sources) -> DataFrame:
     ).drop("micros")
 
 
+def delay_hotspot_cube(spark: SparkSession, sources: Sources, *, min_delays: int = 5, one_in: int = 2000) -> DataFrame:
+    """Every combination of model, departure airport, cause and month that accounts for a notable number of delays.
+
+    A cell fixes any of the four, or none, and is null in the others; a flight without an airport has the empty one. It
+    appears if it holds ``min_delays`` of the listed aircraft's delayed flights and at least one in ``one_in`` of them.
+    """
+    delayed = flown_flights(read_source(spark, sources, "flights")).where("delayed")
+    places = {
+        "airport": F.coalesce("departureairport", F.lit("")),
+        "cause": delay_cause("delaycode"),
+        "month_code": month_code("date_code"),
+    }
+    grain = ["aircraft_id", *(place.alias(name) for name, place in places.items())]
+    per_aircraft = staged(summarize(delayed, grain, delays="count(*)", late_micros="sum(late_micros)"))
+    cube = iceberg_cube(
+        staged(join_fleet(per_aircraft, read_fleet(spark, sources))),
+        [MODEL, *([name] for name in places)],
+        "delays",
+        at_least=min_delays,
+        one_in=one_in,
+        aircraft="count(DISTINCT aircraft_id)",
+        delay_minutes=exact_total("late_micros").cast("double") / MINUTE,
+    )
+    return cube.drop("fixed")
+
+
 def route_punctuality(spark: SparkSession, sources: Sources) -> DataFrame:
     """Cycles, cancellations, delays and the exact median and 90th percentile of lateness per route and year."""
     route = ["departureairport", "arrivalairport", "year"]
