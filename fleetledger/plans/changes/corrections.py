@@ -1,6 +1,7 @@
-"""Applying the flight system's change log, and restating the measures that it affects."""
+"""Applying the flight system's change log, finding what it changes, and restating the measures that it affects."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from fleetledger.functions.clock import HOUR, month_code
 from fleetledger.functions.rounding import to_hundredths
 from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.skew import lookup_join
+from fleetledger.session import run_together
 from fleetledger.sources import Sources, read_source
 from fleetledger.sources.schemas import SOURCE_COLUMNS, ddl
+from fleetledger.storage.copies import StoredCopy, compare_copies
 from fleetledger.storage.tables import KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder, staged
 from fleetledger.warehouse.builders import flight_totals
@@ -67,6 +70,23 @@ def merge_flight_corrections(spark: SparkSession, sources: Sources, output: str
     return stored.read().where("NOT deleted").select("legid", *_VALUES, "changeid")
 
 
+def diff_flight_copies(spark: SparkSession, sources: Sources, output: str | None = None) -> DataFrame:
+    """Store the flights as entered and as corrected, and find the rows in which the two copies differ.
+
+    The copies lie in ``old`` and ``new`` and are compared by their checksums alone, without the change log. A flight
+    is ``added``, ``removed`` or, with a row for each side, ``changed``. ``comparison`` records how much was opened.
+    """
+    folder = output_folder(spark, output)
+    flights = read_source(spark, sources, "flights").select("legid", *_VALUES)
+    winners = staged(winning_corrections(read_source(spark, sources, "flight_corrections")))
+    corrected = flights.join(winners, "legid", "left_anti").union(winners.where("NOT deleted").select(flights.columns))
+    sides = {"old": flights, "new": corrected}
+    writes = [partial(StoredCopy.store, rows, f"{folder}/{side}", "legid") for side, rows in sides.items()]
+    comparison = compare_copies(*run_together(spark, writes))
+    replace_table(comparison.account, f"{folder}/comparison")
+    return comparison.differences
+
+
 def stored_measures(spark: SparkSession, folder: str) -> KeyedTable:
     """The hours, cycles and cancellations per aircraft and month that ``restate_monthly_fact`` keeps in ``folder``."""
     return KeyedTable(spark, f"{folder}/monthly_measures", ddl(_MONTH_COLUMNS), _MONTH_KEY)
