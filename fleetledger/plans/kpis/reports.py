@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources import Sources
 from fleetledger.warehouse import kpis
+from fleetledger.warehouse.attribution import rate_changes
 from fleetledger.warehouse.load import PERSONNEL, SLOTS, warehouse_to_ask
 from fleetledger.warehouse.model import FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
 
@@ -28,6 +29,11 @@ def kpi_reporting_per_role(spark: SparkSession, sources: Sources, *, warehouse:
     return kpis.reporting_per_role(warehouse_to_ask(spark, sources, warehouse, *_REPORT_FACTS, without=[PERSONNEL]))
 
 
+def kpi_change_drivers(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
+    """Which models moved each manufacturer's delay, cancellation and report rates from year to year, and how."""
+    return rate_changes(warehouse_to_ask(spark, sources, warehouse, *_REPORT_FACTS, without=[PERSONNEL, SLOTS]))
+
+
 def usage_rollup_daily(spark: SparkSession, sources: Sources, *, warehouse: str | None = None) -> DataFrame:
     """Flight hours and take-offs per day for every aircraft, model and manufacturer."""
     return kpis.daily_usage(warehouse_to_ask(spark, sources, warehouse, FACT_FLIGHT_DAILY))
