@@ -12,10 +12,12 @@ from tests.checking import assert_same_rows, query
 from tests.llm.corpora import documents
 
 _STATED_JOBS = ["document_duplicates", "benchmark_contamination", "document_repeats", "page_verdicts"]
+_STATED_JOBS += ["embedding_codes", "embedding_neighbours"]
+_TABLES = ("documents", "benchmark", "pages", "embeddings")
 
 
 def _stated(folder, sql: str) -> list[tuple]:
-    views = ", ".join(f"{table} AS (FROM '{folder}/{table}.parquet')" for table in ("documents", "benchmark", "pages"))
+    views = ", ".join(f"{table} AS (FROM '{folder}/{table}.parquet')" for table in _TABLES)
     return query(folder, f"WITH {views} FROM ({sql})")
 
 
