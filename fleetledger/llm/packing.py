@@ -2,10 +2,11 @@
 
 import base64
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import neg
 from pathlib import Path
 
@@ -25,6 +26,10 @@ DEFAULT_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 10
 # all alternatives without a lookahead in one step, which saves a quarter of the time to tokenise.
 _CHUNK_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
+# The lookahead of that pattern backtracks through a run of white space, and gives up on one of a million characters.
+LONGEST_BLANK = 4096
+_LONGER_BLANK = re.compile(rf"(?<!\s)\s{{{LONGEST_BLANK + 1},}}")
+
 _SEQUENCE_SCHEMA = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, "
     "piece_starts array<long>, piece_lengths array<int>, token_ids array<int>"
@@ -36,12 +41,26 @@ def load_tokenizer(path: str | os.PathLike | None = None) -> tiktoken.Encoding:
 
     The id after the last rank ends a document. Executors get the vocabulary with the job and need not see the file.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError("name a .tiktoken file, or set TOKENIZER_DIR to the folder of the default one")
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
     special = {"<|endoftext|>": max(ranks.values()) + 1}
     return tiktoken.Encoding(path.stem, pat_str=_CHUNK_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def document_tokens(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's tokens, which decode to the very text, and the end-of-text token.
+
+    A run of white space is tokenised ``LONGEST_BLANK`` characters at a time, so no token spans such a cut.
+    """
+    blanks = _LONGER_BLANK.finditer(text) if len(text) > LONGEST_BLANK else ()
+    cuts = [cut for blank in blanks for cut in range(blank.start() + LONGEST_BLANK, blank.end(), LONGEST_BLANK)]
+    parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+    tokens = [tokenizer.encode_to_numpy(part, disallowed_special=()) for part in parts]
+    return np.concatenate([*tokens, np.array([tokenizer.eot_token], np.uint32)])
+
+
 @dataclass
 class Bin:
     capacity: int
@@ -98,9 +117,9 @@ def pack_sequences(
 ) -> DataFrame:
     """Tokenise documents and pack them by ``best_fit`` into sequences whose lengths are the keys of ``costs``.
 
-    A document is its tokens and one end-of-text token. It is cut only if it exceeds the longest sequence, into pieces
-    of that length and a rest, so no token is lost. Documents are dealt at random to shards of ``shard_bytes`` of text
-    that are packed independently, which costs about one part-filled sequence per shard.
+    A document is its ``document_tokens``. It is cut only if it exceeds the longest sequence, into pieces of that
+    length and a rest, so no token is lost. Documents are dealt at random to shards of ``shard_bytes`` of text that are
+    packed independently, which costs about one part-filled sequence per shard.
 
     Returns a row per sequence: sequence_id, capacity, n_tokens, token_ids (without padding) and, for its pieces in
     order, doc_ids, piece_starts (the first token's place in its document) and piece_lengths.
@@ -114,9 +133,8 @@ def pack_sequences(
 
     def pack(shard: pa.Table) -> pa.Table:
         shard, pieces = shard.sort_by([("id", "ascending"), ("text", "ascending")]), []
-        ending = np.array([tokenizer.eot_token], np.uint32)
         for document, text in zip(shard["id"].to_pylist(), shard["text"].to_pylist(), strict=True):
-            tokens = np.concatenate([tokenizer.encode_to_numpy(text or "", disallowed_special=()), ending])
+            tokens = document_tokens(tokenizer, text or "")
             pieces += [(document, start, tokens[start : start + longest]) for start in range(0, len(tokens), longest)]
         bins = best_fit([len(tokens) for _, _, tokens in pieces], costs)
         ids, starts, tokens = zip(*(pieces[item] for packed in bins for item in packed.items), strict=True)

@@ -1,11 +1,12 @@
 import base64
+import random
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetledger.llm.packing import DEFAULT_COSTS, best_fit, load_tokenizer, pack_sequences
+from fleetledger.llm.packing import DEFAULT_COSTS, best_fit, document_tokens, load_tokenizer, pack_sequences
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 
@@ -42,6 +43,69 @@ def test_every_item_is_in_one_bin_of_the_smallest_size_that_holds_it(lengths):
         assert packed.capacity == min(size for size in DEFAULT_COSTS if size >= packed.used)
 
 
+def _naive_best_fit(lengths: list[int], costs: dict) -> list[tuple]:
+    waiting, bins = sorted(range(len(lengths)), key=lambda item: (-lengths[item], item)), []
+
+    def used(items: list[int]) -> int:
+        return sum(lengths[item] for item in items)
+
+    def price(capacity: int) -> float:
+        filled = 0
+        for item in waiting:
+            filled += lengths[item] if filled + lengths[item] <= capacity else 0
+        return costs[capacity] / filled
+
+    while waiting:
+        size = lengths[waiting[0]]
+        if not (roomy := [packed for packed in bins if used(packed[1]) + size <= packed[0]]):
+            bins += (roomy := [(min((fit for fit in sorted(costs) if fit >= size), key=price), [])])
+        min(roomy, key=lambda packed: packed[0] - used(packed[1]))[1].append(waiting.pop(0))
+    return [(min((fit for fit in sorted(costs) if fit >= used(items)), key=costs.get), items) for _, items in bins]
+
+
+def _least_cost(lengths: list[int], costs: dict, loads: tuple = ()) -> float:
+    """The optimum, by trying every item in every bin."""
+    if not lengths:
+        return sum(min(cost for fit, cost in costs.items() if fit >= load) for load in loads)
+    choices = [(*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(_least_cost(lengths[1:], costs, choice) for choice in choices if max(choice) <= max(costs))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 24), max_size=40))
+def test_bins_equal_those_of_a_naive_best_fit(lengths):
+    costs = {8: 10, 12: 13, 24: 25}
+    assert [(packed.capacity, packed.items) for packed in best_fit(lengths, costs)] == _naive_best_fit(lengths, costs)
+
+
+def test_small_cases_cost_little_more_than_their_optimum():
+    generator, costs, excesses = random.Random(0), {8: 10, 12: 13, 24: 25}, []
+    for _ in range(200):
+        lengths = [generator.randint(1, 24) for _ in range(7)]
+        cost = sum(costs[packed.capacity] for packed in best_fit(lengths, costs))
+        excesses.append(cost / _least_cost(lengths, costs))
+    assert min(excesses) == 1 and max(excesses) < 1.25 and sum(excesses) / len(excesses) < 1.02
+
+
+def test_equally_long_documents_are_placed_alike_in_any_order(spark, tokenizer):
+    rows = [(number // 2, text) for number, text in enumerate("badcfehg")]
+    for given_rows in (rows, rows[::-1]):
+        sequences = sorted(pack_sequences(documents(spark, given_rows), tokenizer, {6: 1}).collect())
+        assert [tokenizer.decode(row.token_ids[::2]) for row in sequences] == ["abc", "def", "gh"]
+
+
+@pytest.mark.parametrize("unit", [" ", "\n", " \t\u3000\x85", "a", "7", "?"])
+def test_a_run_of_millions_of_characters_decodes_to_itself(tokenizer, unit):
+    text = "a" + unit * (5_000_000 // len(unit)) + "b"
+    assert tokenizer.decode(document_tokens(tokenizer, text)[:-1].tolist()) == text
+
+
+def test_a_missing_vocabulary_is_named_as_such(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        load_tokenizer()
+
+
 def test_a_shard_of_the_default_size_is_packed_with_under_one_percent_of_padding(spark, tokenizer):
     table = documents(spark, [(number, prose(number, number % 40)) for number in range(400)])
     sequences = pack_sequences(table, tokenizer).collect()
