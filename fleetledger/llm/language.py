@@ -1,31 +1,42 @@
 """Language identification with averaged subword embeddings and a linear softmax."""
 
+import math
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import cycle, islice, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import GOLDEN
 from fleetledger.llm.tasks import annotate, named
 from fleetledger.llm.words import ALPHABETIC_LOWER, SPACE, Words, eight_bytes
-from fleetledger.operators.frames import summarize
+from fleetledger.models.training import NotConverged
+from fleetledger.operators.frames import listed_rows, summarize
+from fleetledger.storage.tables import replace_table
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _SUBWORD_BYTES = (2, 3, 4, 5)
 _POSITIONS_AT_ONCE = 1 << 14
-_MOST_LANGUAGES = 2000
+_MODEL_SCHEMA = """languages array<string>, dimensions int, embeddings binary, weights binary,
+                   sharpness double, damping double"""
 
 # One step of training sees this many texts, and of each the subwords at one of these numbers of random positions.
 _BATCH_TEXTS = 128
 _POSITIONS_SEEN = (4, 8, 16, 32, 64)
 
-# Every fifth sampled text is kept out of training and calibrates the probabilities, whole and as a short excerpt.
+# Training goes in rounds. One that lowers the validation loss by less than this halves the rate, and the last such
+# round ends it.
+_LEAST_GAIN, _HALVINGS = 0.005, 5
+_LEAST_ROUND_STEPS, _ROUND_STEPS_PER_LANGUAGE = 200, 5
+_VALIDATION_TEXTS = 1024
+
+# Every fifth sampled text is kept out of training. Those tell when to stop, and calibrate the probabilities, whole
+# and as short excerpts.
 _CALIBRATION_STRIDE = 5
 _EXCERPT_WORDS = 8
 
@@ -67,6 +78,19 @@ class LanguageModel:
     sharpness: float = 1.0
     damping: float = 1.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the folder's content with the model, as a Parquet table of one row."""
+        arrays = (values.astype("<f4").tobytes() for values in (self.embeddings, self.weights))
+        row = (self.languages, len(self.weights), *arrays, self.sharpness, self.damping)
+        replace_table(listed_rows(spark, [row], _MODEL_SCHEMA), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        (row,) = spark.read.schema(_MODEL_SCHEMA).parquet(path).collect()
+        embeddings = np.frombuffer(row.embeddings, "<f4").reshape(-1, row.dimensions)
+        weights = np.frombuffer(row.weights, "<f4").reshape(row.dimensions, -1)
+        return cls(tuple(row.languages), embeddings, weights, row.sharpness, row.damping)
+
     def _logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         positions, bits = _Positions(texts), len(self.embeddings).bit_length() - 1
         sums = np.zeros((len(texts), self.embeddings.shape[1]))
@@ -104,36 +128,68 @@ class LanguageModel:
         return min((replace(self, sharpness=sharpness, damping=damping) for sharpness, damping in trials), key=loss)
 
 
-def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: int, rate: float, seed: int) -> None:
-    """Train in place. Seeing only a few random subwords of a text at a time prepares the model for short texts."""
-    random, positions = np.random.default_rng(seed), _Positions(texts)
-    embeddings, weights = model.embeddings, model.weights
-    bits, dimensions = len(embeddings).bit_length() - 1, embeddings.shape[1]
-    weights[:] = random.standard_normal(weights.shape)
-    for step in range(steps):
-        batch, seen = random.integers(len(labels), size=_BATCH_TEXTS), _POSITIONS_SEEN[step % len(_POSITIONS_SEEN)]
-        drawn = random.integers(positions.bounds[batch], positions.bounds[batch + 1], (seen, _BATCH_TEXTS))
-        rows = _subword_rows(positions.bytes_ahead[drawn], bits).reshape(-1, _BATCH_TEXTS)
-        hidden = embeddings.take(rows, axis=0).mean(axis=0)
-        errors = _softmax(hidden @ weights)
-        errors[np.arange(_BATCH_TEXTS), labels[batch]] -= 1
-        errors *= rate * (1 - step / steps)
-        cells = rows[:, :, None] * dimensions + np.arange(dimensions)
-        np.subtract.at(embeddings.ravel(), cells.ravel(), np.tile((errors @ weights.T / len(rows)).ravel(), len(rows)))
-        embeddings[0] = 0
-        weights -= hidden.T @ errors / _BATCH_TEXTS
-
-
-def _balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
+class _Examples:
+    """Labelled texts to draw from. Seeing only a few random subwords of each prepares the model for short texts."""
+
+    def __init__(self, texts: pa.Array, labels: np.ndarray, bits: int):
+        self._positions, self._labels, self._bits = _Positions(texts), labels, bits
+
+    def draw(self, count: int, seen: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """A column of embedding rows for ``seen`` positions of each of ``count`` texts, and those texts' labels."""
+        texts, bounds = random.integers(len(self._labels), size=count), self._positions.bounds
+        drawn = random.integers(bounds[texts], bounds[texts + 1], (seen, count))
+        return _subword_rows(self._positions.bytes_ahead[drawn], self._bits).reshape(-1, count), self._labels[texts]
+
+
+def _step(model: LanguageModel, rows: np.ndarray, labels: np.ndarray, rate: float) -> None:
+    embeddings, weights, dimensions = model.embeddings, model.weights, len(model.weights)
+    hidden = embeddings.take(rows, axis=0).mean(axis=0)
+    errors = _softmax(hidden @ weights)
+    errors[np.arange(len(labels)), labels] -= 1
+    errors *= rate
+    cells = rows[:, :, None] * dimensions + np.arange(dimensions)
+    np.subtract.at(embeddings.ravel(), cells.ravel(), np.tile((errors @ weights.T / len(rows)).ravel(), len(rows)))
+    embeddings[0] = 0
+    weights -= hidden.T @ errors / len(labels)
+
+
+def _loss(model: LanguageModel, rows: np.ndarray, labels: np.ndarray) -> float:
+    hidden = sum(model.embeddings[some] for some in rows) / len(rows)
+    return -np.log(_softmax(hidden @ model.weights)[np.arange(len(labels)), labels] + 1e-6).mean()
+
+
+def _descend(
+    model: LanguageModel, training: _Examples, validation: _Examples, rate: float, max_steps: int, seed: int
+) -> None:
+    """Train in place until the validation loss has stopped falling at ever smaller rates."""
+    random, dimensions = np.random.default_rng(seed), len(model.weights)
+    # A language's weights start at the same length in any dimension, so that one rate suits all.
+    model.weights[:] = random.standard_normal(model.weights.shape) * math.sqrt(8 / dimensions)
+    trials = [validation.draw(_VALIDATION_TEXTS, seen, random) for seen in _POSITIONS_SEEN]
+    round_steps = max(_LEAST_ROUND_STEPS, _ROUND_STEPS_PER_LANGUAGE * len(model.languages))
+    lowest, halvings = math.inf, 0
+    for _ in range(max_steps // round_steps):
+        for seen in islice(cycle(_POSITIONS_SEEN), round_steps):
+            _step(model, *training.draw(_BATCH_TEXTS, seen, random), rate / 2**halvings)
+        loss = np.mean([_loss(model, *trial) for trial in trials])
+        if not np.isfinite(loss):
+            raise NotConverged("the language model diverged; lower the learning rate")
+        lowest, halvings = min(lowest, loss), halvings + int(loss > lowest - _LEAST_GAIN)
+        if halvings == _HALVINGS:
+            return
+    raise NotConverged(f"the language model was still improving after {max_steps} steps")
+
+
+def _balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int, max_languages: int, seed: int) -> pa.Table:
     """Distinct whole texts in random order, with an equal share of both limits for each language.
 
     Texts that alone would take a large part of the bytes come last, so that they cannot crowd out the others.
     """
     labelled, bulky = labelled.withColumn("bytes", F.octet_length("text")), max(max_bytes // 64, 1)
     census = summarize(labelled, ["lang"], rows="approx_count_distinct(text)", bytes=f"avg(least(bytes, {bulky}))")
-    census = census.take(_MOST_LANGUAGES + 1)
-    if len(census) > _MOST_LANGUAGES:
-        raise ValueError(f"the labels name more than {_MOST_LANGUAGES} languages")
+    census = census.take(max_languages + 1)
+    if len(census) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages; raise max_languages if they are right")
     shares = len(census)
     rates = {lang: min(max_rows, max(max_bytes / size, shares)) / shares / rows for lang, rows, size in census}
     rate = F.try_element_at(F.create_map(*(F.lit(part) for entry in rates.items() for part in entry)), "lang")
@@ -151,9 +207,10 @@ def train_language_model(
     *,
     max_rows: int = 20_000,
     max_bytes: int = 8 << 20,
-    dimensions: int = 8,
+    max_languages: int = 2000,
+    dimensions: int | None = None,
     table_bits: int = 17,
-    steps: int = 1000,
+    max_steps: int = 1_000_000,
     learning_rate: float = 2.0,
     seed: int = 0,
     text_column: str = "text",
@@ -163,7 +220,11 @@ def train_language_model(
 
     The sample is drawn from all documents, evenly by language. It has at most ``max_rows`` texts and, but for its last
     text, at most ``max_bytes``. Subwords are runs of two to five bytes of a lower-cased word with its boundaries,
-    hashed into ``2 ** table_bits`` embeddings. Raise all of these for more than a few dozen languages.
+    hashed into ``2 ** table_bits`` embeddings, whose ``dimensions`` by default grow with the number of languages.
+
+    Training ends when the loss on a fifth of the sample has stopped falling. It is never cut short: if ``max_steps``
+    do not suffice, it raises ``NotConverged``. Labels that name more than ``max_languages`` are taken for a wrong
+    column and raise ``ValueError``.
 
     Rows without a label or without a letter teach nothing, and repeated rows count once. If no row is left the model
     knows no language.
@@ -171,9 +232,10 @@ def train_language_model(
     text = F.make_valid_utf8(named(text_column).cast("string"))
     labelled = documents.select(text, named(label_column).cast("string")).toDF("text", "lang")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sample = _balanced_sample(labelled, max_rows, max_bytes, seed)
+    sample = _balanced_sample(labelled, max_rows, max_bytes, max_languages, seed)
     texts = sample["text"].combine_chunks()
     languages, firsts, labels = np.unique(sample["lang"].to_numpy(), return_index=True, return_inverse=True)
+    dimensions = dimensions or max(8, 4 * math.ceil(math.sqrt(len(languages))))
     embeddings = np.zeros((1 << table_bits, dimensions), np.float32)
     model = LanguageModel(tuple(languages), embeddings, np.zeros((dimensions, len(languages)), np.float32))
     if not model.languages:
@@ -181,7 +243,9 @@ def train_language_model(
 
     held_back = np.arange(len(texts)) % _CALIBRATION_STRIDE == 0
     held_back[firsts] = False
-    _descend(model, texts.filter(~held_back), labels[~held_back], steps, learning_rate, seed)
+    parts = (~held_back, held_back if held_back.any() else ~held_back)
+    training, validation = (_Examples(texts.filter(part), labels[part], table_bits) for part in parts)
+    _descend(model, training, validation, learning_rate, max_steps, seed)
 
     if not held_back.any():
         return model

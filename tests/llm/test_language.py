@@ -1,9 +1,14 @@
 import random
+import string
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetledger.llm.language import identify_languages, train_language_model
+from fleetledger.llm.arrays import GOLDEN
+from fleetledger.llm.language import LanguageModel, identify_languages, train_language_model
+from fleetledger.models.training import NotConverged
 from tests.checking import assert_same_rows
 from tests.llm.corpora import documents, with_clashing_columns
 
@@ -38,6 +43,53 @@ def test_unseen_texts_are_identified_and_the_scores_of_short_ones_are_calibrated
     assert abs(right.mean() - scores.mean()) < 0.06 and right[scores < 0.65].mean() < 0.7 < right[scores >= 0.65].mean()
 
 
+def test_predictions_equal_a_loop_over_the_subwords(model):
+    texts, expected = ["Kati, 12 osen!", "ru", "EAUQUÉ en schulgä"], []
+    for text in texts:
+        spaced = f" {' '.join(''.join(filter(str.isalpha, word)) for word in text.lower().split() if word != '12')} "
+        data, total = spaced.encode(), np.zeros(len(model.weights))
+        for subword in (data[at : at + size] for size in (2, 3, 4, 5) for at in range(len(data) - size + 1)):
+            if b" " not in subword[1:-1]:
+                total += model.embeddings[int.from_bytes(subword, "little") * int(GOLDEN) % 2**64 >> 64 - 17]
+        size = len(data) - 1
+        powers = np.exp(total / (4 * size) @ model.weights * model.sharpness * size / (size + model.damping))
+        expected.append((model.languages[powers.argmax()], pytest.approx(powers.max() / powers.sum(), rel=1e-4)))
+    assert list(zip(*model.predict(pa.array(texts)), strict=True)) == expected
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    twins = replace(model, weights=model.weights[:, [0, 2, 2]])
+    assert twins.predict(pa.array(["eau qué oi " * 9]))[0].tolist() == ["bb"]
+
+
+def test_a_saved_model_predicts_the_same(spark, model, output):
+    model.save(spark, output)
+    texts = pa.array(["kati", "schul en", None])
+    assert np.array_equal(LanguageModel.load(spark, output).predict(texts), model.predict(texts))
+
+
+def test_the_defaults_learn_sixty_languages(spark):
+    generator = random.Random(0)
+    common = [consonant + vowel for consonant in string.ascii_lowercase[10:] for vowel in "aei"]
+    syllables = {f"l{number:02}": generator.sample(common, 20) for number in range(60)}
+
+    def text(language: str) -> str:
+        return " ".join("".join(generator.choices(syllables[language], k=generator.randint(1, 3))) for _ in range(30))
+
+    rows = [(0, text(language), language) for language in [*syllables] * 60]
+    languages = [*syllables] * 20
+    named, scores = train_language_model(documents(spark, rows, _SCHEMA)).predict(pa.array(map(text, languages)))
+    assert (named == languages).mean() > 0.97 and (scores < 0.65).mean() < 0.03
+
+
+def test_training_fails_rather_than_stop_early_or_drop_languages(spark):
+    table = documents(spark, [(0, syllables, language) for language, syllables in _SYLLABLES.items()], _SCHEMA)
+    with pytest.raises(NotConverged):
+        train_language_model(table, max_steps=400)
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_model(table, max_languages=2)
+
+
 def test_odd_rows_have_their_stated_results(spark, model):
     long = "kamo " * 2000 + "schulpf " * 300_000
     rows = [(1, None), (2, ""), (3, "12 … ?"), (4, long), (None, "SCHULGÄ PFUL"), (None, "SCHULGÄ PFUL")]
