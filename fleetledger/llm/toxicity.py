@@ -1,12 +1,15 @@
-"""Toxicity as the contrast between two Kneser-Ney bigram models, one of toxic and one of ordinary documents.
+"""Toxicity as the contrast between two interpolated Kneser-Ney bigram models, of toxic and of ordinary documents.
 
-Each class keeps for itself only what is left of an n-gram's count after a discount. What is discounted from bigrams
-becomes the continuation counts of the class's unigram model, and what is discounted from those goes into one backoff
-distribution that both classes share. Two choices keep the contrast from drowning in sampling noise:
+Each class has three levels. Its bigram counts are lowered by an absolute discount. What they give up is spread by its
+continuation counts, the numbers of distinct words after which each word occurs, which are discounted in turn. What
+those give up goes, from both classes, into one shared backoff distribution. Each discount is estimated from how many
+counts are 1 and 2.
 
-- The absolute discount grows with the size of the class, so that an expression is rare in both at the same rate.
-- It is raised by a multiple of the count that the other class's rate would explain, so that accidents of the sample,
-  such as its mix of languages, are shared as well.
+An expression that is rare in a class gives up its whole count, so both classes know it through the shared counts
+alone. Otherwise the small toxic class would learn its pages by heart, and flag whatever shares a passage with one.
+
+Most words of a toxic document are harmless. Its likelihood therefore takes each word from the toxic model with a small
+probability, the *share*, and else from the ordinary one. A share of 1 gives the plain ratio of the two models.
 
 The model is a stored table that grows with the corpus. Tasks get a copy of a small one, and a large one is joined.
 """
@@ -14,6 +17,7 @@ The model is a stored table that grows with the corpus. Tasks get a copy of a sm
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +28,16 @@ from pyspark.sql import functions as F
 from fleetledger.llm.arrays import find, run_starts
 from fleetledger.llm.tasks import annotate, map_texts, named, unused_name
 from fleetledger.llm.words import ALPHANUMERIC_LOWER, Words
-from fleetledger.operators.frames import stack, summarize, sums
+from fleetledger.operators.frames import listed_rows, stack, summarize, sums
 from fleetledger.operators.skew import lookup_join
 from fleetledger.storage.workspace import Workbench, staged, workbench
 
 # Count columns, in the order of the labels 0 and 1.
 _CLASSES = ("ordinary", "toxic")
 _OWN = tuple(f"own_{name}" for name in _CLASSES)
+_TEXTS = tuple(f"{name}_texts" for name in _CLASSES)
 
-# Up to this many labels, 16 bytes each, are broadcast; more are joined by a shuffle.
+# Up to this many labels, 24 bytes each, are broadcast; more are joined by a shuffle.
 _BROADCAST_LABELS = 2_000_000
 
 # The same for the entries of a model, 24 bytes each.
@@ -40,9 +45,11 @@ _BROADCAST_ENTRIES = 2_000_000
 
 _ENTRY_SCHEMA = "part string, key long, ordinary double, toxic double"
 
-# Every fifth labelled text is kept out of the counts and calibrates the scores, with contrasts rounded to this step.
+# Every fifth labelled text is kept out of the counts. Those choose among the shares and calibrate the scores, with
+# their squashed contrasts rounded to this step.
 _CALIBRATION_STRIDE = 5
-_CONTRAST_STEP = 0.001
+_SHARES = (1.0, 0.1, 0.01, 0.001)
+_CONTRAST_STEP = 0.01
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +66,9 @@ def _with_halves(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"context": F.shiftright("bigram", 32), "word": F.col("bigram").bitwiseAND(0xFFFFFFFF)})
 
 
-def _squashed(contrast: Column) -> Column:
+def _squashed(contrast: Column, share: Column | float) -> Column:
     """Linear for slight contrasts and logarithmic for stark ones, which would otherwise dominate the calibration."""
-    return F.asinh(contrast * 20)
+    return F.asinh(contrast / share)
 
 
 def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -92,12 +99,16 @@ class _TaskModel:
     backoffs: _Table
     unigrams: _Table
 
-    def contrasts(self, texts: pa.Array) -> tuple[pa.Array]:
+    def contrasts(self, shares: Sequence[float], texts: pa.Array) -> tuple[pa.Array]:
         owners, bigrams = _bigrams(texts)
+        # Sorted keys are found several times as fast.
+        bigrams, places = np.unique(bigrams, return_inverse=True)
         ordinary, toxic = (self.bigrams[bigrams] + self.backoffs[bigrams >> 32] * self.unigrams[bigrams & 0xFFFFFFFF]).T
         words = np.bincount(owners, minlength=len(texts))
-        totals = np.bincount(owners, np.log(toxic / ordinary), len(texts))
-        return (pa.array(totals / np.maximum(words, 1), mask=words == 0),)
+        gains = (np.log(share * toxic / ordinary + (1 - share))[places] for share in shares)
+        means = np.stack([np.bincount(owners, own, len(texts)) / np.maximum(words, 1) for own in gains], axis=1)
+        offsets = np.arange(len(texts) + 1) * len(shares)
+        return (pa.ListArray.from_arrays(offsets, means.ravel(), mask=pa.array(words == 0)),)
 
 
 @dataclass(frozen=True)
@@ -111,6 +122,7 @@ class ToxicityModel:
     entries: DataFrame
     size: int
     other_word: tuple[float, float]
+    share: float = 1.0
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -133,8 +145,8 @@ def _tally_bigrams(texts: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndar
     return texts["digest"].take(owners[order[starts]]), bigrams[order[starts]], np.diff(starts, append=len(order))
 
 
-def _joined_contrasts(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row (digest, contrast) for each distinct text with words. The model meets each distinct bigram only once."""
+def _joined_contrasts(texts: DataFrame, model: ToxicityModel, shares: Sequence[float]) -> DataFrame:
+    """A row (digest, contrasts) for each distinct text with words. The model meets each distinct bigram only once."""
     tallies = map_texts(texts, _tally_bigrams, "digest binary, bigram long, times long")
     with workbench(texts.sparkSession) as bench:
         found = distinct = _with_halves(bench.table(summarize(tallies, ["bigram"], texts="count(*)")))
@@ -143,43 +155,44 @@ def _joined_contrasts(texts: DataFrame, model: ToxicityModel) -> DataFrame:
             entries = model.entries.where(F.col("part") == part).select("key", *_CLASSES).toDF(part, *values)
             found = bench.table(lookup_join(found, entries, [part], "left", count_in=distinct).fillna(values))
         ordinary, toxic = (F.expr(f"{name}_bigram + {name}_context * {name}_word") for name in _CLASSES)
-        ratios = found.select("bigram", "texts", F.log(toxic / ordinary).alias("ratio"))
+        ratios = found.select("bigram", "texts", (toxic / ordinary).alias("ratio"))
         weighed = lookup_join(tallies, ratios, ["bigram"], counted="texts")
-        return staged(summarize(weighed, ["digest"], contrast="sum(times * ratio) / sum(times)"))
+        means = (f"sum(times * ln({share}D * ratio + {1 - share}D)) / sum(times)" for share in shares)
+        return staged(summarize(weighed, ["digest"], contrasts=f"array({', '.join(means)})"))
 
 
-def _with_contrast(rows: DataFrame, text: Column, model: ToxicityModel) -> DataFrame:
-    """Add by how much per word the toxic model is the likelier one; null for a text without words."""
+def _with_contrasts(rows: DataFrame, text: Column, model: ToxicityModel, shares: Sequence[float]) -> DataFrame:
+    """Add the list contrast: for each share, by how much per word a text is likelier as toxic; null without words."""
     if model.size <= _BROADCAST_ENTRIES:
-        return annotate(rows, text, model.collected().contrasts, "contrast double")
+        return annotate(rows, text, partial(model.collected().contrasts, shares), "contrast array<double>")
     digest, key, found = F.unhex(F.sha2(text, 256)), unused_name(), unused_name()
-    contrasts = _joined_contrasts(rows.select(digest, text).toDF("digest", "text"), model).toDF(key, found)
+    contrasts = _joined_contrasts(rows.select(digest, text).toDF("digest", "text"), model, shares).toDF(key, found)
     joined = lookup_join(rows.withColumn(key, digest), contrasts, [key], "left")
     return joined.withColumn("contrast", F.col(found)).drop(key, found)
 
 
 def _count_bigrams(labelled: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """In how many texts of each class each bigram occurs; so one repetitive text cannot stand out."""
+    """How often each bigram occurs in each class, and in how many of its texts."""
     owners, bigrams = _bigrams(labelled["text"])
     order = np.argsort(bigrams, kind="stable")
-    once = order[run_starts(bigrams[order], owners[order])]
-    toxic, starts = labelled["label"].to_numpy()[owners[once]], run_starts(bigrams[once])
-    return bigrams[once[starts]], np.add.reduceat(1 - toxic, starts), np.add.reduceat(toxic, starts)
+    owners, bigrams, first_in_text = owners[order], bigrams[order], np.zeros(len(order), np.int64)
+    first_in_text[run_starts(bigrams, owners)] = 1
+    toxic, starts = labelled["label"].to_numpy()[owners], run_starts(bigrams)
+    counted = (1 - toxic, toxic, first_in_text * (1 - toxic), first_in_text * toxic)
+    return bigrams[starts], *(np.add.reduceat(ones, starts) for ones in counted)
 
 
-@dataclass(frozen=True)
-class _Discounting:
-    discount: float
-    tolerance: float
+def _discounted(counts: DataFrame, evidence: Sequence[str], least: int) -> DataFrame:
+    """Add what each class keeps of its counts: all but its discount, or nothing with ``evidence`` below ``least``.
 
-    def apply(self, counts: DataFrame, totals: np.ndarray) -> DataFrame:
-        """Add what each class keeps of its count, and whether either keeps anything."""
-        kept = {}
-        for own, other in ((0, 1), (1, 0)):
-            floor = float(self.discount * totals[own] / totals.min())
-            explained = F.col(_CLASSES[other]) * float(self.tolerance * totals[own] / totals[other])
-            kept[_OWN[own]] = F.greatest(F.col(_CLASSES[own]) - floor - explained, F.lit(0.0))
-        return counts.withColumns(kept).withColumn("distinctive", F.greatest(*_OWN) > 0)
+    The discount is ``n1 / (n1 + 2 * n2)`` for ``n1`` counts of 1 and ``n2`` of 2 (Ney, Essen and Kneser, 1994). Both
+    are taken as at least 1, which keeps it strictly between 0 and 1.
+    """
+    ones, twos = (f"greatest(count_if({{0}} = {count}), 1)" for count in (1, 2))
+    discounts = counts.selectExpr(*map(f"{ones} / ({ones} + 2 * {twos})".format, _CLASSES)).first()
+    classes = zip(_OWN, _CLASSES, evidence, discounts, strict=True)
+    kept = {own: F.expr(f"IF({seen} >= {least}, {name} - {discount}D, 0)") for own, name, seen, discount in classes}
+    return counts.withColumns(kept).withColumn("is_kept", F.greatest(*_OWN) > 0)
 
 
 def _totals(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
@@ -191,41 +204,41 @@ def _entries(rows: DataFrame, part: str, values: Sequence[Column]) -> DataFrame:
     return rows.select(F.lit(part), part, *values).toDF("part", "key", *_CLASSES)
 
 
-def _estimate(
-    counts: DataFrame, totals: np.ndarray, of_bigrams: _Discounting, of_words: _Discounting, bench: Workbench
-) -> ToxicityModel:
-    """Both models from all bigram counts and their totals. Nothing but a few more totals leaves the cluster."""
-    bigrams, columns = of_bigrams.apply(_with_halves(counts), totals), list(zip(_CLASSES, _OWN, strict=True))
-    contexts = summarize(bigrams, ["context"], pairs="count_if(distinctive)", **sums(*_CLASSES, *_OWN))
+def estimate_model(labelled: DataFrame, min_texts: int, min_contexts: int, bench: Workbench) -> ToxicityModel:
+    """Both models, not yet calibrated, from all rows (text, label). Nothing but a few totals leaves the cluster."""
+    counts = map_texts(labelled, _count_bigrams, ", ".join(f"{name} long" for name in ("bigram", *_CLASSES, *_TEXTS)))
+    counts = _with_halves(bench.table(summarize(counts, ["bigram"], **sums(*_CLASSES, *_TEXTS))))
+    bigrams, columns = _discounted(counts, _TEXTS, min_texts), list(zip(_CLASSES, _OWN, strict=True))
+    continuations = {name: f"count_if({name} > 0)" for name in _CLASSES}
+    words = bench.table(summarize(bigrams, ["word"], ends_kept="bool_or(is_kept)", **continuations))
+    totals = _totals(words, _CLASSES)
+    if not totals.all():
+        return ToxicityModel(listed_rows(labelled.sparkSession, [], _ENTRY_SCHEMA), 0, (1.0, 1.0), intercept=-math.inf)
+
+    contexts = summarize(bigrams, ["context"], pairs="count_if(is_kept)", **sums(*_CLASSES, *_OWN))
     contexts = bench.table(contexts.where("pairs > 0"))
-    pairs = bigrams.where("distinctive").drop(*_CLASSES)
-    pairs = lookup_join(pairs, contexts.drop(*_OWN), ["context"], counted="pairs")
-    shares = [F.expr(f"{own} / greatest({name}, 1)") for name, own in columns]
-
-    totals = totals - _totals(contexts, _OWN)
-    continuations = {name: f"sum({name} - {own})" for name, own in columns}
-    words = of_words.apply(summarize(bigrams, ["word"], ends_kept="bool_or(distinctive)", **continuations), totals)
-    words = bench.table(words.where("distinctive OR ends_kept"))
+    pairs = lookup_join(bigrams.where("is_kept").drop(*_CLASSES), contexts.drop(*_OWN), ["context"], counted="pairs")
+    fractions = [F.expr(f"{own} / greatest({name}, 1)") for name, own in columns]
+
+    words = _discounted(words, _CLASSES, min_contexts).where("is_kept OR ends_kept")
     listed, kept = _totals(words, _CLASSES + _OWN).reshape(2, -1)
     given_up = totals - kept
+    # One more count stands for all words that were never seen.
     pool = float(given_up.sum() + 1)
     shared = sum(F.col(name) - F.col(own) for name, own in columns) / pool
     masses = zip(_OWN, given_up.tolist(), totals.tolist(), strict=True)
     parts = [
-        _entries(pairs, "bigram", shares),
-        _entries(contexts, "context", [1 - share for share in shares]),
+        _entries(pairs, "bigram", fractions),
+        _entries(contexts, "context", [1 - fraction for fraction in fractions]),
         _entries(words, "word", [(F.col(own) + given * shared) / total for own, given, total in masses]),
     ]
     entries, other_word = staged(stack(parts)), given_up * (1 - (listed - kept).sum() / pool) / totals
     return ToxicityModel(entries, entries.count(), tuple(other_word.tolist()))
 
 
-def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
-    """Fit Platt's sigmoid to a histogram of contrasts. A weak prior keeps it finite if the classes are separable."""
-    judged = _with_contrast(labelled, F.col("text"), model).where("contrast IS NOT NULL")
-    rounded = _squashed(F.rint(F.col("contrast") / _CONTRAST_STEP) * _CONTRAST_STEP).alias("step")
-    bins = summarize(judged, [rounded], rows="count(*)", toxic="sum(label)")
-    steps, rows, toxic = _matrix(bins.toArrow().sort_by("step"), ["step", "rows", "toxic"]).T
+def _fitted_sigmoid(histogram: pa.Table) -> tuple[float, float, float]:
+    """The loss, slope and intercept of Platt's sigmoid. A weak prior keeps it finite if the classes are separable."""
+    steps, rows, toxic = _matrix(histogram.sort_by("step"), ["step", "rows", "toxic"]).T
     features = np.stack([steps, np.ones(len(steps))], axis=1)
     prior, stiffness = np.array([1.0, 0.0]), 0.02
 
@@ -241,47 +254,67 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
         while loss(line + step) > loss(line):
             step /= 2
         line = line + step
-    return replace(model, slope=max(float(line[0]), stiffness), intercept=float(line[1]))
+    line = np.array([max(line[0], stiffness), line[1]])
+    return loss(line), *line.tolist()
+
+
+def _calibrate(model: ToxicityModel, labelled: DataFrame, shares: Sequence[float]) -> ToxicityModel:
+    """The model with the share and the sigmoid under which the labels of these uncounted texts are likeliest."""
+    judged = _with_contrasts(labelled, F.col("text"), model, shares)
+    judged = judged.selectExpr("label", "posexplode(contrast) AS (choice, contrast)")
+    squashed = _squashed(F.col("contrast"), F.lit(list(shares))[F.col("choice")])
+    step = (F.rint(squashed / _CONTRAST_STEP) * _CONTRAST_STEP).alias("step")
+    bins = summarize(judged, ["choice", step], rows="count(*)", toxic="sum(label)").toArrow()
+    fits = ((*_fitted_sigmoid(bins.filter(pc.field("choice") == choice)), share) for choice, share in enumerate(shares))
+    _, slope, intercept, share = min(fits)
+    return replace(model, share=share, slope=slope, intercept=intercept)
+
+
+def _distinct_labelled(texts: DataFrame, marks: DataFrame, bench: Workbench) -> DataFrame:
+    """Each text that has a label once, as toxic if any of its labels is. Copies are told by their digests."""
+    texts, row = texts.dropna().withColumn("digest", F.xxhash64("text")), ["id", "digest"]
+    marked = summarize(texts, row, repeats="count(*)").join(summarize(marks, ["id"], label="max(int(label = 1))"), "id")
+    chosen = bench.table(summarize(marked, ["digest"], id="min(id)", repeats="min_by(repeats, id)", label="max(label)"))
+    count, repeated = chosen.selectExpr("count(*)", "count_if(repeats > 1)").first()
+    few = count <= _BROADCAST_LABELS
+    labelled = texts.join(F.broadcast(chosen), row) if few else bench.table(lookup_join(texts, chosen, row))
+    if repeated:
+        labelled = labelled.where("repeats = 1").union(labelled.where("repeats > 1").distinct())
+    return labelled.select("digest", "text", "label")
 
 
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    bigram_discount: float = 30.0,
-    word_discount: float = 3.0,
-    tolerance: float = 4.0,
+    min_texts: int = 8,
+    min_contexts: int = 4,
+    shares: Sequence[float] = _SHARES,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Learn from all documents that have a label, with no sample: four fifths are counted and one fifth calibrates.
 
-    The discounts are those of the smaller class. That of bigrams is high, or the near copies of one toxic page would
-    make all its phrases distinctive. ``tolerance`` is how many times more frequent than in the other class an
-    expression may be and still be shared. Every n-gram that exceeds its discount is kept, however many there are.
+    In a class, a bigram is rare if fewer than ``min_texts`` of its texts have it, and a word if it follows fewer than
+    ``min_contexts`` distinct words. Rare ones still count on the levels below; with both at 1 nothing is rare, and the
+    smoothing is that of the textbook. Of the ``shares``, the one that fits the calibrating fifth best is taken.
 
-    A label of 1 or true is toxic, and a document with several labels is toxic if any is. Null labels, ids and texts
-    teach nothing. Without words of both classes the model scores every text 0.
+    A label of 1 or true is toxic. A text counts once however many rows have it, and is toxic if any of its labels is.
+    Null labels, ids and texts teach nothing. Without words of both classes the model scores every text 0.
     """
-    if min(bigram_discount, word_discount) <= 0:
-        raise ValueError("the discounts must be positive")
-    discountings = [_Discounting(discount, tolerance) for discount in (bigram_discount, word_discount)]
+    if min(min_texts, min_contexts) < 1 or not shares or not all(0 < share <= 1 for share in shares):
+        raise ValueError("the least counts must be positive, and the shares above 0 and at most 1")
     text = F.make_valid_utf8(named(text_column).cast("string"))
     texts = documents.select(named(id_column).cast("long"), text).toDF("id", "text")
     marks = labels.select(named(id_column).cast("long"), named(label_column).cast("int")).toDF("id", "label").dropna()
     with workbench(documents.sparkSession) as bench:
-        marks = bench.table(summarize(marks, ["id"], label="max(int(label = 1))"))
-        few = marks.count() <= _BROADCAST_LABELS
-        labelled = texts.join(F.broadcast(marks), "id") if few else bench.table(lookup_join(texts, marks, ["id"]))
-        held_back = F.pmod(F.xxhash64("text", "label"), F.lit(_CALIBRATION_STRIDE)) == 0
-        counts = map_texts(labelled.where(~held_back), _count_bigrams, "bigram long, ordinary long, toxic long")
-        counts = bench.table(summarize(counts, ["bigram"], **sums(*_CLASSES)))
-        totals = _totals(counts, _CLASSES)
-        if not totals.all():
-            nothing = documents.sparkSession.createDataFrame([], _ENTRY_SCHEMA)
-            return ToxicityModel(nothing, 0, (1.0, 1.0), intercept=-math.inf)
-        return _calibrate(_estimate(counts, totals, *discountings, bench), labelled.where(held_back))
+        labelled = _distinct_labelled(texts, marks, bench)
+        held_back = F.pmod("digest", F.lit(_CALIBRATION_STRIDE)) == 0
+        model = estimate_model(labelled.where(~held_back), min_texts, min_contexts, bench)
+        if model.intercept == -math.inf:
+            return model
+        return _calibrate(model, labelled.where(held_back), [*map(float, shares)])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
@@ -290,6 +323,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text_column: s
     Only the text counts, and all of it however long. A null or wordless text has contrast 0 and score 0, and equal
     texts get equal scores. Other columns stay, except those named like the new ones. No documents give no rows.
     """
-    judged = _with_contrast(documents, F.make_valid_utf8(named(text_column).cast("string")), model)
-    score = (1 + F.tanh((model.slope * _squashed(F.col("contrast")) + model.intercept) / 2)) / 2
-    return judged.withColumns({"contrast": F.coalesce("contrast", F.lit(0.0)), "score": F.coalesce(score, F.lit(0.0))})
+    judged = _with_contrasts(documents, F.make_valid_utf8(named(text_column).cast("string")), model, [model.share])
+    contrast = F.col("contrast")[0]
+    score = (1 + F.tanh((model.slope * _squashed(contrast, model.share) + model.intercept) / 2)) / 2
+    return judged.withColumns({"contrast": F.coalesce(contrast, F.lit(0.0)), "score": F.coalesce(score, F.lit(0.0))})

@@ -1,11 +1,16 @@
+import math
 import random
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from fleetledger.llm import toxicity
-from fleetledger.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.checking import assert_same_rows
+from fleetledger.llm.toxicity import estimate_model, score_toxicity, train_toxicity_model
+from fleetledger.storage.workspace import workbench
+from tests.checking import assert_same_rows, rows_of
 from tests.llm.corpora import documents, with_clashing_columns
 
 _LABELS = "doc_id long, toxic int"
@@ -45,6 +50,63 @@ def test_unseen_texts_are_told_apart_by_words_and_by_word_order(spark, model):
     assert ((scores >= 0.7) == toxic).mean() > 0.98
 
 
+def _kept(counts: Counter, evidence: Counter, least: int) -> dict:
+    ones, twos = (max(sum(count == size for count in counts.values()), 1) for size in (1, 2))
+    return {key: count - ones / (ones + 2 * twos) for key, count in counts.items() if evidence[key] >= least}
+
+
+class _KneserNey:
+    """One class's model in dictionaries."""
+
+    def __init__(self, texts: list[str], min_texts: int, min_contexts: int):
+        pairs = [list(pairwise(["", *text.split()])) for text in texts]
+        self.counts = Counter(pair for own in pairs for pair in own)
+        self.kept_pairs = _kept(self.counts, Counter(pair for own in pairs for pair in set(own)), min_texts)
+        self.continuations = Counter(word for _, word in self.counts)
+        self.kept_words = _kept(self.continuations, self.continuations, min_contexts)
+        self.given_up = self.continuations - Counter(self.kept_words)
+
+    def probability(self, context: str, word: str, shared: Counter) -> float:
+        backed_off = self.given_up.total() * shared.get(word, 1) / (shared.total() + 1)
+        lower = (self.kept_words.get(word, 0) + backed_off) / self.continuations.total()
+        if not (total := sum(count for pair, count in self.counts.items() if pair[0] == context)):
+            return lower
+        kept = sum(count for pair, count in self.kept_pairs.items() if pair[0] == context)
+        return (self.kept_pairs.get((context, word), 0) + (total - kept) * lower) / total
+
+
+def _estimated(spark, rows: list[tuple], min_texts: int, min_contexts: int):
+    with workbench(spark) as bench:
+        return estimate_model(documents(spark, rows, "text string, label int"), min_texts, min_contexts, bench)
+
+
+@pytest.mark.parametrize(("min_texts", "min_contexts", "share"), [(1, 1, 1.0), (8, 4, 0.01)])
+def test_contrasts_equal_kneser_ney_in_dictionaries(spark, min_texts, min_contexts, share):
+    rows = [(_text(number, number % 4 == 0), int(number % 4 == 0)) for number in range(80)]
+    ordinary, toxic = (_KneserNey([row[0] for row in rows if row[1] == own], min_texts, min_contexts) for own in (0, 1))
+    texts, shared = [_text(number, number % 2 == 0) for number in range(76, 84)], ordinary.given_up + toxic.given_up
+    expected = []
+    for pairs in (list(pairwise(["", *text.split()])) for text in texts):
+        ratios = (toxic.probability(*pair, shared) / ordinary.probability(*pair, shared) for pair in pairs)
+        expected.append(sum(math.log(share * ratio + 1 - share) for ratio in ratios) / len(pairs))
+    estimated = replace(_estimated(spark, rows, min_texts, min_contexts), share=share)
+    assert np.allclose(_judged(spark, estimated, texts)[0], expected, rtol=1e-9, atol=0)
+
+
+def test_a_frequent_word_with_one_context_backs_off_to_less_than_a_rarer_one_with_many(spark):
+    rows = [("pied grumbler " * 50, 1), (" ".join(f"w{at} moaner" for at in range(10)), 1), (_text(1, False), 0)]
+    after_unseen, _ = _judged(spark, _estimated(spark, rows, 1, 1), ["unseen grumbler", "unseen moaner"])
+    assert after_unseen[0] < after_unseen[1]
+
+
+def test_copies_of_a_training_text_count_once(spark):
+    rows = [(number, _text(number, number % 3 == 0)) for number in range(30)]
+    copies = rows + rows[:9] * 10 + [(number + 30, text) for number, text in rows]
+    labels = documents(spark, [(number, int(number % 3 == 0)) for number in range(60)], _LABELS)
+    once, repeated = (train_toxicity_model(documents(spark, given), labels) for given in (rows, copies))
+    assert_same_rows(repeated.entries, rows_of(once.entries))
+
+
 def test_both_models_are_distributions_after_every_context(model):
     tables = model.collected()
     vocabulary = np.append(tables.unigrams.keys, 0)
