@@ -5,6 +5,8 @@ interval. Such intervals are nested or apart. So once rule boundaries and URLs a
 a URL are the stack that the last boundary before it left. One sweep does this for hosts and a second for paths.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,14 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Separates the parts of a key; neither a host nor a path can hold it.
 _BETWEEN = "#"
 
-# The key space is split at sampled keys: this many are drawn per range, and cut to this many bytes.
-_DRAWS_PER_RANGE, _SPLIT_BYTES = 16, 256
+# The key space is split at sampled keys, this many per range.
+_DRAWS_PER_RANGE = 16
+
+# A key's first this many bytes are its head. Longer keys of one head, as a crawler trap has millions, are spread over
+# the ranges by a hash, which keeps the split points short. The rules that reach beyond the head go to all those ranges.
+_HEAD_BYTES = 256
+_HEAD = f"substring(key, 1, {_HEAD_BYTES})"
+_PLACE = f"IF(length(key) > {_HEAD_BYTES}, concat({_HEAD}, binary(hex(xxhash64(key)))), key)"
 
 
 def url_parts(url: Column) -> Column:
@@ -45,18 +53,23 @@ def _boundaries(intervals: DataFrame, bench: Workbench) -> DataFrame:
     # No UTF-8 text holds the byte FF, so a prefix followed by it sorts right after all keys that begin with the prefix.
     opening = "struct(prefix AS key, stack)"
     closing = "struct(concat(prefix, X'FF') AS key, slice(stack, 1, size(stack) - 1) AS stack)"
-    return bench.table(stacks.selectExpr(f"inline(array({opening}, {closing}))"))
+    beyond_head = f"length(prefix) > {_HEAD_BYTES} AS beyond_head"
+    return bench.table(stacks.selectExpr(beyond_head, f"inline(array({opening}, {closing}))"))
 
 
-def _range_of_key(keys: DataFrame, ranges: int) -> Column:
-    """A binary search for the key among fixed split points that cut these keys into about equal ranges."""
-    drawn = keys.orderBy(F.xxhash64("key")).limit(ranges * _DRAWS_PER_RANGE)
-    sample = sorted(bytes(row[0]) for row in drawn.select(F.substring("key", 1, _SPLIT_BYTES)).collect())
+def _range_finder(keys: DataFrame, ranges: int) -> Callable[[str], Column]:
+    """A binary search for a place among fixed split points that cut these keys' places into about equal ranges."""
+    drawn = keys.orderBy(F.hash("key")).limit(ranges * _DRAWS_PER_RANGE)
+    sample = sorted(bytes(row[0]) for row in drawn.selectExpr(_PLACE).collect())
     splits = [sample[len(sample) * cut // ranges] for cut in range(1, ranges)] if sample else []
     listed = f"CAST(array({', '.join(f'X{split.hex()!r}' for split in splits)}) AS array<binary>)"
     strides = ", ".join(str(1 << bit) for bit in reversed(range(ranges.bit_length())))
-    advance = f"(passed, stride) -> IF(get({listed}, passed + stride - 1) <= key, passed + stride, passed)"
-    return F.expr(f"aggregate(array({strides}), 0, {advance})")
+
+    def range_of(place: str) -> Column:
+        advance = f"(passed, stride) -> IF(get({listed}, passed + stride - 1) <= {place}, passed + stride, passed)"
+        return F.expr(f"aggregate(array({strides}), 0, {advance})")
+
+    return range_of
 
 
 def sweep_prefixes(probes: DataFrame, intervals: DataFrame, bench: Workbench) -> DataFrame:
@@ -67,8 +80,9 @@ def sweep_prefixes(probes: DataFrame, intervals: DataFrame, bench: Workbench) ->
     """
     probes, boundaries = probes.withColumn("key", F.col("key").cast("binary")), _boundaries(intervals, bench)
     ranges = shuffle_partitions(probes.sparkSession)
-    own_range = _range_of_key(probes.select("key").union(boundaries.select("key")), ranges)
-    boundaries = boundaries.withColumn("range", own_range)
+    range_of = _range_finder(probes.select("key").union(boundaries.select("key")), ranges)
+    first, last = (range_of(f"IF(beyond_head, concat({_HEAD}, X'{end}'), key)") for end in ("", "FE"))
+    boundaries = boundaries.withColumn("range", F.explode(F.sequence(first, last))).drop("beyond_head")
 
     # A range begins with the stack that the ranges before it left. This window sees one row per range.
     left_behind = summarize(boundaries, ["range"], stack="max_by(stack, key)")
@@ -76,7 +90,7 @@ def sweep_prefixes(probes: DataFrame, intervals: DataFrame, bench: Workbench) ->
     inherited = left_behind.withColumn("until", until).where("range < until")
     inherited = inherited.selectExpr("explode(sequence(range + 1, until)) AS range", "stack")
 
-    merged = stack([inherited, boundaries, probes.withColumns({"range": own_range, "is_probe": F.lit(True)})])
+    merged = stack([inherited, boundaries, probes.withColumns({"range": range_of(_PLACE), "is_probe": F.lit(True)})])
     so_far = Window.partitionBy("range").orderBy("key", "is_probe").rowsBetween(Window.unboundedPreceding, 0)
     swept = merged.repartitionById(ranges, "range").withColumn("stack", F.last("stack", ignorenulls=True).over(so_far))
     return swept.where("is_probe").drop("range", "key", "is_probe")

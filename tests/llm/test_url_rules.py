@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
-from fleetledger.llm.url_rules import judge_urls
+from fleetledger.llm.url_rules import judge_urls, sweep_prefixes
 from fleetledger.operators.skew import BUSY_ROWS_SETTING
-from tests.checking import assert_same_rows
+from fleetledger.storage.workspace import workbench
+from tests.checking import assert_same_rows, rows_of
 from tests.llm.corpora import documents, with_clashing_columns
 
 _PAGES, _RULES = "page_id long, url string", "host string, path string, verdict string"
@@ -28,6 +30,19 @@ def test_nested_rules_equal_brute_force_across_many_ranges(session_with):
     assert_same_rows(judge_urls(pages, table, default="review").drop("url"), expected)
 
 
+def test_keys_with_a_long_common_prefix_are_spread_and_still_meet_every_rule(session_with):
+    spark, trap = session_with({"spark.sql.shuffle.partitions": "16"}), "t" * 1000
+    prefixes = ["s", "t", trap[:256], trap[:257], trap, f"{trap}1", f"{trap}12", f"{trap}7", "u"]
+    keys = [f"{trap}{number}" for number in range(4000)] + [trap[:size] for size in range(254, 260)] + ["s1", "tu", "v"]
+    probes = documents(spark, [(key, key) for key in keys], "key string, asked string")
+    intervals = documents(spark, [(prefix, at) for at, prefix in enumerate(prefixes)], "prefix string, entry int")
+    with workbench(spark) as bench:
+        swept = rows_of(sweep_prefixes(probes, intervals, bench).selectExpr("asked", "stack", "spark_partition_id()"))
+    fitting = {key: [at for at, prefix in enumerate(prefixes) if key.startswith(prefix)] for key in keys}
+    assert {key: stack for key, stack, _ in swept} == fitting
+    assert max(Counter(task for *_, task in swept).values()) < len(keys) / 8
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rules = [("Example.org", None, "allow"), ("example.org", "", "block"), (None, "/", "block"), ("net", "/", None)]
     long = "/" + "x" * 1_000_000
