@@ -1,7 +1,7 @@
 """Groups of documents whose sets of word shingles are nearly the same."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -9,18 +9,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from fleetledger.llm.arrays import GOLDEN, offsets_of, portions, run_starts, scramble
 from fleetledger.llm.components import LINK_SCHEMA, as_stars, connected_components
 from fleetledger.llm.setsketch import JointLikelihood, sketch
-from fleetledger.llm.tasks import annotate, named, pieces
+from fleetledger.llm.tasks import annotate, map_texts, named, pieces
 from fleetledger.llm.tiles import (
     TILE_COLUMNS,
     TILE_SCHEMA,
     compare_tiles,
+    crowded_buckets,
     first_meetings,
     payload_loader,
     pivot_tiles,
@@ -32,11 +33,16 @@ from fleetledger.llm.tiles import (
 from fleetledger.llm.words import BETWEEN_SPACES_LOWER, Words
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.skew import lookup_join
-from fleetledger.storage.workspace import staged, workbench
+from fleetledger.storage.workspace import Workbench, staged, workbench
+
+# A document weighs one in a tile, and one more for every 1,024 shingles.
+_WEIGHT = "int(1 + n_shingles DIV 1024) AS weight"
+
+# A bucket is crowded if its members outside the largest family would fill more than one such part of a tile's side.
+_CROWDS_PER_TILE = 4
 
-# A document weighs one in a tile, and one more for every this many shingles.
-_SHINGLES_PER_WEIGHT = 1024
 _TEXT_BYTES_AT_ONCE = 1 << 20
+_SHINGLE_SCHEMA = "node long, version long, bucket long"
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,12 @@ class _Matcher:
         sketches = sketch(sets, self.bands * self.band_registers)
         return [*map(len, sets)], [*map(xxh3_128_digest, sets)], [registers.tobytes() for registers in sketches]
 
+    def list_shingles(self, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row for each shingle of each text, with the text's node and version."""
+        sets = self.shingle_sets(documents["text"])
+        owners = (np.repeat(documents[name].to_numpy(), [*map(len, sets)]) for name in ("node", "version"))
+        return *owners, np.concatenate(sets).view(np.int64)
+
     def screen(self, tiles: pa.RecordBatch) -> Iterator[list[pa.Array]]:
         """The rows of the tiles that have a partner whose sketch is close enough to be worth fetching the texts."""
         registers = np.frombuffer(b"".join(tiles["registers"].to_pylist()), "<u2").reshape(len(tiles), -1)
@@ -120,15 +132,77 @@ class _Matcher:
         return np.concatenate(pairs, axis=1)
 
 
+def _bucket(hashed: str, band: str, bands: int) -> str:
+    """SQL for the bucket of some values in a band. A bucket's number modulo the number of bands is its band."""
+    return f"shiftrightunsigned(xxhash64({hashed}), 2) DIV {bands} * {bands} + {band} AS bucket"
+
+
 def _band_entries(sets: DataFrame, matcher: _Matcher) -> DataFrame:
-    """A bucket for each band of each sketch. A bucket's number modulo the number of bands is its band."""
+    """A bucket for each band of each sketch."""
     bands, width = matcher.bands, 2 * matcher.band_registers
-    values = f"shiftrightunsigned(xxhash64(substring(registers, band * {width} + 1, {width})), 2)"
-    return sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))).selectExpr(
-        f"{values} DIV {bands} * {bands} + band AS bucket",
-        "node",
-        f"int(1 + n_shingles DIV {_SHINGLES_PER_WEIGHT}) AS weight",
-    )
+    bucket = _bucket(f"substring(registers, band * {width} + 1, {width})", "band", bands)
+    return sets.selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(bucket, "node", _WEIGHT)
+
+
+def _rare_shingle_buckets(texts: DataFrame, matcher: _Matcher, bench: Workbench) -> DataFrame:
+    """Buckets, like ``shared_buckets``, such that any two of these texts that are linked share one for certain.
+
+    With all shingles in one order, rarest first, two sets overlap by no more than what either has from their first
+    common shingle on. A set joins a shingle's bucket only if that rest would do for the smallest set there, which is
+    the pivot. Pages of one template begin with their own words, so they meet only if those are few enough to link.
+    """
+    listed = map_texts(texts.withColumn("version", F.xxhash64("text")), matcher.list_shingles, _SHINGLE_SCHEMA)
+    shared = bench.table(summarize(listed, ["bucket"], holders="count(*)").where("holders > 1"))
+    counted = lookup_join(listed, shared, ["bucket"], "left", counted="holders")
+    own_set = Window.partitionBy("node", "version")
+    rest = F.row_number().over(own_set.orderBy(F.desc_nulls_last("holders"), "bucket"))
+    placed = counted.withColumns({"rest": rest, "n_shingles": F.count("*").over(own_set)})
+    # The margin keeps rounding from turning down a pair that is exactly at the threshold.
+    threshold = matcher.threshold * (1 - 1e-9)
+    prefixes = bench.table(placed.where(f"holders > 1 AND rest >= {threshold}D * n_shingles"))
+    smallest = {"pivot": "min(struct(n_shingles, node)).node", "least": "min(n_shingles)", "size": "count(*)"}
+    buckets = bench.table(summarize(prefixes.selectExpr("*", _WEIGHT), ["bucket"], load="sum(weight)", **smallest))
+    members = lookup_join(prefixes, buckets, ["bucket"], counted="size")
+    hopeful = members.where(f"rest * (1 + {threshold}D) >= {threshold}D * (n_shingles + least) AND node != pivot")
+    return bench.table(hopeful.select("bucket", "node", "pivot", "load"))
+
+
+class _Search:
+    """The steps from the members of shared bands to their connected components."""
+
+    def __init__(self, matcher: _Matcher, sets: DataFrame, texts: DataFrame, bench: Workbench):
+        self._matcher, self._sets, self._bench = matcher, sets, bench
+        self._members = shared_buckets(_band_entries(sets, matcher), bench)
+        self._texts = bench.table(self._texts_of(self._members, texts).distinct())
+
+    def roots(self, copies: DataFrame, tile_weight: int) -> DataFrame:
+        bench, loaded = self._bench, payload_loader(self._members, self._bench)
+        families = connected_components(self._confirmed(pivot_tiles(self._members), loaded).union(copies), bench)
+        open_members = self._members.where("node != pivot AND size > 2")
+        crowded = bench.table(crowded_buckets(open_members, families, tile_weight // _CROWDS_PER_TILE))
+        if not crowded.isEmpty():
+            open_members, families = self._dispersed(open_members.select("bucket", "node", "weight"), crowded, families)
+        rest = remaining_tiles(open_members, families, tile_weight, bench)
+        return connected_components(self._confirmed(rest, loaded).union(families), bench)
+
+    def _dispersed(self, members: DataFrame, crowded: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split the crowded buckets into the circles that rare shingles connect; no link leads out of a circle."""
+        bench, bands = self._bench, self._matcher.bands
+        crowd, others = (lookup_join(members, crowded, ["bucket"], how, counted="load") for how in ("semi", "anti"))
+        hopeful = _rare_shingle_buckets(self._texts_of(crowd, self._texts), self._matcher, bench)
+        links = self._confirmed(pivot_tiles(hopeful), payload_loader(hopeful, bench))
+        circles = connected_components(hopeful.selectExpr("node", "pivot AS root").distinct(), bench)
+        circles = circles.union(circles.selectExpr("root AS node", "root").distinct())
+        own_bucket = _bucket("bucket, root", f"bucket % {bands}", bands)
+        split = crowd.join(circles, "node").selectExpr(own_bucket, "node", "weight")
+        return others.unionByName(split), connected_components(links.union(families), bench)
+
+    def _texts_of(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        return lookup_join(texts, self._bench.table(members.select("node").distinct()), ["node"], "semi")
+
+    def _confirmed(self, tiles: DataFrame, loaded: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        plausible = compare_tiles(loaded(tiles, self._sets), self._matcher.screen, TILE_SCHEMA)
+        return compare_tiles(loaded(plausible, self._texts), self._matcher.verify, LINK_SCHEMA)
 
 
 def near_duplicate_groups(
@@ -148,7 +222,9 @@ def near_duplicate_groups(
     all its words as one shingle if it has fewer; shingles are compared by 64-bit hashes. Documents with equal sets are
     folded into one. The others get a SetSketch, cut into as many bands of ``band_registers`` as make a pair at the
     threshold share none with probability ``miss``. Pairs that share a band are screened by the joint likelihood of
-    their sketches and confirmed on their full sets, so no link is false. ``tile_weight`` only sizes the tasks' work.
+    their sketches and confirmed on their full sets, so no link is false. Where many share a band without being linked,
+    as the pages of one template do, their rarest shingles first rule out, exactly, the pairs that cannot be.
+    ``tile_weight`` only sizes the tasks' work.
 
     Returns a row per input row: the id, n_shingles, component_id (the group's smallest id) and kept (it is that id).
 
@@ -169,19 +245,7 @@ def near_duplicate_groups(
         firsts = {"node": "min(node)", "n_shingles": "first(n_shingles)", "registers": "first(registers)"}
         sets = bench.table(summarize(linkable, ["digest"], **firsts).drop("digest"))
 
-        members = shared_buckets(_band_entries(sets, matcher), bench)
-        involved = bench.table(members.select("node").distinct())
-        involved_texts = bench.table(lookup_join(texts, involved, ["node"], "semi").distinct())
-        loaded = payload_loader(members, bench)
-
-        def confirmed(tiles: DataFrame) -> DataFrame:
-            plausible = compare_tiles(loaded(tiles, sets), matcher.screen, TILE_SCHEMA)
-            return compare_tiles(loaded(plausible, involved_texts), matcher.verify, LINK_SCHEMA)
-
-        families = connected_components(confirmed(pivot_tiles(members)).union(copies.select("node", "root")), bench)
-        rest = remaining_tiles(members.where("node != pivot AND size > 2"), families, tile_weight, bench)
-        roots = connected_components(confirmed(rest).union(families), bench)
-
+        roots = _Search(matcher, sets, texts, bench).roots(copies.select("node", "root"), tile_weight)
         grouped = lookup_join(described.select("node", "n_shingles"), roots, ["node"], "left")
         groups = grouped.select("node", "n_shingles", F.coalesce("root", "node"), F.isnull("root"))
         return staged(groups.toDF(id_column, "n_shingles", "component_id", "kept"))

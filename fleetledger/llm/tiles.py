@@ -52,6 +52,14 @@ def pivot_tiles(members: DataFrame) -> DataFrame:
     return placed.distinct().withColumn("family", F.col("node"))
 
 
+def crowded_buckets(members: DataFrame, families: DataFrame, stray_weight: int) -> DataFrame:
+    """The buckets, with their load, whose members outside the heaviest family weigh more than ``stray_weight``."""
+    placed = members.where(F.col("load") > stray_weight).join(families, "node", "left")
+    shares = summarize(placed, ["bucket", F.coalesce("root", "node")], load="sum(weight)")
+    buckets = summarize(shares, ["bucket"], strays="sum(load) - max(load)", load="sum(load)")
+    return buckets.where(F.col("strays") > stray_weight).drop("strays")
+
+
 def remaining_tiles(members: DataFrame, families: DataFrame, tile_weight: int, bench: Workbench) -> DataFrame:
     """Tiles that hold, once per bucket, every pair of its members from different families.
 

@@ -1,10 +1,34 @@
+from collections.abc import Callable
+from types import ModuleType
+
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetledger.llm.tiles import TILE, compare_tiles
+from fleetledger.operators.frames import summarize
 from fleetledger.operators.skew import BUSY_ROWS_SETTING
+from fleetledger.storage.workspace import staged
 
 
 @pytest.fixture(scope="session")
 def strained(session_with) -> SparkSession:
     """A session that plans tiny tables as it would huge ones: nothing fits a broadcast, and keys are busy."""
     return session_with({"spark.sql.autoBroadcastJoinThreshold": "-1", BUSY_ROWS_SETTING: "12"})
+
+
+@pytest.fixture
+def tile_pair_counter(monkeypatch) -> Callable[[ModuleType], list[int]]:
+    """Gives a list that gets, each time that a module compares tiles, the number of pairs which they stand for."""
+
+    def watch(module: ModuleType) -> list[int]:
+        counts, pairs = [], "IF(row = col, count(*) * (count(*) - 1) DIV 2, sum(side) * sum(1 - side))"
+
+        def counting(tiles, judge, schema):
+            tiles = staged(tiles)
+            counts.append(summarize(tiles, TILE, pairs=pairs).agg({"pairs": "sum"}).first()[0] or 0)
+            return compare_tiles(tiles, judge, schema)
+
+        monkeypatch.setattr(module, "compare_tiles", counting)
+        return counts
+
+    return watch

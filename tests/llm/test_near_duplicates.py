@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from fleetledger.llm import near_duplicates
 from fleetledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fleetledger.llm.setsketch import JointLikelihood, merge, sketch
 from tests.checking import assert_same_rows
@@ -34,8 +35,10 @@ def _brute_force(rows: list[tuple], percent: int) -> list[tuple]:
     sets = {}
     for doc_id, words in rows:
         sets[doc_id] = {tuple(words[start : start + 5]) for start in range(min(max(len(words) - 4, 1), len(words)))}
-    pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets.values()))}
+    bits = {doc_id: sum(1 << numbers[shingle] for shingle in own) for doc_id, own in sets.items() if own}
+    common = ((a, b, (bits[a] & bits[b]).bit_count()) for a, b in combinations(bits, 2))
+    links = [(a, b) for a, b, both in common if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
     roots = smallest_reachable(list(sets), links)
     return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
 
@@ -53,6 +56,22 @@ def test_groups_equal_brute_force_around_the_threshold(strained):
     assert_same_rows(near_duplicate_groups(documents(strained, rows), 0.85, tile_weight=6), _brute_force(rows, 85))
 
 
+def _templated(count: int) -> list[tuple]:
+    """Pages of one site, a few so short that they link by the template alone, and a true copy of every tenth."""
+    pages = [prose("site", 300) + prose(page, 45 if page % 20 else 5 + page // 20 % 40) for page in range(count)]
+    return list(enumerate(pages + [edited(page, f"copy{at}", 1) for at, page in enumerate(pages[1::10])]))
+
+
+def test_pages_of_one_template_cost_linear_work_and_lose_no_copy(spark, tile_pair_counter):
+    pairs = []
+    for count in (500, 1000):
+        rows, counted = _templated(count), tile_pair_counter(near_duplicates)
+        groups = near_duplicate_groups(documents(spark, rows), 0.85)
+        pairs.append(sum(counted))
+        assert_same_rows(groups, _brute_force(rows, 85))
+    assert pairs[1] < 2.5 * pairs[0]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, first, second = prose("long", 200_000), prose(1, 30), prose(2, 30)
     rows = [(1, None), (2, ""), (3, " \n"), (4, long), (5, edited(long, 0, 9)), (None, long)]
