@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import portions, scramble
+from fleetledger.llm.arrays import portions, run_starts, scramble
 from fleetledger.llm.collisions import colliding_entries
 from fleetledger.llm.components import LINK_SCHEMA, as_stars, connected_components
 from fleetledger.llm.tasks import named
@@ -22,6 +23,7 @@ from fleetledger.llm.tiles import (
     pivot_tiles,
     remaining_tiles,
     shared_buckets,
+    tile_bounds,
     tile_pairs,
 )
 from fleetledger.operators.frames import summarize
@@ -40,6 +42,9 @@ _ENTRIES_AT_ONCE = 1 << 19
 # Radians by which a clique is narrower than it could be, so that rounding cannot put a pair below the threshold.
 _CLIQUE_MARGIN = 1e-6
 
+# A bucket is crowded if it would fill more than one such part of a tile's side.
+_CROWDS_PER_TILE = 8
+
 _FINDINGS_SCHEMA = "node long, root long, links long"
 
 
@@ -129,22 +134,75 @@ def _near_pivots(cosine: float, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndar
             yield nodes[members], nodes[pivots]
 
 
-def _links_between_cliques(index: StableHash, threshold: float, tiles: pa.RecordBatch) -> Iterator[tuple]:
-    """Two kinds of findings: a node with a number of links, and two cliques (node, root) that are connected."""
+class _Findings:
+    """Two kinds of findings among some rows: a node with a number of links, and two cliques that are connected."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self._nodes, self._cliques, self._copies = (rows[name].to_numpy() for name in ("node", "clique", "copies"))
+        self._links, self._connected = np.zeros(len(rows), np.int64), np.empty((2, 0), np.int64)
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        if len(left):
+            np.add.at(self._links, left, self._copies[right])
+            np.add.at(self._links, right, self._copies[left])
+            self._connected = as_stars(*map(np.append, self._connected, (self._cliques[left], self._cliques[right])))
+
+    def __iter__(self) -> Iterator[tuple]:
+        linked = np.flatnonzero(self._links)
+        yield self._nodes[linked], [None] * len(linked), self._links[linked]
+        yield *self._connected, [None] * len(self._connected[0])
+
+
+def _links_in_buckets(index: StableHash, threshold: float, tiles: pa.RecordBatch) -> Iterator[tuple]:
     for rows, vectors, lengths in _by_dimension(tiles):
-        nodes, cliques, copies, buckets = (rows[name].to_numpy() for name in ("node", "family", "copies", "bucket"))
-        _, firsts, repeats = np.unique(nodes, return_index=True, return_inverse=True)
-        keys, tables = index.buckets(vectors[firsts], lengths[firsts]).T.take(repeats, axis=1), buckets % index.tables
-        links, connected = np.zeros(len(rows), np.int64), np.empty((2, 0), np.int64)
+        _, firsts, repeats = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
+        keys = index.buckets(vectors[firsts], lengths[firsts]).T.take(repeats, axis=1)
+        tables, findings = rows["bucket"].to_numpy() % index.tables, _Findings(rows)
         for pairs in tile_pairs(rows):
-            left, right = _at_least(threshold, vectors, lengths, *first_meetings(keys, tables, *pairs))
-            if len(left):
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                connected = as_stars(np.append(connected[0], cliques[left]), np.append(connected[1], cliques[right]))
-        linked = np.flatnonzero(links)
-        yield nodes[linked], [None] * len(linked), links[linked]
-        yield *connected, [None] * len(connected[0])
+            findings.add(*_at_least(threshold, vectors, lengths, *first_meetings(keys, tables, *pairs)))
+        yield from findings
+
+
+def _links_in_crowds(threshold: float, tiles: pa.RecordBatch) -> Iterator[tuple]:
+    """A crowd's tiles are full, so each is one matrix product."""
+    for start, end in pairwise(tile_bounds(tiles)):
+        for rows, vectors, lengths in _by_dimension(tiles[start:end]):
+            split, cliques = np.count_nonzero(rows["side"].to_numpy() == 0), rows["clique"].to_numpy()
+            on_diagonal = rows["row"][0] == rows["col"][0]
+            ours, theirs = slice(0, split), slice(0 if on_diagonal else split, None)
+            close = vectors[ours] @ vectors[theirs].T / np.outer(lengths[ours], lengths[theirs]) >= threshold
+            close &= cliques[ours, None] != cliques[theirs]
+            left, right = np.nonzero(np.triu(close) if on_diagonal else close)
+            findings = _Findings(rows)
+            findings.add(left, theirs.start + right)
+            yield from findings
+
+
+def _direction_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, vectors, lengths in (part for batch in batches for part in _by_dimension(batch.sort_by("crowd"))):
+        crowds, dimension = rows["crowd"].to_numpy(), vectors.shape[1]
+        starts = run_starts(crowds)
+        totals = np.add.reduceat(vectors / lengths[:, None], starts).ravel()
+        axes = np.tile(np.arange(dimension), len(starts))
+        yield pa.record_batch({"crowd": np.repeat(crowds[starts], dimension), "axis": axes, "total": totals})
+
+
+def _near_centres(cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, vectors, lengths in (part for batch in batches for part in _by_dimension(batch)):
+        centres = pc.list_flatten(rows["centre"]).to_numpy().reshape(vectors.shape)
+        central = np.einsum("ij,ij->i", vectors, centres) > cosine * lengths * np.linalg.norm(centres, axis=1)
+        yield rows.select(["node", "crowd"]).append_column("central", pa.array(central))
+
+
+def _crowds(members: DataFrame, nodes: DataFrame, cosine: float, bench: Workbench) -> DataFrame:
+    """Each member's crowd, named by the smallest of its pivots, and whether it is central: near the crowd's mean."""
+    gathered = summarize(members, ["node"], crowd="min(pivot)")
+    gathered = bench.table(gathered.join(nodes.select("node", "vector"), "node"))
+    totals = gathered.mapInArrow(_direction_sums, "crowd long, axis long, total double")
+    totals = summarize(totals, ["crowd", "axis"], total="sum(total)")
+    centres = bench.table(summarize(totals, ["crowd"], centre="sort_array(collect_list(struct(axis, total))).total"))
+    placed = lookup_join(gathered, centres, ["crowd"])
+    return bench.table(placed.mapInArrow(partial(_near_centres, cosine), "node long, crowd long, central boolean"))
 
 
 def _link_nodes(
@@ -154,13 +212,29 @@ def _link_nodes(
     entries = colliding_entries(nodes.select("node", "vector"), partial(_index_entries, index), count * index.tables)
     members = shared_buckets(bench.table(entries).withColumn("weight", F.lit(1)), bench)
     loaded, payloads = payload_loader(members, bench), nodes.select("node", "vector", "copies")
-    near_pivots = partial(_near_pivots, math.cos(max(math.acos(threshold) / 2 - _CLIQUE_MARGIN, 0)))
-    centres = compare_tiles(loaded(pivot_tiles(members), payloads), near_pivots, LINK_SCHEMA)
+    half_angle = math.cos(max(math.acos(threshold) / 2 - _CLIQUE_MARGIN, 0))
+    centres = compare_tiles(loaded(pivot_tiles(members), payloads), partial(_near_pivots, half_angle), LINK_SCHEMA)
     cliques = bench.table(summarize(centres, ["node"], root="min(root)"))
 
-    rest = remaining_tiles(members, cliques, tile_rows, bench)
-    between_cliques = partial(_links_between_cliques, index, threshold)
-    findings = bench.table(compare_tiles(loaded(rest, payloads), between_cliques, _FINDINGS_SCHEMA))
+    in_buckets = partial(_links_in_buckets, index, threshold)
+    crowded = members.where(F.col("size") > max(tile_rows // _CROWDS_PER_TILE, 2))
+    if crowded.isEmpty():
+        rest = remaining_tiles(members, cliques, tile_rows, bench).withColumn("clique", F.col("family"))
+        findings = compare_tiles(loaded(rest, payloads), in_buckets, _FINDINGS_SCHEMA)
+    else:
+        # A large group meets in nearly every table. As a crowd it is one family to the buckets, and is searched once.
+        crowds = _crowds(crowded, nodes, half_angle, bench)
+        placed = cliques.join(crowds, "node", "full").withColumn("root", F.coalesce("root", "node"))
+        clique = "IF(crowd IS NULL, root, xxhash64(crowd, IF(central, -1L, root))) AS root"
+        placed = bench.table(placed.selectExpr("node", clique, "IF(crowd IS NULL, root, xxhash64(crowd)) AS family"))
+        cliques, families = placed.select("node", "root"), placed.selectExpr("node", "family AS root")
+        payloads = payloads.join(cliques, "node", "left").withColumn("clique", F.coalesce("root", "node")).drop("root")
+        rest = loaded(remaining_tiles(members, families, tile_rows, bench), payloads)
+        within = remaining_tiles(crowds.selectExpr("crowd AS bucket", "node", "1 AS weight"), cliques, tile_rows, bench)
+        findings = compare_tiles(rest, in_buckets, _FINDINGS_SCHEMA).union(
+            compare_tiles(loaded(within, payloads), partial(_links_in_crowds, threshold), _FINDINGS_SCHEMA)
+        )
+    findings = bench.table(findings)
     outside = summarize(findings.where("root IS NULL"), ["node"], outside="sum(links)")
     roots = connected_components(findings.where("root IS NOT NULL").drop("links"), bench).toDF("clique", "root")
 
@@ -192,9 +266,9 @@ def similar_vector_groups(
     no bucket with probability ``miss``; closer pairs are missed far more seldom. A sample of ``tuning_rows`` vectors
     chooses the number of projections, which affects only the cost. Cosines are checked in double precision.
 
-    Equal vectors are folded into one. Vectors within half the threshold's angle of one pivot are all linked with each
-    other, so such a clique is counted without comparing its pairs. All other pairs in a bucket are compared, in tiles
-    with about ``tile_rows`` vectors a side.
+    Equal vectors are folded into one. Vectors within half the threshold's angle of one pivot, or of the mean of a
+    large group, are all linked with each other, so such a clique is counted without comparing its pairs. All other
+    pairs in a bucket are compared, in tiles with about ``tile_rows`` vectors a side.
 
     Returns a row per input row: the id, n_links (other rows linked directly), component_id (the group's smallest id)
     and kept (it is that id).

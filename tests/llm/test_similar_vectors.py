@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from fleetledger.llm import similar_vectors
 from fleetledger.llm.similar_vectors import StableHash, similar_vector_groups
 from tests.checking import assert_same_rows
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
@@ -53,6 +54,18 @@ def test_links_and_groups_equal_brute_force(strained):
     assert sorted(similar_vector_groups(table, miss=1e-6, tile_rows=8).collect()) == expected
 
 
+def test_a_loose_group_costs_linear_work(spark, tile_pair_counter):
+    random, pairs = np.random.default_rng(3), []
+    for count in (500, 1000):
+        strangers = _units(random.standard_normal((200, 64)))
+        vectors = np.vstack([strangers[1:], _turned(np.tile(strangers[0], (count, 1)), 0.99, random)])
+        table, counted = spark.createDataFrame(enumerate(vectors.tolist()), _SCHEMA), tile_pair_counter(similar_vectors)
+        links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+        assert_same_rows(similar_vector_groups(table).select("vec_id", "n_links"), enumerate(links.tolist()))
+        pairs.append(sum(counted))
+    assert pairs[1] < 2.5 * pairs[0]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
