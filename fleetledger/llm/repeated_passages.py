@@ -14,18 +14,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from fleetledger.llm.arrays import covered, run_starts, runs
+from fleetledger.llm.arrays import covered, offsets_of, ranges, run_starts
+from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post
 from fleetledger.llm.tasks import batch_maker, cut_into_shards, named, numbered_groups, pieces
 from fleetledger.llm.words import BETWEEN_SPACES, Words
 from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.storage.workspace import staged, workbench
 
-_MESSAGE_SCHEMA = "shard int, bucket int, content binary"
 _RESULT_SCHEMA = "text string, n_words long, n_removed long, removed array<struct<first_word: long, n_words: long>>"
 
 # A probe is 30 bits of a window's hash and two flags; other bits of the hash choose its bucket. Windows that agree in
@@ -38,29 +39,6 @@ _DIGEST = np.dtype([("high", "<u8"), ("low", "<u4"), ("route", "<u4")])
 _DIGESTS_AT_ONCE = 1 << 14
 
 
-def _messages(shard: pa.Table, buckets: np.ndarray, entries: np.ndarray) -> pa.Table:
-    """One message for each bucket with its entries, which are sorted by bucket."""
-    parts = list(runs(buckets))
-    return pa.table(
-        {
-            "shard": pa.repeat(shard["shard"][0], len(parts)),
-            "bucket": pa.array([buckets[part.start] for part in parts], pa.int32()),
-            "content": pa.array([entries[part].tobytes() for part in parts], pa.binary()),
-        }
-    )
-
-
-def _opened(messages: pa.Table, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of all messages, and where each message after the first begins."""
-    contents = messages["content"].to_pylist()
-    return np.frombuffer(b"".join(contents), kind), np.cumsum([*map(len, contents)])[:-1] // np.dtype(kind).itemsize
-
-
-def _replies(messages: pa.Table, answers: list[np.ndarray]) -> pa.Table:
-    contents = pa.array([answer.tobytes() for answer in answers], pa.binary())
-    return messages.drop_columns("content").append_column("content", contents)
-
-
 def _merged_probes(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted probes with those of one hash merged into one, and how many each stands for."""
     starts = run_starts(ordered >> _FLAG_BITS)
@@ -68,27 +46,33 @@ def _merged_probes(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.bitwise_or.reduceat(ordered, starts) | (counts > 1).astype(ordered.dtype) * _IS_REPEATED, counts
 
 
-def _find_anchors(messages: pa.Table) -> pa.Table:
+def _find_anchors(asked: Letters) -> Letters:
     """Tell each shard which of its probes hit a block that occurs more than once."""
-    probes, cuts = _opened(messages, np.uint32)
+    probes = asked.entries
     ordered = np.sort(probes.astype(np.uint64) << 32 | np.arange(len(probes), dtype=np.uint64))
     merged, counts = _merged_probes(ordered >> 32)
     hit = np.zeros(len(probes), bool)
     hit[ordered[np.repeat((merged & _IS_BLOCK > 0) & (merged & _IS_REPEATED > 0), counts)] & 0xFFFFFFFF] = True
-    answers = [own[found] >> _FLAG_BITS for own, found in zip(np.split(probes, cuts), np.split(hit, cuts), strict=True)]
-    return _replies(messages, answers)
+    return asked.replies(np.diff(offsets_of(hit)[offsets_of(asked.sizes)]), probes[hit] >> _FLAG_BITS)
+
 
+def _bit_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For letters of so many bits, each filled up to whole bytes: where the bits lie, and the bytes of each letter."""
+    byte_sizes = (sizes + 7) // 8
+    return ranges(8 * offsets_of(byte_sizes)[:-1], sizes), byte_sizes
 
-def _settle_claims(messages: pa.Table) -> pa.Table:
+
+def _settle_claims(asked: Letters) -> Letters:
     """Tell each shard, with one bit for each of its claims, whether an earlier document has the passage."""
-    claims, cuts = _opened(messages, _CLAIM)
+    claims = asked.entries
     order = np.lexsort((claims["low"], claims["high"]))
     ordered = claims[order]
     starts = run_starts(ordered["high"], ordered["low"])
     earliest = np.repeat(np.minimum.reduceat(ordered["document"], starts), np.diff(starts, append=len(claims)))
-    lost = np.empty(len(claims), bool)
-    lost[order] = earliest < ordered["document"]
-    return _replies(messages, [np.packbits(own) for own in np.split(lost, cuts)])
+    places, byte_sizes = _bit_places(asked.sizes)
+    lost = np.zeros(8 * byte_sizes.sum(), bool)
+    lost[places[order]] = earliest < ordered["document"]
+    return asked.replies(byte_sizes, np.packbits(lost))
 
 
 def _digests(words: Words, starts: np.ndarray, length: int) -> Iterator[bytes]:
@@ -125,7 +109,7 @@ class _Search:
         hashes = words.window_hashes(self.block_words)
         return ((hashes >> 32) * self.buckets) >> 32 << 32 | hashes & (0xFFFFFFFF >> _FLAG_BITS << _FLAG_BITS)
 
-    def probe(self, shard: pa.Table) -> pa.Table:
+    def probe(self, shard: pa.Table) -> Letters:
         probes = []
         for piece in pieces(shard["text"]):
             words = Words(shard["text"][piece], BETWEEN_SPACES)
@@ -133,11 +117,11 @@ class _Search:
             flagged = self._probes(words) | (places % self.block_words == 0).astype(np.uint64) * _IS_BLOCK
             probes.append(flagged[words.window_starts(self.block_words)])
         merged, _ = _merged_probes(np.sort(np.concatenate(probes)))
-        return _messages(shard, merged >> 32, merged.astype(np.uint32))
+        return Letters.of(shard["shard"][0].as_py(), merged >> 32, merged.astype(np.uint32))
 
     def _extend(self, shard: pa.Table, replies: pa.Table) -> _Extensions:
         """Grow each anchor in every way to ``min_words`` words. The order of the claims is that of their digests."""
-        anchors, _ = _opened(replies, np.uint32)
+        anchors = Letters.unbundled(replies, np.uint32).entries
         slots = 1 << min(max(len(anchors), 1).bit_length() + 8, 25)
         is_anchor = np.zeros(slots, bool)
         is_anchor[anchors % slots] = True
@@ -164,16 +148,15 @@ class _Search:
         claim_of_passage[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
         return _Extensions(starts, documents, claim_of_passage, claims, routes[order[firsts]] * self.buckets >> 32)
 
-    def claim(self, shard: pa.Table, anchors: pa.Table) -> pa.Table:
+    def claim(self, shard: pa.Table, anchors: pa.Table) -> Letters:
         found = self._extend(shard, anchors)
-        return _messages(shard, found.buckets, found.claims)
+        return Letters.of(shard["shard"][0].as_py(), found.buckets, found.claims)
 
     def cut(self, shard: pa.Table, anchors: pa.Table, verdicts: pa.Table) -> list[tuple]:
         """For each document its remaining text, its number of words, how many were removed, and where."""
         found = self._extend(shard, anchors)
-        lost = np.zeros(len(found.claims), bool)
-        for part, bits in zip(runs(found.buckets), verdicts.sort_by("bucket")["content"].to_pylist(), strict=True):
-            lost[part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=part.stop - part.start)
+        places, _ = _bit_places(np.diff(run_starts(found.buckets), append=len(found.buckets)))
+        lost = np.unpackbits(Letters.unbundled(verdicts, np.uint8).by_sender().entries).view(bool)[places]
         repeated = lost[found.claim_of_passage] | (found.claims["document"][found.claim_of_passage] < found.documents)
         by_piece = np.split(repeated, np.cumsum([*map(len, found.starts)])[:-1])
         results = []
@@ -232,7 +215,7 @@ def remove_repeated_passages(
     make = batch_maker(_RESULT_SCHEMA)
     with workbench(spark) as bench:
         shards = cut_into_shards(rows, shard_bytes, multiple_of=shuffle_partitions(spark))
-        search = _Search(min_words, shards.count)
+        search, post = _Search(min_words, shards.count), Post.between(shards.count)
 
         def cut(shard: pa.Table, replies: pa.Table) -> pa.Table:
             final = replies["final"].to_numpy()
@@ -240,18 +223,23 @@ def remove_repeated_passages(
             texts = pa.array(texts, pa.binary(), mask=shard["text"].is_null().to_numpy()).view(pa.string())
             return pa.table([*make(texts, *measures).columns, *shard.select(carried).columns], [*added.names, *carried])
 
-        def answered(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-            return numbered_groups(messages, "bucket", search.buckets).applyInArrow(answer, _MESSAGE_SCHEMA)
+        def answered(sent: DataFrame, kind: DTypeLike, answer: Callable, answer_kind: DTypeLike) -> DataFrame:
+            def answer_bucket(bundles: pa.Table) -> pa.Table:
+                return post.dispatch(answer(Letters.unbundled(bundles, kind)))
+
+            buckets = numbered_groups(post.delivered(sent, kind), "stop", search.buckets)
+            replies = post.delivered(buckets.applyInArrow(answer_bucket, BUNDLE_SCHEMA), answer_kind)
+            return replies.withColumnRenamed("stop", "shard")
 
         texts = shards.grouped(shards.rows.select("shard", "text"))
-        probes = texts.applyInArrow(lambda shard: search.probe(shard), _MESSAGE_SCHEMA)
-        anchors = bench.table(answered(probes, _find_anchors))
+        probes = texts.applyInArrow(lambda shard: post.dispatch(search.probe(shard)), BUNDLE_SCHEMA)
+        anchors = bench.table(answered(probes, np.uint32, _find_anchors, np.uint32))
 
         # Both remaining passes read the same shuffle of the corpus.
         corpus = shards.grouped()
         with_anchors = corpus.cogroup(shards.grouped(anchors))
-        claims = with_anchors.applyInArrow(lambda shard, replies: search.claim(shard, replies), _MESSAGE_SCHEMA)
-        verdicts = answered(claims, _settle_claims)
+        claims = with_anchors.applyInArrow(lambda shard, hits: post.dispatch(search.claim(shard, hits)), BUNDLE_SCHEMA)
+        verdicts = answered(claims, _CLAIM, _settle_claims, np.uint8)
         replies = anchors.withColumn("final", F.lit(False)).union(verdicts.withColumn("final", F.lit(True)))
         schema = StructType([*added, *rows.select(*carried).schema])
         result = staged(corpus.cogroup(shards.grouped(replies)).applyInArrow(cut, schema))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from fleetledger.llm import post
 from fleetledger.llm.repeated_passages import remove_repeated_passages
 from tests.checking import assert_same_rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -17,8 +18,10 @@ def _brute_force(rows: list[tuple], length: int) -> dict[int, list[int]]:
     return removed
 
 
-@pytest.mark.parametrize("length", [1, 4, 13, 50])
-def test_removed_words_equal_brute_force_at_every_alignment(spark, length):
+@pytest.mark.parametrize(("length", "relayed"), [(1, False), (4, False), (13, False), (50, False), (4, True)])
+def test_removed_words_equal_brute_force_at_every_alignment(spark, monkeypatch, length, relayed):
+    if relayed:
+        monkeypatch.setattr(post, "_DIRECT_STATIONS", 1)
     generator, source = random.Random(length), prose("source", 400)
     texts = [source] + [prose(number, 80, vocabulary=2) for number in range(20)]
     for shift in range(60):
