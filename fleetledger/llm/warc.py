@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.tasks import batch_maker, named
-from fleetledger.llm.warc_format import DamagedRecord, Record, encode_record, header, labelled_digest, read_records
+from fleetledger.llm.warc_format import (
+    MAX_HEADER_BYTES,
+    DamagedRecord,
+    Record,
+    encode_record,
+    header,
+    labelled_digest,
+    read_records,
+)
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.skew import lookup_join, salted_join
 from fleetledger.storage.workspace import staged, workbench
@@ -160,7 +168,12 @@ def _as_row(archive: str, record: Record) -> tuple:
 
 
 def read_warc(
-    spark: SparkSession, path: str, *, strict: bool = True, open_archive: Callable[[str], BinaryIO] | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    max_header_bytes: int = MAX_HEADER_BYTES,
+    open_archive: Callable[[str], BinaryIO] | None = None,
 ) -> DataFrame:
     """Read the gzip-compressed archives in a folder or matching a pattern, in parallel and each from front to back.
 
@@ -169,7 +182,8 @@ def read_warc(
     of the full payload but not the payload itself; see ``restore_revisits``.
 
     Framing, block digests and payload digests are verified. Damage fails the job if ``strict``; otherwise it gives a
-    row with only archive, offset and error, and reading resumes at the next record. An empty archive gives no rows.
+    row with only archive, offset and error, and reading resumes at the next record. A header of more than
+    ``max_header_bytes``, which only a URL of that length would give, counts as damage. An empty archive gives no rows.
 
     Spark hands a task each archive whole, which suits those of up to some 100 MB. For larger ones pass
     ``open_archive``, which tasks call with an archive's URI to get a stream; they then hold one record at a time.
@@ -180,7 +194,7 @@ def read_warc(
         for batch in batches:
             for row, archive in enumerate(batch["path"].to_pylist()):
                 with open_archive(archive) if open_archive else io.BytesIO(batch["content"][row].as_py()) as stream:
-                    for record in read_records(stream):
+                    for record in read_records(stream, max_header_bytes):
                         if strict and record.error:
                             raise DamagedRecord(f"{archive} at byte {record.offset}: {record.error}")
                         yield _as_row(archive, record)

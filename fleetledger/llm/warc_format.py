@@ -11,7 +11,9 @@ _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
-_LONGEST_HEADER = 1 << 24
+
+# Without a limit, a member that is no record would be decompressed whole in search of the end of its header.
+MAX_HEADER_BYTES = 16 << 20
 
 
 class DamagedRecord(ValueError):
@@ -114,11 +116,13 @@ class _Members:
             self._pending = self._pending[found:]
 
 
-def _read_record(members: _Members, offset: int) -> Record:
+def _read_record(members: _Members, offset: int, max_header_bytes: int) -> Record:
     content = bytearray()
-    while _BLANK_LINE not in content and len(content) < _LONGEST_HEADER and (more := members.inflate()):
+    while _BLANK_LINE not in content and len(content) < max_header_bytes and (more := members.inflate()):
         content += more
-    head_end = content.find(_BLANK_LINE)
+    head_end = content.find(_BLANK_LINE, 0, max_header_bytes)
+    if head_end < 0 and len(content) >= max_header_bytes:
+        raise DamagedRecord(f"the record's header is longer than max_header_bytes, {max_header_bytes}")
     fields = _fields(content[:head_end])
     length = fields.get("content-length", "")
     if head_end < 0 or not content.startswith(b"WARC/") or not length.isdecimal():
@@ -142,12 +146,12 @@ def _read_record(members: _Members, offset: int) -> Record:
     return Record(offset, fields, _fields(http_head), payload)
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
+def read_records(stream: BinaryIO, max_header_bytes: int = MAX_HEADER_BYTES) -> Iterator[Record]:
     """The records of an archive in order. A damaged one has only its offset and ``error``, and reading goes on."""
     members = _Members(stream)
     while (offset := members.begin()) is not None:
         try:
-            yield _read_record(members, offset)
+            yield _read_record(members, offset, max_header_bytes)
         except DamagedRecord as damage:
             yield Record(offset, {}, {}, None, str(damage))
             members.abandon()

@@ -95,3 +95,10 @@ def test_damage_fails_a_strict_read(spark, tmp_path):
 def test_no_pages_give_no_records(spark, output):
     write_warc(documents(spark, [], _PAGES), output)
     assert read_warc(spark, output).count() == 0
+
+
+def test_the_limit_on_headers_is_the_readers_choice(spark, output):
+    url = "http://example.org/" + "x" * 5000
+    write_warc(documents(spark, [(1, url, "page")], "page_id long, url string, html string"), output)
+    assert "max_header_bytes" in read_warc(spark, output, strict=False, max_header_bytes=5000).first().error
+    assert read_warc(spark, output, max_header_bytes=6000).first().url == url
