@@ -1,5 +1,7 @@
 import re
+from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -52,6 +54,31 @@ def test_containment_comes_before_priority_and_priority_settles_overlaps(spark):
     assert (row.licenses, row.score, len(found)) == (["early", "far"], 0.75, 6)
 
 
+def _ungated(text: str) -> list[tuple]:
+    """Every signature tried on the text, and every pair of matches held against each other."""
+    spaced = " " + " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())) + " "
+    matches = [
+        (rule, spaced.count(" ", 0, found.start()), spaced.count(" ", 0, found.end()))
+        for rule, signature in enumerate(SIGNATURES)
+        for found in re.finditer(f" (?:{signature.pattern})(?= )", spaced)
+    ]
+    standing = []
+    for rule, first, end in matches:
+        around = [other for other in matches if other[1] <= first and end <= other[2]]
+        contained = any(other[1:] != (first, end) or other[0] < rule for other in around)
+        if not contained and not any(first < other[2] and other[1] < end for other in standing):
+            standing.append((rule, first, end))
+    return sorted((first, end - first, rule, (rule, first, end) not in standing) for rule, first, end in matches)
+
+
+def test_detections_equal_those_without_the_keyword_gate(spark, data_dir):
+    texts = pq.read_table(data_dir / "sf0.001" / "documents.parquet")["text"].to_pylist()
+    texts += [" ".join(notices) for notices in permutations(_NOTICES, 2)]
+    for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect():
+        found = [(match.first_word, match.n_words, match.rule, match.suppressed) for match in row.detections]
+        assert found == _ungated(row.text)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, None), (2, ""), (3, "word " * 300_000 + "MIT License"), *[(None, "GPLv3")] * 2]
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows)))
