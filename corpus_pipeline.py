@@ -1,20 +1,23 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the other tables. All
-but the last return the columns that they were given. How nulls, repeats and the like are treated is stated with the
-operators in ``fleetledger.llm``; no documents give no rows in every stage.
+but the last return the columns that they were given, whatever their names. Every stage reads texts of any length
+whole, and gives no rows for no documents.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.decontamination import drop_contaminated
 from fleetledger.llm.jobs import read_table
-from fleetledger.llm.language import identify_languages, train_language_model
+from fleetledger.llm.language import LanguageModel, identify_languages, train_language_model
 from fleetledger.llm.near_duplicates import drop_near_duplicates
 from fleetledger.llm.packing import load_tokenizer, pack_sequences
 from fleetledger.llm.repeated_passages import remove_repeated_passages
 from fleetledger.llm.tasks import named
+from fleetledger.storage import files
 from fleetledger.storage.workspace import staged, workbench
 
 
@@ -28,24 +31,36 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the documents that the model rejects.
+    """Drop the documents that the language model rejects: null texts and those without a letter or a clear language.
 
-    Those are the ones without a letter or without a clear language; a null label alone is no reason. If no document
-    has a label, no language is known and all go.
+    The model is the one saved as ``language_model`` in the folder, or else is learned from the documents' own column
+    lang. A null label or id is no reason to drop a row, and repeated rows share their fate. With neither a model nor a
+    label to learn from, nothing can be judged: all rows stay, and a warning says so.
     """
-    identified = identify_languages(_wrapped(docs), train_language_model(docs))
-    return _unwrapped(identified.where("NOT rejected"), docs)
+    if files.exists(spark, saved := f"{sf_dir}/language_model"):
+        model = LanguageModel.load(spark, saved)
+    else:
+        model = train_language_model(docs) if "lang" in docs.columns else None
+    if model is None or not model.languages:
+        if not docs.isEmpty():
+            warnings.warn(f"no language labels and no model at {saved}; all documents are kept", stacklevel=2)
+        return docs
+    return _unwrapped(identify_languages(_wrapped(docs), model).where("NOT rejected"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group with a similarity of 0.8 or more over five-word shingles, keep the rows with the smallest id."""
+    """Of each group with a similarity of 0.8 or more over five-word shingles, keep the rows with the smallest id.
+
+    Rows that share an id stay or go together. A row without an id or without words is in no group and stays.
+    """
     return drop_near_duplicates(docs, 0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and correct n_chars where something was cut.
 
-    A document that loses all its words goes; one that had none stays.
+    A document that loses all its words goes; one that had none, or a null text, stays. Earlier means a smaller id, so
+    rows that share an id take nothing from each other, and a row without one neither loses a passage nor takes one.
     """
     cut = remove_repeated_passages(_wrapped(docs), 50).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
@@ -56,12 +71,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that have ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and wordless texts stay, and such items match nothing. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise all documents and pack them into sequences of 512 to 8,192 tokens, one row per sequence."""
+    """Tokenise all documents and pack them into sequences of 512 to 8,192 tokens, one row per sequence.
+
+    Every row is packed, also repeated ones and those without an id; a null or empty text is just the end-of-text
+    token. Documents of equal length are placed in the order of their ids and texts.
+    """
     return pack_sequences(docs, load_tokenizer())
 
 
@@ -76,6 +98,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage reads what the one before it wrote as Parquet."""
+    # A missing vocabulary should stop the run before four stages of work, not after them.
+    load_tokenizer()
     docs = read_table(spark, sf_dir, "documents")
     with workbench(spark) as bench:
         for _, stage in STAGES[:-1]:
