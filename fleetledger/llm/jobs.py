@@ -55,7 +55,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding as eight bytes in hex, with its squared error, that of its whole label, and the codebooks' digest."""
+    """Each embedding as eight bytes in hex, with its squared error, that of its label, and the codebooks' digest."""
     embeddings = read_table(spark, folder, "embeddings")
     codebooks = train_codebooks(embeddings, parts=8, entries=16, rounds=6, scale=4096)
     encoded = encode_vectors(embeddings, codebooks).where("code IS NOT NULL")
@@ -69,7 +69,7 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Index all embeddings in ``output``, and find the five best inner products of each whose id is a multiple of 50."""
+    """Index all embeddings in ``output``, and find the top five inner products of those whose id 50 divides."""
     embeddings = read_table(spark, folder, "embeddings")
     index = index_vectors(embeddings, output, scale=256)
     found = top_inner_products(embeddings.where("vec_id % 50 = 0"), index, 5, skip_own_id=True)

@@ -70,7 +70,7 @@ class _Assigner:
 
 
 def _refined(rows: DataFrame, entries: np.ndarray, memo_bytes: int) -> np.ndarray:
-    """One round of Lloyd's algorithm. A task hands on one total per component of the codebooks, whatever it has read."""
+    """One round of Lloyd's algorithm. A task hands on one total per codebook component, whatever it has read."""
     make, (parts, count, width) = batch_maker(_TALLY_SCHEMA), entries.shape
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,8 @@ def encode_vectors(
             packed = quantize(batch, scale, _length_limit(parts))
             indexes, errors = assigner.assign(unpack(packed.fill_null(b""), assigner.dimension).astype(np.int64))
             codes = pa.Array.from_buffers(pa.binary(parts), len(batch), [None, pa.py_buffer(indexes.astype(np.uint8))])
-            yield pa.StructArray.from_arrays([codes.cast(pa.binary()), errors], ["code", "error"], mask=packed.is_null())
+            columns = [codes.cast(pa.binary()), errors]
+            yield pa.StructArray.from_arrays(columns, ["code", "error"], mask=packed.is_null())
 
     result = unused_name()
     rows = vectors.withColumn(result, encoded.asNondeterministic()(named(vector_column)))

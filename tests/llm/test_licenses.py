@@ -2,7 +2,6 @@ import re
 from itertools import permutations
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

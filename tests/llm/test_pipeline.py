@@ -1,9 +1,11 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetledger.llm.language import train_language_model
 from fleetledger.llm.packing import load_tokenizer
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -56,6 +58,27 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, folde
     assert packed == {row["doc_id"]: [*tokenizer.encode_ordinary(row["text"]), tokenizer.eot_token] for row in expected}
 
 
+def test_a_corpus_without_labels_is_judged_by_the_saved_model_and_packed_whole(spark, folder):
+    train_language_model(documents(spark, _ROWS[:4], _SCHEMA)).save(spark, f"{folder}/language_model")
+    spacious = "a" + " " * 1_100_000 + "b" + "\n" * 1_100_000 + "c"
+    documents(spark, [row[:2] for row in _ROWS[:-1]] + [(14, spacious)]).write.parquet(f"{folder}/documents.parquet")
+    pieces = []
+    for row in corpus_pipeline.run(spark, folder).toArrow().to_pylist():
+        tokens = iter(row["token_ids"])
+        for doc_id, start, length in zip(row["doc_ids"], row["piece_starts"], row["piece_lengths"], strict=True):
+            pieces.append((doc_id, start, list(islice(tokens, length))))
+    assert Counter(doc_id for doc_id, start, _ in pieces if not start) == Counter([1, 4, 5, 8, None, 12, 12, 14])
+    own = sorted(piece for piece in pieces if piece[0] == 14)
+    assert load_tokenizer().decode([token for *_, tokens in own for token in tokens][:-1]) == spacious
+
+
+def test_with_neither_labels_nor_a_model_all_documents_stay(spark, folder):
+    unlabelled = documents(spark, [(1, "some words", None), (2, None, None)], _SCHEMA)
+    for docs in (unlabelled, unlabelled.drop("lang")):
+        with pytest.warns(UserWarning, match="all documents are kept"):
+            assert corpus_pipeline.keep_identified_languages(spark, docs, folder).count() == 2
+
+
 def test_no_documents_give_no_sequences(spark, folder):
     documents(spark, [], _SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
