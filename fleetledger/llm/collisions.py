@@ -1,7 +1,7 @@
 """Finding the few entries of a hash index that share their bucket with another.
 
 An index of many tables has a hundred entries per item, and nearly all of them are alone in their buckets. They are
-shuffled once, in packed blocks, and only those with company ever become rows.
+shuffled in packed bundles, and only those with company ever become rows.
 """
 
 import math
@@ -11,23 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetledger.llm.arrays import run_starts, runs, scramble
+from fleetledger.llm.arrays import run_starts, scramble
+from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post
 from fleetledger.llm.tasks import batch_maker, numbered_groups
 
 _ENTRY_SCHEMA = "bucket long, node long"
-_BLOCK_SCHEMA = "shard int, block binary"
 
 # A packed entry is three 64-bit numbers: its bucket, its node, and whether it is known to have company.
-_ENTRY_BYTES = 24
-
-
-def _pack(entries: np.ndarray) -> bytes:
-    """All first bytes of the entries, then all second bytes and so on; those that hardly vary then compress away."""
-    return entries.view(np.uint8).T.tobytes()
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    return np.frombuffer(block, np.uint8).reshape(_ENTRY_BYTES, -1).T.copy().view(np.int64)
+_PACKED = np.dtype(("<i8", 3))
 
 
 def _company(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +30,8 @@ def _company(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, order[starts]
 
 
-def deal_entries(buckets: np.ndarray, nodes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with its entries (bucket, node, has company).
+def deal_entries(buckets: np.ndarray, nodes: np.ndarray, shards: int) -> Letters:
+    """A letter to each shard with its entries (bucket, node, has company).
 
     Only one entry of a bucket goes to the bucket's shard, to meet those of other batches. The others have company for
     certain and go to any shard, so that a huge bucket is spread over all of them.
@@ -50,8 +41,9 @@ def deal_entries(buckets: np.ndarray, nodes: np.ndarray, shards: int) -> Iterato
     addresses[envoys] = buckets.view(np.uint64)[envoys]
     homes = (scramble(addresses) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(homes, kind="stable")
-    entries, homes = np.stack([buckets[order], nodes[order], shared[order]], axis=1), homes[order]
-    return ((int(homes[run.start]), entries[run]) for run in runs(homes))
+    # Nothing is answered, so any sender will do that spreads the batches over the relays.
+    sender = int(np.bitwise_xor.reduce(addresses)) % shards
+    return Letters.of(sender, homes[order], np.stack([buckets[order], nodes[order], shared[order]], axis=1))
 
 
 def colliding_entries(
@@ -65,17 +57,17 @@ def colliding_entries(
     The result is exact. ``total`` and ``shard_entries`` only set how many entries a task holds at a time.
     """
     shards = max(math.ceil(total / shard_entries), 1)
-    make_blocks, make_entries = batch_maker(_BLOCK_SCHEMA), batch_maker(_ENTRY_SCHEMA)
+    post, make_entries = Post.between(shards), batch_maker(_ENTRY_SCHEMA)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for buckets, nodes in entries_of(batch):
-                blocks = {shard: _pack(entries) for shard, entries in deal_entries(buckets, nodes, shards)}
-                yield make_blocks(list(blocks), list(blocks.values()))
+                yield from post.dispatch(deal_entries(buckets, nodes, shards)).to_batches()
 
-    def sift(shard: pa.Table) -> pa.Table:
-        buckets, nodes, known = np.concatenate([_unpack(block) for block in shard["block"].to_pylist()]).T
+    def sift(bundles: pa.Table) -> pa.Table:
+        buckets, nodes, known = Letters.unbundled(bundles, _PACKED).entries.T
         shared = _company(buckets)[0] | (known != 0)
         return pa.Table.from_batches([make_entries(buckets[shared], nodes[shared])])
 
-    return numbered_groups(items.mapInArrow(deal, _BLOCK_SCHEMA), "shard", shards).applyInArrow(sift, _ENTRY_SCHEMA)
+    delivered = post.delivered(items.mapInArrow(deal, BUNDLE_SCHEMA), _PACKED)
+    return numbered_groups(delivered, "stop", shards).applyInArrow(sift, _ENTRY_SCHEMA)

@@ -24,6 +24,17 @@ BUNDLE_SCHEMA = "stop int, addresses binary, entries binary"
 _DIRECT_STATIONS = 4096
 
 
+def _pack(entries: np.ndarray) -> bytes:
+    """All first bytes of the entries, then all second bytes and so on; those that hardly vary then compress away."""
+    return np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1).T.tobytes()
+
+
+def _unpack(packed: pa.ChunkedArray, kind: DTypeLike) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = (np.frombuffer(bundle, np.uint8).reshape(size, -1) for bundle in packed.to_pylist())
+    return np.frombuffer(b"".join(own.T.tobytes() for own in planes), kind)
+
+
 class Letters(NamedTuple):
     """Letter ``n`` goes from ``senders[n]`` to ``recipients[n]`` and holds the next ``sizes[n]`` of the ``entries``."""
 
@@ -41,8 +52,7 @@ class Letters(NamedTuple):
 
     @classmethod
     def unbundled(cls, bundles: pa.Table, kind: DTypeLike) -> "Letters":
-        addresses, entries = (b"".join(bundles[name].to_pylist()) for name in ("addresses", "entries"))
-        return cls(*np.frombuffer(addresses, "<i4").reshape(-1, 3).T.astype(np.int64), np.frombuffer(entries, kind))
+        return cls(*_unpack(bundles["addresses"], ("<i4", 3)).T.astype(np.int64), _unpack(bundles["entries"], kind))
 
     def replies(self, sizes: np.ndarray, entries: np.ndarray) -> "Letters":
         """An answer of so many entries to each letter; empty ones are not sent."""
@@ -56,11 +66,11 @@ class Letters(NamedTuple):
         letters, stops = self._sorted_by(stops), np.sort(stops)
         addresses, offsets = np.stack(letters[:3], axis=1).astype("<i4"), offsets_of(letters.sizes)
         parts = list(runs(stops))
-        contents = [letters.entries[offsets[part.start] : offsets[part.stop]].tobytes() for part in parts]
+        contents = [_pack(letters.entries[offsets[part.start] : offsets[part.stop]]) for part in parts]
         return pa.table(
             {
                 "stop": pa.array(stops[run_starts(stops)], pa.int32()),
-                "addresses": pa.array([addresses[part].tobytes() for part in parts], pa.binary()),
+                "addresses": pa.array([_pack(addresses[part]) for part in parts], pa.binary()),
                 "entries": pa.array(contents, pa.binary()),
             }
         )

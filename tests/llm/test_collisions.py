@@ -3,13 +3,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fleetledger.llm import post
 from fleetledger.llm.collisions import colliding_entries, deal_entries
 from tests.building import frame
 from tests.checking import assert_same_rows
 
 
 @pytest.mark.parametrize(("batch_rows", "shard_entries"), [(1, 40), (37, 3), (10_000, 10_000)])
-def test_exactly_the_entries_with_company_stay_however_they_are_batched(session_with, batch_rows, shard_entries):
+def test_exactly_the_entries_with_company_stay_however_they_are_batched(
+    session_with, monkeypatch, batch_rows, shard_entries
+):
+    monkeypatch.setattr(post, "_DIRECT_STATIONS", 100)
     spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     random = np.random.default_rng(0)
     buckets = random.permutation([*random.choice(random.integers(-(2**62), 2**62, 500), 400), *[7] * 200])
@@ -26,5 +30,5 @@ def test_exactly_the_entries_with_company_stay_however_they_are_batched(session_
 
 def test_a_bucket_with_a_third_of_all_entries_is_spread_over_all_shards():
     nodes = np.arange(90_000)
-    dealt = [len(entries) for _, entries in deal_entries(np.where(nodes % 3, nodes, 0), nodes, 30)]
+    dealt = deal_entries(np.where(nodes % 3, nodes, 0), nodes, 30).sizes
     assert sum(dealt) == len(nodes) and max(dealt) < 1.1 * len(nodes) / 30
