@@ -6,11 +6,12 @@ rounded only for publication, so applying those differences equals a full rebuil
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.cleaning.fleet import by_aircraft_id, read_fleet
+from fleetledger.cleaning.fleet import by_aircraft_id, join_fleet, read_fleet
 from fleetledger.cleaning.flights import repaired_flights, with_measures
 from fleetledger.cleaning.overlap_ledger import overlap_ledger
 from fleetledger.cleaning.slots import slot_months
@@ -18,12 +19,27 @@ from fleetledger.functions.clock import HOUR, exact_total, month_code, month_sta
 from fleetledger.functions.rounding import to_hundredths
 from fleetledger.operators.frames import stack, summarize, sums
 from fleetledger.operators.history import Ledger
+from fleetledger.operators.integrity import require_none
+from fleetledger.session import run_together
 from fleetledger.sources import Sources, read_source
 from fleetledger.storage.intake import Step, TrackedTable, take_in
 from fleetledger.storage.tables import BatchLog, replace_table
 from fleetledger.storage.workspace import output_folder
-from fleetledger.warehouse.builders import FLIGHT_TOTALS, SLOT_TOTALS, monthly_fact
-from fleetledger.warehouse.model import FACT_FLIGHT_DAILY, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
+from fleetledger.warehouse.audit import broken_constraints, dangling_references
+from fleetledger.warehouse.builders import FLIGHT_TOTALS, SLOT_TOTALS, month_dimension, monthly_fact, reporter_dimension
+from fleetledger.warehouse.load import PERSONNEL
+from fleetledger.warehouse.model import (
+    DIM_AIRCRAFT,
+    DIM_MONTH,
+    DIM_REPORTEUR,
+    FACT_FLIGHT_DAILY,
+    FACT_FLIGHT_MONTHLY,
+    FACT_LOGBOOK,
+    Table,
+    with_dimensions,
+)
+from fleetledger.warehouse.staging import no_rows
+from fleetledger.warehouse.store import Warehouse
 
 BATCH_CUTOFFS = (date(2024, 1, 1), date(2024, 7, 1))
 
@@ -36,7 +52,9 @@ _TAKEN_COLUMNS = {
 
 _MOVEMENTS = """aircraft_id string, month date, flight_micros decimal(30,0), flight_cycles bigint, cancellations bigint,
                 delays bigint, delay_micros decimal(30,0), slots bigint, programmed_micros decimal(30,0),
-                unprogrammed_micros decimal(30,0), reporteur_id bigint, reportingdate date, reports bigint"""
+                unprogrammed_micros decimal(30,0), reporteur_id bigint, reporteurclass string, reportingdate date,
+                reports bigint"""
+_ROLE_MOVEMENTS = "reporteur_id bigint, reporteurclass string, logbook_entries bigint"
 
 
 def _flight_movements(ledger: Ledger, number: int, flights: DataFrame) -> DataFrame:
@@ -98,11 +116,17 @@ def incremental_daily_fact_refresh(
     return fact.read(read_fleet(spark, sources))
 
 
+def _dated_within(days: list[date]) -> Column:
+    """Whether a report lies between the first and the last of the days with a clean flight."""
+    return F.col("reportingdate").between(days[0], days[-1]) if days else F.lit(False)
+
+
 class IncrementalMonthlyFacts:
     """The monthly and the logbook fact, taking new flights, slots and reports in numbered steps.
 
     Every step logs how it moves each aircraft-month, whether or not that counts yet. The facts are then restated for
     those aircraft-months, and for the months that have gained or lost their flights, their first day or their last.
+    Their dimensions follow with every step, and ``publish`` puts the facts beside those to make a warehouse.
     """
 
     def __init__(self, spark: SparkSession, path: str, fleet: DataFrame):
@@ -114,11 +138,14 @@ class IncrementalMonthlyFacts:
             fact: TrackedTable(spark, f"{self._path}/{fact.name}", fact.columns, fact.key, "month_code")
             for fact in (FACT_FLIGHT_MONTHLY, FACT_LOGBOOK)
         }
+        self._roles = BatchLog(spark, f"{self._path}/roles", _ROLE_MOVEMENTS)
+        self._warehouse, self._tables = Warehouse(spark, f"{path}/warehouse"), with_dimensions(self._facts)
 
     def load(self, step: Step) -> None:
         """Merge raw rows, each with the name of its ``source``. A step that is already loaded is skipped."""
         if not self._facts[FACT_LOGBOOK].stored.awaits(step.number):
             return
+        self._warehouse.withdraw(self._tables)
         moved = self._log_movements(step).select("aircraft_id", "month").distinct()
         before, days = self._flight_days(step.number), self._flight_days(step.number + 1)
         months = {day.replace(day=1) for day in days}
@@ -130,20 +157,34 @@ class IncrementalMonthlyFacts:
         month, log = F.col("month"), self._movements.read()
         others = {row.month for row in moved.select("month").distinct().collect()} - shifted
         touched = log.where(month.isin(others)).join(moved, moved.columns, "left_semi")
-        counts = F.col("reportingdate").between(days[0], days[-1]) if days else F.lit(False)
         totals = summarize(
             stack([log.where(month.isin(shifted)), touched]),
             ["aircraft_id", "month", "reporteur_id"],
-            logbook_entries=F.sum(F.when(counts, F.col("reports")).otherwise(0)),
+            logbook_entries=F.sum(F.when(_dated_within(days), F.col("reports")).otherwise(0)),
             **sums(*FLIGHT_TOTALS, *SLOT_TOTALS, "slots"),
         ).withColumns({"month_code": month_code("month"), "has_flights": month.isin(months)})
         totals = replace_table(totals.join(self._fleet, "aircraft_id", "left_semi"), f"{self._path}/restated")
 
+        self._log_roles(step.number, before, days)
+        self._replace_dimensions()
         monthly, logbook = self._facts.values()
         rows = monthly.with_stored(monthly_fact(totals.where("reporteur_id IS NULL")))
         monthly.merge(step, rows, visible="has_flights AND flight_cycles + cancellations + slots > 0")
         rows = logbook.with_stored(totals.where("reporteur_id IS NOT NULL"))
         logbook.merge(step, rows, visible="has_flights AND logbook_entries > 0")
+        dangling = dangling_references(self._rows_of, list(self._facts))
+        require_none(dangling, f"the facts refer to missing dimension rows after batch {step.batch}")
+
+    def publish(self) -> None:
+        """Copy the facts into the warehouse and open it for queries, unless no step has been loaded since last time."""
+        if all(map(self._warehouse.serves, self._tables)):
+            return
+        with self._warehouse.loading(self._tables):
+            if not self._movements.batches():
+                self._replace_dimensions()
+            for fact, table in self._facts.items():
+                self._warehouse.replace(fact, table.read())
+            require_none(broken_constraints(self._warehouse.read, self._tables), "the facts break their constraints")
 
     def read(self) -> DataFrame:
         """The rows of both facts with their ``table_name``."""
@@ -158,9 +199,36 @@ class IncrementalMonthlyFacts:
         flying = summarize(days, ["aircraft_id", month_start("date_code").alias("month")], **sums(*FLIGHT_TOTALS))
         usable = by_aircraft_id(reports).dropna(subset=["reporteurid", "reporteurclass", "reportingdate"])
         usable = usable.withColumns({"month": month_start("reportingdate"), "reporteur_id": F.col("reporteurid")})
-        filed = summarize(usable, ["aircraft_id", "month", "reporteur_id", "reportingdate"], reports="count(*)")
+        grain = ["aircraft_id", "month", "reporteur_id", "reporteurclass", "reportingdate"]
+        filed = summarize(usable, grain, reports="count(*)")
         return self._movements.append(step.number, stack([flying, slot_months(slots), filed]))
 
+    def _log_roles(self, step: int, days_before: list[date], days: list[date]) -> None:
+        """How the kept reports of each reporter and class change: by the step's own, and as the flights' span moves."""
+        counts, counted = _dated_within(days), _dated_within(days_before)
+        moved = self._movements.read_batches([step]).where(counts)
+        if days_before[:1] + days_before[-1:] != days[:1] + days[-1:]:
+            earlier = self._movements.read_batches(self._movements.batches(before=step))
+            moved = moved.union(earlier.where(counts & ~counted | counted & ~counts))
+        entries = F.sum(F.when(counts, 1).otherwise(-1) * F.col("reports"))
+        listed = join_fleet(moved, self._fleet, "left_semi")
+        self._roles.append(step, summarize(listed, ["reporteur_id", "reporteurclass"], logbook_entries=entries))
+
+    def _replace_dimensions(self) -> None:
+        """Derive the dimensions from the small logs of days and roles. Reporters have no airports here."""
+        spark = self._warehouse.spark
+        months = summarize(self._calendar.read(), [month_start("date_code").alias("month")], **sums("flights"))
+        roles = summarize(self._roles.read(), ["reporteur_id", "reporteurclass"], **sums("logbook_entries"))
+        dimensions = {
+            DIM_AIRCRAFT: self._fleet,
+            DIM_MONTH: month_dimension(months.where("flights > 0")),
+            DIM_REPORTEUR: reporter_dimension(roles.where("logbook_entries > 0"), no_rows(spark, PERSONNEL)),
+        }
+        run_together(spark, [partial(self._warehouse.replace, *dimension) for dimension in dimensions.items()])
+
+    def _rows_of(self, table: Table) -> DataFrame:
+        return self._facts[table].read() if table in self._facts else self._warehouse.read(table)
+
     def _flight_days(self, before_step: int) -> list[date]:
         moved = self._calendar.read_batches(self._calendar.batches(before=before_step))
         days = summarize(moved, ["date_code"], flights="sum(flights)").where("flights > 0")
@@ -174,6 +242,9 @@ def incremental_monthly_fact_refresh(
 
     Earlier slots and reports enter or leave the facts as the months and the span of the clean flights change. Batches
     are those of the daily fact. The aircraft lookup must stay the same from run to run.
+
+    The references to aircraft, months and reporters are checked after every batch. When a run has ended, the folder
+    ``warehouse`` holds the two facts and those three dimensions, and answers the KPI queries.
     """
     folder = output_folder(spark, output)
     facts = IncrementalMonthlyFacts(spark, folder, read_fleet(spark, sources))
@@ -183,4 +254,5 @@ def incremental_monthly_fact_refresh(
     )
     for step in take_in(entered, f"{folder}/monthly_facts/intake", cutoffs):
         facts.load(step)
+    facts.publish()
     return facts.read()

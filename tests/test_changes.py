@@ -17,10 +17,11 @@ from fleetledger.plans.changes.incremental import (
     incremental_monthly_fact_refresh,
 )
 from fleetledger.plans.changes.recovery import recover_rejected_reports
+from fleetledger.plans.kpis.reports import kpi_reporting_per_role
 from fleetledger.plans.loading.lookup_files import ingest_personnel_csv
 from fleetledger.plans.operations.utilization import year_over_year_usage
 from fleetledger.storage.tables import KeyedTable
-from fleetledger.warehouse.model import FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
+from fleetledger.warehouse.model import DIM_MONTH, DIM_REPORTEUR, FACT_FLIGHT_MONTHLY, FACT_LOGBOOK
 from fleetledger.warehouse.store import Warehouse
 from tests.building import at, day, flight, lines, listed, report, slot, sources
 from tests.checking import assert_matches_statement, assert_same_rows, rows_of
@@ -104,10 +105,16 @@ def test_slots_and_reports_enter_and_leave_the_monthly_facts_with_the_flights(sp
     assert refresh(2) == in_february | {("A", "2024-03", None, 1, 1), ("A", "2024-03", 2, 1, 1)}
     in_april = {("A", "2024-04", None, 1, 2), ("B", "2024-04", None, 0.5, 2)}
     assert refresh(4) == in_april | {("A", "2024-03", None, 3, 3), ("A", "2024-03", 2, 1, 1), ("A", "2024-03", 3, 1, 2)}
+    # February has lost its only flight, and with it the only report of reporter 1.
+    warehouse = Warehouse.open(spark, f"{output}/warehouse")
+    assert_same_rows(warehouse.read(DIM_MONTH), [("2024-03", 2024), ("2024-04", 2024)])
+    assert_same_rows(warehouse.read(DIM_REPORTEUR), [(2, "MAREP", ""), (3, "PIREP", "")])
 
 
-def test_incremental_monthly_facts_equal_a_full_load(spark, awkward_dir):
-    facts = incremental_monthly_fact_refresh(spark, awkward_dir)
+def test_incremental_monthly_facts_equal_a_full_load(spark, awkward_dir, output):
+    facts = incremental_monthly_fact_refresh(spark, awkward_dir, output)
+    per_role = kpi_reporting_per_role(spark, {}, warehouse=f"{output}/warehouse")
+    assert_matches_statement(per_role, "kpi_reporting_per_role", awkward_dir)
     for fact in (FACT_FLIGHT_MONTHLY, FACT_LOGBOOK):
         rows = facts.where(facts.table_name == fact.name).select(*fact.columns)
         assert_matches_statement(rows, f"load_{fact.name}", awkward_dir)
