@@ -50,7 +50,7 @@ class OrderedFeed:
     def _instalments(self) -> list[DataFrame]:
         new, arrived = self._rows, F.col(self._time).cast("timestamp_ntz")
         if self._log.batches():
-            day = F.expr(f"coalesce(CAST({self._time} AS DATE), DATE '1970-01-01')")
+            day = F.expr(f"coalesce(unix_date(CAST({self._time} AS DATE)), 0)")
             new = unseen_rows(new.withColumn("entry_day", day), self.fed().withColumn("entry_day", day))
             arrived = F.greatest(arrived, self.fed().agg(F.max("arrived")).scalar())
         if new is None:

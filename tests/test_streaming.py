@@ -1,5 +1,6 @@
 """Streams must end with the rows of their SQL statement however the input is ordered, cut and interrupted."""
 
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -12,7 +13,6 @@ from pyspark.errors import StreamingQueryException
 from fleetledger.catalog import all_jobs
 from fleetledger.cleaning.flights import completed_flights
 from fleetledger.cleaning.overlap_ledger import overlap_ledger
-from fleetledger.storage.tables import BatchLog
 from fleetledger.streaming.counters import stream_aircraft_status, stream_logbook_counts
 from fleetledger.streaming.rotations import stream_duty_periods, stream_overlap_alerts
 from fleetledger.streaming.runner import Pace, Sink, open_stream, run_streams
@@ -20,7 +20,8 @@ from tests.awkward import awkward_tables
 from tests.building import arrow_table, at, day, flight, listed, report, sources
 from tests.checking import assert_matches_statement, assert_same_rows, rows_of
 
-STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
+# The jobs that take files as they come. Those that are fed in the order of time have their own tests.
+STREAMS = [name for name, job in all_jobs().items() if "pace" in inspect.signature(job).parameters]
 
 
 def deliver(folder: Path, table: str, rows: list[dict]) -> None:
@@ -30,28 +31,6 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(table, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
-@pytest.fixture(scope="module")
-def stops():
-    """Makes each output folder's second batch fail just before it is written, and its third just after."""
-    append, due = BatchLog.append, set()
-
-    def stop_once(log: BatchLog, moment: tuple) -> None:
-        for folder, planned in list(due):
-            if planned == moment and log.path.startswith(folder):
-                due.discard((folder, planned))
-                raise InterruptedError("planned stop")
-
-    def interruptible(log, batch, rows):
-        stop_once(log, (batch, "before"))
-        stored = append(log, batch, rows)
-        stop_once(log, (batch, "after"))
-        return stored
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(BatchLog, "append", interruptible)
-        yield lambda folder: due.update({(folder, (1, "before")), (folder, (2, "after"))})
-
-
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, stops, tmp_path_factory):
     """Starts the selected streams in the background, each on three shuffled deliveries with two stops."""
