@@ -61,9 +61,9 @@ def _misfit(entries: str, fields: Mapping[str, str]) -> str:
     return f"CASE WHEN {entries} IS NULL THEN 'not an object' {' '.join(cases)} END"
 
 
-def _typed(entries: str, fields: Mapping[str, str]) -> list[str]:
-    """SQL for each known field of the map ``entries``, and for ``extra``, an object of all the others."""
-    unknown = f"map_filter({entries}, (name, value) -> name NOT IN ({', '.join(map(repr, fields))}))"
+def _typed(entries: str, fields: Mapping[str, str], *nested: str) -> list[str]:
+    """SQL for each field of the map ``entries``, and for ``extra``, an object of the rest that is not ``nested``."""
+    unknown = f"map_filter({entries}, (name, value) -> name NOT IN ({', '.join(map(repr, [*fields, *nested]))}))"
     known = (f"try_cast({entries}['{name}'] AS {kind}) AS {name}" for name, kind in fields.items())
     return [*known, f"IF(size({unknown}) > 0, to_variant_object({unknown}), NULL) AS extra"]
 
@@ -98,7 +98,7 @@ def read_documents(spark: SparkSession, path: str, layout: Layout) -> Reading:
         "monotonically_increasing_id() AS serial",
         "reason",
         "IF(reason IS NULL, NULL, make_valid_utf8(line)) AS line",
-        *_typed("entries", layout.fields),
+        *_typed("entries", layout.fields, layout.items),
         f"transform(coalesce(items, array()), item -> {item}) AS {layout.items}",
     )
     judged = staged(judged)
