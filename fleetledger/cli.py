@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.catalog import all_jobs, purpose
 from fleetledger.cleaning.rules import RULE_NAMES, CleaningRules
 from fleetledger.operators.integrity import IntegrityError, require_none
+from fleetledger.operators.monthly_sets import MonthlySets
+from fleetledger.operators.text_index import MATCH_MODES, TextIndex
 from fleetledger.plans.kpis.yardsticks import compare_warehouse_with_sources
 from fleetledger.plans.loading.refresh import warehouse_full_refresh
+from fleetledger.plans.maintenance.packages import ingest_package_documents
 from fleetledger.session import build_session
 from fleetledger.sources import MissingSource, SchemaMismatch, Sources, sources_from_config
+from fleetledger.storage.copies import StoredCopy, compare_copies
 from fleetledger.storage.tables import export_csv
 from fleetledger.streaming.runner import Pace
 from fleetledger.warehouse import kpis
 from fleetledger.warehouse.audit import broken_constraints
+from fleetledger.warehouse.publishing import NameTaken, PublishedWarehouse
 from fleetledger.warehouse.store import Warehouse, WarehouseNotReady
 
 WAREHOUSE_QUERIES = {
@@ -48,8 +53,23 @@ _OPTIONS = {
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "first day that a model predicts"}),
     "cutoffs": ("--cutoffs", {"nargs": "+", "type": date.fromisoformat, "help": "days that divide batches"}),
     "as_of": ("--as-of", {"type": date.fromisoformat, "help": "day on which deadlines are judged"}),
+    "batch_days": ("--batch-days", {"type": int, "help": "days that an ordered stream takes in at a time"}),
+    "searches": ("--searches", {"nargs": "+", "metavar": "TEXT", "help": "words to search the remarks for"}),
+    "modes": ("--modes", {"nargs": "+", "choices": MATCH_MODES, "help": "how a search's words have to occur"}),
+    "limit": ("--limit", {"type": int, "help": "best matches to return per search and mode"}),
+    "database": ("--database", {"help": "database of the catalog that holds the published tables"}),
 }
 
+_DATA_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    IntegrityError,
+    MissingSource,
+    NameTaken,
+    SchemaMismatch,
+    WarehouseNotReady,
+)
+
 
 class UsageError(ValueError):
     """An option was given to a job or query that has no use for it."""
@@ -105,6 +125,35 @@ def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
     spark.read.parquet(f"{arguments.output}/timings").show()
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    PublishedWarehouse(spark, arguments.database).publish(Warehouse.open(spark, arguments.warehouse), arguments.output)
+
+
+def _published_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    PublishedWarehouse(spark).attach(arguments.published)
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    index = TextIndex.open(spark, arguments.index)
+    found = index.search(**_keywords(index.search, arguments))
+    _deliver(found.sort("search_text", "match_mode", "place"), arguments)
+
+
+def _retention(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(MonthlySets.open(spark, arguments.sketches).compare(arguments.earlier, arguments.later), arguments)
+
+
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    comparison = compare_copies(StoredCopy.open(spark, arguments.old), StoredCopy.open(spark, arguments.new))
+    _deliver(comparison.differences, arguments)
+    comparison.account.show()
+
+
+def _ingest_packages(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(ingest_package_documents(spark, arguments.documents, arguments.output), arguments)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     _deliver(job(spark, _sources(arguments.sources), **_keywords(job, arguments, "output")), arguments)
@@ -119,7 +168,13 @@ def _parser() -> argparse.ArgumentParser:
         described = {
             "sources": "folder of source tables, or a .toml file of their locations",
             "warehouse": "folder of the warehouse",
-            "output": "folder for the results and timings",
+            "output": "folder for what the command stores",
+            "published": "folder to which a warehouse was published",
+            "index": "folder of a text index",
+            "sketches": "folder of monthly sketches",
+            "old": "folder of a stored copy",
+            "new": "folder of the copy to compare it with",
+            "documents": "folder of JSON documents",
         }
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(action=action)
@@ -140,11 +195,21 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run any job", ["sources"], [o for o in _OPTIONS if o not in ("levels", "periods")])
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--output", help="folder for what the job stores")
+    command("publish", _publish, "publish the warehouse as catalog tables", ["warehouse", "output"], ["database"])
+    published_sql = command("published-sql", _published_sql, "run Spark SQL on the published tables", ["published"])
+    published_sql.add_argument("statement")
+    search = command("search", _search, "search a stored index of remarks", ["index"], ["modes", "limit"])
+    search.add_argument("searches", nargs="+", metavar="TEXT")
+    retention = command("retention", _retention, "compare the reporters of two sets of months", ["sketches"])
+    for side in ("--earlier", "--later"):
+        retention.add_argument(side, nargs="+", required=True, metavar="YYYY-MM")
+    diff = command("diff", _diff, "list the rows in which two stored copies differ", ["old", "new"])
+    ingest = command("ingest-packages", _ingest_packages, "read work package documents", ["documents", "output"])
     command("jobs", None, "list the jobs", [])
 
     for sub in (query, sql):
         sub.add_argument("--years", nargs="+", type=int, default=(), help="read only these years of the facts")
-    for sub in (refresh, query, sql, compare, run):
+    for sub in (refresh, query, sql, compare, run, published_sql, search, retention, diff, ingest):
         target = sub.add_mutually_exclusive_group()
         target.add_argument("--show", type=int, default=50, metavar="ROWS", help="print this many rows (default 50)")
         target.add_argument("--csv", metavar="FOLDER", help="write all rows as CSV to a new folder")
@@ -160,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
-    except (AnalysisException, IntegrityError, MissingSource, SchemaMismatch, WarehouseNotReady, UsageError) as error:
+    except (*_DATA_ERRORS, UsageError) as error:
         print(f"fleetledger: {error}", file=sys.stderr)
         return 2 if isinstance(error, UsageError) else 1
     return 0
