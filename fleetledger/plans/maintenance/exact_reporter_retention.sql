@@ -1,8 +1,8 @@
 WITH present AS (
-    SELECT DISTINCT manufacturer, model, reporteurid, strftime(reportingdate, pattern) AS period,
-           strftime(reportingdate - to_months(months), pattern) AS prior_period
+    SELECT DISTINCT manufacturer, model, reporteurid, strftime(reportingdate, '%Y-%m')[:width] AS period,
+           strftime(reportingdate - to_months(months), '%Y-%m')[:width] AS prior_period
     FROM postflight_reports JOIN {{listed_aircraft}} ON aircraft_id = aircraftregistration,
-         (VALUES (1, '%Y-%m'), (12, '%Y')) periods(months, pattern)
+         (VALUES (1, 7), (12, 4)) periods(months, width)
     WHERE reporteurid IS NOT NULL AND reportingdate IS NOT NULL
 ),
 sets AS (SELECT manufacturer, model, period, prior_period, list(reporteurid) AS members FROM present GROUP BY ALL)

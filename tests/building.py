@@ -7,9 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fleetledger.operators.frames import listed_rows
 from fleetledger.sources.schemas import SOURCE_COLUMNS, ddl
 
 START = datetime(2024, 3, 1)
@@ -94,6 +93,4 @@ def sources(spark: SparkSession, **tables: Iterable[dict]) -> dict[str, DataFram
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Like ``createDataFrame``, but through Arrow, which spares starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return listed_rows(spark, rows, schema)
