@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.integer_vectors import quantized
 from fleetledger.llm.tasks import batch_maker, named, numbered_groups
 from fleetledger.operators.skew import shuffle_partitions
-from fleetledger.storage.tables import BatchLog
+from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import Workbench
 
 Arrays = Mapping[str, np.ndarray]
@@ -89,16 +89,26 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, Ar
             yield tile.as_py(), is_held.as_py(), dict(np.load(io.BytesIO(packed.as_py())))
 
 
+def _in_every_lane(blocks: DataFrame, lanes: int) -> DataFrame:
+    """A copy of each block for each lane, made in two steps so that no task has to write them all."""
+    stride = math.isqrt(lanes)
+    firsts = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1}, {stride})) AS lane")
+    firsts = firsts.repartitionById(math.ceil(lanes / stride), F.expr(f"int(lane DIV {stride})"))
+    return firsts.withColumn("lane", F.expr(f"explode(sequence(lane, least(lane + {stride}, {lanes}) - 1))"))
+
+
 def meet_blocks(
     held: Blocks,
     streamed: Blocks,
     scan: Callable[[Arrays, Iterator[Arrays]], Iterator[Sequence]],
     schema: str,
+    merge: Callable[[DataFrame], DataFrame],
     bench: Workbench,
 ) -> DataFrame:
-    """The rows that ``scan`` yields, as an array per column, for each held block and each lane of streamed blocks.
+    """What ``merge`` makes of the rows that ``scan`` yields for each held block and each lane of streamed blocks.
 
-    There are as many lanes as shuffle partitions, and each streamed block is in exactly one.
+    There are as many lanes as shuffle partitions, and each streamed block is in exactly one. ``scan`` yields an array
+    per column of ``schema``, and ``merge`` gets the rows of all lanes for a few held blocks at a time.
     """
     spark, make = held.table.sparkSession, batch_maker(schema)
     lanes = min(streamed.count, shuffle_partitions(spark))
@@ -109,16 +119,15 @@ def meet_blocks(
             if is_held:
                 yield from (make(*columns) for columns in scan(arrays, map(itemgetter(2), tile)))
 
-    found = BatchLog(spark, f"{bench.folder}/{uuid.uuid4().hex}", schema)
+    folder = f"{bench.folder}/{uuid.uuid4().hex}"
     for first in range(0, held.count, _HELD_PER_PASS):
         taken = min(_HELD_PER_PASS, held.count - first)
-        holders = held.table.where(F.col("block").between(first, first + taken - 1)).selectExpr(
-            f"block - {first} AS holder", f"explode(sequence(0, {lanes - 1})) AS lane", "true AS is_held", "arrays"
-        )
+        holders = held.table.where(F.col("block").between(first, first + taken - 1))
+        holders = _in_every_lane(holders.selectExpr(f"block - {first} AS holder", "true AS is_held", "arrays"), lanes)
         passing = streamed.table.selectExpr(
-            f"explode(sequence(0, {taken - 1})) AS holder", f"block % {lanes} AS lane", "false AS is_held", "arrays"
+            f"explode(sequence(0, {taken - 1})) AS holder", "false AS is_held", "arrays", f"block % {lanes} AS lane"
         )
         tiles = holders.union(passing).selectExpr(f"holder * {lanes} + lane AS tile", "is_held", "arrays")
         tiles = tiles.repartitionById(taken * lanes, "tile").sortWithinPartitions("tile", F.desc("is_held"))
-        found.append(first, tiles.mapInArrow(scanned, schema))
-    return found.read()
+        merged = replace_table(merge(tiles.mapInArrow(scanned, schema)), f"{folder}/{first}")
+    return spark.read.schema(merged.schema).parquet(folder, recursiveFileLookup=True)

@@ -119,13 +119,13 @@ def mine_hard_negatives(
 
         anchors = rows.where("is_anchor")
         held = pack_blocks(anchors, _by_label, bench.table, anchor_block_bytes, row_bytes=32 * positives)
-        found = meet_blocks(held, table, partial(_find_positives, positives), _POSITIVE_SCHEMA, bench)
-        best = ranked(found, ["serial"], "positive_score", "positive_id", positives)
+        merge = partial(ranked, ["serial"], "positive_score", "positive_id", positives)
+        best = meet_blocks(held, table, partial(_find_positives, positives), _POSITIVE_SCHEMA, merge, bench)
         listed = summarize(best, ["serial"], positives="collect_list(struct(positive_id, positive_score))")
 
         paired, row_bytes = bench.table(anchors.join(listed, "serial")), 32 * positives * negatives
         held = pack_blocks(paired, _with_positives, bench.table, anchor_block_bytes, row_bytes=row_bytes)
-        found = meet_blocks(held, table, partial(_find_negatives, negatives, band), _TRIPLET_SCHEMA, bench)
-        best = ranked(found, ["serial", "place"], "negative_score", "negative_id", negatives)
+        merge = partial(ranked, ["serial", "place"], "negative_score", "negative_id", negatives)
+        best = meet_blocks(held, table, partial(_find_negatives, negatives, band), _TRIPLET_SCHEMA, merge, bench)
         columns = ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
         return staged(best.select(*columns))

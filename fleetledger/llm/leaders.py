@@ -57,7 +57,7 @@ class Leaders:
         return np.nonzero(taken)[0], self.ids[taken], self.scores[taken]
 
 
-def ranked(entries: DataFrame, lists: Sequence[str], score: str, id_column: str, size: int) -> DataFrame:
+def ranked(lists: Sequence[str], score: str, id_column: str, size: int, entries: DataFrame) -> DataFrame:
     """Merge the leaders that several tasks have found for the same lists, and add their rank from 1."""
     best_first = Window.partitionBy(*lists).orderBy(F.desc(score), id_column)
     return entries.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= size)

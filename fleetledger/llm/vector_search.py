@@ -120,5 +120,6 @@ def top_inner_products(
     with workbench(queries.sparkSession) as bench:
         rows = usable_vectors(queries, index.scale, id_column, vector_column, bench)
         asked = pack_blocks(rows, _query_block, bench.table, block_bytes, row_bytes=32 * k)
-        found = meet_blocks(asked, index.trees, partial(_search_trees, k, skip_own_id), _FOUND_SCHEMA, bench)
-        return staged(ranked(found, ["serial"], "score", "match_id", k).select("query_id", "rank", "match_id", "score"))
+        scan, merge = partial(_search_trees, k, skip_own_id), partial(ranked, ["serial"], "score", "match_id", k)
+        best = meet_blocks(asked, index.trees, scan, _FOUND_SCHEMA, merge, bench)
+        return staged(best.select("query_id", "rank", "match_id", "score"))
