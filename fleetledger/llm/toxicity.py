@@ -11,7 +11,8 @@ alone. Otherwise the small toxic class would learn its pages by heart, and flag
 Most words of a toxic document are harmless. Its likelihood therefore takes each word from the toxic model with a small
 probability, the *share*, and else from the ordinary one. A share of 1 gives the plain ratio of the two models.
 
-The model is a stored table that grows with the corpus. Tasks get a copy of a small one, and a large one is joined.
+The model is a stored table that grows with the corpus. Tasks get a copy of a small one, and fetch from a large one
+the entries that their own texts need.
 """
 
 import math
@@ -25,8 +26,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import find, run_starts
-from fleetledger.llm.tasks import annotate, map_texts, named, unused_name
+from fleetledger.llm.arrays import find, offsets_of, ranges, run_starts
+from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post
+from fleetledger.llm.tasks import (
+    annotate,
+    batch_maker,
+    cut_into_shards,
+    map_texts,
+    named,
+    numbered_groups,
+    pieces,
+    unused_name,
+)
 from fleetledger.llm.words import ALPHANUMERIC_LOWER, Words
 from fleetledger.operators.frames import listed_rows, stack, summarize, sums
 from fleetledger.operators.skew import lookup_join
@@ -43,7 +54,13 @@ _BROADCAST_LABELS = 2_000_000
 # The same for the entries of a model, 24 bytes each.
 _BROADCAST_ENTRIES = 2_000_000
 
+# A larger model is dealt to stations of about this many entries, and the texts to shards of this size. The corpus goes
+# through that in a few turns, so that the shuffles of one turn take no more disk than the corpus itself.
+_STATION_ENTRIES, _SHARD_BYTES, _TURNS = 1_000_000, 8 << 20, 4
+
 _ENTRY_SCHEMA = "part string, key long, ordinary double, toxic double"
+_SENT_ENTRY = np.dtype([("part", "u1"), ("key", "<i8"), ("ordinary", "<f8"), ("toxic", "<f8")])
+_CONTRAST_SCHEMA = "digest binary, contrasts array<double>"
 
 # Every fifth labelled text is kept out of the counts. Those choose among the shares and calibrate the scores, with
 # their squashed contrasts rounded to this step.
@@ -99,6 +116,10 @@ class _TaskModel:
     backoffs: _Table
     unigrams: _Table
 
+    @classmethod
+    def of(cls, entries: pa.Table, unlisted: dict[str, tuple[float, float]]) -> "_TaskModel":
+        return cls(*(_Table.of(entries.filter(pc.field("part") == part), other) for part, other in unlisted.items()))
+
     def contrasts(self, shares: Sequence[float], texts: pa.Array) -> tuple[pa.Array]:
         owners, bigrams = _bigrams(texts)
         # Sorted keys are found several times as fast.
@@ -133,32 +154,58 @@ class ToxicityModel:
 
     def collected(self) -> _TaskModel:
         """All entries in memory."""
-        entries, parts = self.entries.toArrow(), self.unlisted.items()
-        return _TaskModel(*(_Table.of(entries.filter(pc.field("part") == part), other) for part, other in parts))
-
-
-def _tally_bigrams(texts: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Each text's digest with each of its bigrams, and how often it has that one."""
-    owners, bigrams = _bigrams(texts["text"])
-    order = np.lexsort((bigrams, owners))
-    starts = run_starts(owners[order], bigrams[order])
-    return texts["digest"].take(owners[order[starts]]), bigrams[order[starts]], np.diff(starts, append=len(order))
-
-
-def _joined_contrasts(texts: DataFrame, model: ToxicityModel, shares: Sequence[float]) -> DataFrame:
-    """A row (digest, contrasts) for each distinct text with words. The model meets each distinct bigram only once."""
-    tallies = map_texts(texts, _tally_bigrams, "digest binary, bigram long, times long")
-    with workbench(texts.sparkSession) as bench:
-        found = distinct = _with_halves(bench.table(summarize(tallies, ["bigram"], texts="count(*)")))
-        for part, unlisted in model.unlisted.items():
-            values = {f"{name}_{part}": value for name, value in zip(_CLASSES, unlisted, strict=True)}
-            entries = model.entries.where(F.col("part") == part).select("key", *_CLASSES).toDF(part, *values)
-            found = bench.table(lookup_join(found, entries, [part], "left", count_in=distinct).fillna(values))
-        ordinary, toxic = (F.expr(f"{name}_bigram + {name}_context * {name}_word") for name in _CLASSES)
-        ratios = found.select("bigram", "texts", (toxic / ordinary).alias("ratio"))
-        weighed = lookup_join(tallies, ratios, ["bigram"], counted="texts")
-        means = (f"sum(times * ln({share}D * ratio + {1 - share}D)) / sum(times)" for share in shares)
-        return staged(summarize(weighed, ["digest"], contrasts=f"array({', '.join(means)})"))
+        return _TaskModel.of(self.entries.toArrow(), self.unlisted)
+
+
+def _station(keys: np.ndarray, stations: int) -> np.ndarray:
+    return (keys ^ keys >> 32) % stations
+
+
+def _wanted_keys(shard: pa.Table, stations: int) -> Letters:
+    """Ask for each distinct bigram, context and word of the shard's texts once."""
+    bigrams = np.concatenate([_bigrams(shard["text"][piece])[1] for piece in pieces(shard["text"])])
+    keys = np.sort(np.concatenate([bigrams, bigrams >> 32, bigrams & 0xFFFFFFFF]))
+    keys = keys[run_starts(keys)]
+    keys = keys[np.argsort(_station(keys, stations), kind="stable")]
+    return Letters.of(shard["shard"][0].as_py(), _station(keys, stations), keys)
+
+
+def _looked_up(asked: Letters, entries: pa.Table) -> Letters:
+    """Answer each key with its entries in all parts of the model."""
+    entries = entries.sort_by("key")
+    known = np.rec.fromarrays([entries[name].to_numpy() for name in _SENT_ENTRY.names], _SENT_ENTRY)
+    firsts, ends = (np.searchsorted(entries["key"].to_numpy(), asked.entries, side) for side in ("left", "right"))
+    sizes = np.diff(offsets_of(ends - firsts)[offsets_of(asked.sizes)])
+    return asked.replies(sizes, known[ranges(firsts, ends - firsts)])
+
+
+def _fetched_contrasts(texts: DataFrame, model: ToxicityModel, shares: Sequence[float]) -> DataFrame:
+    """A row (digest, contrasts) for each distinct text. Each shard of texts fetches just the entries that it needs."""
+    shards, unlisted = cut_into_shards(texts.withColumn("id", F.xxhash64("digest")), _SHARD_BYTES), model.unlisted
+    stations = max(shards.count, math.ceil(model.size / _STATION_ENTRIES))
+    post, make = Post.between(stations), batch_maker(_CONTRAST_SCHEMA)
+
+    def answer(bundles: pa.Table, entries: pa.Table) -> pa.Table:
+        return post.dispatch(_looked_up(Letters.unbundled(bundles, np.int64), entries))
+
+    def judge(shard: pa.Table, bundles: pa.Table) -> pa.Table:
+        sent = Letters.unbundled(bundles, _SENT_ENTRY).entries
+        entries = {name: sent[name].copy() for name in _SENT_ENTRY.names}
+        own = _TaskModel.of(pa.table(entries | {"part": pa.array([*unlisted]).take(entries["part"])}), unlisted)
+        some = (shard[piece].combine_chunks() for piece in pieces(shard["text"]))
+        return pa.Table.from_batches([make(part["digest"], *own.contrasts(shares, part["text"])) for part in some])
+
+    asked = shards.grouped().applyInArrow(lambda shard: post.dispatch(_wanted_keys(shard, stations)), BUNDLE_SCHEMA)
+    entries = model.entries.withColumns(
+        {
+            "part": F.array_position(F.lit([*unlisted]), F.col("part")) - 1,
+            "stop": F.expr(f"int(pmod(key ^ shiftright(key, 32), {stations}))"),
+        }
+    )
+    asked, entries = (numbered_groups(rows, "stop", stations) for rows in (post.delivered(asked, np.int64), entries))
+    replies = post.delivered(asked.cogroup(entries).applyInArrow(answer, BUNDLE_SCHEMA), _SENT_ENTRY)
+    judged = shards.grouped().cogroup(shards.grouped(replies.withColumnRenamed("stop", "shard")))
+    return summarize(judged.applyInArrow(judge, _CONTRAST_SCHEMA), ["digest"], contrasts="first(contrasts)")
 
 
 def _with_contrasts(rows: DataFrame, text: Column, model: ToxicityModel, shares: Sequence[float]) -> DataFrame:
@@ -166,8 +213,12 @@ def _with_contrasts(rows: DataFrame, text: Column, model: ToxicityModel, shares:
     if model.size <= _BROADCAST_ENTRIES:
         return annotate(rows, text, partial(model.collected().contrasts, shares), "contrast array<double>")
     digest, key, found = F.unhex(F.sha2(text, 256)), unused_name(), unused_name()
-    contrasts = _joined_contrasts(rows.select(digest, text).toDF("digest", "text"), model, shares).toDF(key, found)
-    joined = lookup_join(rows.withColumn(key, digest), contrasts, [key], "left")
+    texts, turns = rows.select(digest, text).toDF("digest", "text").where("text IS NOT NULL"), []
+    for turn in range(_TURNS):
+        with workbench(rows.sparkSession) as bench:
+            some = bench.table(texts.where(f"pmod(xxhash64(text), {_TURNS}) = {turn}"))
+            turns.append(staged(_fetched_contrasts(some, model, shares)))
+    joined = lookup_join(rows.withColumn(key, digest), stack(turns).toDF(key, found), [key], "left")
     return joined.withColumn("contrast", F.col(found)).drop(key, found)
 
 
