@@ -32,6 +32,9 @@ _ALERTS = """workorderid bigint, aircraft_id string, melcategory string, reporti
              deadline date, cleared_on date"""
 _DATES = ("date_from_unix_date(reported) AS reportingdate", "date_from_unix_date(deadline) AS deadline")
 
+# Timers fire in the batch after the one that moved the clock, so that batch has to run even if no notice comes.
+_TIMERS_WITHOUT_NOTICES = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
 
 def repair_notices(orders: DataFrame) -> DataFrame:
     """For each logged defect with a deadline, a notice ``dated`` when it was raised and one that ``completes`` it.
@@ -78,7 +81,7 @@ def watch_deadlines(notices: DataFrame, alerts: KeyedTable) -> Sink:
         track_order, FINDING_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     findings = findings.selectExpr(*_ORDER[:3], *_DATES, "date_from_unix_date(completed) AS cleared_on", "raised")
-    return Sink(findings, partial(_store_findings, alerts), alerts.path, "update")
+    return Sink(findings, partial(_store_findings, alerts), alerts.path, "update", _TIMERS_WITHOUT_NOTICES)
 
 
 def watched_orders(spark: SparkSession, folder: str) -> DataFrame:

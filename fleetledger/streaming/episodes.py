@@ -65,8 +65,8 @@ class EpisodeTables:
     def sinks(self, events: DataFrame) -> list[Sink]:
         """Keep the tables current with any stream of events that is in the order of a column ``arrived``."""
         accepted = by_aircraft_id(events.where(_standing() == "accepted"))
-        # Spark closes a session that the watermark has just reached, which an event could still touch.
         clocked = accepted.withColumn("clock", F.timestamp_micros(epoch_micros("starttime") + _CLOCK_ORIGIN))
+        # One millisecond more keeps open a session that the watermark has just reached, which an event can still touch.
         clocked = clocked.withWatermark("clock", f"{LATEST_REPORT // 1000 + 1} milliseconds")
         seconds = (micros_between("starttime", "endtime") + EPISODE_GAP).cast("decimal(19,0)") / SECOND
         episodes = summarize(
@@ -105,12 +105,13 @@ def stream_maintenance_episodes(
     The job stops with ``IntegrityError`` unless the four kinds of rows account for every event that was fed.
     """
     folder = output_folder(spark, output)
-    events = read_source(spark, sources, "maintenance_events")
-    feed, tables = OrderedFeed(events, f"{folder}/event_feed", "endtime", batch_days), EpisodeTables(spark, folder)
+    events, accepted = read_source(spark, sources, "maintenance_events"), _standing() == "accepted"
+    feed = OrderedFeed(events, f"{folder}/event_feed", "endtime", batch_days, trusted=accepted)
+    tables = EpisodeTables(spark, folder)
     feed.run(*tables.sinks(feed.stream()))
 
     # Watermarks have whole milliseconds, so an episode that closed within the last of them is still in the state.
-    latest = feed.fed().where(_standing() == "accepted").agg(F.max(epoch_micros("starttime"))).scalar()
+    latest = feed.fed().where(accepted).agg(F.max(epoch_micros("starttime"))).scalar()
     is_past = latest - epoch_micros("endtime") > LATEST_REPORT + EPISODE_GAP
     tracked = replace_table(tables.tracked(), f"{folder}/open_episodes")
     parts = [

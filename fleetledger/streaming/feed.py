@@ -4,7 +4,7 @@ A watermark is only safe on a stream that runs in order, and a table's files com
 rows in instalments, one stretch of time after the other, and lets its streams catch up after each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.sources.schemas import ddl
@@ -18,16 +18,18 @@ from fleetledger.streaming.runner import CATCH_UP, Sink, run_streams
 class OrderedFeed:
     """Feeds each of the ``rows`` once, over however many runs, in instalments that span ``batch_days`` of ``time``.
 
-    A row gets the column ``arrived``, which never falls from one instalment to the next. That is its own time, unless
-    the source gained it after later rows were fed: then it arrives with the latest of those. Rows without a time go
-    with a run's first instalment. The source may gain rows between runs, but those that it has must not change.
+    A row gets the column ``arrived``. That is its own time, unless the source gained it after later rows were fed:
+    then it arrives with the latest of those. Only rows that are ``trusted`` count as such, so that one absurd time need
+    not make all the rows of later runs late. Rows without a time go with a run's first instalment. The source may gain
+    rows between runs, but those that it has must not change.
     """
 
-    def __init__(self, rows: DataFrame, path: str, time: str, batch_days: int):
+    def __init__(self, rows: DataFrame, path: str, time: str, batch_days: int, trusted: Column | str = "true"):
         if batch_days < 1:
             raise ValueError("an instalment spans at least one day")
         self._spark, self._rows, self._time, self._batch_days = rows.sparkSession, rows, time, batch_days
         self._log = BatchLog(self._spark, path, ddl({**dict(rows.dtypes), "arrived": "timestamp_ntz"}))
+        self._trusted = trusted
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._log.schema)
@@ -52,7 +54,7 @@ class OrderedFeed:
         if self._log.batches():
             day = F.expr(f"coalesce(unix_date(CAST({self._time} AS DATE)), 0)")
             new = unseen_rows(new.withColumn("entry_day", day), self.fed().withColumn("entry_day", day))
-            arrived = F.greatest(arrived, self.fed().agg(F.max("arrived")).scalar())
+            arrived = F.greatest(arrived, self.fed().where(self._trusted).agg(F.max("arrived")).scalar())
         if new is None:
             return []
         stretch = F.expr(f"floor(unix_date(CAST(arrived AS DATE)) / {self._batch_days})")

@@ -77,19 +77,22 @@ def test_episodes_close_to_the_microsecond_and_leave_the_state(spark, output):
     assert found == Counter([("open", *joined), ("open", *apart), ("open", "B", at(794), at(794), 1)])
     assert (tables.closed.read().count(), tables.tracked().count()) == (0, 3)
 
-    assert after(event(at(794) + TICK, at(795), "B"))["closed", *joined] == 1
+    # An absurd end is set aside and does not make the events of later runs late.
+    absurd = (at(0), datetime(2200, 1, 1))
+    assert after(event(at(794) + TICK, at(795), "B"), event(*absurd))["closed", *joined] == 1
 
     just_in_time, too_long, behind = event(at(156), at(900), "C"), event(at(156), at(900) + TICK), event(at(2), at(3))
     invalid = [event(at(2), at(1)), event(None, None), event(at(), at(), None), event(at(), at(), airport="  ")]
     found = after(event(at(900), at(900), "B"), just_in_time, too_long, behind, *invalid)
-    assert Counter(status for status, *_ in found.elements()) == {"closed": 2, "open": 3, "late": 2, "invalid": 4}
+    assert Counter(status for status, *_ in found.elements()) == {"closed": 2, "open": 3, "late": 3, "invalid": 4}
     assert_same_rows(tables.closed.read().drop("airport"), [joined, apart])
     assert_same_rows(tables.tracked().select("aircraft_id"), [("B",), ("B",), ("C",)])
-    assert_same_rows(tables.late.read().select("starttime", "arrived"), [(at(156), at(900) + TICK), (at(2), at(795))])
+    late = [absurd, (at(156), at(900) + TICK), (at(2), at(795))]
+    assert_same_rows(tables.late.read().select("starttime", "arrived"), late)
 
     for lost in Path(tables.invalid.path).glob("*/*.parquet"):
         lost.unlink()
-    with pytest.raises(IntegrityError, match="account for 10 events, but 14"):
+    with pytest.raises(IntegrityError, match="account for 11 events, but 15"):
         after()
 
 
