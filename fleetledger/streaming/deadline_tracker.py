@@ -1,9 +1,12 @@
-"""What the deadline stream remembers of one work order, and when it wakes up for it."""
+"""What the deadline stream remembers, and when it wakes up.
+
+Calling Python costs milliseconds per key, so a key is not one order but a *shard* of them, chosen by a hash. A shard
+judges all its orders at once and sets its one timer for the first of them that needs it.
+"""
 
 import math
 import sys
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,46 +22,33 @@ FIRST_TICK = 2**31
 # The watermark trails the clock by half a tick, so more notices of the latest day are still in time.
 WATERMARK_DELAY = "500 milliseconds"
 
-STATE_SCHEMA = "raised boolean, completed int"
-FINDING_SCHEMA = """workorderid bigint, aircraft_id string, melcategory string, reported int, deadline int,
-                    raised boolean, completed int"""
-_FINDING_COLUMNS = [declared.split()[0] for declared in FINDING_SCHEMA.split(",")]
-
-
-class Order(NamedTuple):
-    """Whether the notice that raises an order has come, and the day of its earliest completion."""
+# The day of a completion that has not come.
+NEVER = 2**31 - 1
 
-    raised: bool = False
-    completed: int | None = None
+# What names an order, and what is known of it. A notice, a remembered order and a finding all have this form.
+_NAME = {"workorderid": "bigint", "aircraft_id": "string", "melcategory": "string", "reported": "int", "due": "int"}
+ORDER_COLUMNS = {**_NAME, "raised": "boolean", "completed": "int"}
 
-    def after(self, day: int, completes: bool) -> "Order":
-        if not completes:
-            return self._replace(raised=True)
-        return self._replace(completed=day if self.completed is None else min(day, self.completed))
 
-    def misses(self, deadline: int) -> bool:
-        return self.raised and (self.completed is None or self.completed > deadline)
+def track_orders(shard: tuple, notices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a shard's new notices, if any, and let go of the orders whose decisive day is past.
 
-
-def track_order(key: tuple, notices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's new notices, if any, and either sleep until its next decisive day is past or let go of it.
-
-    An order that may still miss its deadline sleeps until then, and is reported if it did. Any other sleeps only until
-    its reporting day is past, after which no notice can raise it again. A completion of an order that is not known as
-    raised is passed on, as it may belong to an alert that is already stored.
+    For an order that may still miss its deadline that is the deadline, and it is reported if it did. For any other it
+    is the reporting day, after which no notice can raise it again. A completion of an order that is not known as
+    raised is passed on, as it may belong to an alert that is already stored. The state is a list per column.
     """
-    *_, reported, deadline = key
-    order = Order(*state.get) if state.exists else Order()
     today = math.ceil(state.getCurrentWatermarkMs() / 1000) - FIRST_TICK
-    for some in notices:
-        for day, completes in zip(some["day"].tolist(), some["completes"].tolist(), strict=True):
-            order, today = order.after(day, completes), max(today, day)
-
-    decisive = int(deadline if order.misses(deadline) else reported)
-    if today <= decisive:
-        state.update(tuple(order))
-        state.setTimeoutTimestamp((decisive + FIRST_TICK) * 1000)
-        return
-    state.remove()
-    if order.misses(deadline) or not order.raised:
-        yield pd.DataFrame([(*key, *order)], columns=_FINDING_COLUMNS)
+    known = [pd.DataFrame(dict(zip(ORDER_COLUMNS, state.get, strict=True)))] if state.exists else []
+    for some in () if state.hasTimedOut else notices:
+        known.append(some[list(ORDER_COLUMNS)])
+        today = max(today, some.reported.where(some.raised, some.completed).max())
+    orders = pd.concat(known).groupby(list(_NAME), as_index=False).agg({"raised": "any", "completed": "min"})
+
+    misses = orders.raised & (orders.completed > orders.due)
+    decisive = orders.due.where(misses, orders.reported)
+    if (waiting := decisive >= today).any():
+        state.update(tuple(orders[waiting].to_dict("list").values()))
+        state.setTimeoutTimestamp((int(decisive[waiting].min()) + FIRST_TICK) * 1000)
+    else:
+        state.remove()
+    yield orders[~waiting & (misses | ~orders.raised)]

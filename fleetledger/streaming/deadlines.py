@@ -1,7 +1,7 @@
 """Watching the repair deadlines of logged defects.
 
-An alert is caused by something that does not happen, so no notice can trigger it: each order sets a timer on the
-stream's clock instead. Once alerted, an order lives on only in the table of alerts. The stream thus remembers nothing
+An alert is caused by something that does not happen, so no notice can trigger it; a timer on the stream's clock does
+that instead. Once alerted, an order lives on only in the table of alerts. The stream thus remembers nothing
 but the orders whose deadline is still ahead, however many are never repaired.
 """
 
@@ -13,16 +13,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetledger.cleaning.fleet import by_aircraft_id
 from fleetledger.functions.codes import REPAIR_DAYS
+from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.sources import Sources, read_source
+from fleetledger.sources.schemas import ddl
+from fleetledger.storage import files
 from fleetledger.storage.tables import KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder
-from fleetledger.streaming.deadline_tracker import (
-    FINDING_SCHEMA,
-    FIRST_TICK,
-    STATE_SCHEMA,
-    WATERMARK_DELAY,
-    track_order,
-)
+from fleetledger.streaming.deadline_tracker import FIRST_TICK, NEVER, ORDER_COLUMNS, WATERMARK_DELAY, track_orders
 from fleetledger.streaming.feed import OrderedFeed
 from fleetledger.streaming.runner import Sink, discard, remembered
 
@@ -30,7 +27,9 @@ from fleetledger.streaming.runner import Sink, discard, remembered
 _ORDER = ["workorderid", "aircraft_id", "melcategory", "reportingdate"]
 _ALERTS = """workorderid bigint, aircraft_id string, melcategory string, reportingdate date,
              deadline date, cleared_on date"""
-_DATES = ("date_from_unix_date(reported) AS reportingdate", "date_from_unix_date(deadline) AS deadline")
+
+# A task works on one shard of orders at a time, so it holds only this fraction of its partition in memory.
+_SHARDS_PER_PARTITION = 8
 
 # Timers fire in the batch after the one that moved the clock, so that batch has to run even if no notice comes.
 _TIMERS_WITHOUT_NOTICES = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
@@ -51,6 +50,19 @@ def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/deadline_alerts", _ALERTS, _ORDER, sort_by="reportingdate")
 
 
+def _with_dates(orders: DataFrame, completion: str) -> DataFrame:
+    """The tracker's orders with dates in place of its numbers of days."""
+    days = {"reportingdate": "reported", "deadline": "due", completion: f"nullif(completed, {NEVER})"}
+    return orders.selectExpr(*_ORDER[:3], *(f"date_from_unix_date({days[name]}) AS {name}" for name in days), "raised")
+
+
+def _shard_count(spark: SparkSession, path: str) -> int:
+    """The number of shards. It is noted at the first start, because an order must keep its shard ever after."""
+    if not files.read_note(spark, f"{path}/_shards"):
+        files.write_note(spark, f"{path}/_shards", str(_SHARDS_PER_PARTITION * shuffle_partitions(spark)))
+    return int(files.read_note(spark, f"{path}/_shards"))
+
+
 def _store_findings(alerts: KeyedTable, batch: int, findings: DataFrame) -> None:
     """Store new alerts and clear old ones. A completion that was in time but entered late withdraws its alert."""
     if not alerts.awaits(batch):
@@ -72,15 +84,17 @@ def watch_deadlines(notices: DataFrame, alerts: KeyedTable) -> Sink:
     ticking = notices.selectExpr(
         *_ORDER[:3],
         "unix_date(reportingdate) AS reported",
-        f"unix_date(reportingdate) + CASE melcategory {allowed} END AS deadline",
-        "unix_date(dated) AS day",
-        "completes",
+        f"unix_date(reportingdate) + CASE melcategory {allowed} END AS due",
+        "NOT completes AS raised",
+        f"IF(completes, unix_date(dated), {NEVER}) AS completed",
+        f"pmod(xxhash64({', '.join(_ORDER)}), {_shard_count(notices.sparkSession, alerts.path)}) AS shard",
         f"timestamp_seconds(unix_date(CAST(arrived AS DATE)) + {FIRST_TICK}L) AS tick",
     ).withWatermark("tick", WATERMARK_DELAY)
-    findings = ticking.groupBy(*_ORDER[:3], "reported", "deadline").applyInPandasWithState(
-        track_order, FINDING_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    state = ddl({name: f"array<{kind}>" for name, kind in ORDER_COLUMNS.items()})
+    findings = ticking.groupBy("shard").applyInPandasWithState(
+        track_orders, ddl(ORDER_COLUMNS), state, "update", GroupStateTimeout.EventTimeTimeout
     )
-    findings = findings.selectExpr(*_ORDER[:3], *_DATES, "date_from_unix_date(completed) AS cleared_on", "raised")
+    findings = _with_dates(findings, "cleared_on")
     return Sink(findings, partial(_store_findings, alerts), alerts.path, "update", _TIMERS_WITHOUT_NOTICES)
 
 
@@ -89,8 +103,8 @@ def watched_orders(spark: SparkSession, folder: str) -> DataFrame:
     alerts = alert_table(spark, folder)
     if (state := remembered(spark, alerts.path)) is None:
         return alerts.read().withColumnRenamed("cleared_on", "completed_on").limit(0)
-    completed = "date_from_unix_date(completed) AS completed_on"
-    return state.select("key.*", "value.groupState.completed").selectExpr(*_ORDER[:3], *_DATES, completed)
+    listed = state.select("value.groupState.*").select(F.inline(F.arrays_zip(*ORDER_COLUMNS)))
+    return _with_dates(listed, "completed_on").drop("raised")
 
 
 def stream_repair_deadline_alerts(
