@@ -15,7 +15,6 @@ from fleetledger.llm.tasks import annotate, named
 from fleetledger.llm.words import ALPHABETIC_LOWER, SPACE, Words, eight_bytes
 from fleetledger.models.training import NotConverged
 from fleetledger.operators.frames import listed_rows, summarize
-from fleetledger.storage.tables import replace_table
 
 UNDETERMINED = "und"
 
@@ -79,10 +78,10 @@ class LanguageModel:
     damping: float = 1.0
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the folder's content with the model, as a Parquet table of one row."""
+        """Write the model to a new folder, as a Parquet table of one row."""
         arrays = (values.astype("<f4").tobytes() for values in (self.embeddings, self.weights))
         row = (self.languages, len(self.weights), *arrays, self.sharpness, self.damping)
-        replace_table(listed_rows(spark, [row], _MODEL_SCHEMA), path)
+        listed_rows(spark, [row], _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":

@@ -75,7 +75,7 @@ def index_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> VectorIndex:
-    """Store every row in M-trees of about ``tree_bytes`` each, at ``path`` or else in a scratch folder.
+    """Store every row in M-trees of about ``tree_bytes`` each, in the new folder ``path`` or a scratch one.
 
     A component ``x`` becomes ``floor(scale * x)``. Rows whose id or vector is null, or that have a null or non-finite
     component, are left out. A vector that is empty or shorter than others counts as filled up with zeros, and one too
@@ -86,6 +86,8 @@ def index_vectors(
         raise ValueError("a page must hold at least two entries")
     spark = vectors.sparkSession
     folder = f"{output_folder(spark, path)}/trees"
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists; build the index in a new folder")
     with workbench(spark) as bench:
         rows = usable_vectors(vectors, scale, id_column, vector_column, bench)
         store = partial(replace_table, path=folder)

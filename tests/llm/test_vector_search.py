@@ -79,6 +79,8 @@ def test_a_reopened_index_equals_brute_force_across_many_trees_and_query_blocks(
     index_vectors(table, output, page_size=4, tree_bytes=2000)
     index = VectorIndex.open(spark, output)
     assert index.trees.count > 5
+    with pytest.raises(FileExistsError):
+        index_vectors(table, output)
     found = top_inner_products(table.where("vec_id % 2 = 0"), index, 7, skip_own_id=True, block_bytes=9000)
     assert_same_rows(found, expected)
 
