@@ -7,7 +7,7 @@ agree on every member, and unlike HyperLogLog sketches they can be intersected a
 import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import month_code, month_start
@@ -87,3 +87,26 @@ class MonthlySets:
         grain = [*self._groups, "period", "prior_period"]
         sets = summarize(cast, grain, earlier=_united(~is_later), later=_united(is_later), has_members="any(is_later)")
         return sets.where("has_members").selectExpr(*grain, *_ESTIMATES)
+
+    def cohorts(self, horizon: int) -> DataFrame:
+        """About how many members a group saw first in a month, and how many of those in each of the months after.
+
+        A cohort is followed for ``horizon`` months or to the last month of the table, whichever comes first. Errors
+        are relative to all the members that the group has had by then, so a tiny cohort of a huge group can be missed.
+        """
+        if horizon < 1:
+            raise ValueError("a cohort is followed for at least one month")
+        earlier = Window.partitionBy(*self._groups).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        newcomers = F.theta_difference("sketch", F.theta_union_agg("sketch", PRECISION).over(earlier))
+        cohorts = self.sketches.withColumns({"cohort": newcomers, "first_month": month_code("month")}).drop("sketch")
+        followed = cohorts.withColumn("months_later", F.expr(f"explode(sequence(1, {horizon}))"))
+        followed = followed.withColumn("month", F.add_months("month", "months_later"))
+        followed = followed.where(F.col("month") <= self.sketches.agg(F.max("month")).scalar())
+        counted = followed.join(self.sketches, [*self._groups, "month"], "left").selectExpr(
+            *self._groups,
+            "first_month",
+            "months_later",
+            "theta_sketch_estimate(cohort) AS cohort_estimate",
+            "coalesce(theta_sketch_estimate(theta_intersection(cohort, sketch)), 0) AS active_estimate",
+        )
+        return counted.where("cohort_estimate > 0")

@@ -42,13 +42,29 @@ def search_report_remarks(
     return index.search(searches, modes, limit).withColumnRenamed("doc_id", "reportid")
 
 
+def _reporter_sets(spark: SparkSession, sources: Sources, output: str | None) -> MonthlySets:
+    """Store who reported on the listed aircraft of each model in each month."""
+    reports = by_aircraft_id(read_source(spark, sources, "postflight_reports"))
+    listed = join_fleet(reports.select("aircraft_id", "reporteurid", "reportingdate"), read_fleet(spark, sources))
+    path = f"{output_folder(spark, output)}/reporter_sets"
+    return MonthlySets.store(listed, path, MODEL, "reporteurid", "reportingdate")
+
+
 def approx_reporter_retention(spark: SparkSession, sources: Sources, output: str | None = None) -> DataFrame:
     """About how many reporters each model keeps, gains and loses from one month, and one year, to the next.
 
     The figures come from ``reporter_sets``, a sketch per model and month, in which ``MonthlySets.open`` compares any
     other months. They are exact up to 16,384 reporters, and beyond that off by about 1% of the three figures' sum.
     """
-    reports = by_aircraft_id(read_source(spark, sources, "postflight_reports"))
-    listed = join_fleet(reports.select("aircraft_id", "reporteurid", "reportingdate"), read_fleet(spark, sources))
-    path = f"{output_folder(spark, output)}/reporter_sets"
-    return MonthlySets.store(listed, path, MODEL, "reporteurid", "reportingdate").period_over_period()
+    return _reporter_sets(spark, sources, output).period_over_period()
+
+
+def approx_reporter_cohorts(
+    spark: SparkSession, sources: Sources, output: str | None = None, *, horizon: int = 12
+) -> DataFrame:
+    """Of those who first reported on a model in some month, about how many report on it again in each later month.
+
+    That tells crews who stay with a model from those who only pass through, which the change from one month to the
+    next cannot. The figures come from the same ``reporter_sets`` as those of ``approx_reporter_retention``.
+    """
+    return _reporter_sets(spark, sources, output).cohorts(horizon)

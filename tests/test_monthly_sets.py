@@ -4,7 +4,7 @@ import pytest
 
 from fleetledger.cli import main
 from fleetledger.operators.monthly_sets import PRECISION, MonthlySets
-from fleetledger.plans.maintenance.logbook import approx_reporter_retention
+from fleetledger.plans.maintenance.logbook import approx_reporter_cohorts, approx_reporter_retention
 from tests.checking import assert_matches_statement, rows_of
 
 # The members of each month: far more than a sketch holds, and a handful.
@@ -38,6 +38,7 @@ def stored(spark, tmp_path_factory) -> str:
 def test_small_sets_are_counted_exactly(spark, data_dir, awkward_dir, empty_dir):
     for folder in (data_dir / "sf0.01", awkward_dir, empty_dir):
         assert_matches_statement(approx_reporter_retention(spark, folder), "exact_reporter_retention", folder)
+        assert_matches_statement(approx_reporter_cohorts(spark, folder), "exact_reporter_cohorts", folder)
 
 
 def test_large_sets_are_estimated_from_sketches_of_bounded_size(spark, stored):
@@ -51,6 +52,13 @@ def test_large_sets_are_estimated_from_sketches_of_bounded_size(spark, stored):
         _assert_close(row[3:], _members(row[2]), _members(row[1]))
 
 
+def test_large_cohorts_leave_out_all_who_were_there_before(spark, stored):
+    found = {row[1:3]: row[3:] for row in rows_of(MonthlySets.open(spark, stored).cohorts(4)) if row[1] != "2024-01"}
+    active = {"2023-11": [100_000, 0, 0, 90_000], "2023-12": [10, 0, 0]}
+    exact = {(month, later): (300_000, count) for month in active for later, count in enumerate(active[month], 1)}
+    assert found == {cohort: pytest.approx(counts, abs=12_000) for cohort, counts in exact.items()}
+
+
 def test_any_two_sets_of_months_can_be_compared(spark, stored, capsys):
     sets, earlier, later = MonthlySets.open(spark, stored), ("2023-11", "2024-01"), ("2023-12", "2024-03", "2025-01")
     ((_, *estimates),) = rows_of(sets.compare(earlier, later))
