@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetledger.llm.arrays import run_starts, scramble
-from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post
+from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post, delivered
 from fleetledger.llm.tasks import batch_maker, numbered_groups
 
 _ENTRY_SCHEMA = "bucket long, node long"
@@ -69,5 +69,5 @@ def colliding_entries(
         shared = _company(buckets)[0] | (known != 0)
         return pa.Table.from_batches([make_entries(buckets[shared], nodes[shared])])
 
-    delivered = post.delivered(items.mapInArrow(deal, BUNDLE_SCHEMA), _PACKED)
-    return numbered_groups(delivered, "stop", shards).applyInArrow(sift, _ENTRY_SCHEMA)
+    bundles = delivered(items.mapInArrow(deal, BUNDLE_SCHEMA), post, _PACKED)
+    return numbered_groups(bundles, "stop", shards).applyInArrow(sift, _ENTRY_SCHEMA)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import GOLDEN
-from fleetledger.llm.tasks import annotate, named
+from fleetledger.llm.tasks import annotate, batch_maker, named
 from fleetledger.llm.words import ALPHABETIC_LOWER, SPACE, Words, eight_bytes
 from fleetledger.models.training import NotConverged
-from fleetledger.operators.frames import listed_rows, summarize
+from fleetledger.operators.frames import summarize
 
 UNDETERMINED = "und"
 
@@ -81,7 +81,7 @@ class LanguageModel:
         """Write the model to a new folder, as a Parquet table of one row."""
         arrays = (values.astype("<f4").tobytes() for values in (self.embeddings, self.weights))
         row = (self.languages, len(self.weights), *arrays, self.sharpness, self.damping)
-        listed_rows(spark, [row], _MODEL_SCHEMA).write.parquet(path)
+        spark.createDataFrame(pa.table(batch_maker(_MODEL_SCHEMA)(*([value] for value in row)))).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":

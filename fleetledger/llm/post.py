@@ -98,13 +98,14 @@ class Post:
         size = self.district
         return letters.bundled(letters.recipients // size * size + letters.senders // size % size)
 
-    def delivered(self, bundles: DataFrame, kind: DTypeLike) -> DataFrame:
-        """Dispatched bundles, with entries of this kind, as bundles whose stop is all their letters' recipient."""
-        if self.district == 1:
-            return bundles
 
-        def relay(arrived: pa.Table) -> pa.Table:
-            letters = Letters.unbundled(arrived, kind)
-            return letters.bundled(letters.recipients)
+def delivered(bundles: DataFrame, post: Post, kind: DTypeLike) -> DataFrame:
+    """Dispatched bundles, with entries of this kind, as bundles whose stop is all their letters' recipient."""
+    if post.district == 1:
+        return bundles
 
-        return numbered_groups(bundles, "stop", self.district**2).applyInArrow(relay, BUNDLE_SCHEMA)
+    def relay(arrived: pa.Table) -> pa.Table:
+        letters = Letters.unbundled(arrived, kind)
+        return letters.bundled(letters.recipients)
+
+    return numbered_groups(bundles, "stop", post.district**2).applyInArrow(relay, BUNDLE_SCHEMA)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from fleetledger.llm.arrays import covered, offsets_of, ranges, run_starts
-from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post
+from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post, delivered
 from fleetledger.llm.tasks import batch_maker, cut_into_shards, named, numbered_groups, pieces
 from fleetledger.llm.words import BETWEEN_SPACES, Words
 from fleetledger.operators.skew import shuffle_partitions
@@ -227,8 +227,8 @@ def remove_repeated_passages(
             def answer_bucket(bundles: pa.Table) -> pa.Table:
                 return post.dispatch(answer(Letters.unbundled(bundles, kind)))
 
-            buckets = numbered_groups(post.delivered(sent, kind), "stop", search.buckets)
-            replies = post.delivered(buckets.applyInArrow(answer_bucket, BUNDLE_SCHEMA), answer_kind)
+            buckets = numbered_groups(delivered(sent, post, kind), "stop", search.buckets)
+            replies = delivered(buckets.applyInArrow(answer_bucket, BUNDLE_SCHEMA), post, answer_kind)
             return replies.withColumnRenamed("stop", "shard")
 
         texts = shards.grouped(shards.rows.select("shard", "text"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import find, offsets_of, ranges, run_starts
-from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post
+from fleetledger.llm.post import BUNDLE_SCHEMA, Letters, Post, delivered
 from fleetledger.llm.tasks import (
     annotate,
     batch_maker,
@@ -202,8 +202,8 @@ def _fetched_contrasts(texts: DataFrame, model: ToxicityModel, shares: Sequence[
             "stop": F.expr(f"int(pmod(key ^ shiftright(key, 32), {stations}))"),
         }
     )
-    asked, entries = (numbered_groups(rows, "stop", stations) for rows in (post.delivered(asked, np.int64), entries))
-    replies = post.delivered(asked.cogroup(entries).applyInArrow(answer, BUNDLE_SCHEMA), _SENT_ENTRY)
+    asked, entries = (numbered_groups(rows, "stop", stations) for rows in (delivered(asked, post, np.int64), entries))
+    replies = delivered(asked.cogroup(entries).applyInArrow(answer, BUNDLE_SCHEMA), post, _SENT_ENTRY)
     judged = shards.grouped().cogroup(shards.grouped(replies.withColumnRenamed("stop", "shard")))
     return summarize(judged.applyInArrow(judge, _CONTRAST_SCHEMA), ["digest"], contrasts="first(contrasts)")
 
