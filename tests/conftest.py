@@ -1,8 +1,10 @@
+import inspect
 import os
 from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from fleetledger.session import build_session
@@ -27,6 +29,22 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def executors_without_the_library():
+    """Refuses task code that would have to import the library. The tests' own workers could, but a cluster's cannot."""
+    reduce = cloudpickle.CloudPickler.reducer_override
+
+    def by_value_only(pickler, value):
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and (inspect.isclass(value) or inspect.isfunction(value)):
+            assert not value.__module__.startswith("fleetledger"), f"executors would need {value.__module__}"
+        return reduced
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.CloudPickler, "reducer_override", by_value_only)
+        yield
+
+
 @pytest.fixture(scope="session")
 def session_with(spark) -> Callable[[dict], SparkSession]:
     """Makes a separate session with some settings changed."""
