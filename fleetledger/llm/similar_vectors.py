@@ -155,11 +155,14 @@ class _Findings:
 
 def _links_in_buckets(index: StableHash, threshold: float, tiles: pa.RecordBatch) -> Iterator[tuple]:
     for rows, vectors, lengths in _by_dimension(tiles):
-        _, firsts, repeats = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
-        keys = index.buckets(vectors[firsts], lengths[firsts]).T.take(repeats, axis=1)
         tables, findings = rows["bucket"].to_numpy() % index.tables, _Findings(rows)
+        keys, hashed = np.empty((index.tables, len(rows)), np.int64), np.zeros(len(rows), bool)
         for pairs in tile_pairs(rows):
-            findings.add(*_at_least(threshold, vectors, lengths, *first_meetings(keys, tables, *pairs)))
+            # Most pairs met by chance. Only linked ones are hashed again, to see whether they met in an earlier table.
+            linked = np.stack(_at_least(threshold, vectors, lengths, *pairs))
+            if len(new := np.unique(linked[~hashed[linked]])):
+                keys[:, new], hashed[new] = index.buckets(vectors[new], lengths[new]).T, True
+            findings.add(*first_meetings(keys, tables, *linked))
         yield from findings
 
 
@@ -213,7 +216,9 @@ def _link_nodes(
     members = shared_buckets(bench.table(entries).withColumn("weight", F.lit(1)), bench)
     loaded, payloads = payload_loader(members, bench), nodes.select("node", "vector", "copies")
     half_angle = math.cos(max(math.acos(threshold) / 2 - _CLIQUE_MARGIN, 0))
-    centres = compare_tiles(loaded(pivot_tiles(members), payloads), partial(_near_pivots, half_angle), LINK_SCHEMA)
+    # A vector that is close to a pivot meets it in many tables, so one that meets it once is left to the second round.
+    with_pivots = loaded(pivot_tiles(members, least_meetings=2), payloads)
+    centres = compare_tiles(with_pivots, partial(_near_pivots, half_angle), LINK_SCHEMA)
     cliques = bench.table(summarize(centres, ["node"], root="min(root)"))
 
     in_buckets = partial(_links_in_buckets, index, threshold)

@@ -40,10 +40,11 @@ def shared_buckets(entries: DataFrame, bench: Workbench) -> DataFrame:
     return bench.table(lookup_join(entries, bench.table(buckets.where("size > 1")), ["bucket"], counted="size"))
 
 
-def pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that pair each node once with each of its pivots. Every node is a family of its own."""
-    pairs = summarize(members.where("node != pivot"), ["node", "pivot"], home="max(struct(load, bucket))")
-    placed = pairs.selectExpr(
+def pivot_tiles(members: DataFrame, least_meetings: int = 1) -> DataFrame:
+    """Tiles that pair each node once with each pivot that it meets so often. Every node is a family of its own."""
+    meetings = {"home": "max(struct(load, bucket))", "meetings": "count(*)"}
+    pairs = summarize(members.where("node != pivot"), ["node", "pivot"], **meetings)
+    placed = pairs.where(F.col("meetings") >= least_meetings).selectExpr(
         "home.bucket",
         "-1L AS row",
         f"pmod(xxhash64(node), ceil(home.load / {_PIVOT_TILE_WEIGHT})) AS col",
