@@ -2,7 +2,6 @@
 
 import base64
 import os
-import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,8 +26,7 @@ DEFAULT_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 10
 _CHUNK_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # The lookahead of that pattern backtracks through a run of white space, and gives up on one of a million characters.
-LONGEST_BLANK = 4096
-_LONGER_BLANK = re.compile(rf"(?<!\s)\s{{{LONGEST_BLANK + 1},}}")
+_BLANK_STRETCH = 4096
 
 _SEQUENCE_SCHEMA = (
     "sequence_id long, capacity int, n_tokens int, doc_ids array<long>, "
@@ -52,10 +50,11 @@ def load_tokenizer(path: str | os.PathLike | None = None) -> tiktoken.Encoding:
 def document_tokens(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
     """The text's tokens, which decode to the very text, and the end-of-text token.
 
-    A run of white space is tokenised ``LONGEST_BLANK`` characters at a time, so no token spans such a cut.
+    Counted from the text's start, every stretch of 4,096 characters that is all white space ends with a cut that no
+    token spans. Other texts are tokenised whole.
     """
-    blanks = _LONGER_BLANK.finditer(text) if len(text) > LONGEST_BLANK else ()
-    cuts = [cut for blank in blanks for cut in range(blank.start() + LONGEST_BLANK, blank.end(), LONGEST_BLANK)]
+    ends = range(_BLANK_STRETCH, len(text), _BLANK_STRETCH)
+    cuts = [end for end in ends if text[end - _BLANK_STRETCH : end].isspace()]
     parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
     tokens = [tokenizer.encode_to_numpy(part, disallowed_special=()) for part in parts]
     return np.concatenate([*tokens, np.array([tokenizer.eot_token], np.uint32)])
