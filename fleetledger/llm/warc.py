@@ -20,6 +20,7 @@ from fleetledger.llm.warc_format import (
     encode_record,
     header,
     labelled_digest,
+    labelled_sha1,
     read_records,
 )
 from fleetledger.operators.frames import summarize
@@ -47,8 +48,9 @@ def _record_id(page: dict, digest: str, date: str) -> str:
 
 
 def _encode_page(page: dict, date: str, level: int) -> bytes:
-    original, digest = page["original"], labelled_digest(page["payload"])
-    http = header("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": len(page["payload"])})
+    original = page["original"]
+    digest = labelled_sha1(page["body"]) if original else labelled_digest(page["body"])
+    http = header("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": page["bytes"]})
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, digest, date),
@@ -59,7 +61,7 @@ def _encode_page(page: dict, date: str, level: int) -> bytes:
         "Page-ID": page["id"],
     }
     if not original:
-        return encode_record(fields, http + page["payload"], level)
+        return encode_record(fields, http + page["body"], level)
     reference = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest, date),
@@ -139,7 +141,10 @@ def write_warc(
         large = listing.where(F.col("bytes") >= min_revisit_bytes)
         groups = summarize(large, ["content"], first="min(struct(id IS NULL AS unnamed, id, url))", pages="count(*)")
         joined = lookup_join(rows, bench.table(groups.where("pages > 1")), ["content"], "left", counted="pages")
-        records = joined.selectExpr("id", "url", "payload", "IF(id <=> first.id, NULL, first) AS original")
+        joined = joined.withColumn("original", F.expr("IF(id <=> first.id, NULL, first)"))
+        # Of a revisit's payload only the digest is written, so only that is shuffled.
+        body = "IF(original IS NULL, payload, unhex(sha1(payload))) AS body"
+        records = joined.selectExpr("id", "url", "original", "length(payload) AS bytes", body)
         lines = records.repartition(archives).mapInArrow(encode, "line binary")
         lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
 

@@ -34,8 +34,12 @@ class Record:
     error: str | None = None
 
 
+def labelled_sha1(digest: bytes) -> str:
+    return "sha1:" + base64.b32encode(digest).decode()
+
+
 def labelled_digest(data: bytes) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    return labelled_sha1(hashlib.sha1(data).digest())
 
 
 def header(first_line: str, fields: Mapping[str, object]) -> bytes:
