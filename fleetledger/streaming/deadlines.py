@@ -21,7 +21,7 @@ from fleetledger.storage.tables import KeyedTable, replace_table
 from fleetledger.storage.workspace import output_folder
 from fleetledger.streaming.deadline_tracker import FIRST_TICK, NEVER, ORDER_COLUMNS, WATERMARK_DELAY, track_orders
 from fleetledger.streaming.feed import OrderedFeed
-from fleetledger.streaming.runner import Sink, discard, remembered
+from fleetledger.streaming.runner import Sink, discard, remembered, sized_for
 
 # The source reuses identifiers, so it takes all of these to name an order.
 _ORDER = ["workorderid", "aircraft_id", "melcategory", "reportingdate"]
@@ -117,8 +117,9 @@ def stream_repair_deadline_alerts(
     counts, and one on the day of the deadline is in time. A later run takes up the orders and completions entered
     since, also those with earlier dates.
     """
-    folder = output_folder(spark, output)
-    notices = repair_notices(read_source(spark, sources, "work_orders"))
-    feed, alerts = OrderedFeed(notices, f"{folder}/repair_notices", "dated", batch_days), alert_table(spark, folder)
-    feed.run(watch_deadlines(feed.stream(), alerts))
+    folder, orders = output_folder(spark, output), read_source(spark, sources, "work_orders")
+    feed = OrderedFeed(repair_notices(orders), f"{folder}/repair_notices", "dated", batch_days)
+    alerts = alert_table(spark, folder)
+    with sized_for(orders):
+        feed.run(watch_deadlines(feed.stream(), alerts))
     return alerts.read()

@@ -19,7 +19,7 @@ from fleetledger.sources.schemas import SOURCE_COLUMNS, ddl
 from fleetledger.storage.tables import BatchLog, replace_table
 from fleetledger.storage.workspace import output_folder
 from fleetledger.streaming.feed import OrderedFeed
-from fleetledger.streaming.runner import Sink, discard, remembered
+from fleetledger.streaming.runner import Sink, discard, remembered, sized_for
 
 # A longer pause than this begins a new episode.
 EPISODE_GAP = 24 * HOUR
@@ -108,7 +108,8 @@ def stream_maintenance_episodes(
     events, accepted = read_source(spark, sources, "maintenance_events"), _standing() == "accepted"
     feed = OrderedFeed(events, f"{folder}/event_feed", "endtime", batch_days, trusted=accepted)
     tables = EpisodeTables(spark, folder)
-    feed.run(*tables.sinks(feed.stream()))
+    with sized_for(events):
+        feed.run(*tables.sinks(feed.stream()))
 
     # Watermarks have whole milliseconds, so an episode that closed within the last of them is still in the state.
     latest = feed.fed().where(accepted).agg(F.max(epoch_micros("starttime"))).scalar()

@@ -1,6 +1,7 @@
 """Opening streams and running them into stored tables."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.operators.frames import summarize, sums
+from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.session import changed_settings
 from fleetledger.sources import Sources, stream_source
 from fleetledger.storage import files
 from fleetledger.storage.tables import KeyedTable, replace_table
 
+_PARTITION_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -63,6 +67,17 @@ class Sink:
             )
 
 
+def sized_for(backlog: DataFrame) -> AbstractContextManager:
+    """A block in which streams get no more partitions than there are cores, unless the backlog is large enough.
+
+    Every batch commits every partition of a stream's state, and adaptive execution never merges those. A stream keeps
+    the number with which it first started.
+    """
+    spark = backlog.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, backlog.count() // _PARTITION_ROWS)
+    return changed_settings(spark, {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))})
+
+
 def remembered(spark: SparkSession, path: str) -> DataFrame | None:
     """The state of the stream that stores to ``path``, as structs key and value; ``None`` before its first batch."""
     if not files.any_match(spark, f"{files.literal_pattern(path)}/_checkpoint/commits/[0-9]*"):
