@@ -57,6 +57,9 @@ _OPTIONS = {
     "searches": ("--searches", {"nargs": "+", "metavar": "TEXT", "help": "words to search the remarks for"}),
     "modes": ("--modes", {"nargs": "+", "choices": MATCH_MODES, "help": "how a search's words have to occur"}),
     "limit": ("--limit", {"type": int, "help": "best matches to return per search and mode"}),
+    "span": ("--span", {"type": int, "help": "consecutive words within which words count as near"}),
+    "min_reports": ("--min-reports", {"type": int, "help": "reports in which a phrase has to occur"}),
+    "warning_days": ("--warning-days", {"type": int, "help": "days left at which a repair is due soon"}),
     "database": ("--database", {"help": "database of the catalog that holds the published tables"}),
 }
 
@@ -80,7 +83,8 @@ def _sources(location: str) -> Sources:
 
 
 def _keywords(function, arguments: argparse.Namespace, *extra: str) -> dict:
-    given = {name: value for name, value in vars(arguments).items() if name in (*_OPTIONS, *extra) and value}
+    options = {name: value for name, value in vars(arguments).items() if name in (*_OPTIONS, *extra)}
+    given = {name: value for name, value in options.items() if value is not None and value is not False}
     if unusable := sorted(given.keys() - inspect.signature(function).parameters.keys()):
         raise UsageError(f"{function.__name__} takes no {' or '.join(unusable)}")
     if "rules" in given:
@@ -140,8 +144,21 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(found.sort("search_text", "match_mode", "place"), arguments)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    index = TextIndex.open(spark, arguments.index)
+    index.compact()
+    print(f"searches read only segment {index.segments_in_use[0]}")
+
+
 def _retention(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(MonthlySets.open(spark, arguments.sketches).compare(arguments.earlier, arguments.later), arguments)
+    sets = MonthlySets.open(spark, arguments.sketches)
+    try:
+        sets = sets.merged(*(MonthlySets.open(spark, path) for path in arguments.merge))
+        sets = sets if arguments.by is None else sets.rolled_up(arguments.by)
+        compared = sets.compare(arguments.earlier, arguments.later)
+    except ValueError as error:
+        raise UsageError(error) from error
+    _deliver(compared, arguments)
 
 
 def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -198,11 +215,14 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "publish the warehouse as catalog tables", ["warehouse", "output"], ["database"])
     published_sql = command("published-sql", _published_sql, "run Spark SQL on the published tables", ["published"])
     published_sql.add_argument("statement")
-    search = command("search", _search, "search a stored index of remarks", ["index"], ["modes", "limit"])
+    search = command("search", _search, "search a stored index of remarks", ["index"], ["modes", "limit", "span"])
     search.add_argument("searches", nargs="+", metavar="TEXT")
+    command("compact", _compact, "merge the segments of a stored index of remarks", ["index"])
     retention = command("retention", _retention, "compare the reporters of two sets of months", ["sketches"])
     for side in ("--earlier", "--later"):
         retention.add_argument(side, nargs="+", required=True, metavar="YYYY-MM")
+    retention.add_argument("--merge", nargs="+", default=(), metavar="FOLDER", help="sketches of further loads")
+    retention.add_argument("--by", nargs="*", metavar="COLUMN", help="coarser groups; none for the whole fleet")
     diff = command("diff", _diff, "list the rows in which two stored copies differ", ["old", "new"])
     ingest = command("ingest-packages", _ingest_packages, "read work package documents", ["documents", "output"])
     command("jobs", None, "list the jobs", [])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.clock import month_code, month_start
-from fleetledger.operators.frames import summarize
+from fleetledger.operators.frames import stack, summarize
 from fleetledger.storage import files
 from fleetledger.storage.tables import replace_table
 
@@ -64,6 +64,18 @@ class MonthlySets:
             raise FileNotFoundError(f"no finished sketches at {path}")
         return cls(spark.read.parquet(path))
 
+    def merged(self, *others: "MonthlySets") -> "MonthlySets":
+        """The sets of these rows and the others' together. Loads may overlap or repeat: a member still counts once."""
+        if any({*other._groups} != {*self._groups} for other in others):
+            raise ValueError("sets can be merged only if the same columns name their groups")
+        return MonthlySets(stack(sets.sketches for sets in (self, *others))).rolled_up(self._groups)
+
+    def rolled_up(self, groups: Sequence[str]) -> "MonthlySets":
+        """The sets of the coarser groups that these columns name. A member of several finer groups counts once."""
+        if unknown := sorted({*groups} - {*self._groups}):
+            raise ValueError(f"groups are named by {', '.join(self._groups)}, not by {', '.join(unknown)}")
+        return MonthlySets(summarize(self.sketches, [*groups, "month"], sketch=F.theta_union_agg("sketch", PRECISION)))
+
     def compare(self, earlier: Collection[str], later: Collection[str]) -> DataFrame:
         """Per group, about how many members were retained, gained and lost from some months to some others.
 
@@ -110,3 +122,30 @@ class MonthlySets:
             "coalesce(theta_sketch_estimate(theta_intersection(cohort, sketch)), 0) AS active_estimate",
         )
         return counted.where("cohort_estimate > 0")
+
+    def transfers(self, within: Sequence[str]) -> DataFrame:
+        """Where a group's members came from and went to since the month before, ``within`` its coarser group.
+
+        Those gained ``moved_in`` from a sibling group or ``joined`` from none; those lost ``moved_out`` to a sibling or
+        ``left`` them all. There is a row for each month in which, or just before which, a group has members, up to the
+        last month of the table. A group is held against the union of its siblings, never against each of them.
+        """
+        own, whole = self._with_month_before(), self.rolled_up(within)._with_month_before()
+        key = F.struct(*within, "month").alias("_whole")
+        whole = whole.select(key, F.col("earlier").alias("all_earlier"), F.col("later").alias("all_later"))
+        sets = own.where(F.col("month") <= self.sketches.agg(F.max("month")).scalar()).select("*", key)
+        gained, lost = "theta_difference(later, earlier)", "theta_difference(earlier, later)"
+        flows = {
+            "moved_in": f"theta_intersection({gained}, all_earlier)",
+            "joined": "theta_difference(later, all_earlier)",
+            "moved_out": f"theta_intersection({lost}, all_later)",
+            "left": "theta_difference(earlier, all_later)",
+        }
+        estimates = (F.expr(f"theta_sketch_estimate({members}) AS {flow}_estimate") for flow, members in flows.items())
+        return sets.join(whole, "_whole").select(*self._groups, month_code("month").alias("month_code"), *estimates)
+
+    def _with_month_before(self) -> DataFrame:
+        """Per group and month the sketches ``later``, its own, and ``earlier``. One of the two may be empty."""
+        twice = self.sketches.selectExpr("*", "explode(array(0, 1)) AS _ahead")
+        twice, is_later = twice.withColumn("month", F.add_months("month", "_ahead")), F.col("_ahead") == 0
+        return summarize(twice, [*self._groups, "month"], earlier=_united(~is_later), later=_united(is_later))

@@ -4,7 +4,7 @@ The index is a row of segments, each written once. A segment has the ``documents
 their ``postings`` (a word, a document, its length and the word's positions in it), and the earlier versions that it has
 ``retired``. Postings lie in folders by a checksum of the word and are sorted by word within them, so a search opens
 only its own words' folders and row groups. They are cut into files by word and document, so a word that is in every
-document is written, and read, by many tasks.
+document is written, and read, by many tasks. Compacting writes one segment that stands for all before it.
 """
 
 import json
@@ -21,13 +21,16 @@ from fleetledger.storage import files
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import staged
 
-# Which documents a search matches: those with any of its words, with all, or with all next to each other in order.
-MATCH_MODES = ("any", "all", "phrase")
+# Which documents a search matches: those with any of its words, with all, with all close together in any order, or with
+# all next to each other in order.
+MATCH_MODES = ("any", "all", "near", "phrase")
 
 # The usual BM25 constants: how soon repeats of a word stop counting, and how much a document's length counts.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 
 _WORD = "[A-Za-z0-9]+"
+_SEGMENT_PREFIX = "segment-"
+_POSTING_ORDER = ["bucket", "word", "doc_id"]
 _SCHEMAS = {
     "documents": "doc_id bigint, digest bigint, length int",
     "postings": "word string, doc_id bigint, length int, positions array<int>, bucket int",
@@ -40,12 +43,20 @@ def words_of(text: str) -> list[str]:
     return [word.lower() for word in re.findall(_WORD, text)]
 
 
+def _have_a_common_member(lists: str) -> str:
+    return f"size(aggregate({lists}, {lists}[0], (common, own) -> array_intersect(common, own))) > 0"
+
+
 class TextIndex:
-    """The index at ``path``, which is empty until its first ``update``. It has one writer at a time."""
+    """The index at ``path``, which is empty until its first ``update``. It has one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self.path = spark, str(path)
-        self.segments = len(files.finished_folders(spark, self.path))
+    An update that leaves more than ``max_segments`` in use compacts them, which bounds the folders that a search opens.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_segments: int = 16):
+        self._spark, self.path, self._max_segments = spark, str(path), max_segments
+        numbers = (int(name.removeprefix(_SEGMENT_PREFIX)) for name in files.finished_folders(spark, self.path))
+        self.segments = max(numbers, default=-1) + 1
         self._totals = {"documents": 0, "words": 0, "buckets": max(16, shuffle_partitions(spark) // 16)}
         if self.segments:
             self._totals = json.loads(files.read_note(spark, f"{self._folder(self.segments - 1)}/_totals.json"))
@@ -56,11 +67,16 @@ class TextIndex:
             raise FileNotFoundError(f"no text index at {path}")
         return index
 
+    @property
+    def segments_in_use(self) -> range:
+        """The numbers of the segments that searches read. The folders of earlier ones may be expired."""
+        return range(self._totals.get("oldest", 0), self.segments)
+
     def update(self, documents: DataFrame) -> None:
         """Make the index that of these documents, which have a unique ``doc_id`` and a ``text`` that is not null.
 
         Only new and changed texts are split into words. Searches see the change at once and whole, or, if the update
-        is stopped, not at all. Retired postings keep their space until the index is built anew in another folder.
+        is stopped, not at all. Retired postings keep their space until the index is compacted.
         """
         given = documents.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS digest")
         retired = listed_rows(self._spark, [], f"{_SCHEMAS['retired']}, length int")
@@ -76,20 +92,40 @@ class TextIndex:
         moved = summarize(moved, [], rows="count(*)", documents="sum(sign)", words="sum(sign * length)").first()
         if moved.rows or not self.segments:
             totals = self._totals | {name: self._totals[name] + (moved[name] or 0) for name in ("documents", "words")}
-            self._write_segment(added, retired, totals)
-
-    def search(self, searches: Sequence[str], modes: Sequence[str] = ("any",), limit: int = 100) -> DataFrame:
+            self._write_segment(self._inverted(added), added.drop("words"), retired, totals)
+        if len(self.segments_in_use) > self._max_segments:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the segments into one, without what they have retired. Needs no text and changes no search's result."""
+        if len(self.segments_in_use) > 1:
+            postings, documents = (self._live(table).drop("segment") for table in ("postings", "documents"))
+            none, totals = listed_rows(self._spark, [], _SCHEMAS["retired"]), self._totals | {"oldest": self.segments}
+            self._write_segment(postings.repartitionByRange(*_POSTING_ORDER), documents, none, totals)
+
+    def search(
+        self, searches: Sequence[str], modes: Sequence[str] = ("any",), limit: int = 100, span: int = 8
+    ) -> DataFrame:
         """The ``limit`` best matches of each search in each of the ``MATCH_MODES`` given, from the index alone.
 
         Returns search_text, match_mode, doc_id, place (from 1), score and matches (all of them, also beyond the
         limit). The score is BM25 summed over the search's words, a repeated word as often as it stands there. Places
-        follow the score at six decimals, then the id. A search without words matches nothing.
+        follow the score at six decimals, then the id. Words are near if some ``span`` consecutive words include each of
+        them. A search without words matches nothing.
         """
         if not modes or set(modes) - set(MATCH_MODES):
             raise ValueError(f"the match modes must be among {', '.join(MATCH_MODES)}")
+        if span < 1:
+            raise ValueError("a span has at least one word")
         complete = "size(terms) = n_terms"
-        adjacent = "size(aggregate(terms.starts, terms[0].starts, (left, starts) -> array_intersect(left, starts))) > 0"
-        tests = {"any": "true", "all": complete, "phrase": f"{complete} AND {adjacent}"}
+        # Listing where the spans that hold a word can begin spares comparing the positions of two words in pairs.
+        spans = f"flatten(transform(own.starts, start -> sequence(start + own.term - {span - 1}, start + own.term)))"
+        tests = {
+            "any": "true",
+            "all": complete,
+            "near": f"{complete} AND {_have_a_common_member(f'transform(terms, own -> {spans})')}",
+            "phrase": f"{complete} AND {_have_a_common_member('terms.starts')}",
+        }
         passed = ", ".join(f"IF({tests[mode]}, '{mode}', NULL)" for mode in dict.fromkeys(modes))
         matches = self._hits(searches).selectExpr(
             "search_text",
@@ -111,6 +147,10 @@ class TextIndex:
         buckets = {zlib.crc32(word.encode()) % self._totals["buckets"] for word in words}
         return self._live("postings", F.col("bucket").isin(buckets) & F.col("word").isin(set(words)))
 
+    def occurrences(self) -> DataFrame:
+        """Every word of every current document, as doc_id, position (from 0) and word."""
+        return self._live("postings").selectExpr("doc_id", "explode(positions) AS position", "word")
+
     def _hits(self, searches: Sequence[str]) -> DataFrame:
         """Per search and document its ``terms`` in order, each with its score and where it would start the phrase."""
         asked = {search: words_of(search) for search in searches}
@@ -134,21 +174,23 @@ class TextIndex:
 
     def _live(self, table: str, condition: Column | str = "true") -> DataFrame:
         """The rows of all segments that meet the condition and have not been retired, each with its ``segment``."""
-        parts = (self._read(table, number).withColumn("segment", F.lit(number)) for number in range(self.segments))
+        parts = (self._read(table, number).withColumn("segment", F.lit(number)) for number in self.segments_in_use)
         rows = stack(parts).where(condition)
-        if self.segments == 1:
+        if len(self.segments_in_use) == 1:
             return rows
-        retired = stack(self._read("retired", number) for number in range(1, self.segments))
+        retired = stack(self._read("retired", number) for number in self.segments_in_use[1:])
         return rows.join(retired, retired.columns, "left_anti")
 
-    def _write_segment(self, added: DataFrame, retired: DataFrame, totals: dict) -> None:
-        folder, order = self._folder(self.segments), ["bucket", "word", "doc_id"]
-        places = added.selectExpr("doc_id", "length", "posexplode(words) AS (position, word)")
-        places = places.withColumn("bucket", (F.crc32("word") % totals["buckets"]).cast("int"))
+    def _inverted(self, documents: DataFrame) -> DataFrame:
+        places = documents.selectExpr("doc_id", "length", "posexplode(words) AS (position, word)")
+        places = places.withColumn("bucket", (F.crc32("word") % self._totals["buckets"]).cast("int"))
         listed = {"length": "max(length)", "positions": "sort_array(collect_list(position))"}
-        postings = summarize(places.repartitionByRange(*order), order, **listed)
-        replace_table(postings.sortWithinPartitions(*order), f"{folder}/postings", ["bucket"])
-        replace_table(added.drop("words"), f"{folder}/documents")
+        return summarize(places.repartitionByRange(*_POSTING_ORDER), _POSTING_ORDER, **listed)
+
+    def _write_segment(self, postings: DataFrame, documents: DataFrame, retired: DataFrame, totals: dict) -> None:
+        folder = self._folder(self.segments)
+        replace_table(postings.sortWithinPartitions(*_POSTING_ORDER), f"{folder}/postings", ["bucket"])
+        replace_table(documents, f"{folder}/documents")
         replace_table(retired.select("doc_id", "segment"), f"{folder}/retired")
         files.write_note(self._spark, f"{folder}/_totals.json", json.dumps(totals))
         files.write_note(self._spark, f"{folder}/_SUCCESS", "")
@@ -158,4 +200,4 @@ class TextIndex:
         return self._spark.read.schema(_SCHEMAS[table]).parquet(f"{self._folder(segment)}/{table}")
 
     def _folder(self, segment: int) -> str:
-        return f"{self.path}/segment-{segment}"
+        return f"{self.path}/{_SEGMENT_PREFIX}{segment}"

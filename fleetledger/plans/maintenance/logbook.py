@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.cleaning.fleet import MODEL, by_aircraft_id, join_fleet, read_fleet
 from fleetledger.functions.clock import epoch_micros
+from fleetledger.operators.collocations import collocations
 from fleetledger.operators.frames import summarize
 from fleetledger.operators.monthly_sets import MonthlySets
 from fleetledger.operators.text_index import TextIndex
@@ -23,6 +24,12 @@ def current_remarks(reports: DataFrame) -> DataFrame:
     return summarize(reports.where("remarks IS NOT NULL"), [F.col("reportid").alias("doc_id")], text=latest)
 
 
+def _remarks_index(spark: SparkSession, sources: Sources, output: str | None) -> TextIndex:
+    index = TextIndex(spark, f"{output_folder(spark, output)}/remarks_index")
+    index.update(current_remarks(read_source(spark, sources, "postflight_reports")))
+    return index
+
+
 def search_report_remarks(
     spark: SparkSession,
     sources: Sources,
@@ -31,15 +38,28 @@ def search_report_remarks(
     searches: Sequence[str] = STANDING_SEARCHES,
     modes: Sequence[str] = ("any", "phrase"),
     limit: int = 100,
+    span: int = 8,
 ) -> DataFrame:
     """Bring the index of the reports' remarks up to date, and rank the reports that match each search by BM25.
 
     ``remarks_index`` holds every word of every report, whatever is searched for, and ``TextIndex.open`` asks it again
     without the sources. A later run indexes only the reports that are new or were sent again with other remarks.
     """
-    index = TextIndex(spark, f"{output_folder(spark, output)}/remarks_index")
-    index.update(current_remarks(read_source(spark, sources, "postflight_reports")))
-    return index.search(searches, modes, limit).withColumnRenamed("doc_id", "reportid")
+    found = _remarks_index(spark, sources, output).search(searches, modes, limit, span)
+    return found.withColumnRenamed("doc_id", "reportid")
+
+
+def remark_phrases(
+    spark: SparkSession, sources: Sources, output: str | None = None, *, min_reports: int = 5
+) -> DataFrame:
+    """The pairs of words that crews write together more often than chance explains: phrases worth searching for.
+
+    A pair has to be in ``min_reports`` reports, so one remark that repeats itself makes no phrase. ``strength`` is the
+    log-likelihood ratio against words that follow each other at random; chance gives over 10.83 once in a thousand
+    times. The words come from the positions in ``remarks_index``, which is shared with ``search_report_remarks``.
+    """
+    phrases = collocations(_remarks_index(spark, sources, output).occurrences(), min_reports)
+    return phrases.withColumnRenamed("documents", "reports")
 
 
 def _reporter_sets(spark: SparkSession, sources: Sources, output: str | None) -> MonthlySets:
@@ -68,3 +88,13 @@ def approx_reporter_cohorts(
     next cannot. The figures come from the same ``reporter_sets`` as those of ``approx_reporter_retention``.
     """
     return _reporter_sets(spark, sources, output).cohorts(horizon)
+
+
+def approx_reporter_transfers(spark: SparkSession, sources: Sources, output: str | None = None) -> DataFrame:
+    """Of the reporters whom a model gains and loses in a month, about how many only changed models.
+
+    Those who ``moved_in`` reported on another model in the month before, and those who ``joined`` on none. Likewise
+    those who ``moved_out`` now report on another, and those who ``left`` on none. That tells a change of rosters from
+    a loss of staff. The figures come from the same ``reporter_sets`` as those of ``approx_reporter_retention``.
+    """
+    return _reporter_sets(spark, sources, output).transfers(within=[])

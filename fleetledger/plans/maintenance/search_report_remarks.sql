@@ -1,9 +1,4 @@
-WITH documents AS (
-    SELECT reportid, list_transform(regexp_extract_all(remarks, '[A-Za-z0-9]+'), lambda word: lower(word)) AS words
-    FROM postflight_reports
-    WHERE remarks IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY reportid ORDER BY recordedat DESC, remarks) = 1
-),
+WITH documents AS {{remark_words}},
 terms AS (
     SELECT search_text, unnest(string_split(search_text, ' ')) AS word
     FROM unnest(['hydraulic pump', 'duct sensor drops out', 'on taxi', 'seepage shows', 'value 417']) t(search_text)

@@ -4,8 +4,13 @@ import pytest
 
 from fleetledger.cli import main
 from fleetledger.operators.monthly_sets import PRECISION, MonthlySets
-from fleetledger.plans.maintenance.logbook import approx_reporter_cohorts, approx_reporter_retention
-from tests.checking import assert_matches_statement, rows_of
+from fleetledger.plans.maintenance.logbook import (
+    approx_reporter_cohorts,
+    approx_reporter_retention,
+    approx_reporter_transfers,
+)
+from tests.building import day, frame
+from tests.checking import assert_matches_statement, assert_same_rows, rows_of
 
 # The members of each month: far more than a sketch holds, and a handful.
 _MEMBERS = {
@@ -39,6 +44,7 @@ def test_small_sets_are_counted_exactly(spark, data_dir, awkward_dir, empty_dir)
     for folder in (data_dir / "sf0.01", awkward_dir, empty_dir):
         assert_matches_statement(approx_reporter_retention(spark, folder), "exact_reporter_retention", folder)
         assert_matches_statement(approx_reporter_cohorts(spark, folder), "exact_reporter_cohorts", folder)
+        assert_matches_statement(approx_reporter_transfers(spark, folder), "exact_reporter_transfers", folder)
 
 
 def test_large_sets_are_estimated_from_sketches_of_bounded_size(spark, stored):
@@ -67,3 +73,33 @@ def test_any_two_sets_of_months_can_be_compared(spark, stored, capsys):
         sets.compare(["2024-13"], [])
     assert main(["retention", "--sketches", stored, "--earlier", "2024-01", "--later", "2024-02"]) == 0
     assert re.search(r"all *\|0 *\|0 *\|15", capsys.readouterr().out)
+
+
+def test_overlapping_loads_merge_and_roll_up_without_counting_anyone_twice(spark, output, capsys):
+    march, april, schema = day(), day(31), "maker string, model string, id long, dated date"
+    rows = [("K", "a", 1, march), ("K", "a", 2, march), ("K", "a", 3, march), ("K", "b", 1, march)]
+    rows += [("K", "b", 1, april), ("K", "b", 2, april), ("K", "b", 4, april), (None, "c", 3, april)]
+    first, second = (
+        MonthlySets.store(frame(spark, some, schema), f"{output}/{number}", ["maker", "model"], "id", "dated")
+        for number, some in enumerate((rows[:6], rows[2:]))
+    )
+    # Model a has nobody in April, and its reporter 3 has gone to another maker.
+    expected = [("K", "a", "2024-03", 0, 3, 0, 0), ("K", "b", "2024-03", 0, 1, 0, 0), ("K", "a", "2024-04", 0, 0, 2, 1)]
+    expected += [("K", "b", "2024-04", 1, 1, 0, 0), (None, "c", "2024-04", 0, 1, 0, 0)]
+    assert_same_rows(first.merged(second, second).transfers(["maker"]), expected)
+    with pytest.raises(ValueError, match="same columns"):
+        first.merged(second.rolled_up(["maker"]))
+
+    command = ["retention", "--sketches", f"{output}/0", "--earlier", "2024-03", "--later", "2024-04"]
+    assert main([*command, "--merge", f"{output}/1", "--by"]) == 0
+    assert re.search(r"\n\|3 *\|1 *\|0", capsys.readouterr().out)
+    assert main([*command, "--by", "airport"]) == 2
+
+
+def test_large_transfers_are_estimated_within_a_small_share_of_all_members(spark, output):
+    january = "struct(IF(id < 300000, 'a', 'b') AS crew, IF(id < 400000, DATE '2024-01-09', NULL) AS dated)"
+    february = "struct(IF(id < 120000, 'a', 'b') AS crew, IF(id >= 50000, DATE '2024-02-09', NULL) AS dated)"
+    rows = spark.range(500_000).selectExpr("id", f"inline(array({january}, {february}))")
+    flows = MonthlySets.store(rows, output, ["crew"], "id", "dated").transfers([]).where("month_code = '2024-02'")
+    exact = {"a": (0, 0, 180_000, 50_000), "b": (180_000, 100_000, 0, 0)}
+    assert {row[0]: row[2:] for row in rows_of(flows)} == {crew: pytest.approx(exact[crew], abs=7500) for crew in exact}

@@ -2,16 +2,18 @@
 
 import math
 import re
+import shutil
 from pathlib import Path
 from random import Random
 
 from fleetledger.cli import main
-from fleetledger.operators.text_index import MATCH_MODES, TextIndex
-from fleetledger.plans.maintenance.logbook import search_report_remarks
+from fleetledger.operators.text_index import MATCH_MODES, TextIndex, words_of
+from fleetledger.plans.maintenance.logbook import remark_phrases, search_report_remarks
 from tests.building import at, day, frame, report, sources
 from tests.checking import assert_same_rows, rows_of
 
 _DOCUMENTS = "doc_id bigint, text string"
+_SPAN = 3
 _SEARCHES = ["pump", "Gear-door", "door gear leak", "pump pump", "rare ending", "k", "absent pump", "?!"]
 
 
@@ -29,13 +31,17 @@ def _scanned(texts: dict[int, str], limit: int) -> list[tuple]:
         rarity = math.log(1 + (len(words) - holders + 0.5) / (holders + 0.5))
         return rarity * 2.2 * repeats / (repeats + 1.2 * (0.25 + 0.75 * len(own) / mean_length))
 
+    def are_near(terms: list[str], own: list[str]) -> bool:
+        return any({*terms} <= {*own[start : start + _SPAN]} for start in range(len(own)))
+
     for search in _SEARCHES:
         terms = re.findall("[a-z0-9]+", search.lower())
         scores = {number: sum(weight(term, own) for term in terms) for number, own in words.items()}
         ranking = [number for _, number in sorted((-round(score, 6), own) for own, score in scores.items() if score)]
         complete = [number for number in ranking if {*terms} <= {*words[number]}]
         adjacent = [number for number in ranking if f" {' '.join(terms)} " in f" {' '.join(words[number])} "]
-        for mode, found in zip(MATCH_MODES, (ranking, complete, adjacent), strict=True):
+        near = [number for number in ranking if are_near(terms, words[number])]
+        for mode, found in zip(MATCH_MODES, (ranking, complete, near, adjacent), strict=True):
             rows += [(search, mode, own, place, scores[own], len(found)) for place, own in enumerate(found[:limit], 1)]
     return rows
 
@@ -45,13 +51,39 @@ def test_an_index_ranks_like_a_scan_before_and_after_documents_come_change_and_g
     second = {number: text for number, text in (_texts(1, 150) | first | _texts(2, 30)).items() if number % 11}
     for texts in (first, second, first):
         TextIndex(spark, output).update(frame(spark, texts.items(), _DOCUMENTS))
-        assert_same_rows(TextIndex.open(spark, output).search(_SEARCHES, MATCH_MODES, 9), _scanned(texts, 9))
+        assert_same_rows(TextIndex.open(spark, output).search(_SEARCHES, MATCH_MODES, 9, _SPAN), _scanned(texts, 9))
     changed = sum(first.get(number) != text for number, text in second.items())
     assert spark.read.parquet(f"{output}/segment-1/documents").count() == changed
     TextIndex(spark, output).update(frame(spark, first.items(), _DOCUMENTS))
     assert TextIndex.open(spark, output).segments == 3
 
 
+def test_compacting_sheds_retired_postings_and_makes_older_segments_needless(spark, output, capsys):
+    for seed, count in enumerate((60, 80, 40)):
+        TextIndex(spark, output, max_segments=2).update(frame(spark, _texts(seed, count).items(), _DOCUMENTS))
+    assert TextIndex.open(spark, output).segments_in_use == range(3, 4)
+    held = sum(len({*words_of(text)}) for text in _texts(2, 40).values())
+    assert spark.read.parquet(f"{output}/segment-3/postings").count() == held
+
+    for number in range(3):
+        shutil.rmtree(f"{output}/segment-{number}")
+    texts = _texts(2, 50) | _texts(3, 10)
+    TextIndex.open(spark, output).update(frame(spark, texts.items(), _DOCUMENTS))
+    assert_same_rows(TextIndex.open(spark, output).search(_SEARCHES, MATCH_MODES, 9, _SPAN), _scanned(texts, 9))
+    assert main(["compact", "--index", output]) == 0 and "segment 5" in capsys.readouterr().out
+    assert_same_rows(TextIndex.open(spark, output).search(_SEARCHES, MATCH_MODES, 9, _SPAN), _scanned(texts, 9))
+
+
+def test_a_phrase_is_in_enough_reports_and_beats_chance_and_never_spans_two_reports(spark):
+    texts = ["Fuel pump"] * 4 + ["gear door"] * 3 + ["gear pump"] * 2 + ["no no no no", "fuel", "door", "", None]
+    reports = [report(day(), 1, "PIREP", reportid=number, remarks=text) for number, text in enumerate(texts)]
+    # Of the 12 pairs, 4 begin with fuel and 5 with gear; 6 end with pump and 3 with door.
+    fuel_pump = 2 * (4 * math.log(4 / 2) + 2 * math.log(2 / 4) + 6 * math.log(6 / 4))
+    gear_door = 2 * (3 * math.log(3 / 1.25) + 2 * math.log(2 / 3.75) + 7 * math.log(7 / 5.25))
+    expected = [("fuel", "pump", 4, 4, 2.0, fuel_pump), ("gear", "door", 3, 3, 1.25, gear_door)]
+    assert_same_rows(remark_phrases(spark, sources(spark, postflight_reports=reports * 2), min_reports=2), expected)
+
+
 def test_a_very_common_word_is_split_over_files_and_other_words_stay_unread(session_with, output):
     spark = session_with({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
     index = TextIndex(spark, output)
