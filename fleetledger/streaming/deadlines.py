@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetledger.cleaning.fleet import by_aircraft_id
 from fleetledger.functions.codes import REPAIR_DAYS
+from fleetledger.operators.frames import stack, summarize
 from fleetledger.operators.skew import shuffle_partitions
 from fleetledger.sources import Sources, read_source
 from fleetledger.sources.schemas import ddl
@@ -107,6 +108,14 @@ def watched_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _with_dates(listed, "completed_on").drop("raised")
 
 
+def _catch_up(spark: SparkSession, sources: Sources, folder: str, batch_days: int) -> OrderedFeed:
+    orders = read_source(spark, sources, "work_orders")
+    feed = OrderedFeed(repair_notices(orders), f"{folder}/repair_notices", "dated", batch_days)
+    with sized_for(orders):
+        feed.run(watch_deadlines(feed.stream(), alert_table(spark, folder)))
+    return feed
+
+
 def stream_repair_deadline_alerts(
     spark: SparkSession, sources: Sources, output: str | None = None, *, batch_days: int = 365
 ) -> DataFrame:
@@ -117,9 +126,32 @@ def stream_repair_deadline_alerts(
     counts, and one on the day of the deadline is in time. A later run takes up the orders and completions entered
     since, also those with earlier dates.
     """
-    folder, orders = output_folder(spark, output), read_source(spark, sources, "work_orders")
-    feed = OrderedFeed(repair_notices(orders), f"{folder}/repair_notices", "dated", batch_days)
-    alerts = alert_table(spark, folder)
-    with sized_for(orders):
-        feed.run(watch_deadlines(feed.stream(), alerts))
-    return alerts.read()
+    folder = output_folder(spark, output)
+    _catch_up(spark, sources, folder, batch_days)
+    return alert_table(spark, folder).read()
+
+
+def stream_open_defect_board(
+    spark: SparkSession, sources: Sources, output: str | None = None, *, batch_days: int = 365, warning_days: int = 3
+) -> DataFrame:
+    """Each aircraft with unrepaired defects, and whether the most urgent is ``overdue``, ``due_soon`` or ``in_time``.
+
+    The board is as of the stream's clock, and a defect is due soon with at most ``warning_days`` left. It is put
+    together from the uncleared alerts and the orders in the stream's state, which between them hold each open defect
+    once. The stream and its tables are those of ``stream_repair_deadline_alerts``; either job brings them up to date.
+    """
+    folder = output_folder(spark, output)
+    clock = _catch_up(spark, sources, folder, batch_days).fed().agg(F.max("dated")).scalar()
+    overdue = alert_table(spark, folder).read().where("cleared_on IS NULL")
+    ahead = watched_orders(spark, folder).where("completed_on IS NULL")
+    defects = stack(part.select("aircraft_id", "deadline") for part in (overdue, ahead)).withColumn("as_of", clock)
+    board = summarize(
+        defects.withColumn("days_left", F.date_diff("deadline", "as_of")),
+        ["aircraft_id", "as_of"],
+        open_defects="count(*)",
+        overdue="count_if(days_left < 0)",
+        due_soon=F.count_if(F.col("days_left").between(0, warning_days)),
+        first_deadline="min(deadline)",
+    )
+    status = "CASE WHEN overdue > 0 THEN 'overdue' WHEN due_soon > 0 THEN 'due_soon' ELSE 'in_time' END"
+    return replace_table(board.withColumn("status", F.expr(status)), f"{folder}/open_defect_board")

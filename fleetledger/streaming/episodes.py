@@ -30,7 +30,7 @@ LATEST_REPORT = 31 * DAY
 # Watermarks cannot be negative, so the stream's clock starts this long before 1970.
 _CLOCK_ORIGIN = 2**22 * DAY
 
-_STATION = ["airport", "aircraft_id"]
+STATION = ["airport", "aircraft_id"]
 _EPISODES = "airport string, aircraft_id string, starttime timestamp_ntz, endtime timestamp_ntz, events bigint"
 _SET_ASIDE = ddl({**SOURCE_COLUMNS["maintenance_events"], "arrived": "timestamp_ntz"})
 
@@ -71,7 +71,7 @@ class EpisodeTables:
         seconds = (micros_between("starttime", "endtime") + EPISODE_GAP).cast("decimal(19,0)") / SECOND
         episodes = summarize(
             clocked,
-            [*_STATION, F.session_window("clock", F.make_interval(secs=seconds))],
+            [*STATION, F.session_window("clock", F.make_interval(secs=seconds))],
             starttime="min(starttime)",
             endtime="max(endtime)",
             events="count(*)",
@@ -89,7 +89,7 @@ class EpisodeTables:
         """The episodes that the stream still remembers, read from its state."""
         if (state := remembered(self._spark, self.closed.path)) is None:
             return self.closed.read_batches([])
-        return state.select("value.*").select(*_STATION, "min", "max", "count").toDF(*self.closed.schema.names)
+        return state.select("value.*").select(*STATION, "min", "max", "count").toDF(*self.closed.schema.names)
 
 
 def stream_maintenance_episodes(

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 from random import Random
 
@@ -9,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetledger.operators.integrity import IntegrityError
-from fleetledger.streaming.deadlines import stream_repair_deadline_alerts, watched_orders
+from fleetledger.streaming.deadlines import stream_open_defect_board, stream_repair_deadline_alerts, watched_orders
 from fleetledger.streaming.episodes import EpisodeTables, stream_maintenance_episodes
-from tests.building import at, day, sources
+from fleetledger.streaming.overdue_flying import overdue_spells
+from fleetledger.streaming.restatement import restated_episodes
+from tests.building import at, day, frame, sources
 from tests.checking import assert_same_rows, rows_of
 
 TICK = timedelta(microseconds=1)
@@ -115,3 +118,54 @@ def test_episodes_before_1970_equal_brute_force_across_instalments_and_stops(spa
             stream_maintenance_episodes(spark, tables, output, batch_days=70)
     assert_same_rows(stream_maintenance_episodes(spark, tables, output, batch_days=70), expected)
     assert EpisodeTables(spark, output).tracked().count() == sum(status == "open" for status, *_ in expected)
+
+
+def test_the_board_has_each_open_defect_once_as_it_moves_from_the_state_to_the_alerts(spark, output):
+    orders = []
+
+    def after(*more: dict) -> list[tuple]:
+        orders.extend(more)
+        return rows_of(stream_open_defect_board(spark, sources(spark, work_orders=orders), output, batch_days=10**6))
+
+    first = order(1, day(), category="B")
+    assert after(first, first, order(2, day(6), day(6))) == [("A", day(6), 1, 0, 0, day(10), "in_time")]
+    assert after(order(3, day(10))) == [("A", day(10), 2, 0, 2, day(10), "due_soon")]
+    assert after(order(3, day(10), day(11))) == [("A", day(11), 1, 1, 0, day(10), "overdue")]
+    assert after(order(1, day(), day(12), "B")) == []
+
+
+def test_overdue_spells_equal_a_walk_through_the_calendar(spark):
+    random, alerts, expected = Random(2), [("A", day(140), None), ("C", day(3), day(4)), ("D", day(3), None)], []
+    for deadline in random.choices(range(130), k=60):
+        alerts += [(random.choice("AB"), day(deadline), day(deadline + random.randint(1, 6)))] * random.randint(1, 2)
+    flights = [(random.choice("ABCE"), day(random.randrange(150)), 30 * 60 * 10**6) for _ in range(700)]
+    for aircraft in "ABCD":
+        own = [(deadline, cleared or date.max) for holder, deadline, cleared in alerts if holder == aircraft]
+        standing = [(today, sum(start < today < end for start, end in own)) for today in map(day, range(151))]
+        for spell in (dict(run) for overdue, run in groupby(standing, lambda counted: counted[1] > 0) if overdue):
+            flown = sum(holder == aircraft and dated in spell for holder, dated, _ in flights)
+            cleared = None if day(150) in spell else max(spell) + timedelta(1)
+            expected.append((aircraft, min(spell), cleared, max(spell.values()), flown, flown / 2))
+    spells = overdue_spells(
+        frame(spark, alerts, "aircraft_id string, deadline date, cleared_on date"),
+        frame(spark, flights, "aircraft_id string, date_code date, flight_micros bigint"),
+    )
+    assert len(expected) > 20
+    assert_same_rows(spells, expected)
+
+
+def test_a_late_event_joins_the_episodes_within_a_day_of_it_and_no_others(spark):
+    streamed = [
+        ("closed", "QAA", "A", at(0), at(2), 3),
+        *[("late", "QAA", "A", at(26), at(800), 1)] * 2,
+        ("closed", "QAA", "A", at(100), at(110), 1),
+        ("open", "QAA", "A", at(824), at(825), 2),
+        ("invalid", "QAA", "A", at(830), at(829), 1),
+        ("closed", "QAB", "A", at(30), at(31), 1),
+        ("closed", "QAA", "B", at(0), at(2) - TICK, 1),
+        ("late", "QAA", "B", at(26), at(800), 1),
+        ("open", "QAA", "B", at(824) + TICK, at(825), 1),
+    ]
+    schema = "status string, airport string, aircraft_id string, starttime timestamp_ntz, endtime timestamp_ntz"
+    expected = [("QAA", "A", at(0), at(825), 8, 2, 3, 812.0), ("QAA", "B", at(26), at(800), 1, 1, 0, 774.0)]
+    assert_same_rows(restated_episodes(frame(spark, streamed, f"{schema}, events bigint")), expected)
