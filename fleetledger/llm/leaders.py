@@ -12,6 +12,11 @@ _VACANT = np.iinfo(np.int64).min
 _MOST_WAITING = 1 << 18
 
 
+def marked_cells(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` for a matrix with few marks, which are found many times faster in one flat run."""
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])
+
+
 class Leaders:
     """For each of several lists its ``size`` highest integer scores so far, with their ids; ties go to the smaller id.
 
@@ -30,9 +35,13 @@ class Leaders:
 
     def offer(self, lists: np.ndarray, ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray) -> None:
         """Offer the eligible cells of a matrix of scores, which has a row for each of ``lists`` and a column per id."""
-        rows, columns = np.nonzero(eligible & (scores >= self.scores[lists, -1:]))
-        lists, ids, scores = lists[rows], ids[columns], scores[rows, columns]
-        better = (scores > self.scores[lists, -1]) | (ids < self.ids[lists, -1])
+        rows, columns = marked_cells(eligible & (scores >= self.scores[lists, -1:]))
+        self.offer_each(lists[rows], ids[columns], scores[rows, columns])
+
+    def offer_each(self, lists: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Offer each id with its score to the list at the same index."""
+        last = self.scores[lists, -1]
+        better = (scores > last) | (scores == last) & (ids < self.ids[lists, -1])
         if better.any():
             self._offers.append((lists[better], ids[better], scores[better]))
             self._waiting += np.count_nonzero(better)

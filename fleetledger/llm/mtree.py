@@ -124,8 +124,8 @@ class _Walk:
     def _open(self, page: int, asking: np.ndarray, reach: np.ndarray) -> None:
         tree, entries = self._tree, slice(*self._tree.page_starts[page : page + 2])
         # By the triangle inequality, stored distances rule an entry out without a look at its vector.
-        gaps = np.abs(self._to_parent[asking, page, None] - tree.parent_distances[entries]) - tree.radii[entries]
-        possible = gaps <= reach
+        own, stored, radii = self._to_parent[asking, page, None], tree.parent_distances[entries], tree.radii[entries]
+        possible = (stored + radii >= own - reach) & (stored - radii <= own + reach)
         scores = self._scores(self._queries[asking], self._entries[entries], possible)
         if tree.children[entries.start] == LEAF:
             ids = tree.ids[tree.members[entries]]
