@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from fleetledger.llm.blocks import HELD_BYTES, STREAMED_BYTES, Arrays, meet_blocks, pack_blocks, usable_vectors
 from fleetledger.llm.integer_vectors import unpack
 from fleetledger.llm.kronecker import score_tiles
-from fleetledger.llm.leaders import Leaders, ranked
+from fleetledger.llm.leaders import Leaders, marked_cells, ranked
 from fleetledger.llm.tasks import named
 from fleetledger.operators.frames import summarize
 from fleetledger.storage.workspace import staged, workbench
@@ -62,17 +62,24 @@ def _floored_share(scores: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _find_negatives(count: int, band: tuple[int, int], anchors: Arrays, blocks: Iterator[Arrays]) -> Iterator[tuple]:
-    """Each score is computed once and offered to all the anchor's positives in whose band it lies."""
+    """Each score is computed once and offered to all the anchor's positives in whose band it lies.
+
+    Nearly all scores are too low for any of the anchor's lists, and are dropped before the single bands are looked at.
+    """
     positive_scores, places = anchors["positive_scores"], anchors["taken"].shape[1]
     lowest = -_floored_share(-positive_scores, band[0])
     highest = np.where(anchors["taken"], _floored_share(positive_scores, band[1]), lowest - 1)
-    leaders = Leaders(positive_scores.size, count)
+    lowest[highest < lowest] = np.iinfo(np.int64).max
+    leaders, ceilings = Leaders(positive_scores.size, count), highest.max(axis=1, keepdims=True)
     for block in blocks:
         for rows, columns, scores in score_tiles(anchors["vectors"], block["vectors"]):
-            foreign = anchors["labels"][rows, None] != block["labels"][columns]
+            floors = np.maximum(lowest[rows], leaders.last_scores.reshape(-1, places)[rows])
+            ours, theirs = marked_cells((scores >= floors.min(axis=1, keepdims=True)) & (scores <= ceilings[rows]))
+            asking, ids, found = rows[ours], block["ids"][columns][theirs], scores[ours, theirs]
+            foreign = anchors["labels"][asking] != block["labels"][columns][theirs]
             for place in range(places):
-                in_band = (scores >= lowest[rows, place, None]) & (scores <= highest[rows, place, None])
-                leaders.offer(rows * places + place, block["ids"][columns], scores, foreign & in_band)
+                fit = np.flatnonzero(foreign & (found >= floors[ours, place]) & (found <= highest[asking, place]))
+                leaders.offer_each(asking[fit] * places + place, ids[fit], found[fit])
             leaders.settle()
     lists, ids, scores = leaders.entries()
     asking, place = pair = np.divmod(lists, places)

@@ -53,3 +53,21 @@ def test_the_band_includes_its_ends_and_is_empty_below_zero(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert mine_hard_negatives(embeddings(spark, []), F.lit(True)).count() == 0
+
+
+def test_lists_that_fill_up_over_many_tiles_lose_no_tie_and_do_not_starve_a_narrow_band(session_with):
+    spark, random = session_with({"spark.sql.shuffle.partitions": "1"}), np.random.default_rng(0)
+    vectors, labels, ids = random.integers(-6, 7, (4000, 3)), random.integers(1, 4, 4000), random.permutation(4000)
+    # The few rows of label 0 have positives of all strengths, down to scores below zero.
+    labels[ids < 6], expected = 0, []
+    for anchor in np.flatnonzero(ids < 140):
+        scores = vectors @ vectors[anchor]
+        best_first = np.lexsort((ids, -scores))
+        alike, foreign = (best_first[(labels[best_first] == labels[anchor]) == same] for same in (True, False))
+        for positive in alike[alike != anchor][:5]:
+            top = scores[positive]
+            hard = foreign[(30 * top <= 100 * scores[foreign]) & (100 * scores[foreign] <= 90 * top)][:10]
+            expected += [(ids[anchor], ids[positive], at, ids[own], top, scores[own]) for at, own in enumerate(hard, 1)]
+    table = embeddings(spark, list(zip(ids.tolist(), vectors.astype(float).tolist(), labels.tolist(), strict=True)))
+    mined = mine_hard_negatives(table, F.col("vec_id") < 140, scale=1)
+    assert_same_rows(mined, [tuple(map(int, row)) for row in expected])
