@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import summarize
-from fleetledger.operators.skew import lookup_join
+from fleetledger.operators.skew import lookup_join, spread
 from fleetledger.storage.workspace import staged
 
 _PAIR = ["first_word", "second_word"]
@@ -29,9 +29,10 @@ def collocations(occurrences: DataFrame, min_documents: int) -> DataFrame:
     occurrences, documents, expected (the occurrences if words followed each other at random) and strength (the
     log-likelihood ratio against that). Expectations come from all pairs, also those too rare to be returned.
 
-    Only a document's own words meet in one task. Pairs are counted before they are shuffled, and those of a word that
-    stands beside very many others stay spread over the tasks.
+    Only a document's own words have to meet in one task, and more words make more tasks, not larger ones. Pairs are
+    counted before they are shuffled, and those of a word that stands beside very many others stay spread out.
     """
+    occurrences = spread(occurrences, occurrences.count(), ["doc_id"])
     following = F.lead("word").over(Window.partitionBy("doc_id").orderBy("position"))
     adjacent = occurrences.select("doc_id", "word", following).toDF("doc_id", *_PAIR).dropna()
     per_document = summarize(adjacent, ["doc_id", *_PAIR], repeats="count(*)")

@@ -1,5 +1,6 @@
 """Finding keys with too many rows for one task, and joining around them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 BUSY_ROWS_SETTING = "spark.fleetledger.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 50_000
 
+TASK_ROWS_SETTING = "spark.fleetledger.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 # A key outside the busiest this many holds less than that fraction of all rows, and takes the ordinary path.
 _BUSIEST = 4096
 
@@ -22,6 +26,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, count: int, keys: Sequence[str], *, by_range: bool = False) -> DataFrame:
+    """Shuffle up to ``count`` rows by their keys, over as many tasks as keep each to ``spark.fleetledger.taskRows``.
+
+    Spark sizes tasks by compressed bytes. Rows as short and repetitive as words then come to a task by the million, and
+    take dozens of times those bytes once they are sorted or grouped. Rows that one task can hold are left to Spark.
+    """
+    spark, shuffle = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    tasks = math.ceil(count / max(int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))), 1))
+    return shuffle(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else shuffle(*keys)
+
+
 @dataclass(frozen=True)
 class BusyKeys:
     """``condition`` is SQL that selects the rows of the busy keys, the largest of which has ``most_rows``."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import listed_rows, stack, summarize
-from fleetledger.operators.skew import shuffle_partitions
+from fleetledger.operators.skew import shuffle_partitions, spread
 from fleetledger.storage import files
 from fleetledger.storage.tables import replace_table
 from fleetledger.storage.workspace import staged
@@ -89,10 +89,11 @@ class TextIndex:
         added = staged(given.withColumn("words", F.regexp_extract_all(plain, F.lit(_WORD), 0)).drop("text"))
         added = added.withColumn("length", F.size("words"))
         moved = stack([added.selectExpr("1 AS sign", "length"), retired.selectExpr("-1 AS sign", "length")])
-        moved = summarize(moved, [], rows="count(*)", documents="sum(sign)", words="sum(sign * length)").first()
+        changes = {"documents": "sum(sign)", "words": "sum(sign * length)"}
+        moved = summarize(moved, [], rows="count(*)", new_words="sum(IF(sign > 0, length, 0))", **changes).first()
         if moved.rows or not self.segments:
-            totals = self._totals | {name: self._totals[name] + (moved[name] or 0) for name in ("documents", "words")}
-            self._write_segment(self._inverted(added), added.drop("words"), retired, totals)
+            totals = self._totals | {name: self._totals[name] + (moved[name] or 0) for name in changes}
+            self._write_segment(self._inverted(added, moved.new_words or 0), added.drop("words"), retired, totals)
         if len(self.segments_in_use) > self._max_segments:
             self.compact()
 
@@ -101,7 +102,8 @@ class TextIndex:
         if len(self.segments_in_use) > 1:
             postings, documents = (self._live(table).drop("segment") for table in ("postings", "documents"))
             none, totals = listed_rows(self._spark, [], _SCHEMAS["retired"]), self._totals | {"oldest": self.segments}
-            self._write_segment(postings.repartitionByRange(*_POSTING_ORDER), documents, none, totals)
+            postings = spread(postings, totals["words"], _POSTING_ORDER, by_range=True)
+            self._write_segment(postings, documents, none, totals)
 
     def search(
         self, searches: Sequence[str], modes: Sequence[str] = ("any",), limit: int = 100, span: int = 8
@@ -181,11 +183,11 @@ class TextIndex:
         retired = stack(self._read("retired", number) for number in self.segments_in_use[1:])
         return rows.join(retired, retired.columns, "left_anti")
 
-    def _inverted(self, documents: DataFrame) -> DataFrame:
+    def _inverted(self, documents: DataFrame, words: int) -> DataFrame:
         places = documents.selectExpr("doc_id", "length", "posexplode(words) AS (position, word)")
         places = places.withColumn("bucket", (F.crc32("word") % self._totals["buckets"]).cast("int"))
         listed = {"length": "max(length)", "positions": "sort_array(collect_list(position))"}
-        return summarize(places.repartitionByRange(*_POSTING_ORDER), _POSTING_ORDER, **listed)
+        return summarize(spread(places, words, _POSTING_ORDER, by_range=True), _POSTING_ORDER, **listed)
 
     def _write_segment(self, postings: DataFrame, documents: DataFrame, retired: DataFrame, totals: dict) -> None:
         folder = self._folder(self.segments)

@@ -6,7 +6,11 @@ import shutil
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
+
 from fleetledger.cli import main
+from fleetledger.operators.collocations import collocations
+from fleetledger.operators.skew import TASK_ROWS_SETTING
 from fleetledger.operators.text_index import MATCH_MODES, TextIndex, words_of
 from fleetledger.plans.maintenance.logbook import remark_phrases, search_report_remarks
 from tests.building import at, day, frame, report, sources
@@ -97,6 +101,30 @@ def test_a_very_common_word_is_split_over_files_and_other_words_stay_unread(sess
     assert rows_of(index.search(["THE"], limit=1).select("doc_id", "matches")) == [(0, 4000)]
 
 
+def test_more_words_are_indexed_and_compacted_by_more_tasks_and_not_by_larger_ones(session_with, output):
+    spark = session_with({TASK_ROWS_SETTING: 500})
+    index = TextIndex(spark, output)
+    for count in (1000, 6000):
+        index.update(spark.range(count).selectExpr("id AS doc_id", "'the w' || id % 7 AS text"))
+    index.compact()
+    written = [pq.read_metadata(path).num_rows for path in Path(output).glob("*/postings/*/*.parquet")]
+    assert sum(written) == 2 * 12_000 and max(written) < 750
+
+
+def test_more_words_are_paired_by_more_tasks(session_with):
+    spark = session_with({TASK_ROWS_SETTING: 100})
+    words = spark.range(0, 4000, 1, 1).selectExpr("id div 4 AS doc_id", "id % 4 AS position", "'w' || id % 2 AS word")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "pairing")
+    try:
+        found = rows_of(collocations(words, 1).drop("expected", "strength"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found) == [("w0", "w1", 2000, 1000), ("w1", "w0", 1000, 1000)]
+    stages = [stage for job in tracker.getJobIdsForGroup("pairing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 40
+
+
 def test_a_report_is_its_latest_remarks_and_can_be_searched_from_the_command_line(spark, output, capsys):
     sent = [(1, 0, "old pump"), (1, 1, "worn seal"), (1, 1, "new pump"), (1, 2, None), (2, 0, None), (3, 0, "")]
     reports = [report(day(), 1, "PIREP", reportid=own, recordedat=at(hour), remarks=text) for own, hour, text in sent]
