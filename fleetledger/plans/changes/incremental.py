@@ -4,7 +4,7 @@ A batch adds its own flights and takes away those, new or old, that it reveals a
 rounded only for publication, so applying those differences equals a full rebuild.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -57,13 +57,18 @@ _MOVEMENTS = """aircraft_id string, month date, flight_micros decimal(30,0), fli
 _ROLE_MOVEMENTS = "reporteur_id bigint, reporteurclass string, logbook_entries bigint"
 
 
-def _flight_movements(ledger: Ledger, number: int, flights: DataFrame) -> DataFrame:
-    """By how much raw flights, and the overlaps that they reveal, move the totals of each aircraft and day."""
+def _signed_flights(ledger: Ledger, number: int, flights: DataFrame) -> DataFrame:
+    """The usable ones of these raw flights with a ``sign`` of 1, and those that they reveal as overlapped with -1."""
     entered = repaired_flights(flights).where("cancelled OR completed")
     removed = ledger.record(number, entered.where("completed")).selectExpr("*", "-1 AS sign", "true AS completed")
+    return with_measures(stack([entered.selectExpr("*", "1 AS sign"), removed]))
+
+
+def _flight_movements(signed: DataFrame, period: str | Column) -> DataFrame:
+    """By how much signed flights move the totals of each aircraft and ``period``."""
     return summarize(
-        with_measures(stack([entered.selectExpr("*", "1 AS sign"), removed])),
-        FACT_FLIGHT_DAILY.key,
+        signed,
+        ["aircraft_id", period],
         flight_micros=exact_total("sign * flight_micros"),
         flight_cycles="sum(IF(completed, sign, 0))",
         cancellations="count_if(cancelled)",
@@ -88,7 +93,8 @@ class IncrementalDailyFact:
         """Merge raw flights that no earlier step held. A step that is already loaded is skipped."""
         if not self._days.stored.awaits(step.number):
             return
-        moved = replace_table(_flight_movements(self._ledger, step.number, step.rows), f"{self._path}/incoming")
+        signed = _signed_flights(self._ledger, step.number, step.rows)
+        moved = replace_table(_flight_movements(signed, "date_code"), f"{self._path}/incoming")
         totals = ("flight_micros", "flight_cycles", "cancellations")
         days = self._days.with_stored(moved)
         days = days.withColumns({total: F.expr(f"bigint(coalesce(old.{total}, 0) + {total})") for total in totals})
@@ -121,11 +127,15 @@ def _dated_within(days: list[date]) -> Column:
     return F.col("reportingdate").between(days[0], days[-1]) if days else F.lit(False)
 
 
+def _month_codes(days: Iterable[date]) -> list[str]:
+    return sorted({f"{day.year:04}-{day.month:02}" for day in days})
+
+
 class IncrementalMonthlyFacts:
     """The monthly and the logbook fact, taking new flights, slots and reports in numbered steps.
 
     Every step logs how it moves each aircraft-month, whether or not that counts yet. The facts are then restated for
-    those aircraft-months, and for the months that have gained or lost their flights, their first day or their last.
+    the rows that moved, and for the months that have gained or lost their flights, their first day or their last.
     Their dimensions follow with every step, and ``publish`` puts the facts beside those to make a warehouse.
     """
 
@@ -143,37 +153,41 @@ class IncrementalMonthlyFacts:
 
     def load(self, step: Step) -> None:
         """Merge raw rows, each with the name of its ``source``. A step that is already loaded is skipped."""
-        if not self._facts[FACT_LOGBOOK].stored.awaits(step.number):
+        if not any(table.stored.awaits(step.number) for table in self._facts.values()):
             return
         self._warehouse.withdraw(self._tables)
-        moved = self._log_movements(step).select("aircraft_id", "month").distinct()
+        self._log_movements(step)
         before, days = self._flight_days(step.number), self._flight_days(step.number + 1)
-        months = {day.replace(day=1) for day in days}
         ends = {*before[:1], *before[-1:]} ^ {*days[:1], *days[-1:]}
-        shifted = months ^ {day.replace(day=1) for day in before}
+        shifted = {day.replace(day=1) for day in days} ^ {day.replace(day=1) for day in before}
         if ends:
             shifted |= {day.replace(day=1) for day in before[:1] + before[-1:] + days[:1] + days[-1:]}
 
-        month, log = F.col("month"), self._movements.read()
-        others = {row.month for row in moved.select("month").distinct().collect()} - shifted
-        touched = log.where(month.isin(others)).join(moved, moved.columns, "left_semi")
-        totals = summarize(
-            stack([log.where(month.isin(shifted)), touched]),
-            ["aircraft_id", "month", "reporteur_id"],
-            logbook_entries=F.sum(F.when(_dated_within(days), F.col("reports")).otherwise(0)),
-            **sums(*FLIGHT_TOTALS, *SLOT_TOTALS, "slots"),
-        ).withColumns({"month_code": month_code("month"), "has_flights": month.isin(months)})
-        totals = replace_table(totals.join(self._fleet, "aircraft_id", "left_semi"), f"{self._path}/restated")
-
-        self._log_roles(step.number, before, days)
-        self._replace_dimensions()
-        monthly, logbook = self._facts.values()
-        rows = monthly.with_stored(monthly_fact(totals.where("reporteur_id IS NULL")))
-        monthly.merge(step, rows, visible="has_flights AND flight_cycles + cancellations + slots > 0")
-        rows = logbook.with_stored(totals.where("reporteur_id IS NOT NULL"))
-        logbook.merge(step, rows, visible="has_flights AND logbook_entries > 0")
-        dangling = dangling_references(self._rows_of, list(self._facts))
-        require_none(dangling, f"the facts refer to missing dimension rows after batch {step.batch}")
+        def merge(fact: Table, rows: DataFrame, months: set[date], counts: str) -> None:
+            table, has_flights = self._facts[fact], F.col("month_code").isin(_month_codes(days))
+            rows = table.with_stored(rows.withColumn("has_flights", has_flights), _month_codes(months))
+            table.merge(step, rows, visible=f"has_flights AND {counts} > 0")
+
+        def load_months() -> None:
+            # Clean flights never overlap, so their totals fit a bigint, which is much faster to add up and round.
+            totals = {total: f"coalesce(sum(bigint({total})), 0)" for total in FLIGHT_TOTALS}
+            totals |= sums(*SLOT_TOTALS, "slots")
+            rows, months = self._restated(step.number, "reporteur_id IS NULL", shifted, **totals)
+            merge(FACT_FLIGHT_MONTHLY, monthly_fact(rows), months, "flight_cycles + cancellations + slots")
+
+        def load_logbook() -> None:
+            # A step counts as loaded once both facts have it, so the dimensions must be in place before that.
+            self._log_roles(step.number, before, days)
+            self._replace_dimensions()
+            entries = F.sum(F.when(_dated_within(days), F.col("reports")).otherwise(0))
+            rows, months = self._restated(step.number, "reporteur_id IS NOT NULL", shifted, logbook_entries=entries)
+            merge(FACT_LOGBOOK, rows, months, "logbook_entries")
+
+        run_together(self._warehouse.spark, [load_months, load_logbook])
+        # Telling the current rows from replaced ones takes a shuffle, and matters only if one of either kind dangles.
+        if not self._dangling(TrackedTable.versions).isEmpty():
+            problem = f"the facts refer to missing dimension rows after batch {step.batch}"
+            require_none(self._dangling(TrackedTable.read), problem)
 
     def publish(self) -> None:
         """Copy the facts into the warehouse and open it for queries, unless no step has been loaded since last time."""
@@ -182,8 +196,8 @@ class IncrementalMonthlyFacts:
         with self._warehouse.loading(self._tables):
             if not self._movements.batches():
                 self._replace_dimensions()
-            for fact, table in self._facts.items():
-                self._warehouse.replace(fact, table.read())
+            copies = [partial(self._warehouse.replace, fact, table.read()) for fact, table in self._facts.items()]
+            run_together(self._warehouse.spark, copies)
             require_none(broken_constraints(self._warehouse.read, self._tables), "the facts break their constraints")
 
     def read(self) -> DataFrame:
@@ -192,16 +206,34 @@ class IncrementalMonthlyFacts:
         measures = [column for fact in self._facts for column in fact.columns if column not in FACT_LOGBOOK.key]
         return both.select("table_name", *FACT_LOGBOOK.key, *measures, "changed_in_batch")
 
-    def _log_movements(self, step: Step) -> DataFrame:
+    def _log_movements(self, step: Step) -> None:
         flights, slots, reports = (step.rows.where(F.col("source") == name) for name in _TAKEN_COLUMNS)
-        days = replace_table(_flight_movements(self._ledger, step.number, flights), f"{self._path}/incoming")
-        self._calendar.append(step.number, summarize(days, ["date_code"], flights="sum(flight_cycles + cancellations)"))
-        flying = summarize(days, ["aircraft_id", month_start("date_code").alias("month")], **sums(*FLIGHT_TOTALS))
+        signed = _signed_flights(self._ledger, step.number, flights)
+        flying = _flight_movements(signed, month_start("date_code").alias("month"))
         usable = by_aircraft_id(reports).dropna(subset=["reporteurid", "reporteurclass", "reportingdate"])
         usable = usable.withColumns({"month": month_start("reportingdate"), "reporteur_id": F.col("reporteurid")})
         grain = ["aircraft_id", "month", "reporteur_id", "reporteurclass", "reportingdate"]
         filed = summarize(usable, grain, reports="count(*)")
-        return self._movements.append(step.number, stack([flying, slot_months(slots), filed]))
+        logs = {
+            self._movements: stack([flying, slot_months(slots), filed]),
+            self._calendar: summarize(signed, ["date_code"], flights="sum(sign)"),
+        }
+        run_together(self._warehouse.spark, [partial(log.append, step.number, rows) for log, rows in logs.items()])
+
+    def _restated(
+        self, step: int, kind: str, shifted: set[date], **totals: str | Column
+    ) -> tuple[DataFrame, set[date]]:
+        """The ``totals`` so far of the movements that meet the condition ``kind``, and the months in which they lie.
+
+        They are given for the keys that the step has moved, and for all keys of the ``shifted`` months.
+        """
+        own = self._movements.read_batches([step]).where(kind)
+        earlier = self._movements.read_batches(self._movements.batches(before=step)).where(kind)
+        months = shifted | {row.month for row in own.select("month").dropna().distinct().collect()}
+        month, log = F.col("month"), stack([own.withColumn("moved", F.lit(True)), earlier])
+        listed = join_fleet(log.where(month.isin(months)), self._fleet.select("aircraft_id"), "left_semi")
+        rows = summarize(listed, ["aircraft_id", "month", "reporteur_id"], moved="bool_or(moved)", **totals)
+        return rows.where(F.col("moved") | month.isin(shifted)).withColumn("month_code", month_code("month")), months
 
     def _log_roles(self, step: int, days_before: list[date], days: list[date]) -> None:
         """How the kept reports of each reporter and class change: by the step's own, and as the flights' span moves."""
@@ -226,8 +258,11 @@ class IncrementalMonthlyFacts:
         }
         run_together(spark, [partial(self._warehouse.replace, *dimension) for dimension in dimensions.items()])
 
-    def _rows_of(self, table: Table) -> DataFrame:
-        return self._facts[table].read() if table in self._facts else self._warehouse.read(table)
+    def _dangling(self, read: Callable[[TrackedTable], DataFrame]) -> DataFrame:
+        def rows_of(table: Table) -> DataFrame:
+            return read(self._facts[table]) if table in self._facts else self._warehouse.read(table)
+
+        return dangling_references(rows_of, list(self._facts))
 
     def _flight_days(self, before_step: int) -> list[date]:
         moved = self._calendar.read_batches(self._calendar.batches(before=before_step))

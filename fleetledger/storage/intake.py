@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import stack, summarize
+from fleetledger.session import changed_settings
 from fleetledger.sources.schemas import ddl
 from fleetledger.storage import files
 from fleetledger.storage.tables import KeyedTable, replace_table
 
+# A task that may keep a file open for each of a few batches does not have to sort its rows by batch first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Raw rows consist mostly of ids and times that seldom repeat, for which dictionaries cost much time and save little.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 
 class Step(NamedTuple):
     """The rows of one ``batch`` that one run has found. Steps are numbered from 1 in the order in which they load."""
@@ -47,7 +53,8 @@ def take_in(source: DataFrame, path: str, cutoffs: Sequence[date]) -> Iterator[S
     new = unseen_rows(rows, spark.read.schema(rows.schema).parquet(*runs, recursiveFileLookup=True)) if runs else rows
     if new is not None:
         runs.append(f"{path}/run-{len(runs)}")
-        replace_table(new.withColumn("batch", batch), runs[-1], ["batch"])
+        with changed_settings(spark, _WRITE_UNSORTED):
+            replace_table(new.withColumn("batch", batch), runs[-1], ["batch"], **_PLAIN_ENCODING)
 
     parts = ((own, f"{run}/batch={own}") for run in runs for own in range(1, len(cutoffs) + 2))
     begun = 1
@@ -72,10 +79,14 @@ class TrackedTable:
         schema = ddl({**columns, **kept, "now": state, "before_batch": state, "batch": "int"})
         self.stored = KeyedTable(spark, path, schema, key, sort_by=sort_by)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add each key's stored row as the struct ``old``. Only the periods that the rows have are read."""
-        periods = [period for (period,) in rows.select(self._sort_by).distinct().collect()]
-        nearby = self.stored.read().where(F.col(self._sort_by).isin(periods))
+    def with_stored(self, rows: DataFrame, periods: Sequence | None = None) -> DataFrame:
+        """Add each key's stored row as the struct ``old``. Only the periods that the rows have are read.
+
+        A caller who knows those ``periods`` spares the pass over the rows that finds them.
+        """
+        if periods is None:
+            periods = [period for (period,) in rows.select(self._sort_by).distinct().collect()]
+        nearby = self.stored.read().where(F.col(self._sort_by).isin(list(periods)))
         return rows.join(nearby.selectExpr(*self._key, "struct(*) AS old"), self._key, "left")
 
     def merge(self, step: Step, rows: DataFrame, visible: str) -> None:
@@ -91,4 +102,10 @@ class TrackedTable:
         self.stored.merge(step.number, rows.selectExpr("*", f"struct(shown, {changed}) AS now"))
 
     def read(self) -> DataFrame:
-        return self.stored.read().where("now.shown IS NOT NULL").select(*self._columns, "now.changed_in_batch")
+        measures = (column for column in self._columns if column not in self._key)
+        rows = self.stored.read(*measures, "now.changed_in_batch AS changed_in_batch", "now.shown IS NOT NULL AS shown")
+        return rows.where("shown").select(*self._columns, "changed_in_batch")
+
+    def versions(self) -> DataFrame:
+        """The published rows, among some that have since changed or disappeared. Needs no shuffle."""
+        return self.stored.versions().where("now.shown IS NOT NULL").select(*self._columns)

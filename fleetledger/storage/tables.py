@@ -15,9 +15,10 @@ from fleetledger.storage.files import finished_folders
 _BATCH_PREFIX = "batch-"
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return them as stored."""
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="static", **options)
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -112,18 +113,28 @@ class KeyedTable:
         if len(pending) >= self.max_pending:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later merges do not change a DataFrame that was already returned."""
+    def read(self, *values: str) -> DataFrame:
+        """The current rows. Later merges do not change a DataFrame that was already returned.
+
+        Given SQL expressions as ``values``, the rows have just the key and those, and nothing else is shuffled.
+        """
         snapshot, pending = self._state()
-        rows = self._snapshots.read_batches(snapshot)
+        wanted = [*self.key, *values] if values else self._snapshots.schema.names
+        rows = self._snapshots.read_batches(snapshot).selectExpr(*wanted)
         if not pending:
             return rows
-        changes = self._changes.read_batches(pending)
-        values = [column for column in rows.columns if column not in self.key]
-        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values, "_present"), "_batch").alias("_row"))
+        changes = self._changes.read_batches(pending).selectExpr(*wanted, "_batch", "_present")
+        others = [column for column in rows.columns if column not in self.key]
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*others, "_present"), "_batch").alias("_row"))
         upserts = latest.where("_row._present").select(*self.key, "_row.*").drop("_present")
         return rows.join(changes, self.key, "left_anti").unionByName(upserts).select(*rows.columns)
 
+    def versions(self) -> DataFrame:
+        """The current rows, and those replaced or deleted since the latest snapshot. Needs no shuffle."""
+        snapshot, pending = self._state()
+        rows = self._snapshots.read_batches(snapshot)
+        return rows.union(self._changes.read_batches(pending).where("_present").select(*rows.columns))
+
     def compact(self) -> None:
         """Write the current rows as a new snapshot, after which older folders are no longer read."""
         _, pending = self._state()

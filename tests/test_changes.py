@@ -111,6 +111,46 @@ def test_slots_and_reports_enter_and_leave_the_monthly_facts_with_the_flights(sp
     assert_same_rows(warehouse.read(DIM_REPORTEUR), [(2, "MAREP", ""), (3, "PIREP", "")])
 
 
+def _refresh_two_batches(spark, output):
+    """The second batch has a flight and a new reporter's report, in the month of the first one's."""
+    second = at(days=10)
+    tables = sources(
+        spark,
+        flights=[flight(1, at(1), at(2)), flight(2, at(3), at(4), recordedat=second)],
+        maintenance_slots=[],
+        postflight_reports=[report(day(), 1, "PIREP"), report(day(), 2, "PIREP", recordedat=second)],
+        aircraft_lookup=[listed("A")],
+    )
+    return incremental_monthly_fact_refresh(spark, tables, output, cutoffs=[day(10)])
+
+
+def test_a_batch_rewrites_only_the_rows_that_it_moves_even_if_one_fact_is_stopped(spark, output, monkeypatch):
+    merge = KeyedTable.merge
+
+    def stop_the_monthly_fact(self, batch, *changes, **options):
+        if batch == 2 and self.path.endswith(FACT_FLIGHT_MONTHLY.name):
+            raise InterruptedError
+        merge(self, batch, *changes, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "merge", stop_the_monthly_fact)
+        _refresh_two_batches(spark, output)
+    facts = _refresh_two_batches(spark, output).select("reporteur_id", "flight_cycles", "changed_in_batch")
+    assert set(rows_of(facts)) == {(None, 2, 2), (1, None, 1), (2, None, 2)}
+    assert pq.read_table(f"{output}/monthly_facts/fact_logbook/changes/batch-2")["reporteur_id"].to_pylist() == [2]
+
+
+def test_a_reporter_missing_from_the_dimension_stops_the_batch_that_refers_to_it(spark, output, monkeypatch):
+    replace = Warehouse.replace
+
+    def lose_a_reporter(self, table, rows):
+        replace(self, table, rows.where("reporteur_id != 2") if table is DIM_REPORTEUR else rows)
+
+    monkeypatch.setattr(Warehouse, "replace", lose_a_reporter)
+    with pytest.raises(IntegrityError, match="missing dimension rows after batch 2"):
+        _refresh_two_batches(spark, output)
+
+
 def test_incremental_monthly_facts_equal_a_full_load(spark, awkward_dir, output):
     facts = incremental_monthly_fact_refresh(spark, awkward_dir, output)
     per_role = kpi_reporting_per_role(spark, {}, warehouse=f"{output}/warehouse")

@@ -97,6 +97,15 @@ def test_a_flight_ninety_days_late_reaches_only_its_own_days_and_long_flights(sp
     assert record(3, flight(5, at(), at(1)), flight(6, at(days=90), at(1, days=90))) == [(1,)]
 
 
+def test_only_the_flights_that_touch_a_day_of_the_history_are_held_against_it(spark, output):
+    ledger = overlap_ledger(spark, output)
+    on_time = [flight(days, at(days=days), at(1, days=days)) for days in range(10, 40)]
+    for batch, flights in enumerate([[flight(1, at(23), at(26))], [flight(2, at(25), at(27)), *on_time]]):
+        found = ledger.record(batch, completed_flights(sources(spark, flights=flights)["flights"]))
+    assert rows_of(found.select("legid")) == [(1,)]
+    assert rows_of(spark.read.parquet(f"{output}/reach").selectExpr("inline(_stretches)")) == [(at(25), at(27))]
+
+
 def test_a_failing_stream_stops_those_beside_it(spark, tmp_path):
     def fail(batch, rows):
         raise InterruptedError("planned stop")
